@@ -1,0 +1,104 @@
+"""Revenue per head, trend projections and supportable shop counts."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyshire.functions.numbers import ratio_to_positive
+from tallyshire.operators.merge import stack
+from tallyshire.operators.ranking import with_rank_from_top
+from tallyshire.plans.licences.shops import read_shop_counts
+from tallyshire.plans.panel.assembly import FOCUS_YEAR
+from tallyshire.plans.population.profile import size_markets
+from tallyshire.plans.revenue.annual import annual_revenue, read_feeds
+from tallyshire.runtime import materialise
+from tallyshire.sources.tables import read_table
+
+
+def rank_per_capita(revenue: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Annual revenue per resident and per expected consumer, ranked by the former in each year."""
+    heads = sizes.select("county", "year", "global_total_pop", "total_expected_consumers")
+    ratios = {
+        "rev_per_resident": ratio_to_positive("total_rev", "global_total_pop"),
+        "rev_per_consumer": ratio_to_positive("total_rev", "total_expected_consumers"),
+    }
+    per_capita = (
+        revenue.selectExpr("county", "year", "med_sales + rec_sales AS total_rev")
+        .join(heads, ["county", "year"], "left")
+        .fillna(0)
+        .withColumns(ratios)
+    )
+    return with_rank_from_top(per_capita, "rev_per_resident", within=["year"])
+
+
+def project_trends(
+    revenue: DataFrame, sizes: DataFrame, base_year: int, years_ahead: Sequence[int]
+) -> DataFrame:
+    """Each county's population and revenue along their least-squares lines, never below 0."""
+    series = {
+        "population": sizes.selectExpr("county", "year", "global_total_pop AS population"),
+        "revenue": revenue.selectExpr("county", "year", "med_sales + rec_sales AS revenue"),
+    }
+    elapsed = F.col("year").cast("double") - base_year
+    lines = (
+        stack(points.where(F.col(name) > 0) for name, points in series.items())
+        .where(F.col("year") <= base_year)
+        .groupBy("county")
+        .agg(
+            *(F.regr_intercept(name, elapsed).alias(f"{name}_level") for name in series),
+            *(F.regr_slope(name, elapsed).alias(f"{name}_slope") for name in series),
+        )
+    )
+    ahead = F.col("ahead")
+    values = {name: F.col(f"{name}_level") + F.col(f"{name}_slope") * ahead for name in series}
+    return lines.withColumn("ahead", F.explode(F.lit(list(years_ahead)))).select(
+        "county",
+        (ahead + base_year).alias("target_year"),
+        *(F.when(value < 0, 0.0).otherwise(value).alias(name) for name, value in values.items()),
+    )
+
+
+def size_shop_gaps(sizes: DataFrame, shops: DataFrame, year: int) -> DataFrame:
+    """Per county: the shops its consumers would support at the density of the served counties."""
+    in_year = F.col("year") == year
+    counties = materialise(
+        sizes.where(in_year)
+        .selectExpr("county", "total_expected_consumers AS consumers")
+        .join(shops.where(in_year).selectExpr("county", "med + rec AS shops"), "county", "left")
+        .fillna(0)
+    )
+    served = counties.where("consumers > 0 AND shops > 0")
+    supportable = F.col("consumers") * served.agg(F.sum("shops") / F.sum("consumers")).scalar()
+    return counties.withColumn("supportable_shops", supportable).selectExpr(
+        "*", "supportable_shops - shops AS gap"
+    )
+
+
+def revenue_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dollars per resident and per expected consumer, with each county's rank in its year."""
+    sizes = size_markets(read_table(spark, data_dir, "population_by_age"), dense=False)
+    return rank_per_capita(annual_revenue(*read_feeds(spark, data_dir)), sizes)
+
+
+def market_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    base_year: int = FOCUS_YEAR,
+    years_ahead: Sequence[int] = (5, 10),
+) -> DataFrame:
+    """Each county's population and revenue projected along their straight-line trends.
+
+    Only positive figures up to ``base_year`` count, and a trend needs two of them.
+    """
+    sizes = size_markets(read_table(spark, data_dir, "population_by_age"), dense=False)
+    revenue = annual_revenue(*read_feeds(spark, data_dir))
+    return project_trends(revenue, sizes, base_year, years_ahead)
+
+
+def supportable_shop_counts(
+    spark: SparkSession, data_dir: str, year: int = FOCUS_YEAR
+) -> DataFrame:
+    """How many shops each county's consumers would support, and the gap to its actual count."""
+    sizes = size_markets(read_table(spark, data_dir, "population_by_age"))
+    return size_shop_gaps(sizes, read_shop_counts(spark, data_dir), year)
