@@ -1,0 +1,62 @@
+"""Loading landed CSV files into typed tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyshire.operators.merge import stack
+from tallyshire.operators.validation import Checks, failing, passing
+from tallyshire.plans.revenue.feeds import SALES, clean_feed, dated
+from tallyshire.runtime import concurrently, materialise
+from tallyshire.sources.csv_files import bind_schema, read_records
+from tallyshire.sources.landing import Landing
+from tallyshire.sources.output import Output
+from tallyshire.sources.tables import SCHEMAS
+
+
+def typed_records(landing: Landing, table: str) -> DataFrame:
+    """The records of all files named ``<table>.csv``, parsed once under that table's schema."""
+    records = read_records(landing, f"{table}.csv")
+    return materialise(bind_schema(records, StructType.fromDDL(SCHEMAS[table])))
+
+
+def load_csv_table(landing: Landing, table: str, out: Output) -> DataFrame:
+    """Store an input table from its landed files, and quarantine records with a bad number."""
+    records = typed_records(landing, table)
+    rows = passing(records, _numeric()).drop("file_path", "fields", "valid_numbers")
+    stored, _ = concurrently(
+        out.spark,
+        lambda: out.store(table, rows),
+        lambda: _quarantine(failing(records, _numeric()), table, out),
+    )
+    return stored
+
+
+def _numeric() -> Checks:
+    return {"bad_number": F.col("valid_numbers")}
+
+
+def _quarantine(rejects: DataFrame, table: str, out: Output) -> None:
+    out.quarantine(f"{table}_csv", rejects.select("file_path", "fields", "reason"))
+
+
+def sales_csv_ingest(spark: SparkSession, landing_dir: str, output: str | None = None) -> DataFrame:
+    """Load the landed sales files, and return every record with its ``status``.
+
+    Records that are ``ok`` replace the table ``ingested_sales``. Those with a ``bad_number`` or
+    a ``bad_month`` replace the quarantine, with their file and fields.
+    """
+    out = Output(spark, output)
+    records = typed_records(Landing(spark, landing_dir), SALES.table)
+    good = clean_feed(passing(records, _numeric()), SALES, "file_path")
+    rejects = failing(records, {**_numeric(), **dated()})
+    stored, _ = concurrently(
+        spark,
+        lambda: out.store("ingested_sales", good),
+        lambda: _quarantine(rejects, SALES.table, out),
+    )
+    outcomes = [
+        stored.withColumn("status", F.lit("ok")),
+        rejects.selectExpr("file_path", "county", "reason AS status"),
+    ]
+    return stack(outcomes).select("file_path", "county", "month_start", *SALES.amounts, "status")

@@ -1,5 +1,6 @@
-"""Durable intermediate results and concurrent job steps."""
+"""Durable intermediate results, concurrent job steps, and code that runs on executors."""
 
+import sys
 import tempfile
 import threading
 import uuid
@@ -7,7 +8,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -51,3 +52,11 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inherit(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that use them.
+
+    Executors then need no installation of this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

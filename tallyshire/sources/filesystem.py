@@ -33,10 +33,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path with its scheme, as Spark's file sources report it."""
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme or host."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toUri().getPath()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

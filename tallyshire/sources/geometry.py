@@ -1,0 +1,10 @@
+"""Outlines as JSON Lines records."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyshire.sources.tables import SCHEMAS
+
+
+def read_shapes(spark: SparkSession, path: str) -> DataFrame:
+    """The records under ``path`` in the form of the county_shapes table; a broken one raises."""
+    return spark.read.schema(SCHEMAS["county_shapes"]).json(str(path), mode="FAILFAST")

@@ -6,35 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyshire.sources.filesystem import child_names, is_complete, replacing_writer
+from tallyshire.runtime import materialise
+from tallyshire.sources.batch_log import BatchLog
 
 SNAPSHOT_EVERY = 16
 
 
 class KeyedTable:
-    """A table with one current row per key, kept as numbered folders of changed rows.
+    """A table with one current row per key, kept as a `BatchLog` of changed rows.
 
-    An upsert writes only its own folder, which readers ignore until it is complete, so a stop
-    at any moment loses nothing. Every sixteenth version holds the whole table, so that a read
-    never merges more than sixteen folders. Older ones are left to the retention policy.
+    An upsert costs as much as its changes, not as the table. Every sixteenth version holds the
+    whole table, so that a read never merges more than sixteen folders. Older folders are left to
+    the retention policy.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
     ):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._log = BatchLog(spark, path, schema)
+        self.columns = self._log.schema.names
         self.keys = list(keys)
-        self.values = [name for name in self.schema.names if name not in self.keys]
+        self.values = [name for name in self.columns if name not in self.keys]
 
     def next_version(self) -> int:
-        """The number of complete versions, which is also the number of the next one."""
-        names = child_names(self.spark, self.path)
-        count = max((int(name) + 1 for name in names if name.isdigit()), default=0)
-        if count and not is_complete(self.spark, self._folder(count - 1)):
-            return count - 1
-        return count
+        """The number of completed upserts."""
+        return self._log.next_batch()
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a version was written.
@@ -42,38 +38,29 @@ class KeyedTable:
         With ``matching``, only the keys that it holds are merged and returned.
         """
         end = self.next_version() if before is None else before
-        versions = range((end - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, end) if end else ()
-        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
-        rows = rows.withColumn("_file", F.col("_metadata.file_path"))
-        if matching is not None:
-            rows = rows.join(matching.select(*self.keys), self.keys, "left_semi")
+        versions = range(max(end - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, end)
+        rows = self._log.read(versions).selectExpr("*", "_metadata.file_path AS _file")
+        if versions and matching is not None:
+            rows = rows.join(matching.selectExpr(*self.keys), self.keys, "left_semi")
         if len(versions) > 1:
             latest = F.max_by(F.struct(*self.values), "_file").alias("latest")
-            rows = rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
-        return rows.select(*self.schema.names)
+            rows = rows.groupBy(*self.keys).agg(latest).selectExpr(*self.keys, "latest.*")
+        return rows.selectExpr(*self.columns)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows``, which are unique by key, the current ones for their keys.
 
-        A stream passes its batch number as ``version``: a replayed batch then rewrites its own
-        folder instead of being applied twice.
+        A stream passes its batch number as ``version``, so that a replayed batch replaces itself.
         """
-        expected = self.next_version()
-        version = expected if version is None else version
-        if version not in (expected - 1, expected):
-            raise ValueError(f"{self.path} expects version {expected}, not {version}")
-        rows = rows.select(*self.schema.names)
+        version = self.next_version() if version is None else version
         if version and version % SNAPSHOT_EVERY == 0:
-            untouched = self.read(before=version).join(rows, self.keys, "left_anti")
-            rows = rows.unionByName(untouched)
-        replacing_writer(rows).parquet(self._folder(version))
+            rows = materialise(rows.selectExpr(*self.columns))
+            rows = rows.unionByName(self.read(before=version).join(rows, self.keys, "left_anti"))
+        self._log.write(rows, version)
 
     def add(self, increments: DataFrame, version: int) -> None:
         """Add ``increments`` to the stored figures of their keys, exactly once per version."""
+        increments = materialise(increments)
         both = self.read(matching=increments, before=version).unionByName(increments)
         sums = [F.sum(name).alias(name) for name in self.values]
         self.upsert(both.groupBy(*self.keys).agg(*sums), version)
-
-    def _folder(self, version: int) -> str:
-        # Padded, so that the paths of later versions sort last.
-        return f"{self.path}/{version:012d}"

@@ -53,4 +53,5 @@ def stream_table(
 ) -> DataFrame:
     """An input table as a stream of its files, in batches of about ``batch_bytes`` at most."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(table_path(data_dir, name))
+    # A stream reads folders, but accepts a single file when a pattern names it.
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))
