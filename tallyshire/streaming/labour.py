@@ -1,0 +1,37 @@
+"""The stream of labour figures."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyshire.functions.numbers import is_finite
+from tallyshire.sources.output import Output
+from tallyshire.sources.tables import stream_table
+from tallyshire.streaming.runner import keep_current
+
+SERIES_KEYS = ("area", "periodyear", "periodtype", "period", "adjusted")
+
+
+def latest_figures(labour: DataFrame) -> DataFrame:
+    """The standing rate per area and period: final before preliminary, then latest, then greatest.
+
+    That order is total, so the winner is a running maximum and the order of arrival is irrelevant.
+    """
+    finality = (-F.col("prelim").cast("bigint")).alias("finality")
+    winner = F.max(F.struct(finality, "published_at", "unemprate", "prelim")).alias("winner")
+    return (
+        labour.dropna(subset=[*SERIES_KEYS, "prelim"])
+        .where(is_finite("unemprate"))
+        .groupBy(*SERIES_KEYS)
+        .agg(winner, F.count("*").alias("versions"))
+        .select(
+            *SERIES_KEYS, "winner.prelim", "winner.published_at", "winner.unemprate", "versions"
+        )
+    )
+
+
+def stream_latest_unemployment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The unemployment rate per area and period, kept current through all its revisions."""
+    figures = latest_figures(stream_table(spark, data_dir, "area_unemployment"))
+    return keep_current(figures, SERIES_KEYS, Output(spark, output), "latest_unemployment")

@@ -1,0 +1,34 @@
+"""The stream of licence workbooks."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyshire.plans.ingest.directory import build_directory
+from tallyshire.plans.licences.registry import build_registry
+from tallyshire.plans.licences.shops import count_shops
+from tallyshire.sources.documents import read_cells
+from tallyshire.sources.keyed_table import KeyedTable
+from tallyshire.sources.output import Output
+from tallyshire.sources.tables import read_table, stream_table
+from tallyshire.sources.xlsx import first_sheet_rows
+from tallyshire.streaming.runner import catch_up
+
+_COUNTS_SCHEMA = "county string, year int, med bigint, rec bigint"
+
+
+def stream_shop_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Shops per county and year, kept current as workbooks land.
+
+    A workbook carries its own header, so each batch is counted by itself and added to the stored
+    counts. PDFs are left out, as one may need the header of another that has not landed yet.
+    Unreadable files are quarantined by batch.
+    """
+    out = Output(spark, output)
+    directory = build_directory(read_table(spark, data_dir, "zip_pages"), out)
+    table = KeyedTable(spark, out.path("shop_counts"), _COUNTS_SCHEMA, ["county", "year"])
+
+    def add_batch(files: DataFrame, batch: int) -> None:
+        cells = read_cells(files, out, {"xlsx": first_sheet_rows}, f"workbooks/batch={batch}")
+        table.add(count_shops(build_registry(cells), directory), batch)
+
+    catch_up(stream_table(spark, data_dir, "licence_files"), out, "shop_counts", add_batch)
+    return table.read()
