@@ -1,0 +1,24 @@
+"""Pearson correlations between all pairs of a few columns."""
+
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per pair of the non-null columns, in one pass; null where a column is constant."""
+    pairs = list(combinations(sorted(columns), 2))
+    # Merging partial variances can leave a trace where there is none, so constancy is tested.
+    moments = frame.selectExpr(
+        *(f"if(min({x}) < max({x}), stddev_pop({x}), NULL) AS spread_{x}" for x in columns),
+        *(f"covar_pop({a}, {b}) AS covariance_{at}" for at, (a, b) in enumerate(pairs)),
+    )
+    cells = ", ".join(
+        f"'{a}', '{b}', try_divide(covariance_{at}, spread_{a} * spread_{b})"
+        for at, (a, b) in enumerate(pairs)
+    )
+    table = moments.selectExpr(f"stack({len(pairs)}, {cells}) AS (column_a, column_b, correlation)")
+    value = F.col("correlation")
+    return table.withColumn("correlation", F.when(F.abs(value) > 1, F.sign(value)).otherwise(value))
