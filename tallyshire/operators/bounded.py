@@ -1,6 +1,11 @@
-"""Fetching the few values that shape a plan, such as codes and column names."""
+"""Fetching and broadcasting frames that ought to be small, after checking that they are."""
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tallyshire.runtime import materialise
+
+BROADCAST_BYTES = 64 * 2**20
 
 
 def collect_bounded(frame: DataFrame, most: int, what: str) -> list[Row]:
@@ -9,3 +14,15 @@ def collect_bounded(frame: DataFrame, most: int, what: str) -> list[Row]:
     if len(rows) > most:
         raise ValueError(f"more than {most:,} {what}")
     return rows
+
+
+def broadcast_if_small(lookup: DataFrame, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Materialise a lookup table and, if its measured size allows, mark it for broadcast.
+
+    Spark takes an aggregate of a large table for large, and has shuffled the other side of the
+    join by the time it learns better. A lookup that really is large is left to a shuffle join,
+    whose hot keys adaptive execution splits.
+    """
+    lookup = materialise(lookup)
+    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(lookup) if size <= most_bytes else lookup

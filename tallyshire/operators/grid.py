@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyshire.operators.bounded import collect_bounded
 from tallyshire.runtime import materialise
 
+MAX_PERIODS = 100_000
+
 
 def complete_grid(figures: DataFrame, entity: str, period: str) -> DataFrame:
     """Give every entity a row for every period that occurs anywhere; new rows hold nulls.
@@ -14,12 +17,12 @@ def complete_grid(figures: DataFrame, entity: str, period: str) -> DataFrame:
     set of periods, so the figures themselves are neither joined nor shuffled again.
     """
     figures = materialise(figures)
-    calendar = figures.agg(F.collect_set(period)).scalar()
+    periods = figures.select(period).where(F.col(period).isNotNull()).distinct()
+    calendar = F.lit([row[0] for row in collect_bounded(periods, MAX_PERIODS, "periods")])
     missing = (
         figures.groupBy(entity)
         .agg(F.collect_set(period).alias("_seen"))
-        .select(entity, F.array_except(calendar, "_seen").alias("_unseen"))
-        .select(entity, F.explode_outer("_unseen").alias(period))
+        .select(entity, F.explode(F.array_except(calendar, "_seen")).alias(period))
     )
     known = F.col(entity).isNotNull() & F.col(period).isNotNull()
     return figures.unionByName(missing, allowMissingColumns=True).where(known)

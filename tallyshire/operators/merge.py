@@ -1,15 +1,18 @@
 """Stacking and merging tables of differing columns."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshire.functions import quoted
-from tallyshire.runtime import concurrently, materialise
+from tallyshire.runtime import materialise
 
-MAX_SALTS = 1024
+# As many salts as a bigint has bits, so that a set of them is cheap to aggregate.
+SALTS = 64
+
+_SALT = "_salt"
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,36 +25,44 @@ def stack_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return stack(frame.withColumn(tag, F.lit(name)) for name, frame in frames.items())
 
 
-def outer_merge(
-    keys: Sequence[str], unique: Sequence[DataFrame], repeating: Sequence[DataFrame] = ()
-) -> DataFrame:
-    """The full outer join of any number of frames on non-null keys.
+def salted(frame: DataFrame) -> DataFrame:
+    """Prepare a frame whose keys may repeat for `outer_merge`.
+
+    Rows are salted by the partition they are in, which spreads even exact copies, and are then
+    materialised so that no lost executor can change the salts.
+    """
+    return materialise(frame.withColumn(_SALT, F.spark_partition_id() % SALTS))
+
+
+def outer_merge(keys: Sequence[str], frames: Sequence[DataFrame]) -> DataFrame:
+    """The full outer join, on non-null keys, of frames that are unique by key or `salted`.
 
     A chain of full outer joins shuffles again at every step, and Spark cannot split a hot key
-    in one. Here the frames that are ``unique`` by key are stacked and folded in one aggregation.
-    The rows of a ``repeating`` frame are salted with the partition they come from, and the same
-    aggregation notes which salts each key has. A key is then copied only to those salts: a rare
-    key costs nothing extra and a hot one stays spread over many tasks.
+    in one. Here the unique frames are stacked and folded by one aggregation, which also notes
+    the salts that each key has in each salted frame. A key is then copied to just those salts:
+    a rare key costs nothing extra and a hot one stays spread over many tasks.
     """
-    spark = (*unique, *repeating)[0].sparkSession
-    salts = [f"_salt_{index}" for index in range(len(repeating))]
-    salted = concurrently(spark, *(partial(_salted, *pair) for pair in zip(repeating, salts)))
+    unique = [frame for frame in frames if _SALT not in frame.columns]
+    repeating = {f"_salts_{at}": frame for at, frame in enumerate(frames) if _SALT in frame.columns}
 
     values = [quoted(name) for frame in unique for name in frame.columns if name not in keys]
-    salted_keys = [frame.select(*keys, salt) for frame, salt in zip(salted, salts)]
+    salts = (frame.selectExpr(*keys, f"{_SALT} AS {name}") for name, frame in repeating.items())
     merged = (
-        stack([*unique, *salted_keys])
+        stack([*unique, *salts])
         .groupBy(*keys)
         .agg(
             *(F.expr(f"max({name}) AS {name}") for name in values),
-            *(F.collect_set(salt).alias(salt) for salt in salts),
+            *(F.expr(f"bit_or(shiftleft(1L, {name})) AS {name}") for name in repeating),
         )
     )
-    for frame, salt in zip(salted, salts):
-        merged = merged.withColumn(salt, F.explode_outer(salt)).join(frame, [*keys, salt], "left")
-    return merged.drop(*salts)
+    for name, frame in repeating.items():
+        merged = _copy_to_salts(merged, name).join(frame, [*keys, _SALT], "left").drop(name, _SALT)
+    return merged
 
 
-def _salted(frame: DataFrame, salt: str) -> DataFrame:
-    # Both readers must see the same salts, even if an executor is lost in between.
-    return materialise(frame.withColumn(salt, F.spark_partition_id() % MAX_SALTS))
+def _copy_to_salts(frame: DataFrame, bits: str) -> DataFrame:
+    """One copy of each row per bit set in the column ``bits``; a single unsalted one for null."""
+    candidates = f"""if(bit_count({bits}) > 1 OR {bits} < 0,
+        sequence(0, {SALTS - 1}), array(bit_count({bits} - 1)))"""
+    copies = frame.selectExpr("*", f"explode({candidates}) AS {_SALT}")
+    return copies.where(f"{bits} IS NULL OR bit_get({bits}, {_SALT}) = 1")

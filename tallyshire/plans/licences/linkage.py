@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyshire.functions.paths import folder_of
 from tallyshire.functions.text import leading_number, line_of
 from tallyshire.plans.licences.history import numbered
-from tallyshire.plans.licences.registry import build_registry, list_entries, with_fields
+from tallyshire.plans.licences.registry import build_registry, list_entries
 from tallyshire.runtime import materialise
 from tallyshire.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def early_entries(cells: DataFrame) -> DataFrame:
             recovered[name] = packed.otherwise(recovered[name])
     printed = F.get("cells", F.array_position("headings", NUMBER_HEADING).cast("int") - 1)
     recovered["number"] = F.nullif(F.trim(F.coalesce("license_num", printed)), F.lit(""))
-    entries = with_fields(list_entries(pdf_cells, all_pages=True)).withColumns(recovered)
+    entries = list_entries(pdf_cells, all_pages=True).withColumns(recovered)
     return entries.select(*_ENTRY, "source", "year", *_TEXT_FIELDS, "zip", "number")
 
 

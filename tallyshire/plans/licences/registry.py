@@ -1,13 +1,15 @@
 """One registry from shop lists in differing sheet and PDF layouts."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshire.functions.paths import file_name, file_stem, folder_of
 from tallyshire.functions.text import line_of
+from tallyshire.operators.bounded import broadcast_if_small
 from tallyshire.sources.tables import read_table
 
 FIELDS = ("licensee", "dba", "license_num", "address", "city", "zip")
@@ -43,6 +45,14 @@ LAYOUTS = (
     Layout(".xlsx", None, first_row=2),
 )
 
+_LAYOUTS_TYPE = """array<struct<extension string, stem string, first_row bigint,
+    junk_rows array<bigint>, headings_in string, zip_line int>>"""
+_COLUMNS_BY_HEADING = f"transform(array{FIELDS!r}, name -> int(array_position(headings, name)) - 1)"
+_COLUMNS_BY_ORDER = f"""slice(
+    filter(sequence(0, coalesce(array_size(header), 0) + {len(FIELDS)}),
+           at -> NOT get(header, at) <=> {EXTRA_HEADING!r}),
+    1, {len(FIELDS)})"""
+
 
 def with_provenance(rows: DataFrame) -> DataFrame:
     """Add what the file name says: ``retail_aug_2019.xlsx`` is the "rec" list of 2019."""
@@ -53,76 +63,74 @@ def with_provenance(rows: DataFrame) -> DataFrame:
     )
 
 
+def describe_lists(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """One row per file: its source, year, ``layout``, ``headings`` and the fields' ``columns``.
+
+    The layout is null for a file that is no shop list. A column is -1 where a field is absent.
+    """
+    is_header = f"table_idx = 0 AND row_idx = {HEADER_ROW}"
+    # Two rows per file at most, found by a hash aggregation.
+    files = cells.selectExpr("file_path", f"if({is_header}, cells, NULL) AS own_header").distinct()
+    header_path = F.concat(folder_of(), F.coalesce("layout.headings_in", file_name()))
+    return (
+        with_provenance(files)
+        .withColumn("layout", _first_fitting(layouts))
+        .withColumn("header_path", header_path)
+        .selectExpr(
+            "*",
+            "max(if(file_path = header_path, own_header, NULL)) OVER (PARTITION BY header_path)"
+            " AS header",
+            "lag(file_path) OVER (PARTITION BY header_path ORDER BY file_path) AS previous",
+        )
+        .where("NOT previous <=> file_path")
+        .selectExpr(
+            "file_path",
+            "file_stem",
+            "source",
+            "year",
+            "layout",
+            "transform(header, heading -> lower(heading)) AS headings",
+            f"""CASE WHEN layout.zip_line IS NOT NULL THEN NULL
+                     WHEN layout.headings_in IS NOT NULL THEN {_COLUMNS_BY_HEADING}
+                     WHEN layout IS NOT NULL THEN {_COLUMNS_BY_ORDER} END AS columns""",
+        )
+    )
+
+
 def list_entries(
     cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS, all_pages: bool = False
 ) -> DataFrame:
-    """The rows of a cell grid that are shops, each with its ``layout`` and column ``headings``.
+    """The rows of a cell grid that are shops, with their file's description and their `FIELDS`.
 
-    Only a file's first table is read, unless ``all_pages`` adds the later pages of PDFs.
+    Only a file's first table is read, unless ``all_pages`` adds the later pages of PDFs. All that
+    depends on the file is worked out once per file, which leaves array lookups for each row.
     """
-    rows = with_provenance(cells).withColumn("layout", _layout_of_file(layouts))
-    is_entry = F.expr(
-        "table_idx = 0 AND row_idx >= layout.first_row"
-        " AND NOT array_contains(layout.junk_rows, row_idx)"
-    )
+    is_entry = """table_idx = 0 AND row_idx >= layout.first_row
+        AND NOT array_contains(layout.junk_rows, row_idx)"""
     if all_pages:
-        is_entry |= F.expr("table_idx > 0 AND layout IS NOT NULL AND endswith(file_path, '.pdf')")
-    header_path = F.concat(folder_of(), F.coalesce("layout.headings_in", file_name()))
-    entries = rows.where(is_entry).where("year IS NOT NULL").withColumn("header_path", header_path)
-    return entries.join(_headers(cells), "header_path", "left")
-
-
-def with_fields(entries: DataFrame) -> DataFrame:
-    """Add each of `FIELDS`, verbatim, to the result of `list_entries`; null where it is absent."""
-    columns = F.expr(
-        f"""CASE WHEN layout.zip_line IS NOT NULL THEN NULL
-                 WHEN layout.headings_in IS NOT NULL THEN named_columns
-                 ELSE coalesce(ordered_columns, sequence(0, {len(FIELDS) - 1})) END"""
-    )
+        is_entry += " OR table_idx > 0 AND layout.extension = '.pdf'"
     fields = {name: F.expr(f"get(cells, columns[{index}])") for index, name in enumerate(FIELDS)}
     packed_zip = line_of(F.get("cells", 0), F.col("layout.zip_line"))
     fields["zip"] = F.when(F.isnull("layout.zip_line"), fields["zip"]).otherwise(packed_zip)
-    return entries.withColumn("columns", columns).withColumns(fields)
+    rows = cells.join(broadcast_if_small(describe_lists(cells, layouts)), "file_path")
+    return rows.where(is_entry).withColumns(fields)
 
 
 def build_registry(
     cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS, all_pages: bool = False
 ) -> DataFrame:
-    """One row per listed shop, with its file, row, source, year and fields."""
+    """One row per listed shop, with its file, row, source, year and verbatim fields."""
     place = ["file_path", "table_idx", "row_idx"] if all_pages else ["file_path", "row_idx"]
-    entries = with_fields(list_entries(cells, layouts, all_pages))
-    return entries.selectExpr(*place, "source", "year", *FIELDS)
-
-
-def _layout_of_file(layouts: Sequence[Layout]) -> Column:
-    cases = [
-        f"""WHEN endswith(file_path, {_literal(layout.extension)})
-                 AND {f"file_stem = {_literal(layout.stem)}" if layout.stem else "true"}
-            THEN struct({layout.first_row} AS first_row,
-                        CAST(array({", ".join(map(str, layout.junk_rows))}) AS array<bigint>)
-                            AS junk_rows,
-                        string({_literal(layout.headings_in)}) AS headings_in,
-                        int({_literal(layout.zip_line)}) AS zip_line)"""
-        for layout in layouts
-    ]
-    return F.expr(f"CASE {' '.join(cases)} END")
-
-
-def _literal(value: str | int | None) -> str:
-    return "NULL" if value is None else repr(value)
-
-
-def _headers(cells: DataFrame) -> DataFrame:
-    """Per file with a header row, the column of each field: by order and by heading."""
-    return cells.where(f"table_idx = 0 AND row_idx = {HEADER_ROW}").selectExpr(
-        "file_path AS header_path",
-        "transform(cells, heading -> lower(heading)) AS headings",
-        f"""slice(filter(sequence(0, size(cells) + {len(FIELDS)}),
-                         at -> NOT get(cells, at) <=> {EXTRA_HEADING!r}),
-                  1, {len(FIELDS)}) AS ordered_columns""",
-        f"""transform(array{FIELDS!r}, name -> int(array_position(headings, name)) - 1)
-            AS named_columns""",
-    )
+    return list_entries(cells, layouts, all_pages).selectExpr(*place, "source", "year", *FIELDS)
+
+
+def _first_fitting(layouts: Sequence[Layout]) -> Column:
+    def fits(layout: Column) -> Column:
+        stem_fits = layout["stem"].isNull() | (layout["stem"] == F.col("file_stem"))
+        return F.isnotnull("year") & F.col("file_path").endswith(layout["extension"]) & stem_fits
+
+    known = F.from_json(F.lit(json.dumps([asdict(layout) for layout in layouts])), _LAYOUTS_TYPE)
+    return F.get(F.filter(known, fits), 0)
 
 
 def licence_registry(spark: SparkSession, data_dir: str, all_pages: bool = False) -> DataFrame:

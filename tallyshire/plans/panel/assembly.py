@@ -6,14 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshire.functions.numbers import finite_or_null
-from tallyshire.operators.merge import outer_merge
+from tallyshire.operators.merge import outer_merge, salted
 from tallyshire.plans.economy.income import INCOME_COLUMNS, county_income
 from tallyshire.plans.economy.labour import LABOUR_COLUMNS, county_unemployment
 from tallyshire.plans.licences.shops import SOURCES, read_shop_counts
 from tallyshire.plans.population.profile import AGE_BINS, HEADCOUNTS, population_profile
 from tallyshire.plans.revenue.annual import annual_revenue, read_feeds
 from tallyshire.plans.revenue.feeds import SALES, TAX
-from tallyshire.runtime import concurrently
+from tallyshire.runtime import concurrently, materialise
 from tallyshire.sources.filesystem import is_complete
 from tallyshire.sources.output import Output
 from tallyshire.sources.tables import table_path
@@ -47,26 +47,22 @@ class PanelInputs(NamedTuple):
 
 
 def read_inputs(spark: SparkSession, data_dir: str, out: Output | None = None) -> PanelInputs:
-    """Prepare the five sources. With ``out``, the licences without a county are reported."""
+    """Compute the five sources side by side. With ``out``, unplaced licences are reported."""
     return PanelInputs(
         *concurrently(
             spark,
             lambda: population_profile(spark, data_dir),
-            lambda: county_income(spark, data_dir),
-            lambda: annual_revenue(*read_feeds(spark, data_dir)),
-            lambda: county_unemployment(spark, data_dir),
-            lambda: read_shop_counts(spark, data_dir, out),
+            lambda: salted(county_income(spark, data_dir)),
+            lambda: materialise(annual_revenue(*read_feeds(spark, data_dir))),
+            lambda: salted(county_unemployment(spark, data_dir)),
+            lambda: materialise(read_shop_counts(spark, data_dir, out)),
         )
     )
 
 
 def merge_inputs(inputs: PanelInputs) -> DataFrame:
     """Every key of any source with all measures, null where a source has no usable figure."""
-    merged = outer_merge(
-        KEYS,
-        unique=[inputs.population, inputs.revenue, inputs.shop],
-        repeating=[inputs.income, inputs.labour],
-    )
+    merged = outer_merge(KEYS, inputs)
     measures = [
         f"bigint({name}) AS {name}" if name in CONSUMER_COLUMNS else name for name in MEASURES
     ]

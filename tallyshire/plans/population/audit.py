@@ -10,27 +10,37 @@ from tallyshire.sources.tables import read_table
 
 
 def audit_population(population: DataFrame, bins: Sequence[AgeBin] = AGE_BINS) -> DataFrame:
-    """Counts of each kind of fault per county and year; null is a value of its own in both."""
+    """Counts of each kind of fault per county and year; null is a value of its own in both.
+
+    Nearly every row has a tract and age of its own, so counting them as distinct would shuffle
+    the whole feed. Instead each block of 64 ages is folded into the bits of one bigint first.
+    """
+    youngest, oldest = bins[0].youngest, bins[-1].oldest
     female, male, total = map(F.col, HEADCOUNTS)
     incomplete = female.isNull() | male.isNull() | total.isNull()
     mismatched = ~incomplete & ~F.try_add(female, male).eqNullSafe(total)
-    cohorts = population.groupBy("county", "year", "tract", "age").agg(
+    binned = F.col("age").between(youngest, oldest).eqNullSafe(True)
+    age_bit = F.expr("shiftleft(1L, coalesce(age, 0) & 63)")
+
+    blocks = population.groupBy("county", "year", "tract", F.shiftright("age", 6).alias("block")).agg(
         F.count("*").alias("rows"),
-        F.sum(total).alias("people"),
-        F.count_if(incomplete).alias("incomplete"),
-        F.count_if(mismatched).alias("mismatched"),
+        F.bit_or(age_bit).alias("ages"),
+        F.bit_or(F.when(binned, age_bit)).alias("binned_ages"),
+        F.count_if(~binned).alias("unbinned_rows"),
+        F.zeroifnull(F.sum(F.when(~binned, total))).alias("unbinned_people"),
+        F.count_if(incomplete).alias("incomplete_rows"),
+        F.count_if(mismatched).alias("mismatched_rows"),
     )
-
-    binned = F.col("age").between(bins[0].youngest, bins[-1].oldest)
-    return cohorts.groupBy("county", "year").agg(
+    distinct_ages = " + ".join(
+        f"bit_count(coalesce(bit_or(binned_ages) FILTER (WHERE block = {block}), 0))"
+        for block in range(youngest // 64, oldest // 64 + 1)
+    )
+    faults = ("unbinned_rows", "unbinned_people", "incomplete_rows", "mismatched_rows")
+    return blocks.groupBy("county", "year").agg(
         F.sum("rows").alias("row_count"),
-        # The set holds at most one entry per binned age, and saves the shuffle of a distinct.
-        F.size(F.collect_set(F.when(binned, F.col("age")))).cast("bigint").alias("distinct_ages"),
-        F.sum(F.when(binned, 0).otherwise(F.col("rows"))).alias("unbinned_rows"),
-        F.sum(F.when(binned, 0).otherwise(F.zeroifnull("people"))).alias("unbinned_people"),
-        F.sum("incomplete").alias("incomplete_rows"),
-        F.sum("mismatched").alias("mismatched_rows"),
-        (F.sum("rows") - F.count("*")).alias("repeated_rows"),
+        F.expr(f"bigint({distinct_ages}) AS distinct_ages"),
+        *(F.sum(name).alias(name) for name in faults),
+        F.sum(F.col("rows") - F.bit_count("ages")).alias("repeated_rows"),
     )
 
 
