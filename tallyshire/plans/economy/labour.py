@@ -17,12 +17,12 @@ LABOUR_COLUMNS = ("laborforce", "emp", "unemp", "unemprate")
 _FINAL_COUNTY_FIGURE = "areatyname = 'County' AND prelim = 0 AND areaname IS NOT NULL"
 
 
-def labour_by_county(labour: DataFrame) -> DataFrame:
+def labour_by_county(labour: DataFrame, *extra: str) -> DataFrame:
     """The final annual county rows. Adjusted series and revisions stay, so keys may repeat."""
-    return labour.where(
-        f"periodtype = {ANNUAL} AND periodyear IS NOT NULL AND {_FINAL_COUNTY_FIGURE}"
-    ).select(
-        county_name("areaname").alias("county"), F.col("periodyear").alias("year"), *LABOUR_COLUMNS
+    return (
+        labour.where(f"periodtype = {ANNUAL} AND periodyear IS NOT NULL AND {_FINAL_COUNTY_FIGURE}")
+        .withColumn("county", county_name("areaname"))
+        .selectExpr("county", "periodyear AS year", *LABOUR_COLUMNS, *extra)
     )
 
 

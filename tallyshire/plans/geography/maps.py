@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshire.functions.numbers import equal_width_class
+from tallyshire.ml.forest import ForestSettings
 from tallyshire.plans.geography.outlines import HOME_STATE, read_state_shapes
+from tallyshire.plans.models.dataset import read_splits
+from tallyshire.plans.models.forest import score_unserved
 from tallyshire.plans.panel.assembly import FOCUS_YEAR
 from tallyshire.plans.panel.features import open_features
 from tallyshire.runtime import materialise
@@ -19,8 +22,7 @@ COLOUR_CLASSES = 6
 def colour_counties(shapes: DataFrame, features: DataFrame, years: Sequence[int]) -> DataFrame:
     """Per shape and year: unemployment ``rate``, ``customers`` in thousands and ``colour_class``.
 
-    Shapes find their figures by name. The classes divide each year's range of customers on a
-    logarithmic scale, as a few cities would otherwise leave all other counties in the first.
+    Shapes find their figures by name; where the panel repeats a county, the highest rate is taken.
     """
     years = sorted(set(years))
     figures = (
@@ -32,23 +34,30 @@ def colour_counties(shapes: DataFrame, features: DataFrame, years: Sequence[int]
         )
     )
     cells = shapes.select("code", F.explode(F.lit(years)).alias("year"), "name")
-    cells = materialise(cells.join(figures, ["name", "year"], "left"))
+    matched = cells.join(figures, ["name", "year"], "left")
+    return _with_colour(matched.select(*cells.columns, "rate", "customers"), "customers")
 
-    shade = F.when(F.col("customers") >= 0, F.log(1 + F.col("customers")))
-    # One row per year asked for.
+
+def _with_colour(cells: DataFrame, figure: str) -> DataFrame:
+    """Add the ``colour_class`` of a figure within its year; none for a null or negative one.
+
+    The scale is logarithmic, as a few cities would otherwise leave all others in the first class.
+    """
+    cells = materialise(cells)
+    shade = F.when(F.col(figure) >= 0, F.log(1 + F.col(figure)))
+    # One row per year that the caller asked for.
     scales = F.broadcast(
         cells.groupBy("year").agg(F.min(shade).alias("lightest"), F.max(shade).alias("darkest"))
     )
     colour = equal_width_class(shade, "lightest", "darkest", COLOUR_CLASSES).alias("colour_class")
-    return cells.join(scales, "year").select("code", "year", "name", "rate", "customers", colour)
+    return cells.join(scales, "year").select(*cells.columns, colour)
 
 
 def with_outlines(coloured: DataFrame, shapes: DataFrame) -> DataFrame:
     """Add the outlines as ``x`` and ``y``. They come last so that no other step carries them."""
     outlines = shapes.selectExpr("code", "lons AS x", "lats AS y")
-    return coloured.join(outlines, "code").select(
-        "code", "year", "name", "x", "y", "rate", "customers", "colour_class"
-    )
+    figures = coloured.drop("code", "name").columns
+    return coloured.join(outlines, "code").select("code", "name", "x", "y", *figures)
 
 
 def map_layer(
@@ -77,3 +86,27 @@ def map_layers_all_years(
     coloured = colour_counties(shapes, open_features(spark, data_dir), years)
     Output(spark, output).publish_json("map_layers", with_outlines(coloured, shapes), ["year"])
     return coloured
+
+
+def opportunity_map_layer(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    year: int = FOCUS_YEAR,
+    state: str = HOME_STATE,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """A map of revenue in which counties that have none show what the forest expects of them."""
+    splits = read_splits(spark, data_dir, year)
+    actual = splits.of("test").selectExpr("county", "double(total_rev)", "false")
+    expected = score_unserved(splits, settings).selectExpr("county", "predicted_rev", "true")
+    revenue = (
+        actual.union(expected)
+        .toDF("name", "revenue", "is_estimate")
+        .groupBy("name", "is_estimate")
+        .agg(F.avg("revenue").alias("revenue"))
+    )
+    shapes = read_state_shapes(spark, data_dir, state)
+    cells = shapes.select("code", "name", F.lit(year).alias("year")).join(revenue, "name", "left")
+    layer = with_outlines(_with_colour(cells, "revenue"), shapes).drop("year")
+    return Output(spark, output).publish_json(f"opportunity_layer_{year}", layer)

@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyshire.plans.ingest.csv_tables import load_csv_table
 from tallyshire.plans.ingest.directory import build_directory
-from tallyshire.plans.ingest.feeds import load_csv_table
 from tallyshire.plans.ingest.shop_lists import read_lists
 from tallyshire.plans.panel.assembly import PANEL_TABLE, assemble_panel, read_inputs
 from tallyshire.plans.panel.features import store_modeling_set

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tallyshire.functions.paths import folder_of
 from tallyshire.functions.text import leading_number, line_of
 from tallyshire.plans.licences.history import numbered
-from tallyshire.plans.licences.registry import build_registry, list_entries
+from tallyshire.plans.licences.registry import list_entries
 from tallyshire.runtime import materialise
 from tallyshire.sources.tables import read_table
 
-# The match keys, most trustworthy first.
+# The match keys, most trustworthy first. The owner alone is not among them: for a shop that has
+# closed, it mostly finds another of the same chain.
 RULES: Mapping[str, Sequence[str]] = {
     "printed_number": ("number",),
     "name_and_address": ("dba", "address"),
@@ -27,91 +28,88 @@ RULES: Mapping[str, Sequence[str]] = {
     "name": ("dba",),
     "owner_and_zip": ("licensee", "zip"),
     "owner_and_city": ("licensee", "city"),
-    "owner": ("licensee",),
 }
-# The lines of the packed 2015 cells that the registry does not read, counted as in `line_of`.
+# The fields of the packed 2015 cells, and their lines as `line_of` counts them.
 PACKED_LINES = {
-    "med_2015": {"licensee": -4, "address": -3, "city": -2},
-    "rec_2015": {"licensee": 1, "city": 3},
+    "med_2015": {"licensee": -4, "address": -3, "city": -2, "zip": -1},
+    "rec_2015": {"licensee": 1, "zip": 2, "city": 3},
 }
 # The 2014 lists print the licence number under a heading that is no registry field's name.
 NUMBER_HEADING = "license #"
 
 _ENTRY = ("file_path", "table_idx", "row_idx")
-_TEXT_FIELDS = ("licensee", "dba", "address", "city")
+_TEXTS = ("licensee", "dba", "address", "city")
+_CLUES = (*_TEXTS, "zip", "number")
 
 
-def early_entries(cells: DataFrame) -> DataFrame:
-    """The entries on all PDF pages, with every field they offer and any printed ``number``."""
-    pdf_cells = cells.where(F.col("file_path").endswith(".pdf"))
-    recovered = {name: F.col(name) for name in _TEXT_FIELDS}
-    for stem, lines in PACKED_LINES.items():
-        for name, number in lines.items():
-            packed = F.when(F.col("file_stem") == stem, line_of(F.get("cells", 0), number))
-            recovered[name] = packed.otherwise(recovered[name])
+def split_lists(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries on all PDF pages with every clue they offer, and the numbered sheet entries."""
+    entries = list_entries(cells, all_pages=True)
     printed = F.get("cells", F.array_position("headings", NUMBER_HEADING).cast("int") - 1)
-    recovered["number"] = F.nullif(F.trim(F.coalesce("license_num", printed)), F.lit(""))
-    entries = list_entries(pdf_cells, all_pages=True).withColumns(recovered)
-    return entries.select(*_ENTRY, "source", "year", *_TEXT_FIELDS, "zip", "number")
+    clues = {"number": F.nullif(F.trim(F.coalesce("license_num", printed)), F.lit(""))}
+    for stem, lines in PACKED_LINES.items():
+        for name, line in lines.items():
+            packed = F.when(F.col("file_stem") == stem, line_of(F.get("cells", 0), line))
+            clues[name] = packed.otherwise(clues.get(name, F.col(name)))
+
+    is_pdf = F.col("file_path").endswith(".pdf")
+    early = entries.where(is_pdf).withColumns(clues)
+    later = numbered(entries.where(~is_pdf)).withColumn("number", F.trim("license_num"))
+    return tuple(rows.select(*_ENTRY, "source", "year", *_CLUES) for rows in (early, later))
 
 
-def link_entries(entries: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add the ``license_num`` of each entry's shop, the ``rule`` and the year of the list it is in.
+def link_entries(early: DataFrame, later: DataFrame) -> DataFrame:
+    """Add to ``early`` its shop's ``license_num``, the ``rule`` and the ``linked_year``.
 
     A key counts within one office and source, and only if it names a single licence in the first
     year that has it. An entry that prints a number is linked by that or not at all. Where
     different entries of one list claim the same licence, it goes to the one with the better rule,
     or to none if they tie.
     """
-    entries = materialise(entries)
-    later = numbered(registry).withColumn("number", F.trim("license_num"))
-    index = (
-        _with_match_keys(later)
-        .groupBy("key")
-        .agg(
-            F.min(F.struct("year", "license_num")).alias("least"),
-            F.max(F.struct(-F.col("year"), "license_num")).alias("greatest"),
-        )
-        .where("least.license_num = greatest.license_num")
-        .selectExpr("key", "least.license_num", "least.year AS linked_year")
-    )
+    early = materialise(early)
+    # Most licences are listed unchanged year after year, and need their keys only once.
+    versions = later.groupBy(_scope(), *_CLUES).agg(F.min("year").alias("year"))
+    index = _undisputed(_with_match_keys(versions), ["bucket", "key"], by="year", value="number")
     claims = materialise(
-        _with_match_keys(entries)
+        _with_match_keys(early.select("*", _scope()))
         .where("number IS NULL OR rank = 0")
-        .join(index, "key")
+        .select(*_ENTRY, "year", "rank", "bucket", "key", "profile")
+        .join(index.toDF("bucket", "key", "linked_year", "license_num"), ["bucket", "key"])
         .where("linked_year > year")
-        .groupBy(*_ENTRY, "profile")
-        .agg(F.min(F.struct("rank", "license_num", "linked_year")).alias("best"))
-        .select(*_ENTRY, "profile", "best.*")
+        .withColumn("claimant", F.when(F.col("rank") > 0, F.xxhash64("profile")).otherwise(0))
+        .groupBy(*_ENTRY)
+        .agg(F.min(F.struct("rank", "license_num", "linked_year", "claimant")).alias("best"))
+        .select(*_ENTRY, "best.*")
     )
-    claim = ["file_path", "license_num"]
-    upheld = (
-        claims.groupBy(*claim)
-        .agg(
-            F.min(F.struct("rank", "profile")).alias("least"),
-            F.max(F.struct(-F.col("rank"), "profile")).alias("greatest"),
-        )
-        .where("least.rank = 0 OR least.profile = greatest.profile")
-        .select(*claim, "least.rank")
-    )
-    links = claims.join(upheld, [*claim, "rank"], "left_semi").select(
+    upheld = _undisputed(claims, ["file_path", "license_num"], by="rank", value="claimant")
+    links = claims.join(upheld, upheld.columns, "left_semi").select(
         *_ENTRY, "license_num", F.lit(list(RULES))[F.col("rank")].alias("rule"), "linked_year"
     )
-    return entries.join(links, list(_ENTRY), "left")
+    return early.join(links, list(_ENTRY), "left")
+
 
+def measure_accuracy(early: DataFrame, later: DataFrame) -> DataFrame:
+    """Hide the printed numbers, link without them, and mark the links against them.
 
-def measure_accuracy(entries: DataFrame, registry: DataFrame) -> DataFrame:
-    """Link the entries that print a number as if they did not, and mark the links against it."""
-    still_listed = numbered(registry).select(F.trim("license_num").alias("truth")).distinct()
-    hidden = (
-        entries.where("number IS NOT NULL")
-        .withColumns({"truth": F.col("number"), "number": F.lit(None).cast("string")})
-        .join(still_listed.withColumn("is_listed", F.lit(True)), "truth", "left")
+    Each entry is tried with all its fields, and with only those that each packed layout has.
+    """
+    views = {"all_fields": (*_TEXTS, "zip"), **PACKED_LINES}
+    shown = {
+        name: F.when(F.col("fields_of").isin([v for v in views if name in views[v]]), F.col(name))
+        for name in _CLUES
+    }
+    listed = later.selectExpr("number AS truth", "true AS is_listed").distinct()
+    trials = (
+        early.where("number IS NOT NULL")
+        .withColumn("truth", F.col("number"))
+        .join(listed, "truth", "left")
+        .withColumn("fields_of", F.explode(F.lit(list(views))))
+        .withColumns({**shown, "file_path": F.concat_ws("#", "file_path", "fields_of")})
     )
-    correct = F.count_if(F.trim("license_num") == F.col("truth"))
+    correct = F.count_if(F.col("license_num") == F.col("truth"))
     return (
-        link_entries(hidden, registry)
-        .groupBy(F.coalesce("rule", F.lit("unlinked")).alias("rule"))
+        link_entries(trials, later)
+        .groupBy("fields_of", F.coalesce("rule", F.lit("unlinked")).alias("rule"))
         .agg(
             F.count("*").alias("entries"),
             F.count("is_listed").alias("listed_later"),
@@ -121,23 +119,30 @@ def measure_accuracy(entries: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def _scope() -> Column:
+    return F.concat(folder_of(), "source").alias("scope")
+
+
 def _with_match_keys(rows: DataFrame) -> DataFrame:
-    """One row per rule whose fields are all there, with its ``rank`` and ``key``."""
+    """One row per rule whose fields are all there, with its ``rank`` and ``key``.
+
+    Keys share long prefixes, so each comes with a hash, its ``bucket``, that sorts much faster.
+    """
     profile = F.struct(
-        *(_comparable(name).alias(name) for name in _TEXT_FIELDS),
+        *(_comparable(name).alias(name) for name in _TEXTS),
         leading_number("zip").cast("string").alias("zip"),
         "number",
     )
-    # concat gives null if any field is missing, and no field but the last can hold a bar.
+    # concat gives null if any field is missing.
     keys = ", ".join(
-        f"concat('{rule}', " + ", ".join(f"'|', profile.{name}" for name in fields) + ")"
+        f"concat(scope, '|{rule}', " + ", ".join(f"'|', profile.{name}" for name in fields) + ")"
         for rule, fields in RULES.items()
     )
     return (
-        rows.withColumns({"profile": profile, "scope": F.concat(folder_of(), "source")})
-        .selectExpr("*", f"posexplode(array({keys})) AS (rank, fields)")
-        .where("fields IS NOT NULL")
-        .withColumn("key", F.concat_ws("/", "scope", "fields"))
+        rows.withColumn("profile", profile)
+        .selectExpr("*", f"posexplode(array({keys})) AS (rank, key)")
+        .where("key IS NOT NULL")
+        .withColumn("bucket", F.xxhash64("key"))
     )
 
 
@@ -146,9 +151,17 @@ def _comparable(name: str) -> Column:
     return F.nullif(F.trim(words), F.lit(""))
 
 
-def _read_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    cells = read_table(spark, data_dir, "licence_cells")
-    return early_entries(cells), build_registry(cells.where(F.col("file_path").endswith(".xlsx")))
+def _undisputed(rows: DataFrame, keys: Sequence[str], by: str, value: str) -> DataFrame:
+    """Per key the least ``by`` and its ``value``, if all rows with that ``by`` agree on it."""
+    return (
+        rows.groupBy(*keys)
+        .agg(
+            F.min(F.struct(by, value)).alias("least"),
+            F.max(F.struct(-F.col(by), value)).alias("greatest"),
+        )
+        .where(f"least.{value} = greatest.{value}")
+        .select(*keys, "least.*")
+    )
 
 
 def licence_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,12 +170,12 @@ def licence_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     ``license_num``, ``rule`` and ``linked_year`` are null for shops that closed or cannot be told
     apart. The entries with ``table_idx`` 0 are those in `licence_registry`.
     """
-    return link_entries(*_read_lists(spark, data_dir)).drop("number")
+    return link_entries(*split_lists(read_table(spark, data_dir, "licence_cells"))).drop("number")
 
 
 def licence_linkage_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each linkage rule can be trusted, measured on the entries that print their number.
 
-    In the row ``unlinked``, ``listed_later`` counts the links that were missed.
+    In the rows of the rule ``unlinked``, ``listed_later`` counts the links that were missed.
     """
-    return measure_accuracy(*_read_lists(spark, data_dir))
+    return measure_accuracy(*split_lists(read_table(spark, data_dir, "licence_cells")))

@@ -139,3 +139,23 @@ def licence_registry(spark: SparkSession, data_dir: str, all_pages: bool = False
     The 2015 lists yield only a ZIP, and the 2014 lists only the fields that their header names.
     """
     return build_registry(read_table(spark, data_dir, "licence_cells"), all_pages=all_pages)
+
+
+def licence_list_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: whether it is read as a shop list, and the fields that it fails to yield.
+
+    A list without licensees, such as one whose header is missing or reworded, counts no shops.
+    """
+    lacking = F.filter(
+        F.lit(list(FIELDS)),
+        lambda name, at: F.coalesce(
+            F.get("columns", at) < 0, (name != "zip") | F.isnull("layout.zip_line")
+        ),
+    )
+    return describe_lists(read_table(spark, data_dir, "licence_cells")).select(
+        "file_path",
+        "source",
+        "year",
+        F.isnotnull("layout").alias("is_list"),
+        F.array_join(lacking, ",").alias("missing_fields"),
+    )

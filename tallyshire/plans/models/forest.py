@@ -26,6 +26,13 @@ def with_forest_prediction(rows: DataFrame, forest: Forest | None, name: str) ->
     return forest.predict(rows, name)
 
 
+def score_unserved(splits: Splits, settings: ForestSettings) -> DataFrame:
+    """The forest's ``predicted_rev`` for the held-out year's rows without revenue."""
+    forest = fit_revenue_forest(splits, settings)
+    scored = with_forest_prediction(splits.of("unserved"), forest, "predicted_rev")
+    return scored.select(*KEYS, "total_expected_consumers", "predicted_rev")
+
+
 def forest_holdout_predictions(
     spark: SparkSession,
     data_dir: str,
@@ -79,10 +86,7 @@ def unserved_county_scores(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """What the counties without revenue would have earned, stored for the map to join."""
-    splits = read_splits(spark, data_dir, holdout_year)
-    forest = fit_revenue_forest(splits, settings)
-    scored = with_forest_prediction(splits.of("unserved"), forest, "predicted_rev")
-    scores = scored.select(*KEYS, "total_expected_consumers", "predicted_rev")
+    scores = score_unserved(read_splits(spark, data_dir, holdout_year), settings)
     return Output(spark, output).store(SCORES_TABLE, scores)
 
 

@@ -33,6 +33,8 @@ class Feed:
 
 SALES = Feed("monthly_sales", ("med_sales", "rec_sales"))
 TAX = Feed("monthly_tax", ("med_tax_rev", "rec_tax_rev"))
+# Why an amount is blank: NS for no shops, WH for withheld, PN for pending.
+BLANK_CODE_COLUMNS = ("med_blank_code", "rec_blank_code")
 
 
 def dated() -> Checks:
@@ -62,7 +64,7 @@ def monthly_sales_clean(spark: SparkSession, data_dir: str, output: str | None =
     sales, out = read_table(spark, data_dir, SALES.table), Output(spark, output)
     (medical, retail), _ = concurrently(
         spark,
-        lambda: fit_one_hot(passing(sales, dated()), ["med_blank_code", "rec_blank_code"]),
+        lambda: fit_one_hot(passing(sales, dated()), BLANK_CODE_COLUMNS),
         lambda: out.quarantine(SALES.table, failing(sales, dated())),
     )
     out.report("sales_indicators", med_flags=medical.names, rec_flags=retail.names)
@@ -78,3 +80,10 @@ def monthly_tax_clean(spark: SparkSession, data_dir: str, output: str | None = N
     tax = read_table(spark, data_dir, TAX.table)
     Output(spark, output).quarantine(TAX.table, failing(tax, dated()))
     return clean_feed(tax, TAX)
+
+
+def monthly_tax_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tax by month with a 0/1 column per blank code in the data, such as ``med_blank_code_NS``."""
+    tax = read_table(spark, data_dir, TAX.table)
+    medical, retail = fit_one_hot(passing(tax, dated()), BLANK_CODE_COLUMNS)
+    return clean_feed(tax, TAX, *medical.indicators(), *retail.indicators())
