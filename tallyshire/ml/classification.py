@@ -3,12 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshire.ml.forest import with_vector
-
 # A slight penalty keeps the weights finite where the classes can be told apart perfectly.
 PENALTY = 1e-3
 
@@ -34,5 +32,5 @@ def with_probability(
 
 def _with_log_vector(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """Counts span orders of magnitude, so it is their logarithms that should count linearly."""
-    logs = frame.selectExpr("*", *(f"sign({x}) * log1p(abs({x})) AS log_{x}" for x in features))
-    return with_vector(logs, [f"log_{name}" for name in features])
+    logs = F.array(*(F.expr(f"sign({name}) * log1p(abs({name}))") for name in features))
+    return frame.withColumn("features", array_to_vector(logs))

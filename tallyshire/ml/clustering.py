@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyshire.ml.forest import with_vector
 from tallyshire.ml.layout import settle
 
 MAX_STARTS = 10
@@ -26,7 +26,7 @@ def cluster_points(
         own = F.broadcast(distinct.withColumns({"cluster": number, "distance": F.lit(0.0)}))
         return points.join(own, list(coordinates)).select(*frame.columns, "cluster", "distance")
 
-    vectors = with_vector(points, coordinates)
+    vectors = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(points)
     for start in range(MAX_STARTS):
         # A start can find too few centres or lose one on the way; the next looks harder.
         means = KMeans(k=clusters, seed=seed + start, initSteps=2 + start, maxIter=300, tol=1e-7)

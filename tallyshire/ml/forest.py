@@ -1,13 +1,16 @@
 """A repeatable regression forest on MLlib."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyshire.ml.binning import split_candidates
 from tallyshire.ml.layout import settle
 
 
@@ -25,26 +28,21 @@ class ForestSettings:
 class Forest:
     """A fitted forest, with the features it reads and the range of the labels it has seen."""
 
-    model: RandomForestRegressionModel
+    model: PipelineModel
     features: tuple[str, ...]
     label_range: tuple[float, float]
 
     def predict(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the mean of the trees' predictions as the column ``name``."""
-        scored = self.model.transform(with_vector(frame, self.features))
         # Adding up equal predictions can overshoot them in the last digit.
         low, high = map(F.lit, self.label_range)
         within_range = F.least(F.greatest("prediction", low), high)
-        return scored.select(*frame.columns, within_range.alias(name))
+        return self.model.transform(frame).select(*frame.columns, within_range.alias(name))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error, averaged over the trees."""
-        return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
-
-
-def with_vector(frame: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the features as the vector column ``features`` that MLlib reads."""
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(frame)
+        shares = self.model.stages[-1].featureImportances.toArray()
+        return dict(zip(self.features, shares.tolist()))
 
 
 def fit_forest(
@@ -57,13 +55,24 @@ def fit_forest(
     rows, count = settle(frame.select(*features, label))
     if count == 0:
         return None
-    regressor = RandomForestRegressor(
-        labelCol=label,
-        numTrees=settings.trees,
-        seed=settings.seed,
-        maxDepth=settings.depth,
-        maxBins=settings.bins,
-        featureSubsetStrategy="all",
-    )
+    binned = [f"{name}_bin" for name in features]
+    # A Bucketizer wants at least one threshold, even for a constant feature.
+    edges = [
+        [-math.inf, *(cuts.tolist() or [0.0]), math.inf]
+        for cuts in split_candidates(rows, features, settings.bins)
+    ]
+    stages = [
+        Bucketizer(inputCols=list(features), outputCols=binned, splitsArray=edges),
+        VectorAssembler(inputCols=binned, outputCol="features"),
+        RandomForestRegressor(
+            labelCol=label,
+            numTrees=settings.trees,
+            seed=settings.seed,
+            maxDepth=settings.depth,
+            maxBins=settings.bins,
+            featureSubsetStrategy="all",
+            cacheNodeIds=True,
+        ),
+    ]
     label_range = tuple(map(float, rows.agg(F.min(label), F.max(label)).first()))
-    return Forest(regressor.fit(with_vector(rows, features)), tuple(features), label_range)
+    return Forest(Pipeline(stages=stages).fit(rows), tuple(features), label_range)

@@ -17,15 +17,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tallyshire.ml.binning import split_candidates
 from tallyshire.ml.forest import ForestSettings
 from tallyshire.ml.layout import settle
 from tallyshire.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The candidate thresholds are quantiles of this many rows; all rows count in choosing among them.
-THRESHOLD_ROWS = 20_000
-
 _LEAF = -1
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(16)])
 _HISTOGRAMS = "tree int, cells array<int>, weights array<double>, totals array<double>"
@@ -49,12 +47,7 @@ class _Trees:
         return np.column_stack([np.searchsorted(cuts, rows[name]) for name, cuts in pairs])
 
     def draws(self, tree: int, rows: pd.DataFrame) -> np.ndarray:
-        """How often each row is in a tree's sample: Poisson, from a SplitMix64 hash."""
-        stream = np.random.default_rng([self.seed, tree]).integers(2**64, dtype=np.uint64)
-        bits = rows["row_key"].to_numpy().view(np.uint64) + stream
-        bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
-        bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
-        return np.searchsorted(_POISSON_CDF, (bits ^ bits >> 31) / 2.0**64)
+        return bootstrap_draws(rows["row_key"].to_numpy(), self.seed, tree)
 
     def nodes(self, tree: int, binned: np.ndarray, levels: int) -> np.ndarray:
         """The node that each row has reached after that many levels."""
@@ -66,6 +59,15 @@ class _Trees:
         return node
 
 
+def bootstrap_draws(row_keys: np.ndarray, seed: int, tree: int) -> np.ndarray:
+    """How often each row is in a tree's sample: Poisson, from a SplitMix64 hash."""
+    stream = np.random.default_rng([seed, tree]).integers(2**64, dtype=np.uint64)
+    bits = row_keys.view(np.uint64) + stream
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return np.searchsorted(_POISSON_CDF, (bits ^ bits >> 31) / 2.0**64)
+
+
 def predict_out_of_bag(
     frame: DataFrame,
     features: Sequence[str],
@@ -82,11 +84,10 @@ def predict_out_of_bag(
 
 
 def _grow(rows: DataFrame, features: Sequence[str], label: str, settings: ForestSettings) -> _Trees:
-    sample = np.array(rows.orderBy("row_key").select(*features).take(THRESHOLD_ROWS), float)
     shape = settings.trees, 2 ** (settings.depth + 1)
     trees = _Trees(
         features,
-        [_thresholds(values, settings.bins) for values in sample.T],
+        split_candidates(rows, features, settings.bins),
         settings.bins,
         settings.seed,
         feature=np.full(shape, _LEAF, np.int16),
@@ -113,16 +114,6 @@ def _grow(rows: DataFrame, features: Sequence[str], label: str, settings: Forest
     return trees
 
 
-def _thresholds(values: np.ndarray, bins: int) -> np.ndarray:
-    """Up to ``bins - 1`` cuts between neighbouring values, at quantiles if there are more."""
-    distinct = np.unique(values)
-    cuts = (distinct[:-1] + distinct[1:]) / 2
-    if len(cuts) < bins:
-        return cuts
-    quantiles = np.quantile(values, np.arange(1, bins) / bins, method="lower")
-    return np.unique(cuts[np.searchsorted(cuts, quantiles).clip(max=len(cuts) - 1)])
-
-
 def _count_histograms(
     trees: _Trees, label: str, level: int, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:

@@ -27,7 +27,7 @@ def load_csv_table(landing: Landing, table: str, out: Output) -> DataFrame:
     stored, _ = concurrently(
         out.spark,
         lambda: out.store(table, rows),
-        lambda: _quarantine(failing(records, _numeric()), table, out),
+        lambda: _quarantine(failing(records, _numeric()), f"{table}_csv", out),
     )
     return stored
 
@@ -36,8 +36,8 @@ def _numeric() -> Checks:
     return {"bad_number": F.col("valid_numbers")}
 
 
-def _quarantine(rejects: DataFrame, table: str, out: Output) -> None:
-    out.quarantine(f"{table}_csv", rejects.select("file_path", "fields", "reason"))
+def _quarantine(rejects: DataFrame, name: str, out: Output) -> None:
+    out.quarantine(name, rejects.select("file_path", "fields", "reason"))
 
 
 def sales_csv_ingest(spark: SparkSession, landing_dir: str, output: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def sales_csv_ingest(spark: SparkSession, landing_dir: str, output: str | None =
     stored, _ = concurrently(
         spark,
         lambda: out.store("ingested_sales", good),
-        lambda: _quarantine(rejects, SALES.table, out),
+        lambda: _quarantine(rejects, "ingested_sales", out),
     )
     outcomes = [
         stored.withColumn("status", F.lit("ok")),

@@ -75,11 +75,8 @@ def count_shops(registry: DataFrame, zip_codes: DataFrame, out: Output | None =
     tally = tally_shops(registry, zip_codes)
     if out is not None:
         tally = materialise(tally)
-        totals = tally.selectExpr(
-            "coalesce(sum(licences), 0) AS licences",
-            "coalesce(sum(licences) FILTER (WHERE county IS NULL), 0) AS without_county",
-        )
-        out.report("licence_matching", **totals.first().asDict())
+        lost = tally.where("county IS NULL").agg(F.zeroifnull(F.sum("licences")))
+        out.report("licence_matching", without_county=lost.first()[0])
     return placed_shops(tally)
 
 

@@ -1,8 +1,11 @@
 import os
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
+from tallyshire.plans.panel.assembly import county_year_panel
+from tallyshire.plans.panel.features import market_features
 from tallyshire.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -35,6 +38,13 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
-    """A data folder with the realistic tables of a thousand counties."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def sample_panel_dir(spark, tmp_path_factory) -> str:
+    """A data folder with the stored panel of a thousand counties, enough to judge a model by."""
+    folder = str(tmp_path_factory.mktemp("sample_panel"))
+    county_year_panel(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.1")), output=folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def sample_features(spark, sample_panel_dir) -> pd.DataFrame:
+    return market_features(spark, sample_panel_dir).toPandas()

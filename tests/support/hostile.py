@@ -63,7 +63,7 @@ def hostile_tables(seed: int) -> dict[str, list[tuple]]:
             ("Undated", None, None, 30, 1, 1, 2),
             (None, None, 2031, 30, 1, 1, 2),
         ],
-        "area_income": rows(900, *area, [1989, 1990, *years], MEASURES, people),
+        "area_income": rows(900, *area, [1989, 1990, *years], MEASURES, people, flag, people),
         "area_unemployment": rows(
             1200,
             *area,
