@@ -4,9 +4,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +26,24 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest, with the features it reads and the range of the labels it has seen."""
+    """A fitted forest, with the binning of its features and the range of its training labels."""
 
-    model: PipelineModel
-    features: tuple[str, ...]
+    binning: Bucketizer
+    model: RandomForestRegressionModel
     label_range: tuple[float, float]
 
     def predict(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the mean of the trees' predictions as the column ``name``."""
+        scored = self.model.transform(_with_bin_vector(frame, self.binning))
         # Adding up equal predictions can overshoot them in the last digit.
         low, high = map(F.lit, self.label_range)
         within_range = F.least(F.greatest("prediction", low), high)
-        return self.model.transform(frame).select(*frame.columns, within_range.alias(name))
+        return scored.select(*frame.columns, within_range.alias(name))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error, averaged over the trees."""
-        shares = self.model.stages[-1].featureImportances.toArray()
-        return dict(zip(self.features, shares.tolist()))
+        shares = self.model.featureImportances.toArray()
+        return dict(zip(self.binning.getInputCols(), shares.tolist()))
 
 
 def fit_forest(
@@ -55,24 +56,28 @@ def fit_forest(
     rows, count = settle(frame.select(*features, label))
     if count == 0:
         return None
-    binned = [f"{name}_bin" for name in features]
-    # A Bucketizer wants at least one threshold, even for a constant feature.
-    edges = [
-        [-math.inf, *(cuts.tolist() or [0.0]), math.inf]
-        for cuts in split_candidates(rows, features, settings.bins)
-    ]
-    stages = [
-        Bucketizer(inputCols=list(features), outputCols=binned, splitsArray=edges),
-        VectorAssembler(inputCols=binned, outputCol="features"),
-        RandomForestRegressor(
-            labelCol=label,
-            numTrees=settings.trees,
-            seed=settings.seed,
-            maxDepth=settings.depth,
-            maxBins=settings.bins,
-            featureSubsetStrategy="all",
-            cacheNodeIds=True,
-        ),
-    ]
+    binning = Bucketizer(
+        inputCols=list(features),
+        outputCols=[f"{name}_bin" for name in features],
+        # It wants at least one threshold, even for a constant feature.
+        splitsArray=[
+            [-math.inf, *(cuts.tolist() or [0.0]), math.inf]
+            for cuts in split_candidates(rows, features, settings.bins)
+        ],
+    )
+    regressor = RandomForestRegressor(
+        labelCol=label,
+        numTrees=settings.trees,
+        seed=settings.seed,
+        maxDepth=settings.depth,
+        maxBins=settings.bins,
+        featureSubsetStrategy="all",
+    )
     label_range = tuple(map(float, rows.agg(F.min(label), F.max(label)).first()))
-    return Forest(Pipeline(stages=stages).fit(rows), tuple(features), label_range)
+    return Forest(binning, regressor.fit(_with_bin_vector(rows, binning)), label_range)
+
+
+def _with_bin_vector(frame: DataFrame, binning: Bucketizer) -> DataFrame:
+    # A VectorAssembler would mark the bins as categories, and the trees would ignore their order.
+    vector = array_to_vector(F.array(*binning.getOutputCols()))
+    return binning.transform(frame).withColumn("features", vector)

@@ -99,6 +99,20 @@ def test_a_single_training_row_is_every_prediction_and_scores_are_stored(spark,
     assert rows_of(forest.forest_oob_score(spark, data_dir)) == [("A", 2017, 70, 0, None, None)]
 
 
+def test_a_split_respects_the_order_of_a_feature(spark):
+    rows = spark.range(300).selectExpr("id % 3 AS x", "if(id % 3 = 1, 100, 0) AS y")
+    stumps = fit_forest(rows, ["x"], "y", ForestSettings(trees=5, depth=1))
+    # One threshold cannot part the middle value from both of its neighbours.
+    assert dict(rows_of(stumps.predict(rows, "p"), "x", "p"))[1] == pytest.approx(50, abs=10)
+
+
+def test_a_few_giants_are_told_from_the_largest_of_the_rest(spark):
+    rows = spark.range(1000).selectExpr("if(id < 992, id, 100000) AS x").selectExpr("x", "x AS y")
+    predicted = dict(rows_of(fit_forest(rows, ["x"], "y", SMALL).predict(rows, "p"), "x", "p"))
+    assert predicted[100_000] == pytest.approx(100_000, rel=0.1)
+    assert predicted[991] == pytest.approx(991, rel=0.1)
+
+
 def test_results_do_not_depend_on_how_the_rows_are_partitioned(noisy):
     def results(rows):
         fitted = fit_forest(rows, ["a", "b"], "y", SMALL).predict(noisy, "p")
