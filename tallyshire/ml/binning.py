@@ -6,29 +6,39 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Thresholds are placed by this many rows and the extremes; all rows count in choosing among them.
-PLACING_ROWS = 20_000
+from tallyshire.ml.scaling import MinMaxScale
 
+# A feature's range is counted in under 900 slots: a millionth of it wide at the lower end, and
+# from there on 1.6% wider each.
+_SLOT = "floor(64 * log1p(1e6 * scaled))"
 
-def split_candidates(settled: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
+
+def split_candidates(
+    frame: DataFrame, features: Sequence[str], scale: MinMaxScale, bins: int
+) -> list[np.ndarray]:
     """Per feature, the ascending thresholds that cut it into at most ``bins`` bins.
 
     Quantiles alone, which MLlib would use, put a capital city in one bin with dozens of towns, so
     that no tree can tell them apart. These thresholds are spaced evenly in a blend of rank and
-    value, which also reaches into the tail. ``settled`` is a non-empty result of `settle`.
+    value, which also reaches into the tail. They come from a histogram of all rows, and so
+    depend on neither a sample nor the order of the rows.
     """
-    rows = settled.orderBy("row_key").limit(PLACING_ROWS).select(*features)
-    ends = (F.struct(*(end(name).alias(name) for name in features)) for end in (F.min, F.max))
-    extremes = settled.agg(F.array(*ends).alias("ends")).select(F.inline("ends"))
-    values = np.array(rows.union(extremes).collect(), float)
-    return [_thresholds(column, bins) for column in values.T]
-
-
-def _thresholds(values: np.ndarray, bins: int) -> np.ndarray:
-    distinct, counts = np.unique(values, return_counts=True)
-    cuts = (distinct[:-1] + distinct[1:]) / 2
+    cells = ", ".join(f"'{name}', double({name}), {scale.expression(name)}" for name in features)
+    slots = (
+        frame.selectExpr(f"stack({len(features)}, {cells}) AS (feature, value, scaled)")
+        .groupBy("feature", F.expr(_SLOT))
+        .agg(F.min("value"), F.max("value"), F.count("*"))
+        .collect()
+    )
+    histograms = (sorted(slot[2:] for slot in slots if slot.feature == name) for name in features)
+    return [_thresholds(*np.array(histogram).T, bins) for histogram in histograms]
+
+
+def _thresholds(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
+    cuts = (highs[:-1] + lows[1:]) / 2
     if len(cuts) < bins:
         return cuts
-    by_rank, by_value = counts.cumsum()[:-1] / len(values), (cuts - distinct[0]) / np.ptp(distinct)
+    by_rank = counts.cumsum()[:-1] / counts.sum()
+    by_value = (cuts - lows[0]) / (highs[-1] - lows[0])
     chosen = np.searchsorted((by_rank + by_value) / 2, np.arange(1, bins) / bins)
     return np.unique(cuts[chosen.clip(max=len(cuts) - 1)])

@@ -19,7 +19,7 @@ def cluster_points(
 
     With no more distinct points than ``clusters``, each of them is a cluster.
     """
-    points, _ = settle(frame)
+    points = settle(frame)
     distinct = points.select(*coordinates).distinct()
     if distinct.limit(clusters + 1).count() <= clusters:
         number = F.row_number().over(Window.orderBy(*coordinates)) - 1
@@ -29,7 +29,7 @@ def cluster_points(
     vectors = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(points)
     for start in range(MAX_STARTS):
         # A start can find too few centres or lose one on the way; the next looks harder.
-        means = KMeans(k=clusters, seed=seed + start, initSteps=2 + start, maxIter=300, tol=1e-7)
+        means = KMeans(k=clusters, seed=seed + start, initSteps=2 + start, maxIter=300, tol=1e-12)
         assigned = means.fit(vectors).transform(vectors).withColumnRenamed("prediction", "cluster")
         centres = assigned.groupBy("cluster").agg(F.array(*map(F.avg, coordinates))).collect()
         if len(centres) == clusters:

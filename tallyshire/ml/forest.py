@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyshire.ml.binning import split_candidates
 from tallyshire.ml.layout import settle
+from tallyshire.ml.scaling import fit_min_max
+from tallyshire.runtime import concurrently
 
 
 @dataclass(frozen=True)
@@ -53,17 +55,19 @@ def fit_forest(
     settings: ForestSettings = ForestSettings(),
 ) -> Forest | None:
     """Fit trees to bootstrap samples, each free to use every feature; None without rows."""
-    rows, count = settle(frame.select(*features, label))
-    if count == 0:
+    scale = fit_min_max(frame, [*features, label])
+    if scale is None:
         return None
+    rows, thresholds = concurrently(
+        frame.sparkSession,
+        lambda: settle(frame.select(*features, label)),
+        lambda: split_candidates(frame, features, scale, settings.bins),
+    )
     binning = Bucketizer(
         inputCols=list(features),
         outputCols=[f"{name}_bin" for name in features],
         # It wants at least one threshold, even for a constant feature.
-        splitsArray=[
-            [-math.inf, *(cuts.tolist() or [0.0]), math.inf]
-            for cuts in split_candidates(rows, features, settings.bins)
-        ],
+        splitsArray=[[-math.inf, *(cuts.tolist() or [0.0]), math.inf] for cuts in thresholds],
     )
     regressor = RandomForestRegressor(
         labelCol=label,
@@ -73,8 +77,7 @@ def fit_forest(
         maxBins=settings.bins,
         featureSubsetStrategy="all",
     )
-    label_range = tuple(map(float, rows.agg(F.min(label), F.max(label)).first()))
-    return Forest(binning, regressor.fit(_with_bin_vector(rows, binning)), label_range)
+    return Forest(binning, regressor.fit(_with_bin_vector(rows, binning)), scale.bounds[label])
 
 
 def _with_bin_vector(frame: DataFrame, binning: Bucketizer) -> DataFrame:

@@ -16,8 +16,8 @@ ROWS_PER_PARTITION = 100_000
 SMALL_PARTITION_ROWS, SMALL_PARTITIONS = 500, 8
 
 
-def settle(frame: DataFrame) -> tuple[DataFrame, int]:
-    """The rows in an even, repeatable layout, each with a pseudo-random ``row_key``; their count.
+def settle(frame: DataFrame) -> DataFrame:
+    """The rows in an even, repeatable layout, each with a pseudo-random ``row_key``.
 
     Copies of a row get different keys, so they spread over partitions like any other rows.
     """
@@ -39,4 +39,4 @@ def settle(frame: DataFrame) -> tuple[DataFrame, int]:
         *columns, F.xxhash64(*columns, "_copy").alias("row_key")
     )
     laid_out = rows.repartition(partitions, "row_key").sortWithinPartitions("row_key", *columns)
-    return materialise(laid_out), count
+    return materialise(laid_out)

@@ -64,7 +64,9 @@ def fit_least_absolute(
     return AbsoluteFit(model, summaries[0].rows, error, bound)
 
 
-def _with_derivatives(frame: DataFrame, label: str, model: LinearModel, barrier: float) -> DataFrame:
+def _with_derivatives(
+    frame: DataFrame, label: str, model: LinearModel, barrier: float
+) -> DataFrame:
     """Add each row's residual, and the slope and curvature of the smoothed error there."""
     residuals = frame.withColumn("residual", F.col(label) - model.prediction())
     return residuals.selectExpr(

@@ -44,7 +44,11 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class Summary:
-    """What least squares needs of some rows: the factor of their ones, features and label."""
+    """What least squares needs of some rows: the factor of their ones, features and label.
+
+    The factor's first row is in proportion to the columns' means, and the other rows hold the
+    variation about those.
+    """
 
     features: tuple[str, ...]
     rows: int
@@ -56,7 +60,6 @@ class Summary:
 
     def best_fit(self) -> LinearModel:
         """The least-squares model. Constant features get no weight, collinear ones share it."""
-        # The first row holds the columns' means, and the others their variation about them.
         means, centred = self.factor[0] / self.factor[0, 0], self.factor[1:]
         sizes = np.linalg.norm(self.factor[:, 1:-1], axis=0)
         sizes[sizes == 0] = 1
@@ -75,11 +78,22 @@ class Summary:
         errors = self.factor @ np.append(model.coefficients, -1)
         return float(np.sqrt(errors @ errors / self.rows))
 
+    def correlation(self, first: int, second: int) -> float | None:
+        """Pearson's r of two columns, counted over features and label; None if one is constant."""
+        columns = self.factor[:, [1 + first, 1 + second]]
+        spreads = np.linalg.norm(columns[1:], axis=0)
+        if (spreads <= RANK_TOLERANCE * np.linalg.norm(columns, axis=0)).any():
+            return None
+        return float(np.clip(np.dot(*(columns[1:] / spreads).T), -1, 1))
+
 
 def summarise(
     frame: DataFrame, features: Sequence[str], label: str, by: str = "0", weight: str = "1"
 ) -> dict[int, Summary]:
-    """One summary for each of the few values of the integer column ``by``. No value may be null."""
+    """One summary for each of the few values of the integer ``by``, from a materialised frame.
+
+    ``label``, ``by`` and ``weight`` may be SQL expressions. No value may be null.
+    """
     columns = ("1", *features, label)
     design = frame.selectExpr(
         f"int({by}) AS part",

@@ -1,6 +1,6 @@
 """Out-of-bag predictions of a regression forest.
 
-MLlib does not tell which rows a tree was grown on, and fitting the trees one by one on samples of
+MLlib does not tell which rows a tree was grown on, and fitting its trees one by one on samples of
 our own takes thousands of passes. So all trees are grown here together, one level per pass (Panda
 et al., "PLANET", 2009): tasks count their rows into histograms, Spark shuffles those by tree, and
 only the chosen splits are fetched. How often a tree draws a row is a hash of the two, so samples
@@ -20,49 +20,50 @@ from pyspark.sql import DataFrame
 from tallyshire.ml.binning import split_candidates
 from tallyshire.ml.forest import ForestSettings
 from tallyshire.ml.layout import settle
+from tallyshire.ml.scaling import fit_min_max
 from tallyshire.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Batches = Iterator[pd.DataFrame]
+
 _LEAF = -1
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(16)])
 _HISTOGRAMS = "tree int, cells array<int>, weights array<double>, totals array<double>"
-_SPLITS = "tree int, feature array<int>, last_bin array<int>, means array<double>"
+_CHOICES = "tree int, feature array<int>, last_bin array<int>, means array<double>"
+_RESULTS = ("int(NULL) AS oob_trees", "double(NULL) AS oob_pred")
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Trees:
-    """Trees as arrays by tree and node; the children of node n are 2n and 2n + 1, the root is 1."""
+    """The splits by tree and node. The root is node 1, and node n has the children 2n and 2n + 1.
+
+    A row goes to the first child if its bin of the node's ``feature`` is at most ``last_bin``.
+    """
 
-    features: Sequence[str]
-    thresholds: Sequence[np.ndarray]
+    thresholds: dict[str, np.ndarray]
     bins: int
     seed: int
     feature: np.ndarray
     last_bin: np.ndarray
-    mean: np.ndarray
 
     def binned(self, rows: pd.DataFrame) -> np.ndarray:
-        pairs = zip(self.features, self.thresholds)
-        return np.column_stack([np.searchsorted(cuts, rows[name]) for name, cuts in pairs])
-
-    def draws(self, tree: int, rows: pd.DataFrame) -> np.ndarray:
-        return bootstrap_draws(rows["row_key"].to_numpy(), self.seed, tree)
+        columns = [np.searchsorted(cuts, rows[name]) for name, cuts in self.thresholds.items()]
+        return np.column_stack(columns)
 
     def nodes(self, tree: int, binned: np.ndarray, levels: int) -> np.ndarray:
         """The node that each row has reached after that many levels."""
         rows, node = np.arange(len(binned)), np.ones(len(binned), int)
         for _ in range(levels):
-            feature = self.feature[tree, node]
-            child = 2 * node + (binned[rows, feature] > self.last_bin[tree, node])
+            feature = self.feature[tree][node]
+            child = 2 * node + (binned[rows, feature] > self.last_bin[tree][node])
             node = np.where(feature == _LEAF, node, child)
         return node
 
 
 def bootstrap_draws(row_keys: np.ndarray, seed: int, tree: int) -> np.ndarray:
-    """How often each row is in a tree's sample: Poisson, from a SplitMix64 hash."""
-    stream = np.random.default_rng([seed, tree]).integers(2**64, dtype=np.uint64)
-    bits = row_keys.view(np.uint64) + stream
+    """How often each row is in a tree's sample: Poisson, from the SplitMix64 generator."""
+    bits = row_keys.view(np.uint64) + (seed + tree * 0x9E3779B97F4A7C15) % 2**64
     bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
     bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
     return np.searchsorted(_POISSON_CDF, (bits ^ bits >> 31) / 2.0**64)
@@ -74,83 +75,81 @@ def predict_out_of_bag(
     label: str,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Add ``oob_trees``, the trees that never drew a row, and their mean prediction ``oob_pred``."""
-    rows, count = settle(frame)
-    scored = rows.selectExpr("*", "int(NULL) AS oob_trees", "double(NULL) AS oob_pred")
-    if count:
-        trees = _grow(rows, features, label, settings)
-        scored = rows.mapInPandas(partial(_score, trees, settings.depth), scored.schema)
-    return scored.drop("row_key")
-
+    """Add ``oob_trees``, the count of trees that never drew a row, and their mean ``oob_pred``."""
+    scale = fit_min_max(frame, features)
+    if scale is None:
+        return frame.selectExpr("*", *_RESULTS)
 
-def _grow(rows: DataFrame, features: Sequence[str], label: str, settings: ForestSettings) -> _Trees:
     shape = settings.trees, 2 ** (settings.depth + 1)
     trees = _Trees(
-        features,
-        split_candidates(rows, features, settings.bins),
+        dict(zip(features, split_candidates(frame, features, scale, settings.bins))),
         settings.bins,
         settings.seed,
         feature=np.full(shape, _LEAF, np.int16),
         last_bin=np.zeros(shape, np.int16),
-        mean=np.zeros((settings.trees, 0)),
     )
-    means = np.full(shape, np.nan)
-    inputs = rows.select("row_key", *features, label)
-    for level in range(settings.depth):
-        splits = (
-            inputs.mapInPandas(partial(_count_histograms, trees, label, level), _HISTOGRAMS)
-            .repartition(min(settings.trees, rows.rdd.getNumPartitions()), "tree")
+    rows = settle(frame)
+    means = _grow(trees, rows.select("row_key", *features, label), label, settings.depth)
+    schema = rows.selectExpr("*", *_RESULTS).schema
+    return rows.mapInPandas(partial(_vote, trees, means, settings.depth), schema).drop("row_key")
+
+
+def _grow(trees: _Trees, rows: DataFrame, label: str, depth: int) -> np.ndarray:
+    """Fill in the trees' splits, and return every node's mean label."""
+    means = np.full(trees.feature.shape, np.nan)
+    reducers = min(len(trees.feature), rows.rdd.getNumPartitions())
+    for level in range(depth):
+        choices = (
+            rows.mapInPandas(partial(_count_histograms, trees, label, level), _HISTOGRAMS)
+            .repartition(reducers, "tree")
             .sortWithinPartitions("tree")
-            .mapInPandas(partial(_choose_splits, trees, level), _SPLITS)
+            .mapInPandas(partial(_choose_splits, trees, level), _CHOICES)
         )
-        first = 2**level
-        for split in splits.collect():
-            trees.feature[split.tree, first : 2 * first] = split.feature
-            trees.last_bin[split.tree, first : 2 * first] = split.last_bin
-            means[split.tree, first : 4 * first] = split.means
-        if (trees.feature[:, first : 2 * first] == _LEAF).all():
+        nodes = slice(2**level, 2 ** (level + 1))
+        for choice in choices.collect():
+            trees.feature[choice.tree, nodes] = choice.feature
+            trees.last_bin[choice.tree, nodes] = choice.last_bin
+            means[choice.tree, nodes.start : 2 * nodes.stop] = choice.means
+        if (trees.feature[:, nodes] == _LEAF).all():
             break
-    trees.mean = means
-    return trees
+    return means
 
 
-def _count_histograms(
-    trees: _Trees, label: str, level: int, batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
+def _count_histograms(trees: _Trees, label: str, level: int, batches: Batches) -> Batches:
     """Per tree: the draws and label sums of one task's rows by open node, feature and bin."""
     # The settled layout keeps a partition small enough to hold.
-    batches = list(batches)
-    if not batches:
+    if not (batches := list(batches)):
         return
     rows = pd.concat(batches)
-    binned, labels, width = trees.binned(rows), rows[label].to_numpy(float), len(trees.features)
+    keys, labels = rows["row_key"].to_numpy(), rows[label].to_numpy(float)
+    binned, width = trees.binned(rows), len(trees.thresholds)
     histograms = []
     for tree in range(len(trees.feature)):
-        draws, node = trees.draws(tree, rows), trees.nodes(tree, binned, level) - 2**level
-        used = (draws > 0) & (node >= 0)
-        cell = ((node[used, None] * width + np.arange(width)) * trees.bins + binned[used]).ravel()
-        weights = np.bincount(cell, np.repeat(draws[used], width))
-        totals = np.bincount(cell, np.repeat(draws[used] * labels[used], width))
+        draws = bootstrap_draws(keys, trees.seed, tree)
+        drawn = np.flatnonzero(draws)
+        node = trees.nodes(tree, binned[drawn], level) - 2**level
+        drawn, node = drawn[node >= 0], node[node >= 0, None]
+        cell = ((node * width + np.arange(width)) * trees.bins + binned[drawn]).ravel()
+        weights = np.bincount(cell, np.repeat(draws[drawn], width))
+        totals = np.bincount(cell, np.repeat(draws[drawn] * labels[drawn], width))
         cells = np.flatnonzero(weights)
         histograms.append((tree, cells.astype(np.int32), weights[cells], totals[cells]))
     yield pd.DataFrame(histograms, columns=["tree", "cells", "weights", "totals"])
 
 
-def _choose_splits(
-    trees: _Trees, level: int, batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
+def _choose_splits(trees: _Trees, level: int, batches: Batches) -> Batches:
     """Add up each tree's histograms as they stream by, and split its open nodes."""
-    shape = 2**level, len(trees.features), trees.bins
+    shape = 2**level, len(trees.thresholds), trees.bins
     parts = (part for batch in batches for part in batch.itertuples())
-    splits = []
+    choices = []
     for tree, group in groupby(parts, key=lambda part: part.tree):
         weights, totals = np.zeros(math.prod(shape)), np.zeros(math.prod(shape))
         for part in group:
             weights[part.cells] += part.weights
             totals[part.cells] += part.totals
-        splits.append((tree, *_best_splits(weights.reshape(shape), totals.reshape(shape))))
-    if splits:
-        yield pd.DataFrame(splits, columns=["tree", "feature", "last_bin", "means"])
+        choices.append((tree, *_best_splits(weights.reshape(shape), totals.reshape(shape))))
+    if choices:
+        yield pd.DataFrame(choices, columns=["tree", "feature", "last_bin", "means"])
 
 
 def _best_splits(weights: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -160,21 +159,23 @@ def _best_splits(weights: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, .
     weight, total = left_weight[:, -1:], left_total[:, -1:]
     with np.errstate(divide="ignore", invalid="ignore"):
         left, right = left_total / left_weight, (total - left_total) / (weight - left_weight)
-        gain = np.nan_to_num(left_weight * (weight - left_weight) * (left - right) ** 2)
+        gain = left_weight * (weight - left_weight) * (left - right) ** 2
         means = (total / weight).ravel()
+    gain[(left_weight == 0) | (left_weight == weight)] = 0
     best = np.arange(nodes), gain.argmax(axis=1)
     feature, last_bin = np.divmod(best[1].astype(np.int32), bins)
-    feature[gain[best] <= 0] = _LEAF
+    feature[gain[best] == 0] = _LEAF
     return feature, last_bin, np.append(means, np.column_stack([left[best], right[best]]))
 
 
-def _score(trees: _Trees, depth: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _vote(trees: _Trees, means: np.ndarray, depth: int, batches: Batches) -> Batches:
     # Of very few rows, a tree may draw none at all.
-    grown = np.flatnonzero(~np.isnan(trees.mean[:, 1]))
+    grown = np.flatnonzero(~np.isnan(means[:, 1])).tolist()
     for rows in batches:
-        binned, votes, total = trees.binned(rows), np.zeros(len(rows), int), np.zeros(len(rows))
+        keys, binned = rows["row_key"].to_numpy(), trees.binned(rows)
+        votes, total = np.zeros(len(rows), int), np.zeros(len(rows))
         for tree in grown:
-            unseen = trees.draws(tree, rows) == 0
+            unseen = bootstrap_draws(keys, trees.seed, tree) == 0
             votes += unseen
-            total[unseen] += trees.mean[tree, trees.nodes(tree, binned[unseen], depth)]
+            total[unseen] += means[tree][trees.nodes(tree, binned[unseen], depth)]
         yield rows.assign(oob_trees=votes, oob_pred=total / np.where(votes, votes, np.nan))

@@ -16,14 +16,14 @@ class MinMaxScale:
 
     bounds: Mapping[str, tuple[float, float]]
 
+    def expression(self, name: str) -> str:
+        """SQL that maps a column's fitted range onto 0 to 1. Values beyond it are not clipped."""
+        low, high = self.bounds[name]
+        return f"({name} - {low!r}D) / {(high - low) or 1!r}D"
+
     def apply(self, frame: DataFrame) -> DataFrame:
-        """Map each column's fitted range onto 0 to 1. Values beyond it are not clipped."""
-        return frame.withColumns(
-            {
-                name: (F.col(name) - low) / ((high - low) or 1)
-                for name, (low, high) in self.bounds.items()
-            }
-        )
+        """Scale every fitted column in place."""
+        return frame.withColumns({name: F.expr(self.expression(name)) for name in self.bounds})
 
 
 def fit_min_max(frame: DataFrame, columns: Sequence[str]) -> MinMaxScale | None:

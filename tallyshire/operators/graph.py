@@ -1,15 +1,16 @@
 """Connected components and nearest sources in an undirected graph with text node ids.
 
 Stepping one edge per Spark job would take as many jobs as the longest path has edges. Here each
-task solves its own share of the edges, which Spark bounds in size, and only what crosses shares
-is left for the next pass. Every pass is checkpointed, so a lost executor repeats one pass at most.
+task solves blocks of edges of bounded size, and only what crosses blocks is left for the next
+pass. Every pass is checkpointed, so a lost executor repeats one pass at most.
 """
 
 import hashlib
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,13 +20,15 @@ from tallyshire.runtime import materialise, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+EDGES_PER_BLOCK = 50_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to ``nodes`` a ``component``: one of its nodes, the same for all that are connected.
 
     ``nodes`` has the column ``node``, and ``edges`` has ``node`` and ``neighbour``. Every pass
-    merges each node into the first, in a fresh pseudo-random order, of those that some task finds
-    it connected to. The graph thus shrinks by a constant factor however its edges are split
+    merges each node into the first, in a fresh pseudo-random order, of those that some block
+    connects it to. The graph thus shrinks by a constant factor however its edges are split
     (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     """
     merges = []
@@ -53,7 +56,8 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     that have learnt something new, so the passes number the block changes on a shortest path:
     few where near nodes have near ids, and never more than its hops.
     """
-    blocks = edges.repartitionByRange("node", "neighbour")
+    edges = materialise(edges)
+    blocks = edges.repartitionByRange(edges.count() // EDGES_PER_BLOCK + 1, "node", "neighbour")
     blocks = materialise(blocks.withColumn("block", F.spark_partition_id()))
     members = blocks.select("node", "block").distinct()
 
@@ -86,25 +90,30 @@ def _renamed(frame: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _local_roots(seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find over one task's edges, with the node of least rank as each set's root."""
-    parent: dict[str, str] = {}
+    edges = (edge for batch in batches for edge in zip(batch["node"], batch["neighbour"]))
+    while block := list(islice(edges, EDGES_PER_BLOCK)):
+        yield _unite_block(seed, block)
+
 
-    @cache
-    def rank(node: str) -> int:
-        return int.from_bytes(hashlib.blake2b(f"{seed} {node}".encode(), digest_size=7).digest())
+def _unite_block(seed: int, edges: list[tuple[str, str]]) -> pd.DataFrame:
+    """Union-find over one block, with the node of least pseudo-random rank as each set's root."""
+    parent = {node: node for edge in edges for node in edge}
+    rank = {
+        node: int.from_bytes(hashlib.blake2b(f"{seed} {node}".encode(), digest_size=7).digest())
+        for node in parent
+    }
 
     def root_of(node: str) -> str:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = node = parent[above]
+        while parent[node] != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
         return node
 
-    for batch in batches:
-        for ends in zip(batch["node"], batch["neighbour"]):
-            first, second = sorted(map(root_of, ends), key=rank)
-            parent[second] = first
-    if parent:
-        roots = [root_of(node) for node in parent]
-        yield pd.DataFrame({"node": list(parent), "root": roots, "rank": map(rank, roots)})
+    for edge in edges:
+        first, second = sorted(map(root_of, edge), key=rank.get)
+        parent[second] = first
+    roots = [(node, root_of(node), rank[root_of(node)]) for node in parent]
+    return pd.DataFrame(roots, columns=["node", "root", "rank"])
 
 
 def _search_block(news: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyshire.ml.least_squares import summarise
 from tallyshire.ml.scaling import fit_min_max
-from tallyshire.operators.correlation import pairwise_correlations
 from tallyshire.plans.panel.assembly import FOCUS_YEAR, KEYS
 from tallyshire.plans.panel.features import (
     FEATURES,
@@ -56,6 +57,11 @@ def read_splits(
     return split_by_year(open_features(spark, data_dir, store_in), holdout_year)
 
 
+def read_modeling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling set of a data folder, unsplit."""
+    return materialise(with_revenue(open_features(spark, data_dir)))
+
+
 def result_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
     """A few fitted values, or none, as a DataFrame."""
     struct = StructType.fromDDL(schema)
@@ -76,5 +82,14 @@ def minmax_scaled_features(
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlations among the features and revenue, to see which features overlap."""
-    return pairwise_correlations(with_revenue(open_features(spark, data_dir)), (*FEATURES, LABEL))
+    """Correlations among the features and revenue, to see which features overlap.
+
+    A correlation is null where one of the two is constant.
+    """
+    measures = (*FEATURES, LABEL)
+    summary = summarise(read_modeling_rows(spark, data_dir), FEATURES, LABEL).get(0)
+    rows = (
+        (*pair, summary and summary.correlation(*map(measures.index, pair)))
+        for pair in combinations(sorted(measures), 2)
+    )
+    return result_table(spark, "column_a string, column_b string, correlation double", rows)

@@ -5,14 +5,12 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshire.functions import ColumnOrName, as_column
 from tallyshire.ml.least_absolute import fit_least_absolute
 from tallyshire.ml.least_squares import LinearModel, fit_least_squares, summarise
 from tallyshire.operators.ranking import with_position
-from tallyshire.plans.models.dataset import Splits, read_splits, result_table
+from tallyshire.plans.models.dataset import Splits, read_modeling_rows, read_splits, result_table
 from tallyshire.plans.panel.assembly import FOCUS_YEAR, KEYS
-from tallyshire.plans.panel.features import FEATURES, LABEL, open_features, with_revenue
-from tallyshire.runtime import materialise
+from tallyshire.plans.panel.features import FEATURES, LABEL
 
 
 def fit_baseline(splits: Splits) -> LinearModel | None:
@@ -27,9 +25,9 @@ def with_linear_prediction(rows: DataFrame, model: LinearModel | None, name: str
     return rows.withColumn(name, model.prediction())
 
 
-def rmse_by_split(rows: DataFrame, prediction: ColumnOrName) -> DataFrame:
+def rmse_by_split(rows: DataFrame, prediction: str) -> DataFrame:
     """Each split's number of rows and root mean squared error."""
-    squared_error = F.pow(F.col(LABEL) - as_column(prediction), 2)
+    squared_error = F.pow(F.col(LABEL) - F.col(prediction), 2)
     return rows.groupBy("split").agg(
         F.count("*").alias("row_count"), F.sqrt(F.avg(squared_error)).alias("rmse")
     )
@@ -67,7 +65,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     ``baseline_rmse`` is the error of predicting the training mean. One pass summarises every
     year, and all fits and errors follow from those summaries.
     """
-    rows = materialise(with_revenue(open_features(spark, data_dir)))
+    rows = read_modeling_rows(spark, data_dir)
     by_year = sorted(summarise(rows, FEATURES, LABEL, by="year").items())
     pasts = accumulate(summary for _, summary in by_year)
     tests = (

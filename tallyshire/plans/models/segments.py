@@ -24,8 +24,8 @@ def county_market_clusters(
 ) -> DataFrame:
     """One year's inhabited counties grouped by k-means on their features scaled to 0-1."""
     inhabited = open_features(spark, data_dir).where(f"year = {year:d} AND global_total_pop > 0")
-    # The mean of equal values can be off in its last digit, which scaling would blow up.
-    means = (F.expr(f"if(min({x}) = max({x}), min({x}), avg({x})) AS {x}") for x in FEATURES)
+    # A mean's last digit depends on the order of its rows, and must not tell equal points apart.
+    means = (F.expr(f"round(avg({name}), 10) AS {name}") for name in FEATURES)
     counties = materialise(inhabited.groupBy("county").agg(*means))
     scale = fit_min_max(counties, FEATURES)
     if scale is None:

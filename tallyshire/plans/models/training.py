@@ -33,7 +33,7 @@ def revenue_model(
     def assess_baseline():
         model = fit_baseline(splits)
         scored = with_linear_prediction(splits.of("train", "test"), model, "linear_pred")
-        return model, {row.split: row.rmse for row in rmse_by_split(scored, "linear_pred").collect()}
+        return model, dict(rmse_by_split(scored, "linear_pred").select("split", "rmse").collect())
 
     forest, (baseline, errors), scale = concurrently(
         spark,

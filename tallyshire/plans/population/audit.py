@@ -20,9 +20,9 @@ def audit_population(population: DataFrame, bins: Sequence[AgeBin] = AGE_BINS) -
     incomplete = female.isNull() | male.isNull() | total.isNull()
     mismatched = ~incomplete & ~F.try_add(female, male).eqNullSafe(total)
     binned = F.col("age").between(youngest, oldest).eqNullSafe(True)
-    age_bit = F.expr("shiftleft(1L, coalesce(age, 0) & 63)")
+    block, age_bit = F.shiftright("age", 6), F.expr("shiftleft(1L, coalesce(age, 0) & 63)")
 
-    blocks = population.groupBy("county", "year", "tract", F.shiftright("age", 6).alias("block")).agg(
+    blocks = population.groupBy("county", "year", "tract", block.alias("block")).agg(
         F.count("*").alias("rows"),
         F.bit_or(age_bit).alias("ages"),
         F.bit_or(F.when(binned, age_bit)).alias("binned_ages"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from tallyshire.functions import ColumnOrName, as_column
+from tallyshire.functions import ColumnOrName, as_column, quoted
 from tallyshire.functions.numbers import plain_number
 from tallyshire.functions.paths import file_name
 from tallyshire.functions.text import column_name
@@ -114,35 +114,39 @@ def field_value(field: Column) -> Column:
     return F.when(~field.isin(*NULL_TOKENS), field)
 
 
-def field_named(name: str) -> Column:
-    """A record's value in the first column of that name; null if its file has none."""
-    return field_value(F.get("fields", F.array_position("header", name).cast("int") - 1))
-
-
 def as_text_table(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The data records as a table of the named text columns."""
-    return records.where("NOT is_header").select(*(field_named(c).alias(c) for c in columns))
+    named = (f"texts[{at}] AS {quoted(name)}" for at, name in enumerate(columns))
+    return _with_texts(records, columns).selectExpr(*named)
 
 
 def bind_schema(records: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's columns to the data records, and whether they have ``valid_numbers``."""
-    texts = F.struct(*(field_named(name).alias(name) for name in schema.names))
     values, valid = {}, ["true"]
-    for field in schema:
-        text = F.col(f"texts.{field.name}")
+    for at, field in enumerate(schema):
+        text = F.expr(f"texts[{at}]")
         if isinstance(field.dataType, NumericType):
             values[field.name] = plain_number(text, field.dataType)
-            valid.append(f"(texts.{field.name} IS NULL OR {field.name} IS NOT NULL)")
+            valid.append(f"(texts[{at}] IS NULL OR {field.name} IS NOT NULL)")
         else:
             values[field.name] = text.try_cast(field.dataType)
     return (
-        records.where("NOT is_header")
-        .select("file_path", "fields", texts.alias("texts"))
+        _with_texts(records, schema.names)
         .withColumns(values)
         .selectExpr("file_path", "fields", *values, f"{' AND '.join(valid)} AS valid_numbers")
     )
 
 
+def _with_texts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The data records with ``texts``: their value under each name, null if the file lacks it."""
+
+    def value_of(name: Column) -> Column:
+        return field_value(F.get("fields", F.array_position("header", name).cast("int") - 1))
+
+    texts = F.transform(F.lit(list(columns)), value_of)
+    return records.where("NOT is_header").withColumn("texts", texts)
+
+
 def _header(record: ColumnOrName) -> Column:
     return F.transform(_fields(record), column_name)
 

@@ -1,5 +1,7 @@
 """Small operations on any file system that Spark can reach."""
 
+import json
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _COMPLETION_MARKER = "_SUCCESS"
@@ -33,6 +35,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def listed_uris(scan: DataFrame) -> list[str]:
+    """The files that a scan has listed, like ``inputFiles`` but without a JVM call for each."""
+    mapper = _java(scan.sparkSession, "com.fasterxml.jackson.databind.ObjectMapper")()
+    return json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
     system, location = _locate(spark, path)
@@ -50,5 +58,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = _java(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

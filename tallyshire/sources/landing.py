@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshire.sources.filesystem import absolute_path
+from tallyshire.sources.filesystem import absolute_path, listed_uris
 
 
 class Landing:
@@ -46,7 +46,7 @@ class Landing:
     @cached_property
     def _listed(self) -> DataFrame:
         # Scans skip empty files; only the listing that Spark already holds knows of them.
-        uris = pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())})
+        uris = pa.table({"uri": pa.array(listed_uris(self._scan), pa.string())})
         return self.spark.createDataFrame(uris).select(self._relative("uri"))
 
     def _provenance(self) -> tuple[Column, Column]:

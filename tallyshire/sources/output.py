@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyshire.functions import quoted
 from tallyshire.runtime import new_run_folder
 from tallyshire.sources.filesystem import replacing_writer, write_text
 from tallyshire.sources.tables import table_path
@@ -33,7 +34,7 @@ class Output:
         path = table_path(self.folder, name)
         replacing_writer(frame).partitionBy(*partition_by).parquet(path)
         log.info("stored %s", path)
-        return self.spark.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
+        return self._read_back(frame, path, "parquet")
 
     def publish_json(
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()
@@ -43,7 +44,7 @@ class Output:
         writer = replacing_writer(frame).partitionBy(*partition_by)
         writer.json(path, ignoreNullFields=False)
         log.info("published %s", path)
-        return self.spark.read.schema(frame.schema).json(path).selectExpr(*frame.columns)
+        return self._read_back(frame, path, "json")
 
     def quarantine(self, name: str, rejects: DataFrame) -> None:
         """Set rejected rows aside as the Parquet data set ``quarantine/<name>``."""
@@ -54,3 +55,8 @@ class Output:
         text = json.dumps(figures, ensure_ascii=False)
         log.info("%s: %s", name, text)
         write_text(self.spark, self.path("reports", f"{name}.json"), text + "\n")
+
+    def _read_back(self, written: DataFrame, path: str, file_format: str) -> DataFrame:
+        # Partition columns would otherwise come last.
+        rows = self.spark.read.load(path, file_format, written.schema)
+        return rows.selectExpr(*map(quoted, written.columns))

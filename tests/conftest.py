@@ -39,7 +39,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def sample_panel_dir(spark, tmp_path_factory) -> str:
-    """A data folder with the stored panel of a thousand counties, enough to judge a model by."""
+    """A data folder with the stored panel of a thousand counties, enough to test a model on."""
     folder = str(tmp_path_factory.mktemp("sample_panel"))
     county_year_panel(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.1")), output=folder)
     return folder

@@ -20,9 +20,9 @@ def land(folder: Path, files: Mapping[str, str | bytes]) -> str:
     return str(folder)
 
 
-def csv_text(rows: Iterable[Sequence], line_end: str = "\r\n") -> str:
+def csv_text(rows: Iterable[Sequence]) -> str:
     text = io.StringIO()
-    csv.writer(text, lineterminator=line_end).writerows(rows)
+    csv.writer(text).writerows(rows)
     return text.getvalue()
 
 
@@ -71,8 +71,9 @@ def raw_pdf(*contents: bytes, deflate: bool = False) -> bytes:
     """A PDF with a page per content stream, stored last page first."""
     kids = b" ".join(b"%d 0 R" % (3 + 2 * page) for page in range(len(contents)))
     objects = [b"<< /Type /Catalog /Pages 2 0 R >>", b"<< /Type /Pages /Kids [%b] >>" % kids]
+    codec = b"/Filter /FlateDecode" if deflate else b""
     for page, content in enumerate(contents):
-        data, codec = (zlib.compress(content), b"/Filter /FlateDecode") if deflate else (content, b"")
+        data = zlib.compress(content) if deflate else content
         objects.append(b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (4 + 2 * page))
         objects.append(b"<< /Length %d %b >>\nstream\n%b\nendstream" % (len(data), codec, data))
     numbered = [b"%d 0 obj\n%b\nendobj\n" % entry for entry in enumerate(objects, 1)]
@@ -98,7 +99,7 @@ def pdf(*pages: Sequence[Sequence[str]], deflate: bool = False) -> bytes:
 
 def directory_page(rows: Iterable[Sequence]) -> str:
     table = "".join(
-        "<tr>" + "".join(f"<td>{escape(str(c)) if c is not None else ''}</td>" for c in row) + "</tr>"
+        "<tr>" + "".join(f"<td>{escape(str(cell))}</td>" for cell in row) + "</tr>"
         for row in [["Postal codes"], [""], ["Code", "Town", "County"], *rows]
     )
     return f"<html><body><table>{table}</table></body></html>"

@@ -10,7 +10,7 @@ from tallyshire.plans.ingest.directory import html_table_scan, zip_county_lookup
 from tallyshire.plans.ingest.shop_lists import licence_file_inventory, pdf_grid_scan, xlsx_grid_scan
 from tallyshire.sources.pdf import first_table_rows
 from tallyshire.sources.xlsx import first_sheet_rows
-from tests.support.compare import assert_rows, rows_of, run_sql
+from tests.support.compare import assert_rows, run_sql
 from tests.support.files import directory_page, land, pdf, raw_pdf, raw_workbook, workbook
 from tests.support.tables import write_tables
 
@@ -44,7 +44,8 @@ def test_pdf_escapes_relative_moves_and_rectangles_drawn_from_the_top():
 
 
 @pytest.mark.parametrize(
-    ("scan", "build", "extension"), [(xlsx_grid_scan, workbook, "xlsx"), (pdf_grid_scan, pdf, "pdf")]
+    ("scan", "build", "extension"),
+    [(xlsx_grid_scan, workbook, "xlsx"), (pdf_grid_scan, pdf, "pdf")],
 )
 def test_unreadable_files_are_quarantined_and_the_rest_is_read(
     spark, tmp_path, scan, build, extension
@@ -75,9 +76,8 @@ def test_a_library_missing_on_the_executors_fails_the_job(spark, tmp_path):
     def unavailable(body):
         raise ImportError("no PDF library")
 
-    with pytest.raises(Exception, match="no PDF library") as raised:
+    with pytest.raises(PythonException, match="no PDF library"):
         pdf_grid_scan(spark, land(tmp_path, {"a.pdf": "x"}), extractor=unavailable)
-    assert isinstance(raised.value, PythonException)
 
 
 def test_exactly_the_incomplete_sample_files_are_unreadable(spark, sample_dir):

@@ -124,7 +124,7 @@ def test_results_do_not_depend_on_how_the_rows_are_partitioned(noisy):
 def test_out_of_bag_predictions_equal_those_of_trees_grown_one_by_one(noisy, monkeypatch):
     monkeypatch.setattr(layout, "ROWS_PER_PARTITION", 100)
     settings = ForestSettings(trees=6, depth=3)
-    rows = settle(noisy)[0].toPandas()
+    rows = settle(noisy).toPandas()
 
     def predict(sample, unseen, depth):
         cuts = [(name, value) for name in "ab" for value in sorted(set(sample[name]))[:-1]]
@@ -159,6 +159,6 @@ def test_no_tree_that_drew_a_row_votes_on_it(spark):
 
 def test_copies_of_a_row_are_all_kept_and_spread_evenly(spark, monkeypatch):
     monkeypatch.setattr(layout, "ROWS_PER_PARTITION", 250)
-    rows, count = settle(spark.range(1001).selectExpr("least(id, 1) AS x"))
-    assert count == rows.select("row_key").distinct().count() == 1001
+    rows = settle(spark.range(1001).selectExpr("least(id, 1) AS x"))
+    assert rows.count() == rows.select("row_key").distinct().count() == 1001
     assert max(Counter(rows_of(rows.select(F.spark_partition_id()))).values()) < 260

@@ -46,7 +46,8 @@ def test_plain_number_refuses_what_a_cast_would_accept(check):
 
 
 def test_equal_width_class_keeps_the_upper_bound_in_the_last_class(check):
-    cases = [([0, 0, 12], 0), ([2, 0, 12], 1), ([12, 0, 12], 5), ([3, 3, 3], 0), ([None, 0, 1], None)]
+    cases = [([0, 0, 12], 0), ([2, 0, 12], 1), ([12, 0, 12], 5)]
+    cases += [([3, 3, 3], 0), ([None, 0, 1], None)]
     check(lambda x: numbers.equal_width_class(x[0], x[1], x[2], 6), "array<int>", cases)
 
 
@@ -69,7 +70,7 @@ def test_county_name_removes_the_capitalised_word_and_any_white_space(check):
 
 
 def test_measure_name_ends_at_the_first_dash_after_a_space(check):
-    cases = [("Median Household Income - A - B", "median_household_income"), ("Non-Farm", "non-farm")]
+    cases = [("Median Income - A - B", "median_income"), ("Non-Farm", "non-farm")]
     check(text.measure_name, "string", cases)
 
 

@@ -32,7 +32,7 @@ def test_outlines_survive_json_with_their_ring_separators(spark, tmp_path):
 
 
 def test_an_edge_is_a_border_and_the_corner_that_closes_a_ring_is_not(spark, tmp_path):
-    shapes = [square("a", "A", 0.0), square("b", "B", 1.0, state="zx"), square("c", "C", -1.0, -1.0)]
+    shapes = [square("a", "A", 0.0), square("b", "B", 1.0, 0.0, "zx"), square("c", "C", -1.0, -1.0)]
     borders = county_adjacency(spark, write_tables(tmp_path, county_shapes=shapes))
     assert_rows(borders, [("a", "b", 2), ("b", "a", 2)])
 

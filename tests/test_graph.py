@@ -39,7 +39,8 @@ def distances_from(start, edges):
 
 
 @pytest.fixture(params=[random_graph, corridor, star, no_edges])
-def graph(request, spark):
+def graph(request, spark, monkeypatch):
+    monkeypatch.setattr("tallyshire.operators.graph.EDGES_PER_BLOCK", 70)
     nodes, edges, sources = request.param()
     with settings(spark, AS_IF_LARGE):
         yield nodes, edges + [(b, a) for a, b in edges], sources

@@ -73,7 +73,7 @@ def test_new_retail_counties_are_ranked_with_one_shop(
     expected = opened.assign(value=predicted).groupby("county").value.mean()
     expected = expected.sort_values(ascending=False, kind="stable")
 
-    ranking = linear.best_new_retail_counties(spark, sample_panel_dir).orderBy("position").toPandas()
+    ranking = linear.best_new_retail_counties(spark, sample_panel_dir).sort("position").toPandas()
     assert list(ranking.position) == list(range(1, len(expected) + 1))
     assert list(ranking.county) == list(expected.index)
     assert list(ranking.predicted_rev) == pytest.approx(list(expected), abs=0.01)

@@ -77,7 +77,7 @@ def test_sales_per_shop_are_truncated_and_zero_without_shops(spark, tmp_path):
 
 
 def test_search_takes_its_text_order_and_page_from_the_caller(spark, tmp_path):
-    rows = [{"county": name, "year": year} for name in ("Orla", "Ash") for year in range(2010, 2015)]
+    rows = [{"county": name, "year": 2010 + n} for name in ("Orla", "Ash") for n in range(5)]
     options = {"text": "ash", "sort_by": "year", "descending": False, "page": 3, "page_size": 2}
     page = panel_search_page(spark, write_panel(tmp_path, rows), **options)
     assert rows_of(page, "position", "hits", "county", "year") == [(5, 5, "Ash", 2014)]

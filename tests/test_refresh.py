@@ -44,7 +44,7 @@ def folders(spark, tmp_path_factory):
     for name in CSV_TABLES:
         header = [n.replace("_", " ").title() for n in StructType.fromDDL(SCHEMAS[name]).names]
         files[f"a/{name}.csv"] = csv_text([header, *tables[name][::2]])
-        files[f"b/{name}.csv"] = csv_text([row[::-1] for row in [header, *tables[name][1::2]]], "\n")
+        files[f"b/{name}.csv"] = csv_text(row[::-1] for row in [header, *tables[name][1::2]])
 
     root = tmp_path_factory.mktemp("refresh")
     return write_tables(root / "tables", **tables), land(root / "landing", files)

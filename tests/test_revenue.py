@@ -52,11 +52,11 @@ def test_cleaning_reports_indicator_names_and_quarantines_undated_rows(spark, tm
 def test_annual_sums_drop_cents_first_multiply_repeats_and_lose_lone_tax(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
-        monthly_sales=[sale("Cents", 1, 10.9), sale("Cents", 2, 10.9), *[sale("Six", 1, 100.0)] * 2],
+        monthly_sales=[sale("Cents", 1, 10.9), sale("Cents", 2, 10.9), *[sale("Six", 1, 10.0)] * 2],
         monthly_tax=[levy("Cents", 3, 7.5), *[levy("Six", 1, 1.0)] * 3, levy(None, 1, 1.0)],
     )
     annual = annual_sales_tax(spark, data_dir, tmp_path)
-    assert_rows(annual, [("Cents", 2018, 20, 0, 0, 0), ("Six", 2018, 600, 0, 6, 0)])
+    assert_rows(annual, [("Cents", 2018, 20, 0, 0, 0), ("Six", 2018, 60, 0, 6, 0)])
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine/monthly_tax")
     assert rows_of(quarantine, "reason") == [("no_county",)]
     reconciled = sales_tax_reconciliation(spark, data_dir)
