@@ -20,7 +20,7 @@ def county_name(area_name: ColumnOrName) -> Column:
 
 def column_name(heading: ColumnOrName) -> Column:
     """``Med Sales`` as ``med_sales``."""
-    return F.translate(F.lower(heading), " ", "_")
+    return F.replace(F.lower(heading), F.lit(" "), F.lit("_"))
 
 
 def measure_name(description: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
 """Previews, search and paging. Each uses a distributed top-k, never a full sort."""
 
-import string
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,8 +9,6 @@ from pyspark.sql.types import IntegralType, StringType
 
 from tallyshire.functions import ColumnOrName, quoted
 
-_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
 
 def head_and_tail(frame: DataFrame, rows_per_end: int = 50) -> DataFrame:
     """The first and last rows in the order of all columns, each with its ``position``."""
@@ -27,16 +25,16 @@ def search(frame: DataFrame, text: str) -> DataFrame:
 
     Words are plain text and ASCII case is ignored.
     """
-    searched = [
-        quoted(field.name)
-        for field in frame.schema
-        if isinstance(field.dataType, StringType | IntegralType)
-    ]
-    # A word holds no space, so it cannot match across two values.
-    values = F.expr(f"concat_ws({', '.join([repr(' '), *searched])})")
-    values = F.translate(values, string.ascii_uppercase, string.ascii_lowercase)
-    for word in sorted(set(text.translate(_ASCII_LOWER).split(" ")) - {""}):
-        frame = frame.where(values.contains(word))
+    texts, integers = (
+        [quoted(field.name) for field in frame.schema if isinstance(field.dataType, kind)]
+        for kind in (StringType, IntegralType)
+    )
+    # Spelling out the integers is the costly part, so it is done last and only where it can help.
+    for word in sorted(set(text.split(" ")) - {""}, key=lambda word: (_is_numeral(word), word)):
+        searched = texts + integers if _is_numeral(word) else texts
+        # A word holds no space, so it cannot match across two values.
+        values = F.expr(f"concat_ws({', '.join([repr(' '), *searched])})")
+        frame = frame.where(values.rlike(f"(?i){re.escape(word)}"))
     return frame
 
 
@@ -60,6 +58,10 @@ def page_of(
     )
 
 
+def _is_numeral(word: str) -> bool:
+    return re.fullmatch("-?[0-9]*", word) is not None
+
+
 def _numbered_top(frame: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return frame.orderBy(*order).limit(count).withColumn("position", position)

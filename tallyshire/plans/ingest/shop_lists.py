@@ -7,7 +7,7 @@ from tallyshire.functions.paths import file_stem
 from tallyshire.plans.ingest.directory import build_directory
 from tallyshire.plans.licences.registry import build_registry, with_provenance
 from tallyshire.plans.licences.shops import count_shops
-from tallyshire.runtime import concurrently
+from tallyshire.runtime import across_all_cores, concurrently
 from tallyshire.sources.documents import EXTRACTORS, Extractor, decode_documents, read_cells
 from tallyshire.sources.landing import Landing
 from tallyshire.sources.output import Output
@@ -71,7 +71,7 @@ def licence_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded list: its source and year, its rows, or why it must be fetched again."""
     files = read_table(spark, data_dir, "licence_files")
     outcomes = (
-        decode_documents(files)
+        decode_documents(across_all_cores(files))
         .groupBy("file_path")
         .agg(F.count("row_idx").alias("grid_rows"), F.max("reason").alias("unreadable_because"))
     )

@@ -56,8 +56,8 @@ def sum_by_age_bin(
         )
     )
     if dense:
-        return complete_grid(sums, "county", "year").fillna(0)
-    return sums.where("county IS NOT NULL AND year IS NOT NULL").fillna(0)
+        sums = complete_grid(sums, "county", "year")
+    return sums.where("county IS NOT NULL AND year IS NOT NULL").fillna(0, sums.columns[2:])
 
 
 def profile_population(population: DataFrame, bins: Sequence[AgeBin] = AGE_BINS) -> DataFrame:

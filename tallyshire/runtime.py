@@ -43,6 +43,12 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def across_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan whose rows are costly to process, if its few bytes would leave cores idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps side by side and return their results in order.
 

@@ -4,13 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only affect speed and resource use.
+# The jobs are right without these settings, but slower or more wasteful.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Landed files are small; at the default of 4 MB a task would read only 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams accept rows however late they are, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyshire.plans.ingest.directory import build_directory
 from tallyshire.plans.licences.registry import build_registry
 from tallyshire.plans.licences.shops import count_shops
+from tallyshire.runtime import across_all_cores
 from tallyshire.sources.documents import read_cells
 from tallyshire.sources.keyed_table import KeyedTable
 from tallyshire.sources.output import Output
@@ -27,7 +28,8 @@ def stream_shop_counts(spark: SparkSession, data_dir: str, output: str | None =
     table = KeyedTable(spark, out.path("shop_counts"), _COUNTS_SCHEMA, ["county", "year"])
 
     def add_batch(files: DataFrame, batch: int) -> None:
-        cells = read_cells(files, out, {"xlsx": first_sheet_rows}, f"workbooks/batch={batch}")
+        quarantine = f"workbooks/batch={batch}"
+        cells = read_cells(across_all_cores(files), out, {"xlsx": first_sheet_rows}, quarantine)
         table.add(count_shops(build_registry(cells), directory), batch)
 
     catch_up(stream_table(spark, data_dir, "licence_files"), out, "shop_counts", add_batch)
