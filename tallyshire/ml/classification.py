@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyshire.ml.layout import settle
+
 # A slight penalty keeps the weights finite where the classes can be told apart perfectly.
 PENALTY = 1e-3
 
@@ -24,8 +26,8 @@ def with_probability(
         certain = frame.withColumn("probability", F.lit(share).cast("double"))
         return certain.where("probability IS NOT NULL")
 
-    examples = _with_log_vector(training, features).withColumn("label", F.col(label).cast("double"))
-    model = LogisticRegression(regParam=PENALTY).fit(examples)
+    examples = settle(training.select(*features, F.col(label).cast("double").alias("label")))
+    model = LogisticRegression(regParam=PENALTY).fit(_with_log_vector(examples, features))
     scored = model.transform(_with_log_vector(frame, features))
     return scored.select(*frame.columns, vector_to_array("probability")[1].alias("probability"))
 

@@ -94,7 +94,7 @@ def _try_lengths(smoothed: DataFrame, step: LinearModel) -> tuple[float, float,
         .agg(
             F.expr("avg(size - barrier * ln(barrier + size)) AS smoothed_error"),
             F.expr("avg(abs(left)) AS error"),
-            F.expr("coalesce(try_divide(avg(dual * residual), max(abs(dual))), 0) AS bound"),
+            F.expr("avg(dual * residual) / greatest(max(abs(dual)), 0.5) AS bound"),
         )
     )
     best = min(trials.collect(), key=lambda trial: (trial.smoothed_error, -trial.length))

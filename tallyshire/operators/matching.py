@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyshire.operators.lookup import as_lookup
+
 # Ways in which a word can agree with a known text, each with the key that both sides compute.
 # "rest" is a text without its character at "cut"; cut 0 stands for the whole text.
 _KNOWN_KEYS = """if(cut = 0,
@@ -33,7 +35,7 @@ def nearest_within_one_edit(rows: DataFrame, word: Column, known: DataFrame) ->
     probes = _with_each_cut(rows, word).selectExpr("*", f"explode({_WORD_KEYS}) AS (key, distance)")
     match = F.when(F.col("suggestion").isNotNull(), F.struct("distance", "suggestion"))
     return (
-        probes.join(index, "key", "left")
+        probes.join(as_lookup(index), "key", "left")
         .groupBy(*rows.columns)
         .agg(F.min(match).alias("best"))
         .select(*rows.columns, "best.suggestion", "best.distance")

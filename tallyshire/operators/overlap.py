@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyshire.operators.lookup import as_lookup
 from tallyshire.runtime import materialise
 
 
@@ -19,12 +20,12 @@ def pairs_sharing_items(members: DataFrame) -> DataFrame:
     """
     members = materialise(members.distinct())
     holders = members.groupBy("item").count().where("count > 1")
-    shared = materialise(members.join(holders, "item"))
+    shared = materialise(members.join(as_lookup(holders), "item"))
 
     busiest = shared.groupBy("owner").agg(F.max(F.struct("count", "item"))["item"].alias("busiest"))
     partners = shared.selectExpr("item", "owner AS partner")
     met = (
-        shared.join(busiest, "owner")
+        shared.join(as_lookup(busiest), "owner")
         .where("item != busiest")
         .join(partners, "item")
         .where("owner != partner")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshire.functions.text import county_name, measure_name
+from tallyshire.operators.lookup import as_lookup
 from tallyshire.operators.ranking import with_position
 from tallyshire.operators.series import interpolate
 from tallyshire.sources.tables import read_table
@@ -79,7 +80,8 @@ def compare_with_state(income: DataFrame) -> DataFrame:
         .agg(F.avg("income").alias("state_value"))
     )
     ratio = F.try_divide("county_value", "state_value").alias("ratio")
-    return counties.join(states, shared, "left").select(*counties.columns, "state_value", ratio)
+    paired = counties.join(as_lookup(states), shared, "left")
+    return paired.select(*counties.columns, "state_value", ratio)
 
 
 def county_income(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshire.operators.graph import connected_components, nearest_sources
+from tallyshire.operators.lookup import as_lookup
 from tallyshire.plans.geography.outlines import HOME_STATE, find_borders, read_state_shapes
 from tallyshire.plans.licences.shops import read_shop_counts
 from tallyshire.plans.panel.assembly import FOCUS_YEAR
@@ -75,7 +76,7 @@ def group_unserved(counties: DataFrame, borders: DataFrame, sizes: DataFrame) ->
         F.count("*").alias("region_counties"),
         F.zeroifnull(F.sum("expected_consumers")).alias("region_consumers"),
     )
-    return members.join(regions, "component").selectExpr(
+    return members.join(as_lookup(regions), "component").selectExpr(
         "node AS code", "name", "region_code", "region_counties", "region_consumers"
     )
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyshire.functions.numbers import equal_width_class
 from tallyshire.ml.forest import ForestSettings
+from tallyshire.operators.lookup import as_lookup
 from tallyshire.plans.geography.outlines import HOME_STATE, read_state_shapes
 from tallyshire.plans.models.dataset import read_splits
 from tallyshire.plans.models.forest import score_unserved
 from tallyshire.plans.panel.assembly import FOCUS_YEAR
 from tallyshire.plans.panel.features import open_features
-from tallyshire.runtime import materialise
 from tallyshire.sources.output import Output
 
 MAP_YEARS = range(2012, 2026)
@@ -34,7 +34,7 @@ def colour_counties(shapes: DataFrame, features: DataFrame, years: Sequence[int]
         )
     )
     cells = shapes.select("code", F.explode(F.lit(years)).alias("year"), "name")
-    matched = cells.join(figures, ["name", "year"], "left")
+    matched = cells.join(as_lookup(figures), ["name", "year"], "left")
     return _with_colour(matched.select(*cells.columns, "rate", "customers"), "customers")
 
 
@@ -43,7 +43,6 @@ def _with_colour(cells: DataFrame, figure: str) -> DataFrame:
 
     The scale is logarithmic, as a few cities would otherwise leave all others in the first class.
     """
-    cells = materialise(cells)
     shade = F.when(F.col(figure) >= 0, F.log(1 + F.col(figure)))
     # One row per year that the caller asked for.
     scales = F.broadcast(
@@ -107,6 +106,7 @@ def opportunity_map_layer(
         .agg(F.avg("revenue").alias("revenue"))
     )
     shapes = read_state_shapes(spark, data_dir, state)
-    cells = shapes.select("code", "name", F.lit(year).alias("year")).join(revenue, "name", "left")
+    cells = shapes.select("code", "name", F.lit(year).alias("year"))
+    cells = cells.join(as_lookup(revenue), "name", "left")
     layer = with_outlines(_with_colour(cells, "revenue"), shapes).drop("year")
     return Output(spark, output).publish_json(f"opportunity_layer_{year}", layer)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyshire.functions.paths import folder_of
 from tallyshire.functions.text import leading_number, line_of
+from tallyshire.operators.lookup import as_lookup
 from tallyshire.plans.licences.history import numbered
 from tallyshire.plans.licences.registry import list_entries
 from tallyshire.runtime import materialise
@@ -70,11 +71,12 @@ def link_entries(early: DataFrame, later: DataFrame) -> DataFrame:
     # Most licences are listed unchanged year after year, and need their keys only once.
     versions = later.groupBy(_scope(), *_CLUES).agg(F.min("year").alias("year"))
     index = _undisputed(_with_match_keys(versions), ["bucket", "key"], by="year", value="number")
+    index = as_lookup(index.toDF("bucket", "key", "linked_year", "license_num"))
     claims = materialise(
         _with_match_keys(early.select("*", _scope()))
         .where("number IS NULL OR rank = 0")
         .select(*_ENTRY, "year", "rank", "bucket", "key", "profile")
-        .join(index.toDF("bucket", "key", "linked_year", "license_num"), ["bucket", "key"])
+        .join(index, ["bucket", "key"])
         .where("linked_year > year")
         .withColumn("claimant", F.when(F.col("rank") > 0, F.xxhash64("profile")).otherwise(0))
         .groupBy(*_ENTRY)
@@ -82,7 +84,7 @@ def link_entries(early: DataFrame, later: DataFrame) -> DataFrame:
         .select(*_ENTRY, "best.*")
     )
     upheld = _undisputed(claims, ["file_path", "license_num"], by="rank", value="claimant")
-    links = claims.join(upheld, upheld.columns, "left_semi").select(
+    links = claims.join(as_lookup(upheld), upheld.columns, "left_semi").select(
         *_ENTRY, "license_num", F.lit(list(RULES))[F.col("rank")].alias("rule"), "linked_year"
     )
     return early.join(links, list(_ENTRY), "left")
@@ -102,7 +104,7 @@ def measure_accuracy(early: DataFrame, later: DataFrame) -> DataFrame:
     trials = (
         early.where("number IS NOT NULL")
         .withColumn("truth", F.col("number"))
-        .join(listed, "truth", "left")
+        .join(as_lookup(listed), "truth", "left")
         .withColumn("fields_of", F.explode(F.lit(list(views))))
         .withColumns({**shown, "file_path": F.concat_ws("#", "file_path", "fields_of")})
     )

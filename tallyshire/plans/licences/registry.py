@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyshire.functions.paths import file_name, file_stem, folder_of
 from tallyshire.functions.text import line_of
-from tallyshire.operators.bounded import broadcast_if_small
+from tallyshire.operators.lookup import as_lookup
 from tallyshire.sources.tables import read_table
 
 FIELDS = ("licensee", "dba", "license_num", "address", "city", "zip")
@@ -47,6 +47,7 @@ LAYOUTS = (
 
 _LAYOUTS_TYPE = """array<struct<extension string, stem string, first_row bigint,
     junk_rows array<bigint>, headings_in string, zip_line int>>"""
+_PACKED_COLUMNS = f"transform(array{FIELDS!r}, name -> if(name = 'zip', 0, -1))"
 _COLUMNS_BY_HEADING = f"transform(array{FIELDS!r}, name -> int(array_position(headings, name)) - 1)"
 _COLUMNS_BY_ORDER = f"""slice(
     filter(sequence(0, coalesce(array_size(header), 0) + {len(FIELDS)}),
@@ -66,23 +67,17 @@ def with_provenance(rows: DataFrame) -> DataFrame:
 def describe_lists(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """One row per file: its source, year, ``layout``, ``headings`` and the fields' ``columns``.
 
-    The layout is null for a file that is no shop list. A column is -1 where a field is absent.
+    The layout is null for a file that is no shop list. An absent field's column is -1 or null.
     """
-    is_header = f"table_idx = 0 AND row_idx = {HEADER_ROW}"
-    # Two rows per file at most, found by a hash aggregation.
-    files = cells.selectExpr("file_path", f"if({is_header}, cells, NULL) AS own_header").distinct()
+    headers = cells.where(f"table_idx = 0 AND row_idx = {HEADER_ROW}").selectExpr(
+        "file_path AS header_path", "cells AS header"
+    )
     header_path = F.concat(folder_of(), F.coalesce("layout.headings_in", file_name()))
     return (
-        with_provenance(files)
+        with_provenance(cells.select("file_path").distinct())
         .withColumn("layout", _first_fitting(layouts))
         .withColumn("header_path", header_path)
-        .selectExpr(
-            "*",
-            "max(if(file_path = header_path, own_header, NULL)) OVER (PARTITION BY header_path)"
-            " AS header",
-            "lag(file_path) OVER (PARTITION BY header_path ORDER BY file_path) AS previous",
-        )
-        .where("NOT previous <=> file_path")
+        .join(headers, "header_path", "left")
         .selectExpr(
             "file_path",
             "file_stem",
@@ -90,7 +85,7 @@ def describe_lists(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Dat
             "year",
             "layout",
             "transform(header, heading -> lower(heading)) AS headings",
-            f"""CASE WHEN layout.zip_line IS NOT NULL THEN NULL
+            f"""CASE WHEN layout.zip_line IS NOT NULL THEN {_PACKED_COLUMNS}
                      WHEN layout.headings_in IS NOT NULL THEN {_COLUMNS_BY_HEADING}
                      WHEN layout IS NOT NULL THEN {_COLUMNS_BY_ORDER} END AS columns""",
         )
@@ -110,9 +105,9 @@ def list_entries(
     if all_pages:
         is_entry += " OR table_idx > 0 AND layout.extension = '.pdf'"
     fields = {name: F.expr(f"get(cells, columns[{index}])") for index, name in enumerate(FIELDS)}
-    packed_zip = line_of(F.get("cells", 0), F.col("layout.zip_line"))
+    packed_zip = line_of(fields["zip"], F.col("layout.zip_line"))
     fields["zip"] = F.when(F.isnull("layout.zip_line"), fields["zip"]).otherwise(packed_zip)
-    rows = cells.join(broadcast_if_small(describe_lists(cells, layouts)), "file_path")
+    rows = cells.join(as_lookup(describe_lists(cells, layouts)), "file_path")
     return rows.where(is_entry).withColumns(fields)
 
 
@@ -146,16 +141,11 @@ def licence_list_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A list without licensees, such as one whose header is missing or reworded, counts no shops.
     """
-    lacking = F.filter(
-        F.lit(list(FIELDS)),
-        lambda name, at: F.coalesce(
-            F.get("columns", at) < 0, (name != "zip") | F.isnull("layout.zip_line")
-        ),
-    )
-    return describe_lists(read_table(spark, data_dir, "licence_cells")).select(
+    missing = f"filter(array{FIELDS!r}, (name, at) -> coalesce(columns[at], -1) < 0)"
+    return describe_lists(read_table(spark, data_dir, "licence_cells")).selectExpr(
         "file_path",
         "source",
         "year",
-        F.isnotnull("layout").alias("is_list"),
-        F.array_join(lacking, ",").alias("missing_fields"),
+        "layout IS NOT NULL AS is_list",
+        f"array_join({missing}, ',') AS missing_fields",
     )

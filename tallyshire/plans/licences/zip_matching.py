@@ -1,13 +1,10 @@
-"""How well the ZIP lookup places licences: what it loses, why, and what can be recovered.
-
-The directory is reduced to one row per ZIP or city first, so every join here is many-to-one
-and adaptive execution can split a crowded ZIP across tasks.
-"""
+"""How well the ZIP lookup places licences: what it loses, why, and what can be recovered."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshire.functions.text import folded, leading_number, zip_number
+from tallyshire.operators.lookup import as_lookup
 from tallyshire.plans.licences.registry import build_registry, licence_registry
 from tallyshire.plans.licences.shops import zip_counties, zip_key
 from tallyshire.sources.tables import read_table
@@ -18,7 +15,8 @@ def with_listings(registry: DataFrame, zip_codes: DataFrame) -> DataFrame:
     listings = zip_codes.groupBy(F.col("zip").alias("zip_key")).agg(
         F.count("county").alias("listings")
     )
-    return registry.select("*", zip_key()).join(listings, "zip_key", "left").drop("zip_key")
+    keyed = registry.select("*", zip_key())
+    return keyed.join(as_lookup(listings), "zip_key", "left").drop("zip_key")
 
 
 def find_rejects(registry: DataFrame, zip_codes: DataFrame) -> DataFrame:
@@ -38,21 +36,15 @@ def repair_rejects(rejects: DataFrame, zip_codes: DataFrame) -> DataFrame:
     clues = rejects.select(
         "file_path", "row_idx", leading_number("zip").alias("digits"), folded("city").alias("city")
     )
+    for name, clue in (("digits", F.col("zip")), ("city", folded("city"))):
+        clues = clues.join(as_lookup(_sole_county(zip_codes, clue, name)), name, "left")
     method = (
         F.when(F.col("county_by_digits").isNotNull(), "digits")
         .when(F.col("county_by_city").isNotNull(), "city")
         .otherwise("none")
     )
-    return (
-        clues.join(_sole_county(zip_codes, F.col("zip"), "digits"), "digits", "left")
-        .join(_sole_county(zip_codes, folded("city"), "city"), "city", "left")
-        .select(
-            "file_path",
-            "row_idx",
-            F.coalesce("county_by_digits", "county_by_city").alias("county"),
-            method.alias("method"),
-        )
-    )
+    county = F.coalesce("county_by_digits", "county_by_city")
+    return clues.select("file_path", "row_idx", county.alias("county"), method.alias("method"))
 
 
 def account_for_rows(cells: DataFrame, zip_codes: DataFrame) -> DataFrame:

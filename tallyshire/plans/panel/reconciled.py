@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyshire.functions.numbers import is_finite
 from tallyshire.functions.text import county_name
-from tallyshire.operators.bounded import broadcast_if_small
+from tallyshire.operators.lookup import as_lookup
 from tallyshire.operators.merge import stack
 from tallyshire.operators.validation import passing
 from tallyshire.plans.economy.income import INCOME_COLUMNS, keep_common_measures
@@ -65,7 +65,7 @@ def reconciled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     labour = labour_by_county(labour, "adjusted", "published_at")
 
     spellings = stack(rows.select("county") for rows in (sales, tax, income, labour))
-    corrections = broadcast_if_small(
+    corrections = as_lookup(
         reconcile_names(sizes.select("county"), {"all": spellings})
         .where("suggestion IS NOT NULL")
         .selectExpr("spelling AS county", "suggestion")

@@ -15,6 +15,7 @@ from tallyshire.functions import ColumnOrName, as_column, quoted
 from tallyshire.functions.numbers import plain_number
 from tallyshire.functions.paths import file_name
 from tallyshire.functions.text import column_name
+from tallyshire.operators.lookup import as_lookup
 from tallyshire.runtime import materialise
 from tallyshire.sources.landing import Landing
 
@@ -77,7 +78,7 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     flips_before = F.col("before_block") + F.sum("flips").over(earlier_lines) - F.col("flips")
     placed = materialise(
         lines.withColumn("order", F.monotonically_increasing_id())
-        .join(blocks, ["file_path", "block"])
+        .join(as_lookup(blocks), ["file_path", "block"])
         .select(
             "file_path",
             F.struct("block", "order").alias("place"),
@@ -104,7 +105,7 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("place", "record")).alias("first"))
         .withColumn("header", _header("first.record"))
     )
-    return records.join(headers, "file_path").select(
+    return records.join(as_lookup(headers), "file_path").select(
         "file_path", "header", _fields("record"), F.expr("place = first.place AS is_header")
     )
 

@@ -6,7 +6,6 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyshire.runtime import materialise, ship_with_tasks
 from tallyshire.sources.output import Output
@@ -20,6 +19,7 @@ Extractor = Callable[[bytes], Iterable[tuple[int, Sequence[str | None]]]]
 
 EXTRACTORS: Mapping[str, Extractor] = {"xlsx": first_sheet_rows, "pdf": first_table_rows}
 
+_DECODED_COLUMNS = "file_path string, row_idx bigint, cells array<string>, reason string"
 _DECODED = pa.schema(
     {
         "file_path": pa.string(),
@@ -40,7 +40,7 @@ def decode_documents(
     """
     extension = F.regexp_extract("file_path", r"\.([^.]*)\z", 1)
     documents = files.where(extension.isin(*extractors)).select("file_path", "body")
-    return documents.mapInArrow(partial(_decode, dict(extractors)), from_arrow_schema(_DECODED))
+    return documents.mapInArrow(partial(_decode, dict(extractors)), _DECODED_COLUMNS)
 
 
 def read_cells(

@@ -41,7 +41,7 @@ class KeyedTable:
         versions = range(max(end - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, end)
         rows = self._log.read(versions).selectExpr("*", "_metadata.file_path AS _file")
         if versions and matching is not None:
-            rows = rows.join(matching.selectExpr(*self.keys), self.keys, "left_semi")
+            rows = rows.join(matching.selectExpr(*self.keys).distinct(), self.keys, "left_semi")
         if len(versions) > 1:
             latest = F.max_by(F.struct(*self.values), "_file").alias("latest")
             rows = rows.groupBy(*self.keys).agg(latest).selectExpr(*self.keys, "latest.*")

@@ -3,7 +3,7 @@
 import io
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import ZipFile
@@ -19,7 +19,7 @@ def first_sheet_rows(body: bytes) -> Iterator[tuple[int, list[str | None]]]:
     """Each row that holds a value: its index from 0, and its cells from column A."""
     with ZipFile(io.BytesIO(body)) as book:
         sheet, strings = _locate_parts(book)
-        shared = [_rich_text(item) for item in _elements(book, strings, "si")] if strings else []
+        shared = [_rich_text(item) for item in _optional(book, strings, "si")]
         number = 0
         for row in _elements(book, sheet, "row"):
             number = int(row.get("r", number + 1))
@@ -32,16 +32,27 @@ def first_sheet_rows(body: bytes) -> Iterator[tuple[int, list[str | None]]]:
                 yield number - 1, [values.get(index) for index in range(max(values) + 1)]
 
 
-def _locate_parts(book: ZipFile) -> tuple[str, str | None]:
+def _locate_parts(book: ZipFile) -> tuple[str, str]:
     """The archive members of the first sheet, in the workbook's order, and of shared strings."""
-    sheet = next(_elements(book, "xl/workbook.xml", "sheet"))
+    workbook = _links(book, "").get("officeDocument", "xl/workbook.xml")
+    sheet = next(_elements(book, workbook, "sheet"))
     (sheet_id,) = (value for name, value in sheet.items() if name.endswith("}id"))
-    members = {"sharedStrings": "xl/sharedStrings.xml"}
-    for link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
-        member = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
-        members[link.get("Id")] = members[posixpath.basename(link.get("Type", ""))] = member
-    strings = members["sharedStrings"]
-    return members[sheet_id], strings if strings in book.namelist() else None
+    links = _links(book, workbook)
+    return links[sheet_id], links.get("sharedStrings", "xl/sharedStrings.xml")
+
+
+def _links(book: ZipFile, member: str) -> dict[str, str]:
+    """The members that a member links to, both by the link's id and by its kind."""
+    folder, name = posixpath.split(member)
+    links = {}
+    for link in _optional(book, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+        target = posixpath.normpath(posixpath.join("/", folder, link.get("Target"))).lstrip("/")
+        links[link.get("Id")] = links[posixpath.basename(link.get("Type", ""))] = target
+    return links
+
+
+def _optional(book: ZipFile, member: str, tag: str) -> Iterable[Element]:
+    return _elements(book, member, tag) if member in book.namelist() else ()
 
 
 def _elements(book: ZipFile, member: str, tag: str) -> Iterator[Element]:

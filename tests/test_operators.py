@@ -10,10 +10,11 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyshire.operators.bounded import broadcast_if_small, collect_bounded
+from tallyshire.operators.bounded import collect_bounded
 from tallyshire.operators.browse import head_and_tail, page_of, search
 from tallyshire.operators.encoding import fit_one_hot
 from tallyshire.operators.grid import complete_grid
+from tallyshire.operators.lookup import as_lookup
 from tallyshire.operators.matching import nearest_within_one_edit
 from tallyshire.operators.merge import SALTS, outer_merge, salted, stack_tagged
 from tallyshire.operators.overlap import pairs_sharing_items
@@ -90,11 +91,21 @@ def test_collect_bounded_refuses_rather_than_truncates(spark):
         collect_bounded(spark.range(3), 2, "rows")
 
 
-@pytest.mark.parametrize(("most_bytes", "is_broadcast"), [(10_000, True), (100, False)])
-def test_a_lookup_is_broadcast_only_within_its_size_bound(spark, most_bytes, is_broadcast):
-    joined = spark.range(500).join(broadcast_if_small(spark.range(100), most_bytes), "id")
-    assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
-    assert joined.count() == 100
+@pytest.mark.parametrize(("most_bytes", "strategy"), [(10**6, "Broadcast"), (100, "skew=true")])
+def test_a_hot_key_meets_a_lookup_by_broadcast_or_in_pieces(
+    spark, monkeypatch, most_bytes, strategy
+):
+    monkeypatch.setattr("tallyshire.operators.lookup.BROADCAST_BYTES", most_bytes)
+    rows = spark.range(50_000).selectExpr("if(id % 10 < 9, 0, id) AS k", "id")
+    counts = spark.range(1000).selectExpr("id % 500 AS k").groupBy("k").count()
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, small_partitions):
+        joined = rows.join(as_lookup(counts), "k", "left")
+        assert len(joined.collect()) == 50_000
+    assert [name for name in ("Broadcast", "skew=true") if name in plan_of(joined)] == [strategy]
 
 
 @a_few_examples
