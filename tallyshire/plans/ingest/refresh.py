@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyshire.functions.paths import file_name
 from tallyshire.plans.ingest.csv_tables import load_csv_table
 from tallyshire.plans.ingest.directory import build_directory
 from tallyshire.plans.ingest.shop_lists import read_lists
@@ -11,6 +12,7 @@ from tallyshire.plans.panel.assembly import PANEL_TABLE, assemble_panel, read_in
 from tallyshire.plans.panel.features import store_modeling_set
 from tallyshire.runtime import concurrently
 from tallyshire.sources.documents import EXTRACTORS, Extractor
+from tallyshire.sources.geometry import read_shapes
 from tallyshire.sources.landing import Landing
 from tallyshire.sources.output import Output
 from tallyshire.sources.web_pages import read_pages
@@ -22,20 +24,28 @@ CSV_TABLES = (
     "monthly_sales",
     "monthly_tax",
 )
+OUTLINES_FILE = "county_shapes.json"
 
 
 def load_tables(
     landing: Landing, out: Output, pdf_extractor: Extractor = EXTRACTORS["pdf"]
 ) -> None:
-    """Decode a landing folder into the panel's seven input tables, quarantining what is unfit."""
+    """Decode a landing folder into the input tables, quarantining what is unfit."""
     concurrently(
         out.spark,
         lambda: out.store("licence_cells", read_lists(landing, out, pdf_extractor)),
         lambda: out.store("zip_codes", build_directory(read_pages(landing), out)),
         *(partial(load_csv_table, landing, table, out) for table in CSV_TABLES),
+        lambda: _load_outlines(landing, out),
     )
 
 
+def _load_outlines(landing: Landing, out: Output) -> None:
+    """Outlines seldom change, so the stored ones stay unless new ones have landed."""
+    if not landing.files().where(file_name() == OUTLINES_FILE).isEmpty():
+        out.store("county_shapes", read_shapes(out.spark, landing.folder, OUTLINES_FILE))
+
+
 def refresh_all(
     spark: SparkSession,
     landing_dir: str,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyshire.sources.tables import SCHEMAS
 
 
-def read_shapes(spark: SparkSession, path: str) -> DataFrame:
-    """The records under ``path`` in the form of the county_shapes table; a broken one raises."""
-    return spark.read.schema(SCHEMAS["county_shapes"]).json(str(path), mode="FAILFAST")
+def read_shapes(spark: SparkSession, folder: str, file_names: str = "*.json") -> DataFrame:
+    """The records under a folder in the form of the county_shapes table; a broken one raises."""
+    reader = spark.read.schema(SCHEMAS["county_shapes"]).option("mode", "FAILFAST")
+    return reader.json(str(folder), pathGlobFilter=file_names, recursiveFileLookup=True)

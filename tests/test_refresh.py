@@ -1,5 +1,6 @@
 """Tables written out as landed files must give the same results as the tables themselves."""
 
+import json
 import math
 from itertools import groupby
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tallyshire.definitions import sql_definition
+from tallyshire.plans.geography.maps import map_layer
 from tallyshire.plans.ingest import refresh
 from tallyshire.plans.ingest.refresh import CSV_TABLES, refresh_all
 from tallyshire.plans.ingest.shop_lists import shops_from_documents
@@ -14,7 +16,7 @@ from tallyshire.sources.tables import SCHEMAS
 from tests.support.compare import assert_matches_sql, assert_rows, read_report
 from tests.support.files import csv_text, directory_page, land, pdf, workbook
 from tests.support.hostile import hostile_tables
-from tests.support.tables import SHEET_HEADER, grid, sheet, shop, write_tables
+from tests.support.tables import SHEET_HEADER, grid, sheet, shop, square, write_tables
 
 
 def as_csv_holds_it(value):
@@ -28,6 +30,7 @@ def folders(spark, tmp_path_factory):
     hostile = hostile_tables(seed=1)
     tables = {t: [tuple(map(as_csv_holds_it, row)) for row in hostile[t]] for t in CSV_TABLES}
     tables["zip_codes"] = [(1, "Town", "Orla"), (1, "Town", "Dory"), (2, "Town", "Cañon")]
+    tables["county_shapes"] = [square("co-1", "Orla", 0.0)]
     tables["licence_cells"] = [
         *sheet("a/rec_2018.xlsx", [shop("1"), shop("2.0"), shop("2", licensee=None), shop("7")]),
         *grid("a/med_2014.pdf", [["Title"], SHEET_HEADER[::-1], shop("2", dba="")[::-1]]),
@@ -39,6 +42,8 @@ def folders(spark, tmp_path_factory):
     # Deliberately damaged files, made up for this test.
     files = {"b/med_2014.pdf": b"%PDF-1.4", "c/monthly_tax.csv": "county,year\nOrla,twenty\n"}
     files["pages/1.html"] = directory_page(tables["zip_codes"])
+    fields = ("code", "name", "state", "lons", "lats")
+    files["maps/county_shapes.json"] = json.dumps(dict(zip(fields, tables["county_shapes"][0])))
     for path, rows in groupby(tables["licence_cells"], key=lambda row: row[0]):
         files[path] = (pdf if path.endswith(".pdf") else workbook)([row[3] for row in rows])
     for name in CSV_TABLES:
@@ -66,6 +71,7 @@ def test_a_refresh_that_was_stopped_and_rerun_stores_both_tables(
     assert_matches_sql(panel, sql_definition("county_year_panel"), data_dir)
     stored_set = spark.read.parquet(f"{tmp_path}/modeling_set.parquet")
     assert_matches_sql(stored_set, sql_definition("modeling_set"), data_dir)
+    assert_matches_sql(map_layer(spark, tmp_path), sql_definition("map_layer"), data_dir)
 
     bad_records = spark.read.parquet(f"{tmp_path}/quarantine/monthly_tax_csv")
     assert_rows(bad_records, [("c/monthly_tax.csv", ["Orla", "twenty"], "bad_number")])
