@@ -2,7 +2,7 @@
 
 Stepping one edge per Spark job would take as many jobs as the longest path has edges. Here each
 task solves blocks of edges of bounded size, and only what crosses blocks is left for the next
-pass. Every pass is checkpointed, so a lost executor repeats one pass at most.
+pass. Every pass is stored, so a lost executor repeats one pass at most.
 """
 
 import hashlib
@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshire.runtime import materialise, ship_with_tasks
+from tallyshire.runtime import materialise, materialise_as_table, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -32,7 +32,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     """
     merges = []
-    while not (edges := materialise(edges.where("node != neighbour").distinct())).isEmpty():
+    while True:
+        edges = materialise_as_table(edges.where("node != neighbour").distinct())
+        if edges.isEmpty():
+            break
         local = edges.mapInPandas(
             partial(_local_roots, len(merges)), "node string, root string, rank bigint"
         )
@@ -72,7 +75,7 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
             .applyInPandas(_search_block, "node string, hops int, source string, finder int")
         )
         # A known label has no finder, and so beats an equal one that is found again.
-        best = materialise(
+        best = materialise_as_table(
             found.unionByName(labels, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.min(F.struct("hops", "source", "finder")).alias("best"))

@@ -43,6 +43,17 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialise_as_table(frame: DataFrame) -> DataFrame:
+    """Like `materialise`, but by way of Parquet, for the state that a loop carries.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply estimates. After a dozen
+    passes the number has millions of digits and planning stalls. A table is sized by its files.
+    """
+    spark, path = frame.sparkSession, new_run_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def across_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan whose rows are costly to process, if its few bytes would leave cores idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -4,7 +4,13 @@ from unittest.mock import Mock
 
 import pytest
 
-from tallyshire.runtime import concurrently, materialise, new_run_folder, shared_folder
+from tallyshire.runtime import (
+    concurrently,
+    materialise,
+    materialise_as_table,
+    new_run_folder,
+    shared_folder,
+)
 
 
 def cluster_session(configured):
@@ -49,3 +55,10 @@ def test_steps_run_at_the_same_time_and_return_in_order(spark):
 def test_a_failing_step_fails_the_job(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_a_loop_of_self_joins_does_not_stall_on_its_size_estimate(spark):
+    state = spark.range(3, numPartitions=1)
+    for _ in range(18):
+        state = materialise_as_table(state.join(state, "id").join(state, "id"))
+    assert state.count() == 3
