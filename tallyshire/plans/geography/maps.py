@@ -12,7 +12,7 @@ from tallyshire.plans.geography.outlines import HOME_STATE, read_state_shapes
 from tallyshire.plans.models.dataset import read_splits
 from tallyshire.plans.models.forest import score_unserved
 from tallyshire.plans.panel.assembly import FOCUS_YEAR
-from tallyshire.plans.panel.features import open_features
+from tallyshire.plans.panel.features import read_model_columns
 from tallyshire.sources.output import Output
 
 MAP_YEARS = range(2012, 2026)
@@ -68,7 +68,7 @@ def map_layer(
 ) -> DataFrame:
     """One year's map, published as ``map_layer_<year>``. Counties without figures hold nulls."""
     shapes = read_state_shapes(spark, data_dir, state)
-    coloured = colour_counties(shapes, open_features(spark, data_dir), [year])
+    coloured = colour_counties(shapes, read_model_columns(spark, data_dir, [year]), [year])
     layer = with_outlines(coloured, shapes).drop("year")
     return Output(spark, output).publish_json(f"map_layer_{year}", layer)
 
@@ -82,7 +82,7 @@ def map_layers_all_years(
 ) -> DataFrame:
     """Publish every year's map under ``map_layers/year=<year>``; return them without outlines."""
     shapes = read_state_shapes(spark, data_dir, state)
-    coloured = colour_counties(shapes, open_features(spark, data_dir), years)
+    coloured = colour_counties(shapes, read_model_columns(spark, data_dir, years), years)
     Output(spark, output).publish_json("map_layers", with_outlines(coloured, shapes), ["year"])
     return coloured
 

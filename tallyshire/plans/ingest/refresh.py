@@ -60,6 +60,6 @@ def refresh_all(
     """
     out = Output(spark, output)
     load_tables(Landing(spark, landing_dir), out, pdf_extractor)
-    panel = out.store(PANEL_TABLE, assemble_panel(read_inputs(spark, out.folder, out)))
+    panel = out.store(PANEL_TABLE, assemble_panel(read_inputs(spark, out.folder, report_to=out)))
     store_modeling_set(panel, out)
     return panel

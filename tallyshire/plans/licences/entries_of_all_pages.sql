@@ -32,7 +32,7 @@ WITH files AS (
     WHERE suffix(file_path, '.pdf') AND stem = 'med_2015' AND table_idx >= 0
 )
 SELECT file_path, table_idx, row_idx,
-       if(stem[:3] = 'ret', 'rec', stem[:3]) AS source, right(stem, 4)::INT AS year,
+       if(stem[:3] = 'ret', 'rec', stem[:3]) AS source, try_cast(right(stem, 4) AS INT) AS year,
        fields[1] AS licensee, fields[2] AS dba, fields[3] AS license_num,
        fields[4] AS address, fields[5] AS city, fields[6] AS zip,
        nullif(regexp_extract(zip, '^[ \t-\r]*([0-9]{1,15})(\.0+)?[ \t-\r]*$', 1), '')::BIGINT

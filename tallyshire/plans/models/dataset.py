@@ -17,11 +17,10 @@ from tallyshire.plans.panel.features import (
     FEATURES,
     LABEL,
     model_columns,
-    open_features,
+    read_model_columns,
     with_revenue,
 )
 from tallyshire.runtime import materialise
-from tallyshire.sources.output import Output
 
 
 @dataclass(frozen=True)
@@ -50,16 +49,14 @@ def split_by_year(features: DataFrame, holdout_year: int, earlier_only: bool = F
     return Splits(materialise(rows), holdout_year)
 
 
-def read_splits(
-    spark: SparkSession, data_dir: str, holdout_year: int, store_in: Output | None = None
-) -> Splits:
+def read_splits(spark: SparkSession, data_dir: str, holdout_year: int) -> Splits:
     """`split_by_year` on the market features of a data folder."""
-    return split_by_year(open_features(spark, data_dir, store_in), holdout_year)
+    return split_by_year(read_model_columns(spark, data_dir), holdout_year)
 
 
 def read_modeling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling set of a data folder, unsplit."""
-    return materialise(with_revenue(open_features(spark, data_dir)))
+    return materialise(with_revenue(read_model_columns(spark, data_dir)))
 
 
 def result_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:

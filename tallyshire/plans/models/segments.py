@@ -11,7 +11,7 @@ from tallyshire.ml.scaling import fit_min_max
 from tallyshire.plans.licences.shops import SOURCES
 from tallyshire.plans.models.dataset import result_table
 from tallyshire.plans.panel.assembly import FOCUS_YEAR
-from tallyshire.plans.panel.features import FEATURES, open_features
+from tallyshire.plans.panel.features import FEATURES, read_model_columns
 from tallyshire.runtime import materialise
 
 # The years before the focus year whose shop lists are complete.
@@ -23,7 +23,7 @@ def county_market_clusters(
     spark: SparkSession, data_dir: str, year: int = FOCUS_YEAR, clusters: int = 5
 ) -> DataFrame:
     """One year's inhabited counties grouped by k-means on their features scaled to 0-1."""
-    inhabited = open_features(spark, data_dir).where(f"year = {year:d} AND global_total_pop > 0")
+    inhabited = read_model_columns(spark, data_dir, [year]).where("global_total_pop > 0")
     # A mean's last digit depends on the order of its rows, and must not tell equal points apart.
     means = (F.expr(f"round(avg({name}), 10) AS {name}") for name in FEATURES)
     counties = materialise(inhabited.groupBy("county").agg(*means))
@@ -41,8 +41,8 @@ def retail_presence_classifier(
 ) -> DataFrame:
     """How likely each county is to have retail shops, from population, income and unemployment."""
     rows = materialise(
-        open_features(spark, data_dir)
-        .where(F.col("year").isin(year, *training_years) & (F.col("global_total_pop") > 0))
+        read_model_columns(spark, data_dir, [year, *training_years])
+        .where("global_total_pop > 0")
         .selectExpr("county", "year", *NON_SHOP_FEATURES, "rec > 0 AS has_retail")
     )
     training = rows.where(F.col("year").isin(*training_years))

@@ -7,8 +7,8 @@ from tallyshire.ml.scaling import fit_min_max
 from tallyshire.plans.models.dataset import split_by_year
 from tallyshire.plans.models.forest import fit_revenue_forest, with_forest_prediction
 from tallyshire.plans.models.linear import fit_baseline, rmse_by_split, with_linear_prediction
-from tallyshire.plans.panel.assembly import FOCUS_YEAR, KEYS
-from tallyshire.plans.panel.features import FEATURES, LABEL, open_features
+from tallyshire.plans.panel.assembly import FOCUS_YEAR, KEYS, stored_panel
+from tallyshire.plans.panel.features import FEATURES, LABEL, add_market_features
 from tallyshire.runtime import concurrently
 from tallyshire.sources.output import Output
 
@@ -28,7 +28,8 @@ def revenue_model(
     training range of every column for anyone who wants to scale by it.
     """
     out = Output(spark, output)
-    splits = split_by_year(open_features(spark, data_dir, out), holdout_year, earlier_only)
+    features = add_market_features(stored_panel(spark, data_dir, out))
+    splits = split_by_year(features, holdout_year, earlier_only)
 
     def assess_baseline():
         model = fit_baseline(splits)

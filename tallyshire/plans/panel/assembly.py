@@ -4,19 +4,20 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyshire.functions.numbers import finite_or_null
 from tallyshire.operators.merge import outer_merge, salted
 from tallyshire.plans.economy.income import INCOME_COLUMNS, county_income
 from tallyshire.plans.economy.labour import LABOUR_COLUMNS, county_unemployment
 from tallyshire.plans.licences.shops import SOURCES, read_shop_counts
-from tallyshire.plans.population.profile import AGE_BINS, HEADCOUNTS, population_profile
+from tallyshire.plans.population.profile import AGE_BINS, HEADCOUNTS, profile_population
 from tallyshire.plans.revenue.annual import annual_revenue, read_feeds
 from tallyshire.plans.revenue.feeds import SALES, TAX
 from tallyshire.runtime import concurrently, materialise
 from tallyshire.sources.filesystem import is_complete
 from tallyshire.sources.output import Output
-from tallyshire.sources.tables import table_path
+from tallyshire.sources.tables import read_table, table_path
 
 PANEL_TABLE = "panel"
 KEYS = ("county", "year")
@@ -46,44 +47,81 @@ class PanelInputs(NamedTuple):
     shop: DataFrame
 
 
-def read_inputs(spark: SparkSession, data_dir: str, out: Output | None = None) -> PanelInputs:
-    """Compute the five sources side by side. With ``out``, unplaced licences are reported."""
+def read_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str] = MEASURES,
+    years: Sequence[int] | None = None,
+    report_to: Output | None = None,
+) -> PanelInputs:
+    """Compute the five sources side by side, and perhaps report the licences without a county.
+
+    No later filter or projection reaches the scans behind these results, so the ``measures`` and
+    ``years`` that are needed are named here.
+    """
+
+    def needed(source: DataFrame) -> DataFrame:
+        return _narrowed(source, measures, years)
+
+    population = read_table(spark, data_dir, "population_by_age")
+    by_sex = any(name.startswith(("female_", "male_")) for name in measures)
     return PanelInputs(
         *concurrently(
             spark,
-            lambda: population_profile(spark, data_dir),
-            lambda: salted(county_income(spark, data_dir)),
-            lambda: materialise(annual_revenue(*read_feeds(spark, data_dir))),
-            lambda: salted(county_unemployment(spark, data_dir)),
-            lambda: materialise(read_shop_counts(spark, data_dir, out)),
+            lambda: needed(profile_population(population, by_sex=by_sex)),
+            lambda: salted(needed(county_income(spark, data_dir))),
+            lambda: materialise(needed(annual_revenue(*read_feeds(spark, data_dir)))),
+            lambda: salted(needed(county_unemployment(spark, data_dir))),
+            lambda: materialise(needed(read_shop_counts(spark, data_dir, report_to))),
         )
     )
 
 
 def merge_inputs(inputs: PanelInputs) -> DataFrame:
-    """Every key of any source with all measures, null where a source has no usable figure."""
+    """Every key of any source with their measures, null where a source has no usable figure."""
     merged = outer_merge(KEYS, inputs)
+    if "unemprate" in merged.columns:
+        merged = merged.withColumn("unemprate", finite_or_null("unemprate"))
     measures = [
-        f"bigint({name}) AS {name}" if name in CONSUMER_COLUMNS else name for name in MEASURES
+        f"bigint({name}) AS {name}" if name in CONSUMER_COLUMNS else name
+        for name in MEASURES
+        if name in merged.columns
     ]
-    return merged.selectExpr(*KEYS, *measures).withColumn("unemprate", finite_or_null("unemprate"))
+    return merged.selectExpr(*KEYS, *measures)
 
 
 def assemble_panel(inputs: PanelInputs) -> DataFrame:
     """The merged sources with 0 for every missing figure."""
-    return merge_inputs(inputs).fillna(0)
+    merged = merge_inputs(inputs)
+    return merged.fillna(0, merged.columns[len(KEYS) :])
 
 
-def open_panel(spark: SparkSession, data_dir: str, store_in: Output | None = None) -> DataFrame:
-    """The panel stored in the data folder; if there is none, the one that its tables give.
+def stored_panel(spark: SparkSession, data_dir: str, out: Output) -> DataFrame:
+    """The panel stored in the data folder, or else one built from its tables into ``out``."""
+    stored = _read_stored(spark, data_dir)
+    return county_year_panel(spark, data_dir, out.folder) if stored is None else stored
 
-    A panel built here is first stored and then read back if ``store_in`` is given.
-    """
-    stored = table_path(data_dir, PANEL_TABLE)
-    if is_complete(spark, stored):
-        return spark.read.parquet(stored).selectExpr(*KEYS, *MEASURES)
-    panel = assemble_panel(read_inputs(spark, data_dir))
-    return panel if store_in is None else store_in.store(PANEL_TABLE, panel)
+
+def panel_slice(
+    spark: SparkSession, data_dir: str, measures: Sequence[str], years: Sequence[int] | None = None
+) -> DataFrame:
+    """Some measures and years of the stored panel; without one, only that much is built."""
+    stored = _read_stored(spark, data_dir)
+    if stored is None:
+        return assemble_panel(read_inputs(spark, data_dir, measures, years))
+    return _narrowed(stored, measures, years)
+
+
+def _read_stored(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    path = table_path(data_dir, PANEL_TABLE)
+    if not is_complete(spark, path):
+        return None
+    return spark.read.parquet(path).selectExpr(*KEYS, *MEASURES)
+
+
+def _narrowed(frame: DataFrame, measures: Sequence[str], years: Sequence[int] | None) -> DataFrame:
+    frame = frame.drop(*(name for name in frame.columns if name not in (*KEYS, *measures)))
+    return frame if years is None else frame.where(F.col("year").isin(*years))
 
 
 def county_year_panel(

@@ -76,7 +76,7 @@ def _comparable(name: str) -> Column:
 
 def panel_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources cover each county-year, and which repeat it and so multiply panel rows."""
-    return audit_keys(read_inputs(spark, data_dir))
+    return audit_keys(read_inputs(spark, data_dir, measures=()))
 
 
 def panel_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:

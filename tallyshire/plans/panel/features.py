@@ -1,10 +1,12 @@
 """Market features derived from the panel, and the table that the models learn from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshire.functions.numbers import row_sum, whole_ratio
 from tallyshire.plans.licences.shops import SOURCES
-from tallyshire.plans.panel.assembly import CONSUMER_COLUMNS, KEYS, open_panel
+from tallyshire.plans.panel.assembly import CONSUMER_COLUMNS, KEYS, panel_slice, stored_panel
 from tallyshire.plans.revenue.feeds import SALES
 from tallyshire.sources.output import Output
 
@@ -49,9 +51,12 @@ def store_modeling_set(panel: DataFrame, out: Output) -> DataFrame:
     return out.store(MODELING_TABLE, with_revenue(add_market_features(panel)))
 
 
-def open_features(spark: SparkSession, data_dir: str, store_in: Output | None = None) -> DataFrame:
-    """The market features of the panel that `open_panel` gives."""
-    return add_market_features(open_panel(spark, data_dir, store_in))
+def read_model_columns(
+    spark: SparkSession, data_dir: str, years: Sequence[int] | None = None
+) -> DataFrame:
+    """Keys, model features and label of all panel rows, or of those of some ``years``."""
+    measures = (*FEATURES, *CONSUMER_COLUMNS, *SALES.amounts)
+    return model_columns(add_market_features(panel_slice(spark, data_dir, measures, years)))
 
 
 def market_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,10 +64,10 @@ def market_features(spark: SparkSession, data_dir: str, output: str | None = Non
 
     Revenue is sales without tax. Sales per shop are 0 where there is no shop.
     """
-    return open_features(spark, data_dir, Output(spark, output))
+    return add_market_features(stored_panel(spark, data_dir, Output(spark, output)))
 
 
 def modeling_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored modelling set: keys, seven features and revenue of county-years with revenue."""
     out = Output(spark, output)
-    return store_modeling_set(open_panel(spark, data_dir, out), out)
+    return store_modeling_set(stored_panel(spark, data_dir, out), out)

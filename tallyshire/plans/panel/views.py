@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshire.operators.browse import head_and_tail, page_of, search
-from tallyshire.plans.panel.assembly import open_panel
+from tallyshire.plans.panel.assembly import stored_panel
 from tallyshire.sources.output import Output
 
 
@@ -11,7 +11,7 @@ def panel_preview(
     spark: SparkSession, data_dir: str, output: str | None = None, rows_per_end: int = 50
 ) -> DataFrame:
     """The first and last rows of the stored panel by county and year, with their positions."""
-    return head_and_tail(open_panel(spark, data_dir, Output(spark, output)), rows_per_end)
+    return head_and_tail(stored_panel(spark, data_dir, Output(spark, output)), rows_per_end)
 
 
 def panel_search_page(
@@ -29,5 +29,5 @@ def panel_search_page(
     Words are never operators: the default finds counties with "or" in their name, in rows where
     the year or a whole figure holds "201".
     """
-    hits = search(open_panel(spark, data_dir, Output(spark, output)), text)
+    hits = search(stored_panel(spark, data_dir, Output(spark, output)), text)
     return page_of(hits, sort_by, descending, page, page_size)

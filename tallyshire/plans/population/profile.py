@@ -60,14 +60,17 @@ def sum_by_age_bin(
     return sums.where("county IS NOT NULL AND year IS NOT NULL").fillna(0, sums.columns[2:])
 
 
-def profile_population(population: DataFrame, bins: Sequence[AgeBin] = AGE_BINS) -> DataFrame:
+def profile_population(
+    population: DataFrame, bins: Sequence[AgeBin] = AGE_BINS, by_sex: bool = True
+) -> DataFrame:
     """Usage rate, expected consumers and headcounts per bin, and the population of all bins."""
-    return sum_by_age_bin(population, bins=bins).selectExpr(
+    headcounts = HEADCOUNTS if by_sex else ("total_population",)
+    return sum_by_age_bin(population, headcounts, bins).selectExpr(
         "county",
         "year",
         *(f"{ages.usage_rate}D AS consumer_fraction_{ages.suffix}" for ages in bins),
         *(f"double({_consumers(ages)}) AS expected_consumers_{ages.suffix}" for ages in bins),
-        *(f"{name}_{ages.suffix}" for name in HEADCOUNTS for ages in bins),
+        *(f"{name}_{ages.suffix}" for name in headcounts for ages in bins),
         f"{_residents(bins)} AS global_total_pop",
     )
 

@@ -79,6 +79,14 @@ def test_catalog_unites_files_by_name_and_columns_by_header(spark, tmp_path):
     assert_rows(table, [("Ash", "1"), (None, None), (None, "22")])
 
 
+def test_catalog_offers_tables_and_columns_of_any_name(spark, tmp_path):
+    header = ["", "NA", "a`b\nc", "it's", "${x}"]
+    profile = csv_catalog_scan(spark, land(tmp_path, {"v1.`2.csv": csv_text([header, "12345"])}))
+    assert rows_of(profile, "column_name") == sorted((name.lower(),) for name in header)
+    row = spark.table("`v1.``2_df`").first()
+    assert row.asDict() == {name.lower(): value for name, value in zip(header, "12345")}
+
+
 def test_sales_ingest_sorts_records_by_status_and_a_rerun_adds_nothing(spark, tmp_path):
     path = "office/monthly_sales.csv"
     # Deliberately damaged records, made up for this test.

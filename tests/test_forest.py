@@ -90,6 +90,15 @@ def test_the_jobs_recover_a_known_effect(spark, stepped_dir):
     assert dict(rows_of(errors, "model", "mae")) == expected
 
 
+def test_a_constant_label_makes_no_feature_important_and_leaves_r2_undefined(spark, tmp_path):
+    rows = [dict(county="A", year=2017, rec=n, med=n % 7, rec_sales=987_654_321) for n in range(90)]
+    data_dir = write_panel(tmp_path, rows)
+    importances = forest.forest_feature_importances(spark, data_dir, settings=SMALL)
+    assert rows_of(importances, "importance") == [(0.0,)] * len(FEATURES)
+    scored = forest.forest_oob_score(spark, data_dir)
+    assert set(rows_of(scored, "oob_pred", "oob_r2")) == {(987_654_321, None)}
+
+
 def test_a_single_training_row_is_every_prediction_and_scores_are_stored(spark, tmp_path):
     rows = [{"county": "A", "year": 2017, "rec_sales": 70}, {"county": "B", "year": 2018}]
     data_dir = write_panel(tmp_path, rows)

@@ -11,7 +11,7 @@ from tallyshire.ml.least_absolute import fit_least_absolute
 from tallyshire.ml.least_squares import fit_least_squares
 from tallyshire.plans.models import linear
 from tallyshire.plans.models.dataset import minmax_scaled_features, split_by_year
-from tallyshire.plans.panel.features import FEATURES, LABEL, open_features
+from tallyshire.plans.panel.features import FEATURES, LABEL, read_model_columns
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import write_panel
 
@@ -143,7 +143,8 @@ def test_later_years_train_unless_told_otherwise(spark, tmp_path, earlier_only,
         for year in (2017, 2018, 2019)
         for sales in (-1, 0, 1)
     ]
-    splits = split_by_year(open_features(spark, write_panel(tmp_path, rows)), 2018, earlier_only)
+    features = read_model_columns(spark, write_panel(tmp_path, rows))
+    splits = split_by_year(features, 2018, earlier_only)
     assert_rows(
         splits.of("train", "test", "unserved").select("split", "year", LABEL),
         [*(("train", year, 1) for year in years), ("test", 2018, 1), ("unserved", 2018, 0)],

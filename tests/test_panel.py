@@ -2,12 +2,14 @@ import math
 
 import pytest
 
+from tallyshire.definitions import sql_definition
 from tallyshire.plans.panel.assembly import county_year_panel
 from tallyshire.plans.panel.audits import panel_key_audit, panel_missing_profile
-from tallyshire.plans.panel.features import market_features
+from tallyshire.plans.panel.features import market_features, read_model_columns
 from tallyshire.plans.panel.reconciled import reconciled_panel
 from tallyshire.plans.panel.views import panel_search_page
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.hostile import hostile_tables
 from tests.support.tables import sheet, shop, utc, write_panel, write_tables
 
 
@@ -70,6 +72,14 @@ def test_writing_and_returning_the_panel_are_separate_switches(spark, data_dir,
     assert rows_of(stored, *returned.columns) == rows_of(returned)
 
 
+@pytest.mark.parametrize("years", [None, (2018, 2031)])
+def test_a_slice_built_by_itself_equals_that_part_of_the_whole(spark, tmp_path, years):
+    data_dir = write_tables(tmp_path, **hostile_tables(seed=3))
+    built = read_model_columns(spark, data_dir, years)
+    part = f"SELECT {', '.join(built.columns)} FROM ({sql_definition('market_features')})"
+    assert_matches_sql(built, f"{part} WHERE year IN {years}" if years else part, data_dir)
+
+
 def test_sales_per_shop_are_truncated_and_zero_without_shops(spark, tmp_path):
     row = {"county": "Orla", "year": 2018, "med_sales": -7, "rec_sales": 100, "rec": 3}
     features = market_features(spark, write_panel(tmp_path, [{**row, "rec_tax_rev": 50}]))

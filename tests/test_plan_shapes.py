@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyshire.jobs import JOBS
-from tallyshire.plans.panel.assembly import open_panel
+from tallyshire.plans.panel.assembly import panel_slice
 from tallyshire.sources.csv_files import read_records
 from tallyshire.sources.landing import Landing
 from tests.support.files import land
@@ -55,9 +55,9 @@ def test_the_panel_joins_only_its_two_repeating_sources_and_those_by_salt(plan):
 
 
 def test_a_stored_panel_is_filtered_and_pruned_as_it_is_read(spark, sample_panel_dir):
-    text = plan_of(open_panel(spark, sample_panel_dir).where("year = 2018").select("rec"))
+    text = plan_of(panel_slice(spark, sample_panel_dir, ["rec"], [2018]))
     assert "EqualTo(year,2018)" in text
-    assert "ReadSchema: struct<year:int,rec:bigint>" in text
+    assert "ReadSchema: struct<county:string,year:int,rec:bigint>" in text
 
 
 def test_only_the_wanted_landed_files_are_opened(spark, tmp_path):
