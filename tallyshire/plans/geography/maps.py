@@ -11,7 +11,7 @@ from tallyshire.operators.lookup import as_lookup
 from tallyshire.plans.geography.outlines import HOME_STATE, read_state_shapes
 from tallyshire.plans.models.dataset import read_splits
 from tallyshire.plans.models.forest import score_unserved
-from tallyshire.plans.panel.assembly import FOCUS_YEAR
+from tallyshire.plans.panel.assembly import FOCUS_YEAR, KEYS
 from tallyshire.plans.panel.features import read_model_columns
 from tallyshire.sources.output import Output
 
@@ -24,32 +24,35 @@ def colour_counties(shapes: DataFrame, features: DataFrame, years: Sequence[int]
 
     Shapes find their figures by name; where the panel repeats a county, the highest rate is taken.
     """
-    years = sorted(set(years))
     figures = (
-        features.where(F.col("year").isin(years))
+        features.where(F.col("year").isin(*years))
         .groupBy(F.col("county").alias("name"), "year")
         .agg(
             F.max("unemprate").alias("rate"),
             (F.max("total_expected_consumers") / 1000).alias("customers"),
         )
     )
-    cells = shapes.select("code", F.explode(F.lit(years)).alias("year"), "name")
-    matched = cells.join(as_lookup(figures), ["name", "year"], "left")
-    return _with_colour(matched.select(*cells.columns, "rate", "customers"), "customers")
+    return colour_shapes(shapes, figures, years, by="customers")
 
 
-def _with_colour(cells: DataFrame, figure: str) -> DataFrame:
-    """Add the ``colour_class`` of a figure within its year; none for a null or negative one.
+def colour_shapes(
+    shapes: DataFrame, figures: DataFrame, years: Sequence[int], by: str
+) -> DataFrame:
+    """Per shape and year: the ``figures`` of its name, and the ``colour_class`` of one of them.
 
-    The scale is logarithmic, as a few cities would otherwise leave all others in the first class.
+    Each year's scale is logarithmic, as a few cities would otherwise leave all other counties in
+    the first class. A null or negative figure has no class.
     """
-    shade = F.when(F.col(figure) >= 0, F.log(1 + F.col(figure)))
-    # One row per year that the caller asked for.
+    cells = shapes.select("code", F.explode(F.lit(sorted(set(years)))).alias("year"), "name")
+    columns = *cells.columns, *figures.drop("name", "year").columns
+    cells = cells.join(as_lookup(figures), ["name", "year"], "left")
+    shade = F.when(F.col(by) >= 0, F.log(1 + F.col(by)))
+    # One row for each of the years.
     scales = F.broadcast(
         cells.groupBy("year").agg(F.min(shade).alias("lightest"), F.max(shade).alias("darkest"))
     )
     colour = equal_width_class(shade, "lightest", "darkest", COLOUR_CLASSES).alias("colour_class")
-    return cells.join(scales, "year").select(*cells.columns, colour)
+    return cells.join(scales, "year").select(*columns, colour)
 
 
 def with_outlines(coloured: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -97,16 +100,14 @@ def opportunity_map_layer(
 ) -> DataFrame:
     """A map of revenue in which counties that have none show what the forest expects of them."""
     splits = read_splits(spark, data_dir, year)
-    actual = splits.of("test").selectExpr("county", "double(total_rev)", "false")
-    expected = score_unserved(splits, settings).selectExpr("county", "predicted_rev", "true")
+    actual = splits.of("test").selectExpr(*KEYS, "double(total_rev)", "false")
+    expected = score_unserved(splits, settings).selectExpr(*KEYS, "predicted_rev", "true")
     revenue = (
         actual.union(expected)
-        .toDF("name", "revenue", "is_estimate")
-        .groupBy("name", "is_estimate")
+        .toDF("name", "year", "revenue", "is_estimate")
+        .groupBy("name", "year", "is_estimate")
         .agg(F.avg("revenue").alias("revenue"))
     )
     shapes = read_state_shapes(spark, data_dir, state)
-    cells = shapes.select("code", "name", F.lit(year).alias("year"))
-    cells = cells.join(as_lookup(revenue), "name", "left")
-    layer = with_outlines(_with_colour(cells, "revenue"), shapes).drop("year")
+    layer = with_outlines(colour_shapes(shapes, revenue, [year], by="revenue"), shapes).drop("year")
     return Output(spark, output).publish_json(f"opportunity_layer_{year}", layer)

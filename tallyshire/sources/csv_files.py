@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from tallyshire.functions import ColumnOrName, as_column, quoted
+from tallyshire.functions import ColumnOrName, as_column
 from tallyshire.functions.numbers import plain_number
 from tallyshire.functions.paths import file_name
 from tallyshire.functions.text import column_name
@@ -117,8 +117,8 @@ def field_value(field: Column) -> Column:
 
 def as_text_table(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The data records as a table of the named text columns."""
-    named = (f"texts[{at}] AS {quoted(name)}" for at, name in enumerate(columns))
-    return _with_texts(records, columns).selectExpr(*named)
+    named = (F.expr(f"texts[{at}]").alias(name) for at, name in enumerate(columns))
+    return _with_texts(records, columns).select(*named)
 
 
 def bind_schema(records: DataFrame, schema: StructType) -> DataFrame:
