@@ -1,5 +1,6 @@
 """Every job that has an SQL definition returns what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,20 @@ def data_dir(request, spark, sample_dir, tmp_path_factory):
         yield str(folder)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run a few at a time because each leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), sql_definition(name), data_dir)
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in defined_names()])
-def test_job_returns_what_its_definition_says(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), sql_definition(name), data_dir)
+def test_job_returns_what_its_definition_says(comparisons, name):
+    comparisons[name].result()
