@@ -22,6 +22,7 @@ from tallyshire.sources.landing import Landing
 # Fields that stand for a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null")
 WHOLE_FILE_BYTES = 32 * 2**20
+MAX_RECORD_BYTES = 256 * 2**20
 
 # Possessive throughout, so that matching neither backtracks nor recurses on long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -61,42 +62,17 @@ def records_of_files(files: DataFrame) -> DataFrame:
 
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The records of files that were read in blocks, as `Landing.lines` gives them.
-
-    A line with an odd number of quotes opens or closes a field that spans lines. Counting such
-    lines, first per block and then within each block, tells every task which lines belong
-    together without any task seeing a whole file.
-    """
-    lines = lines.withColumn("flips", F.regexp_count("line", F.lit('"')) % 2)
-    earlier_blocks = Window.partitionBy("file_path").orderBy("block")
-    blocks = (
-        lines.groupBy("file_path", "block")
-        .agg(F.sum("flips").alias("in_block"))
-        .withColumn("before_block", F.sum("in_block").over(earlier_blocks) - F.col("in_block"))
-    )
-    earlier_lines = Window.partitionBy("file_path", "block").orderBy("order")
-    flips_before = F.col("before_block") + F.sum("flips").over(earlier_lines) - F.col("flips")
-    placed = materialise(
-        lines.withColumn("order", F.monotonically_increasing_id())
-        .join(as_lookup(blocks), ["file_path", "block"])
-        .select(
-            "file_path",
-            F.struct("block", "order").alias("place"),
-            "line",
-            F.when(flips_before % 2 + F.col("flips") > 0, F.floor(flips_before / 2)).alias("span"),
-        )
-    )
-
-    spanning = (
-        placed.where("span IS NOT NULL")
-        .groupBy("file_path", "span")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("parts"))
-        .select("file_path", F.col("parts")[0]["place"], F.array_join("parts.line", "\n"))
-    )
+    """The records of files that were read in blocks, as `Landing.lines` gives them."""
+    placed = materialise(_with_spans(lines))
+    spans = placed.where("span IS NOT NULL").groupBy("file_path", "span")
+    sizes = spans.agg(F.sum(F.octet_length("line") + 1).alias("size"))
+    if runaway := sizes.where(F.col("size") > MAX_RECORD_BYTES).first():
+        raise ValueError(f"{runaway.file_path} has a quote that is never closed")
+
+    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
     records = (
         placed.where("span IS NULL")
-        .drop("span")
-        .union(spanning)
+        .unionByName(spans.agg(F.min("place").alias("place"), rejoined.alias("line")))
         .select("file_path", "place", F.regexp_replace("line", r"\r\z", "").alias("record"))
         .where("record != ''")
     )
@@ -110,6 +86,29 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_spans(lines: DataFrame) -> DataFrame:
+    """Each line's ``place`` in its file and, if its record has several lines, their ``span``.
+
+    A line with an odd number of quotes opens or closes such a record. Counting those lines, first
+    per block and then within each block, numbers the spans without any task seeing a whole file.
+    """
+    lines = lines.withColumn("flips", F.regexp_count("line", F.lit('"')) % 2)
+    earlier_blocks = Window.partitionBy("file_path").orderBy("block")
+    blocks = (
+        lines.groupBy("file_path", "block")
+        .agg(F.sum("flips").alias("in_block"))
+        .withColumn("before_block", F.sum("in_block").over(earlier_blocks) - F.col("in_block"))
+    )
+    earlier_lines = Window.partitionBy("file_path", "block").orderBy("order")
+    before = F.col("before_block") + F.sum("flips").over(earlier_lines) - F.col("flips")
+    span = F.when(before % 2 + F.col("flips") > 0, F.floor(before / 2))
+    return (
+        lines.withColumn("order", F.monotonically_increasing_id())
+        .join(as_lookup(blocks), ["file_path", "block"])
+        .select("file_path", F.struct("block", "order").alias("place"), "line", span.alias("span"))
+    )
+
+
 def field_value(field: Column) -> Column:
     """A field's text, or null if it is one of `NULL_TOKENS`."""
     return F.when(~field.isin(*NULL_TOKENS), field)

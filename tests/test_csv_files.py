@@ -52,6 +52,14 @@ def test_a_huge_field_and_a_stray_quote_do_not_derail_a_file(spark, tmp_path):
     assert_rows(data, [(['5" pipe', "x"],), ([huge],)])
 
 
+def test_an_unclosed_quote_in_a_split_file_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyshire.sources.csv_files.MAX_RECORD_BYTES", 1000)
+    # A deliberately damaged file, made up for this test.
+    landing = Landing(spark, land(tmp_path, {"t.csv": 'h\n"open\n' + "row\n" * 300}))
+    with pytest.raises(ValueError, match="t.csv has a quote that is never closed"):
+        read_records(landing, whole_file_bytes=0)
+
+
 def test_landed_files_keep_their_odd_names_and_empty_ones_are_listed(spark, tmp_path):
     files = {"a b/ñ+%41 [x].csv": b"1", "year=2018/z.pdf": b"22", "a b/empty #1.pdf": b""}
     landing = Landing(spark, land(tmp_path / "in box", files))
