@@ -27,7 +27,7 @@ def profile_records(records: DataFrame) -> DataFrame:
         "is_header",
         F.posexplode_outer("header").alias("at", "column_name"),
     ).where("array_position(header, column_name) = at + 1")
-    value = F.when(~F.col("is_header"), field_value(F.get("fields", "at")))
+    value = F.when(~F.col("is_header"), field_value("get(fields, at)"))
     columns = cells.groupBy("dataset", "column_name").agg(
         F.count_if("is_header").alias("files"),
         # Every record has exactly one first column, so these counts add up to the records.

@@ -35,7 +35,7 @@ def read_records(
 ) -> DataFrame:
     """The records of all CSV files of a landing folder, or of those with one file name.
 
-    Each row has ``file_path``, the file's normalised ``header``, its own ``fields`` and
+    Each row has ``file_path``, the file's normalised ``header``, its raw ``fields`` and
     ``is_header``. Files up to ``whole_file_bytes`` are parsed in one piece without a shuffle.
     Larger ones are split over tasks, which relies on their quotes being balanced.
     """
@@ -45,7 +45,8 @@ def read_records(
     records = records_of_files(files.where(~is_large))
     if files.where(is_large).isEmpty():
         return records
-    return records.union(records_of_lines(landing.lines().where(wanted & is_large)))
+    lines = landing.lines(name or "*.csv").where(is_large)
+    return records.union(records_of_lines(lines, landing.path_of("uri")))
 
 
 def records_of_files(files: DataFrame) -> DataFrame:
@@ -53,35 +54,31 @@ def records_of_files(files: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("body").cast("string"), _BYTE_ORDER_MARK, "")
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
     return (
-        files.select("file_path", records.alias("records"))
-        .withColumn("header", _header(F.get("records", 0)))
+        _with_header(files.select("file_path", records.alias("records")), F.get("records", 0))
         .select("file_path", "header", F.posexplode_outer("records").alias("index", "record"))
         .where("record IS NOT NULL")
         .select("file_path", "header", _fields("record"), F.expr("index = 0 AS is_header"))
     )
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The records of files that were read in blocks, as `Landing.lines` gives them."""
+def records_of_lines(lines: DataFrame, file_path: Column) -> DataFrame:
+    """The records in the result of `Landing.lines`, each named by its file's ``file_path``."""
     placed = materialise(_with_spans(lines))
-    spans = placed.where("span IS NOT NULL").groupBy("file_path", "span")
+    spans = placed.where("span IS NOT NULL").groupBy("uri", "span")
     sizes = spans.agg(F.sum(F.octet_length("line") + 1).alias("size"))
     if runaway := sizes.where(F.col("size") > MAX_RECORD_BYTES).first():
-        raise ValueError(f"{runaway.file_path} has a quote that is never closed")
+        raise ValueError(f"{runaway.uri} has a quote that is never closed")
 
     rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
     records = (
         placed.where("span IS NULL")
         .unionByName(spans.agg(F.min("place").alias("place"), rejoined.alias("line")))
-        .select("file_path", "place", F.regexp_replace("line", r"\r\z", "").alias("record"))
+        .select("uri", "place", F.regexp_replace("line", r"\r\z", "").alias("record"))
         .where("record != ''")
     )
-    headers = (
-        records.groupBy("file_path")
-        .agg(F.min(F.struct("place", "record")).alias("first"))
-        .withColumn("header", _header("first.record"))
-    )
-    return records.join(as_lookup(headers), "file_path").select(
+    firsts = records.groupBy("uri").agg(F.min(F.struct("place", "record")).alias("first"))
+    headers = _with_header(firsts.withColumn("file_path", file_path), "first.record")
+    return records.join(as_lookup(headers), "uri").select(
         "file_path", "header", _fields("record"), F.expr("place = first.place AS is_header")
     )
 
@@ -92,72 +89,75 @@ def _with_spans(lines: DataFrame) -> DataFrame:
     A line with an odd number of quotes opens or closes such a record. Counting those lines, first
     per block and then within each block, numbers the spans without any task seeing a whole file.
     """
-    lines = lines.withColumn("flips", F.regexp_count("line", F.lit('"')) % 2)
-    earlier_blocks = Window.partitionBy("file_path").orderBy("block")
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    lines = lines.withColumn("flips", quotes % 2)
+    earlier_blocks = Window.partitionBy("uri").orderBy("block")
     blocks = (
-        lines.groupBy("file_path", "block")
+        lines.groupBy("uri", "block")
         .agg(F.sum("flips").alias("in_block"))
         .withColumn("before_block", F.sum("in_block").over(earlier_blocks) - F.col("in_block"))
     )
-    earlier_lines = Window.partitionBy("file_path", "block").orderBy("order")
+    earlier_lines = Window.partitionBy("uri", "block").orderBy("order")
     before = F.col("before_block") + F.sum("flips").over(earlier_lines) - F.col("flips")
     span = F.when(before % 2 + F.col("flips") > 0, F.floor(before / 2))
     return (
         lines.withColumn("order", F.monotonically_increasing_id())
-        .join(as_lookup(blocks), ["file_path", "block"])
-        .select("file_path", F.struct("block", "order").alias("place"), "line", span.alias("span"))
+        .join(as_lookup(blocks), ["uri", "block"])
+        .select("uri", F.struct("block", "order").alias("place"), "line", span.alias("span"))
     )
 
 
-def field_value(field: Column) -> Column:
-    """A field's text, or null if it is one of `NULL_TOKENS`."""
-    return F.when(~field.isin(*NULL_TOKENS), field)
-
+def field_value(field: str) -> Column:
+    """The text in a column of raw fields, or null if it is one of `NULL_TOKENS`."""
+    tokens = (*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS))
+    return F.expr(f"if(array_contains(array{tokens!r}, {field}), NULL, {_unquoted(field)})")
 
-def as_text_table(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The data records as a table of the named text columns."""
-    named = (F.expr(f"texts[{at}]").alias(name) for at, name in enumerate(columns))
-    return _with_texts(records, columns).select(*named)
 
-
-def bind_schema(records: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's columns to the data records, and whether they have ``valid_numbers``."""
-    values, valid = {}, ["true"]
-    for at, field in enumerate(schema):
-        text = F.expr(f"texts[{at}]")
-        if isinstance(field.dataType, NumericType):
-            values[field.name] = plain_number(text, field.dataType)
-            valid.append(f"(texts[{at}] IS NULL OR {field.name} IS NOT NULL)")
-        else:
-            values[field.name] = text.try_cast(field.dataType)
-    return (
-        _with_texts(records, schema.names)
-        .withColumns(values)
-        .selectExpr("file_path", "fields", *values, f"{' AND '.join(valid)} AS valid_numbers")
-    )
+def field_texts(fields: str = "fields") -> Column:
+    """The texts in a column of arrays of raw fields."""
+    return F.expr(f"transform({fields}, field -> {_unquoted('field')})")
 
 
-def _with_texts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The data records with ``texts``: their value under each name, null if the file lacks it."""
+def as_text_table(records: DataFrame, columns: Sequence[str], *keep: ColumnOrName) -> DataFrame:
+    """The data records as a table of the named text columns, null where a file lacks one."""
+    raw = {
+        f"_raw_{at}": F.get("fields", F.array_position("header", name).cast("int") - 1)
+        for at, name in enumerate(columns)
+    }
+    values = (field_value(field).alias(name) for field, name in zip(raw, columns))
+    return records.where("NOT is_header").withColumns(raw).select(*keep, *values)
 
-    def value_of(name: Column) -> Column:
-        return field_value(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
-    texts = F.transform(F.lit(list(columns)), value_of)
-    return records.where("NOT is_header").withColumn("texts", texts)
+def bind_schema(records: DataFrame, schema: StructType) -> DataFrame:
+    """The data records with the schema's columns, and whether they have only ``valid_numbers``."""
+    # The lambda in `field_texts` also parts the generated code here. In one piece it would be too
+    # long for the JVM to compile, and several times slower.
+    texts = as_text_table(records, schema.names, "file_path", field_texts().alias("fields"))
+    numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
+    filled = " + ".join(["0", *(f"int({name} IS NOT NULL)" for name in numbers)])
+    values = {
+        field.name: plain_number(field.name, field.dataType)
+        if field.name in numbers
+        else F.col(field.name).try_cast(field.dataType)
+        for field in schema
+    }
+    return texts.withColumns({**values, "_filled": F.expr(filled)}).selectExpr(
+        *texts.columns, f"{filled} = _filled AS valid_numbers"
+    )
 
 
-def _header(record: ColumnOrName) -> Column:
-    return F.transform(_fields(record), column_name)
+def _with_header(files: DataFrame, first_record: ColumnOrName) -> DataFrame:
+    named = files.withColumn("header", _fields(first_record))
+    return named.withColumn("header", F.transform(field_texts("header"), column_name))
 
 
 def _fields(record: ColumnOrName) -> Column:
+    """A record's raw fields, which still have their quotes."""
     record = as_column(record)
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    quoted = F.when(record.contains('"'), F.transform(raw, _unquoted))
-    return quoted.otherwise(F.split(record, ",")).alias("fields")
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",")).alias("fields")
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def _unquoted(field: str) -> str:
+    inner = f"substring({field}, 2, length({field}) - 2)"
+    return f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""

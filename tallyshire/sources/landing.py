@@ -1,7 +1,5 @@
 """A landing folder: downloaded files, at any depth, that nothing has decoded yet."""
 
-from functools import cached_property
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,35 +22,40 @@ class Landing:
 
     def files(self) -> DataFrame:
         """``file_path``, ``size`` and binary ``body`` of each file that has any content."""
-        return self._scan.select(*self._provenance(), F.col("content").alias("body"))
+        return self._scan.select(
+            self.path_of("_metadata.file_path"),
+            F.col("_metadata.file_size").alias("size"),
+            F.col("content").alias("body"),
+        )
 
     def files_with_empty(self) -> DataFrame:
         """Like `files`, with the files of no bytes that failed downloads leave behind."""
-        empty = self._listed.join(self.files(), "file_path", "left_anti")
+        empty = self._listed().join(self.files(), "file_path", "left_anti")
         return self.files().union(empty.selectExpr("file_path", "0L", "binary('')"))
 
-    def lines(self) -> DataFrame:
-        """Each ``line`` of each file in order, with the offset of the ``block`` it was read in.
+    def lines(self, file_names: str) -> DataFrame:
+        """Each ``line``, in order, of the files whose name fits a pattern.
 
-        Unlike `files`, this spreads one large file over many tasks.
+        Unlike `files`, this spreads one large file over many tasks. A line comes with its file's
+        ``uri`` and ``size``, and the offset of the ``block`` that it was read in.
         """
-        scan = self.spark.read.text(self.folder, lineSep="\n", recursiveFileLookup=True)
-        return scan.select(
-            *self._provenance(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
+        scan = self.spark.read.text(
+            self.folder, lineSep="\n", pathGlobFilter=file_names, recursiveFileLookup=True
+        )
+        return scan.selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_size AS size",
+            "_metadata.file_block_start AS block",
+            "value AS line",
         )
 
-    @cached_property
-    def _listed(self) -> DataFrame:
-        # Scans skip empty files; only the listing that Spark already holds knows of them.
-        uris = pa.table({"uri": pa.array(listed_uris(self._scan), pa.string())})
-        return self.spark.createDataFrame(uris).select(self._relative("uri"))
-
-    def _provenance(self) -> tuple[Column, Column]:
-        return self._relative("_metadata.file_path"), F.col("_metadata.file_size").alias("size")
-
-    def _relative(self, uri: str) -> Column:
+    def path_of(self, uri: str) -> Column:
+        """The ``file_path`` for a column of file URIs."""
         encoded = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", "")
         path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return F.substr(path, F.lit(len(self._root) + 1)).alias("file_path")
+
+    def _listed(self) -> DataFrame:
+        # Scans skip empty files; only the listing that Spark already holds knows of them.
+        uris = pa.table({"uri": pa.array(listed_uris(self._scan), pa.string())})
+        return self.spark.createDataFrame(uris).select(self.path_of("uri"))

@@ -5,7 +5,7 @@ import pytest
 
 from tallyshire.plans.ingest.catalog import csv_catalog_scan
 from tallyshire.plans.ingest.csv_tables import sales_csv_ingest
-from tallyshire.sources.csv_files import WHOLE_FILE_BYTES, read_records
+from tallyshire.sources.csv_files import WHOLE_FILE_BYTES, field_texts, read_records
 from tallyshire.sources.landing import Landing
 from tests.support.compare import assert_rows, rows_of
 from tests.support.files import csv_text, land
@@ -14,11 +14,15 @@ from tests.support.spark import settings
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
+def texts_of(landing, whole_file_bytes=WHOLE_FILE_BYTES):
+    return read_records(landing, None, whole_file_bytes).withColumn("fields", field_texts())
+
+
 @pytest.fixture(params=[WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
 def parse(request, spark, tmp_path):
     """Read files as a whole, or in blocks of 100 bytes as if they were huge."""
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        yield lambda files: read_records(Landing(spark, land(tmp_path, files)), None, request.param)
+        yield lambda files: texts_of(Landing(spark, land(tmp_path, files)), request.param)
 
 
 def test_records_come_back_as_the_csv_module_wrote_them(parse):
@@ -48,7 +52,7 @@ def test_byte_order_mark_empty_lines_and_mixed_line_ends_are_ignored(parse):
 def test_a_huge_field_and_a_stray_quote_do_not_derail_a_file(spark, tmp_path):
     huge = '"a,\n' * 200_000
     landing = Landing(spark, land(tmp_path, {"t.csv": 'h\n5" pipe,x\n' + csv_text([[huge]])}))
-    data = read_records(landing).where("NOT is_header").select("fields")
+    data = texts_of(landing).where("NOT is_header").select("fields")
     assert_rows(data, [(['5" pipe', "x"],), ([huge],)])
 
 

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tallyshire.jobs import JOBS
 from tallyshire.plans.panel.assembly import panel_slice
-from tallyshire.sources.csv_files import read_records
+from tallyshire.sources.csv_files import bind_schema, read_records
 from tallyshire.sources.landing import Landing
+from tallyshire.sources.tables import SCHEMAS
 from tests.support.files import land
 from tests.support.spark import AS_IF_LARGE, plan_of, settings
 
@@ -64,3 +66,10 @@ def test_only_the_wanted_landed_files_are_opened(spark, tmp_path):
     landing = Landing(spark, land(tmp_path, {f"{number}.csv": "a\n1" for number in range(40)}))
     assert read_records(landing).rdd.getNumPartitions() > 1
     assert read_records(landing, "7.csv").rdd.getNumPartitions() == 1
+
+
+def test_the_code_that_binds_the_widest_csv_table_is_short_enough_to_compile(spark, tmp_path):
+    records = read_records(Landing(spark, land(tmp_path, {"t.csv": "a\n1"})))
+    typed = bind_schema(records, StructType.fromDDL(SCHEMAS["area_unemployment"]))
+    code = plan_of(typed, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
