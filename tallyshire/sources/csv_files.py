@@ -134,6 +134,7 @@ def bind_schema(records: DataFrame, schema: StructType) -> DataFrame:
     # long for the JVM to compile, and several times slower.
     texts = as_text_table(records, schema.names, "file_path", field_texts().alias("fields"))
     numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
+    # A bad number turns into null, so this count is lower after the casts than before them.
     filled = " + ".join(["0", *(f"int({name} IS NOT NULL)" for name in numbers)])
     values = {
         field.name: plain_number(field.name, field.dataType)
