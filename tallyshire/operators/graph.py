@@ -34,11 +34,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     merges = []
     while True:
         edges = materialise_as_table(edges.where("node != neighbour").distinct())
-        if edges.isEmpty():
+        blocks = -(-edges.count() // EDGES_PER_BLOCK)
+        if not blocks:
             break
-        local = edges.mapInPandas(
+        local = edges.coalesce(blocks).mapInPandas(
             partial(_local_roots, len(merges)), "node string, root string, rank bigint"
         )
+        if blocks == 1:
+            merges.append(materialise_as_table(local))
+            break
         roots = materialise(local.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
         merges.append(roots)
         edges = _renamed(_renamed(edges, "node", roots), "neighbour", roots)

@@ -47,6 +47,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as an encoded URI with its scheme, which means the same outside of Spark."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 file."""
     system, location = _locate(spark, path)
