@@ -3,18 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyshire.operators.lookup import as_lookup
+from tallyshire.runtime import materialise_as_table
 from tallyshire.sources.tables import table_path
 
 # Ids may be null or repeat, so a finding is tied to a document by its id and its text together.
 KEY = ("doc_id", "text_hash")
 KEY_SCHEMA = "doc_id bigint, text_hash bigint"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a corpus folder, with whatever columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """``doc_id`` and, as ``label``, one column of the folder's ``labels``."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
 def whole_text() -> Column:
     """The ``text`` column with null as empty and bytes that are not UTF-8 replaced."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -42,11 +52,26 @@ def with_findings(texts: DataFrame, findings: DataFrame, how: str = "left") -> D
     return texts.join(findings, same, how).drop("found_id", "found_hash")
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose key is not among the ``rejected``."""
-    keys = rejected.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+def matching(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """The whole rows of ``docs`` whose key is (left_semi) or is not (left_anti) in ``findings``."""
+    keys = as_lookup(findings.selectExpr("doc_id AS id", "text_hash AS hash"))
     same = docs["doc_id"].eqNullSafe(keys["id"]) & (F.xxhash64(docs["text"]) == keys["hash"])
-    return docs.join(keys, same, "left_anti")
+    return docs.join(keys, same, how)
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """End a phase: keep its result in the shared folder, and let Spark free its shuffle files.
+
+    Spark would otherwise hold them until the plan happens to be garbage collected, and a job
+    would need disk for all its phases at once.
+    """
+    conf = frame.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialise_as_table(frame)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
 
 
 def labelled_sample(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:

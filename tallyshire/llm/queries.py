@@ -8,28 +8,77 @@ These reports give digests in place of texts, so that two runs are cheap to comp
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshire.llm.corpus import read_corpus_table, whole_text
+from tallyshire.llm.corpus import read_corpus_table, read_labels, whole_text
+from tallyshire.llm.decontamination import find_contamination
+from tallyshire.llm.jaccard_join import jaccard_components
 from tallyshire.llm.neighbours import build_index, search_index
 from tallyshire.llm.packing import PackingRules, pack_pieces
 from tallyshire.llm.quality import fit_quality_model
 from tallyshire.llm.secret_scan import FIXED_SHAPES, scan_secrets
+from tallyshire.llm.substring_dedup import remove_repeated_words
+from tallyshire.llm.suffix_dedup import remove_repeated_bytes
 from tallyshire.llm.tokens import token_pieces
+from tallyshire.llm.toxicity import TOXIC_FROM, score_toxicity
 
 QUALITY_THRESHOLD = 0.5
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, learnt without the labels of a held-out quarter."""
+    held_out = _in_fold(2, of=4)
+    labels = read_labels(spark, data_dir, "toxic").where(~held_out)
+    scores = score_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", held_out, "score", _predicted(TOXIC_FROM))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, learnt without the labels of a held-out third."""
     held_out = _in_fold(1, of=3)
     size_class = F.floor(F.log2(F.octet_length(whole_text()) + 1))
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("size_class", size_class)
-    labels = _labels(spark, data_dir, "quality").where(~held_out)
+    labels = read_labels(spark, data_dir, "quality").where(~held_out)
     scores = fit_quality_model(docs, labels, metadata=["size_class"]).score(docs)
     return scores.select("doc_id", held_out, "score", _predicted(QUALITY_THRESHOLD))
 
 
+def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what is left once every repeated string of 400 bytes is removed."""
+    cut = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"), min_bytes=400)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("starts").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what is left without the 13-word windows that an earlier document holds."""
+    cut = remove_repeated_words(read_corpus_table(spark, data_dir, "documents"), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its component and links at 85% Jaccard similarity of 4-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = jaccard_components(docs, n=4, threshold=0.85)
+    return found.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, how many, and the best share of one."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("bigint").alias("n_items"),
+        F.coalesce(F.array_max("matches.lcs_share"), F.lit(0.0)).alias("lcs_share"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
     return packing_plan(read_corpus_table(spark, data_dir, "documents"))
@@ -68,11 +117,6 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_index(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
 
 
-def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    labels = read_corpus_table(spark, data_dir, "labels")
-    return labels.select("doc_id", F.col(column).alias("label"))
-
-
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of == fold).alias("held_out")
 

@@ -59,6 +59,11 @@ def terms(texts: pa.Array) -> Words:
     return _split([text.translate(_PUNCTUATION_TO_SPACE) for text in encoded(plain)])
 
 
+def number_terms(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """The place of each hash in the vocabulary, or the vocabulary's size if it has none."""
+    return pc.index_in(hashes, pa.array(vocabulary)).fill_null(len(vocabulary)).to_numpy()
+
+
 def _split(texts: list[bytes]) -> Words:
     # The padding lets eight bytes be read at once from anywhere in the last word.
     joined = b" ".join([b"", *texts, b" " * 8])
