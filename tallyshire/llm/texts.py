@@ -50,21 +50,39 @@ def encoded(texts: pa.Array) -> list[bytes]:
 
 def words(texts: pa.Array) -> Words:
     """The runs of anything but ASCII white space, unchanged."""
-    return _split(encoded(texts))
+    return _split(encoded(texts))[0]
 
 
 def terms(texts: pa.Array) -> Words:
     """The words in lower case, with punctuation taken as white space."""
+    return terms_with_heads(texts)[0]
+
+
+def terms_with_heads(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """`terms`, and the first eight bytes of each as an integer."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
     return _split([text.translate(_PUNCTUATION_TO_SPACE) for text in encoded(plain)])
 
 
+def with_stems(hashes: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word and each of its stems, and the place of the word that it comes from.
+
+    A stem is the first four to seven bytes of a longer word, which unites its inflections in any
+    language that has them at the end.
+    """
+    names, places = [hashes], [np.arange(len(hashes))]
+    for length in range(4, 8):
+        places.append(np.flatnonzero(heads > _LOW_BYTES[length]))
+        names.append(heads[places[-1]] & _LOW_BYTES[length])
+    return np.concatenate(names), np.concatenate(places)
+
+
 def number_terms(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     """The place of each hash in the vocabulary, or the vocabulary's size if it has none."""
     return pc.index_in(hashes, pa.array(vocabulary)).fill_null(len(vocabulary)).to_numpy()
 
 
-def _split(texts: list[bytes]) -> Words:
+def _split(texts: list[bytes]) -> tuple[Words, np.ndarray]:
     # The padding lets eight bytes be read at once from anywhere in the last word.
     joined = b" ".join([b"", *texts, b" " * 8])
     data = np.frombuffer(joined, np.uint8)
@@ -72,13 +90,15 @@ def _split(texts: list[bytes]) -> Words:
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, lengths = edges[0::2] + 1, edges[1::2] - edges[0::2]
     text_starts = bounds_of(np.array([len(text) + 1 for text in texts], np.int64))
-    return Words(_hash_spans(joined, starts, lengths), np.searchsorted(starts, text_starts))
+    hashes, heads = _hash_spans(joined, starts, lengths)
+    return Words(hashes, np.searchsorted(starts, text_starts)), heads
 
 
-def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash all spans together, eight bytes at a step; the rare long ones singly."""
+def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hashes and heads of spans: all together, eight bytes at a step; long ones singly."""
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    hashes = mix(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+    heads = eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    hashes = mix(heads) + lengths.view(np.uint64)
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_WORD, 8):
         left = lengths[longer] - done
@@ -87,4 +107,4 @@ def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
         longer = longer[left > 8]
     for word in longer:
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
-    return hashes
+    return hashes, heads

@@ -1,8 +1,8 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
 Over all words, two texts are near if they share a language or a topic, and a few insults are lost
-among hundreds of other words. So the TF-IDF vectors are taken over the terms whose presence goes
-with the label. The corpus is read once to count those terms, document frequencies come from all
+among hundreds of other words. So the TF-IDF vectors are taken over the words and stems whose use
+goes with the label. One pass counts those terms in every text, document frequencies come from all
 documents, and each task searches its own copy of the index of a bounded number of examples.
 """
 
@@ -12,10 +12,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshire.llm.arrays import bounds_of, from_lists, row_of_each, runs, sigmoid, to_lists
+from tallyshire.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    from_lists,
+    row_of_each,
+    runs,
+    sigmoid,
+    to_lists,
+)
 from tallyshire.llm.block_max import BlockMaxIndex
 from tallyshire.llm.corpus import (
     KEY,
@@ -26,12 +35,15 @@ from tallyshire.llm.corpus import (
     matching,
     store,
 )
-from tallyshire.llm.texts import chunks, number_terms, terms
+from tallyshire.llm.texts import chunks, number_terms, terms_with_heads, with_stems
 
 TOXIC_FROM = 0.3
-# The G statistic that chance exceeds once in a thousand terms.
-MIN_ASSOCIATION = 10.8
-MIN_TERM_EXAMPLES = 3
+# The G statistics that chance exceeds once in a thousand terms, and once in a million.
+WEAK_ASSOCIATION, STRONG_ASSOCIATION = 10.8, 23.9
+# A term must mark so many toxic examples at least, and as many per clean one that it alone marks.
+SUPPORT = 3
+# A toxic example that so many terms mark needs no further one.
+AMPLE_TERMS = 4
 # One example in so many has no say in the terms, so that it can calibrate the votes fairly.
 CALIBRATE_ONE_IN = 5
 # Beside the neighbours, the share of toxic examples votes with this weight.
@@ -47,7 +59,7 @@ class ToxicitySettings:
     """The bounds on labelled examples and on terms, which bound the index, and the voters."""
 
     max_examples: int = 40_000
-    max_terms: int = 1024
+    max_terms: int = 4096
     neighbours: int = 15
 
 
@@ -64,14 +76,15 @@ def score_toxicity(
     texts = keyed_texts(docs)
     calibrates = (F.xxhash64("doc_id") % CALIBRATE_ONE_IN == 0).alias("calibrates")
     sample = store(labelled_sample(texts, labels, settings.max_examples))
-    choosing = texts.join(F.broadcast(sample.where(~calibrates)), "doc_id")
-    vocabulary = _telling_terms(choosing, settings.max_terms)
+    choosing = texts.join(F.broadcast(sample.where(~calibrates)), "doc_id").select("text", "label")
+    vocabulary, associations = _telling_terms(choosing.distinct(), settings.max_terms)
 
     counted = store(texts.mapInArrow(partial(_count_terms, vocabulary), _COUNTS))
     examples = examples_of(counted, sample).select("*", calibrates).toArrow().sort_by("doc_id")
-    idf = _inverse_frequencies(counted, len(vocabulary)) * _adds_evidence(examples, len(vocabulary))
+    held_apart = examples.filter(pc.field("calibrates"))
+    idf = _inverse_frequencies(counted, len(vocabulary))
+    idf *= _adds_evidence(examples.filter(~pc.field("calibrates")), associations)
     voters = partial(_Voters, examples, idf, settings.neighbours)
-    held_apart = examples.filter(examples["calibrates"])
     calibration = _calibrate(voters().vote(held_apart)[0], held_apart["label"].to_numpy())
     return counted.mapInArrow(partial(_score, voters, calibration), _SCORES)
 
@@ -82,52 +95,60 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC_FROM
     return matching(docs, rejected, "left_anti")
 
 
-def _telling_terms(examples: DataFrame, most: int) -> np.ndarray:
-    """The hashes of the terms most associated with label 1 by the G-test, strongest first."""
-    total, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+def _telling_terms(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that most surely go with label 1, purest first, and the G statistic of each."""
+    tallies = store(
+        examples.mapInArrow(_tally_terms, "term bigint, hits bigint, uses bigint")
+        .groupBy("term")
+        .agg(F.sum("hits").alias("hits"), F.sum("uses").alias("uses"))
+        .where(F.col("uses") >= SUPPORT)
+    )
+    share = tallies.selectExpr("coalesce(sum(hits) / sum(uses), 0)").first()[0]
 
-    def fit(hits: Column, trials: Column) -> Column:
-        parts = (F.nvl(n * F.log(F.try_divide(n, trials)), F.lit(0)) for n in (hits, trials - hits))
-        return next(parts) + next(parts)
+    def surprise(observed: Column, expected: Column) -> Column:
+        return F.zeroifnull(2 * observed * F.log(F.try_divide(observed, expected)))
 
     hits, uses = F.col("hits"), F.col("uses")
-    gain = fit(hits, uses) + fit(toxic - hits, total - uses) - fit(F.lit(toxic), F.lit(total))
+    association = surprise(hits, uses * share) + surprise(uses - hits, uses * (1 - share))
+    # A term must take the share of toxic uses at least half of the way from the usual to all.
     strongest = (
-        examples.mapInArrow(_tally_terms, "term bigint, hits bigint, uses bigint")
-        .groupBy("term")
-        .agg(F.sum("hits").alias("hits"), F.sum("uses").alias("uses"))
-        .where((hits >= MIN_TERM_EXAMPLES) & (hits * total > uses * toxic))
-        .where(2 * gain >= MIN_ASSOCIATION)
-        .orderBy(gain.desc(), "term")
+        tallies.where((2 * hits > uses * (1 + share)) & (association >= WEAK_ASSOCIATION))
+        .select("term", association.alias("association"), (hits / (uses + 2)).alias("purity"))
+        .orderBy(F.desc("association"), "term")
         .limit(most)
+        .toArrow()
+        .sort_by([(name, "descending") for name in ("purity", "association", "term")])
     )
-    return strongest.toArrow()["term"].to_numpy().view(np.uint64)
+    return strongest["term"].to_numpy().view(np.uint64), strongest["association"].to_numpy()
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk and term: the examples that use it, and the toxic ones among them."""
+    """Per chunk and term: its uses, a word counting once per example, and the toxic ones."""
     for chunk in chunks(batches, 2**22):
-        hashes, bounds = terms(chunk["text"])
-        order = np.argsort(hashes, kind="stable")
-        once = order[runs(hashes[order], row_of_each(bounds)[order])[0]]
-        labels = chunk["label"].to_numpy().astype(np.int64)[row_of_each(bounds)[once]]
-        starts, uses = runs(hashes[once])
-        tally = hashes[once[starts]].view(np.int64), np.add.reduceat(labels, starts), uses
-        yield pa.record_batch(list(tally), ["term", "hits", "uses"])
+        (hashes, bounds), heads = terms_with_heads(chunk["text"])
+        rows = row_of_each(bounds)
+        once = np.unique(hashes + rows.view(np.uint64) * GOLDEN, return_index=True)[1]
+        names, word = with_stems(hashes[once], heads[once])
+        used = {"term": names.view(np.int64), "label": chunk["label"].take(rows[once][word])}
+        tally = pa.table(used).group_by("term", use_threads=False)
+        tally = tally.aggregate([("label", "sum"), ("label", "count")])
+        yield from tally.rename_columns(["term", "hits", "uses"]).to_batches()
 
 
 def _count_terms(
     vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        hashes, bounds = terms(chunk["text"])
-        numbers = number_terms(hashes, vocabulary)
-        known = np.sort((row_of_each(bounds) << 32 | numbers)[numbers < len(vocabulary)])
-        starts, counts = runs(known)
-        bounds = np.searchsorted(known[starts] >> 32, np.arange(len(chunk) + 1))
+        (hashes, bounds), heads = terms_with_heads(chunk["text"])
+        names, word = with_stems(hashes, heads)
+        numbers = number_terms(names, vocabulary)
+        known = np.flatnonzero(numbers < len(vocabulary))
+        cells = np.sort(row_of_each(bounds)[word[known]] << 32 | numbers[known])
+        starts, counts = runs(cells)
+        bounds = np.searchsorted(cells[starts] >> 32, np.arange(len(chunk) + 1))
         yield (
             chunk.select(KEY)
-            .append_column("terms", to_lists(known[starts].astype(np.int32), bounds))
+            .append_column("terms", to_lists(cells[starts].astype(np.int32), bounds))
             .append_column("counts", to_lists(counts.astype(np.int32), bounds))
         )
 
@@ -138,24 +159,24 @@ def _inverse_frequencies(counted: DataFrame, size: int) -> np.ndarray:
     return np.log((1 + counted.count()) / (1 + documents)) + 1
 
 
-def _adds_evidence(examples: pa.Table, size: int) -> np.ndarray:
-    """Which terms are not merely companions of stronger ones.
+def _adds_evidence(examples: pa.Table, associations: np.ndarray) -> np.ndarray:
+    """Which terms, taken in order, are more than companions of those kept before them.
 
-    Every word of a toxic text with many copies goes with the label. Such a word is told by the
-    examples in which it stands without any stronger term: most of those are not toxic.
+    Every word of a toxic text with many near copies goes with the label, and so does a stem that
+    is too short. What tells them is the examples in which they stand without the earlier terms.
     """
-    examples = examples.filter(~examples["calibrates"].to_numpy())
     numbers, bounds = from_lists(examples["terms"])
-    users = np.split(
-        row_of_each(bounds)[np.argsort(numbers)], np.bincount(numbers, minlength=size).cumsum()
-    )
-    toxic = examples["label"].to_numpy() == 1
-    kept, stronger = np.zeros(size, bool), np.zeros(len(examples), np.int64)
-    for term in range(size):
-        rows = users[term]
-        needed = (toxic[rows] & (stronger[rows] < 2)).sum()
-        kept[term] = needed > (~toxic[rows] & (stronger[rows] == 0)).sum()
-        stronger[rows] += kept[term]
+    ends = np.bincount(numbers, minlength=len(associations)).cumsum()
+    users = np.split(row_of_each(bounds)[np.argsort(numbers)], ends)
+    is_toxic = examples["label"].to_numpy() == 1
+    kept, marks = np.zeros(len(associations), bool), np.zeros(len(examples), np.int64)
+    for term, (rows, association) in enumerate(zip(users, associations)):
+        toxic, misled = marks[rows[is_toxic[rows]]], (marks[rows[~is_toxic[rows]]] == 0).sum()
+        if association >= STRONG_ASSOCIATION:
+            kept[term] = (toxic < AMPLE_TERMS).any() and (toxic == 0).sum() >= SUPPORT * misled
+        else:
+            kept[term] = (toxic < 2).sum() >= SUPPORT * (1 + misled)
+        marks[rows] += kept[term]
     return kept
 
 
@@ -206,7 +227,8 @@ def _calibrate(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
     def loss(line: np.ndarray) -> float:
         margins = design @ line
-        return (np.logaddexp(0, margins) - labels * margins).sum() + sum((line - unchanged) ** 2) / 2
+        misfit = np.sum(np.logaddexp(0, margins) - labels * margins)
+        return misfit + sum((line - unchanged) ** 2) / 2
 
     line = unchanged
     for _ in range(25):
