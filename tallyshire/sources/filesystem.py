@@ -47,10 +47,10 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The path as an encoded URI with its scheme, which means the same outside of Spark."""
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme and host, which means the same on every machine."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toString()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
