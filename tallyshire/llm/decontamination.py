@@ -154,7 +154,7 @@ def _search_part(texts: DataFrame, table: pa.Table, settings: LeakSettings) -> D
 def _code(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         hashes, bounds = terms(chunk["text"])
-        coded = [text.tobytes() for text in np.split(number_terms(hashes, vocabulary), bounds[1:-1])]
+        coded = [row.tobytes() for row in np.split(number_terms(hashes, vocabulary), bounds[1:-1])]
         yield chunk.select(KEY).append_column("text", pa.array(coded, pa.binary()))
 
 
@@ -198,16 +198,29 @@ class _Search:
             yield from zip(top + near // len(targets), near % len(targets), cosines[near])
 
     def _verify(self, item: int, text: np.ndarray, origin: int) -> tuple[float, bool] | None:
-        """The share in order and whether the answer is there, if the item starts near ``origin``."""
+        """The share in order and whether the answer is there, if the item is near ``origin``."""
         _, question, answer = self.items[item]
+        rules, distinct = self.settings, set(question)
         slack = 2 * SEGMENT_TERMS + len(question) // 4
-        nearby = text[max(origin - slack, 0) : origin + len(question) + len(answer) + slack].tolist()
-        distinct = set(question)
-        weight = self.idf[list(distinct.intersection(nearby))].sum() / self.idf[list(distinct)].sum()
-        if weight < min(self.settings.min_share, self.settings.min_share_with_answer):
+        region = text[max(origin - slack, 0) : origin + len(question) + len(answer) + slack]
+        nearby, full_weight = region.tolist(), self.idf[list(distinct)].sum()
+
+        def weight_in(stretch: list[int]) -> float:
+            return self.idf[list(distinct.intersection(stretch))].sum() / full_weight
+
+        if weight_in(nearby) < min(rules.min_share, rules.min_share_with_answer):
             return None
+        # Common words match by chance in a wide region, so only its best stretch counts.
+        width = 3 * len(question) // 2
+        firsts = range(0, len(nearby), len(question) // 8 + 1)
+        stretches = [nearby[first : first + width] for first in firsts]
+        in_order, weight = max(
+            (longest_common_subsequence(question, stretch), weight_in(stretch))
+            for stretch in stretches
+        )
+        share = in_order / len(question)
+
         starts = (start for start, term in enumerate(nearby) if term == answer[0])
         has_answer = any(nearby[start : start + len(answer)] == answer for start in starts)
-        least = self.settings.min_share_with_answer if has_answer else self.settings.min_share
-        share = longest_common_subsequence(question, nearby) / len(question)
+        least = rules.min_share_with_answer if has_answer else rules.min_share
         return (share, has_answer) if min(share, weight) >= least else None

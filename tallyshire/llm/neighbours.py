@@ -76,12 +76,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(usable).withColumn("dimension", F.size("embedding"))
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Add a coordinate that makes all lengths 1 and keeps the order of inner products."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = (scaled**2).sum(axis=1)
-    lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-    return (lifted / np.sqrt(squares.max())).astype(np.float32)
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors. Linking by these keeps short vectors reachable, which are nobody's nearest."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
 def _build_shard(degree: int, beam: int, rows: pa.Table) -> pa.Table:
@@ -92,7 +90,7 @@ def _build_shard(degree: int, beam: int, rows: pa.Table) -> pa.Table:
     distinct, node = distinct[order], np.argsort(order)[which]
     arrays = {
         "vectors": distinct.ravel(),
-        "neighbours": build_graph(_on_sphere(distinct), degree, beam).neighbours,
+        "neighbours": build_graph(_directions(distinct), degree, beam).neighbours,
         "ids": rows["vec_id"].to_numpy()[np.argsort(node, kind="stable")],
         "id_bounds": bounds_of(np.bincount(node)),
     }
@@ -111,7 +109,8 @@ class _Shard:
             from_lists(row[name])[0] for name in ("vectors", "neighbours", "ids", "id_bounds")
         )
         self.vectors = vectors.reshape(-1, row["dimension"][0].as_py())
-        self.graph = Graph(_on_sphere(self.vectors), neighbours, row["degree"][0].as_py())
+        points = (self.vectors / np.abs(self.vectors).max()).astype(np.float32)
+        self.graph = Graph(points, neighbours, row["degree"][0].as_py())
 
     def nearest(self, block: pa.RecordBatch, k: int, beam: int | None) -> pa.RecordBatch:
         queries = from_lists(block["embedding"])[0].reshape(len(block), -1)
@@ -130,12 +129,10 @@ class _Shard:
         return pa.record_batch({"query_id": query_id, "vec_id": vec_id, "score": score}).take(best)
 
     def _candidates(self, queries: np.ndarray, least: int, beam: int | None) -> tuple:
-        directions = queries / np.abs(queries).max(axis=1, keepdims=True)
         if beam is None:
-            scores = directions @ self.vectors.T
+            scores = queries @ self.vectors.T
             return np.nonzero(scores >= np.sort(scores, axis=1)[:, -least:][:, :1])
-        lifted = np.pad(directions, ((0, 0), (0, 1))).astype(np.float32)
-        nodes = self.graph.search(lifted, max(beam, least))
+        nodes = self.graph.search(_directions(queries), max(beam, least))
         return np.nonzero(nodes >= 0)[0], nodes[nodes >= 0]
 
 

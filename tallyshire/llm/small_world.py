@@ -1,9 +1,9 @@
 """A hierarchical navigable small-world graph in flat arrays, searched by many queries at once.
 
 After Malkov and Yashunin, "Efficient and Robust Approximate Nearest Neighbor Search Using
-Hierarchical Navigable Small World Graphs" (2018). Points are unit vectors in random order, and
-layer ``l`` holds the first ``n / degree**l`` of them, so node 0 is the entry point and a node has
-the same number in every layer. A layer is a table of neighbours padded with -1.
+Hierarchical Navigable Small World Graphs" (2018). Nearness is the inner product. The points are
+in random order, and layer ``l`` holds the first ``n / degree**l`` of them, so node 0 is the entry
+and a node has the same number in every layer. A layer is a table of neighbours padded with -1.
 """
 
 from typing import NamedTuple
@@ -18,7 +18,7 @@ _EXPANDED_PER_STEP = 4
 
 
 class Graph(NamedTuple):
-    """Unit ``points`` and the neighbour tables of all layers end to end, the lowest first."""
+    """The ``points`` and the neighbour tables of all layers end to end, the lowest first."""
 
     points: np.ndarray
     neighbours: np.ndarray
@@ -39,7 +39,7 @@ class Graph(NamedTuple):
 
 
 def build_graph(points: np.ndarray, degree: int, beam: int) -> Graph:
-    """Insert the points in order, in batches that are small beside the graph so far."""
+    """Insert unit vectors in order, in batches that are small beside the graph so far."""
     slots = sum(nodes * width for nodes, width in _layer_shapes(len(points), degree))
     graph = Graph(points, np.full(slots, -1, np.int32), degree)
     layers, done = graph.layers(), 1

@@ -3,7 +3,7 @@
 The ARC files are streamed twice. The first pass yields a digest per capture, from which Spark
 decides, across all files, which captures only revisit another. The second writes one WARC file
 per ARC file with those decisions. Payloads are never shuffled, and a task holds one at a time.
-Executors open the files through PyArrow, which reaches local, HDFS, S3, GCS and Azure paths.
+Paths in tables have their scheme, as `archive_files` gives them.
 """
 
 import gzip
@@ -11,14 +11,12 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import BinaryIO
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,7 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyshire.llm.archive_formats import Record, arc_records, digest, warc_records
 from tallyshire.llm.corpus import store
 from tallyshire.operators.lookup import as_lookup
-from tallyshire.sources.filesystem import exists, qualified_uri
+from tallyshire.sources.filesystem import exists, qualified_path
+from tallyshire.sources.task_files import locate
 
 GZIP_LEVEL = 3
 _BATCH_BYTES = 2**23
@@ -92,7 +91,7 @@ def convert_arc_files(
         .selectExpr("path", "pointer.record_id AS revisit", "original.*")
     )
     tasks_by_file = files.unionByName(revisits, True).repartition(tasks, "path").groupBy("path")
-    folder = qualified_uri(spark, warc_folder)
+    folder = qualified_path(spark, warc_folder)
     written = tasks_by_file.applyInArrow(
         lambda rows: _convert_file(folder, rows), from_arrow_schema(_MANIFEST)
     )
@@ -114,7 +113,7 @@ def read_warc_files(files: DataFrame) -> DataFrame:
 @contextmanager
 def new_archive(uri: str) -> Iterator[BinaryIO]:
     """A stream to a file that appears whole or not at all, however often its task is run."""
-    files, path = _locate(uri)
+    files, path = locate(uri)
     folder, _, name = path.rpartition("/")
     files.create_dir(folder)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
@@ -123,13 +122,9 @@ def new_archive(uri: str) -> Iterator[BinaryIO]:
     files.move(draft, path)
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
 @contextmanager
 def _opened(uri: str) -> Iterator[BinaryIO]:
-    files, path = _locate(uri)
+    files, path = locate(uri)
     with io.BufferedReader(files.open_input_stream(path, compression=None), 2**20) as stream:
         yield gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream
 
@@ -164,7 +159,7 @@ def _convert_file(folder: str, rows: pa.Table) -> pa.Table:
     originals = dict(zip(rows["revisit"].to_pylist(), pointers))
     # The hash keeps apart files of one name in different folders.
     stem = re.sub(r"\.arc(\.gz)?$", "", source.rpartition("/")[2])
-    path = f"{folder.rstrip('/')}/{stem}-{digest(unquote(source).encode())[5:17]}.warc.gz"
+    path = f"{folder.rstrip('/')}/{stem}-{digest(source.encode())[5:17]}.warc.gz"
     report = {"path": path, "source": source, "records": 0, "revisits": 0, "damage": []}
     with new_archive(path) as stream:
         for record in _converted(source):
@@ -180,12 +175,12 @@ def _convert_file(folder: str, rows: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([report], _MANIFEST)
 
 
-def _map_files(files: DataFrame, rows_of_file, schema: pa.Schema) -> DataFrame:
+def _map_files(files: DataFrame, rows_of_file: Callable, schema: pa.Schema) -> DataFrame:
     return files.mapInArrow(partial(_in_batches, rows_of_file, schema), from_arrow_schema(schema))
 
 
 def _in_batches(
-    rows_of_file, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+    rows_of_file: Callable, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
