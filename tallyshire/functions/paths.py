@@ -16,6 +16,11 @@ def file_stem(path: ColumnOrName = "file_path") -> Column:
     return F.substring_index(file_name(path), ".", 1)
 
 
+def has_extension(*extensions: str) -> Column:
+    """Whether ``file_path`` ends in a dot and one of the extensions."""
+    return F.regexp_extract("file_path", r"\.([^.]*)\z", 1).isin(*extensions)
+
+
 def folder_of(path: ColumnOrName = "file_path") -> Column:
     """Everything before the file name, the last slash included."""
     return F.left(path, F.length(path) - F.length(file_name(path)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyshire.functions.numbers import is_finite
 from tallyshire.operators.overlap import pairs_sharing_items
-from tallyshire.sources.geometry import read_shapes
+from tallyshire.sources.json_lines import read_shapes
 from tallyshire.sources.tables import read_table
 
 HOME_STATE = "co"

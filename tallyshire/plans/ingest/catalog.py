@@ -38,22 +38,22 @@ def profile_records(records: DataFrame) -> DataFrame:
     return columns.withColumn("row_count", F.sum("row_count").over(Window.partitionBy("dataset")))
 
 
-def open_catalog(records: DataFrame, profile: DataFrame) -> dict[str, DataFrame]:
+def open_catalog(landing: Landing, profile: DataFrame) -> dict[str, DataFrame]:
     """Each profiled data set as a lazy table of text columns that reads only its own files."""
     names = profile.select("dataset", "column_name")
     columns: dict[str, list[str]] = {}
     for dataset, column in sorted(collect_bounded(names, MAX_CATALOG_COLUMNS, "CSV columns")):
         columns.setdefault(dataset, []).append(column)
     return {
-        dataset: as_text_table(records.where(dataset_name() == dataset), header)
+        dataset: as_text_table(read_records(landing, dataset.removesuffix("_df") + ".csv"), header)
         for dataset, header in columns.items()
     }
 
 
 def csv_catalog_scan(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Offer each CSV data set as a temporary view named ``<stem>_df``, and return their profile."""
-    records = read_records(Landing(spark, landing_dir))
-    profile = materialise(profile_records(records))
-    for name, table in open_catalog(records, profile).items():
+    landing = Landing(spark, landing_dir)
+    profile = materialise(profile_records(read_records(landing)))
+    for name, table in open_catalog(landing, profile).items():
         table.createOrReplaceTempView(quoted(name))
     return profile

@@ -1,20 +1,23 @@
-"""The whole refresh, from landed files to the stored panel and modelling set."""
+"""The whole refresh, from landed files to a data folder that serves every other job."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType, StructField, TimestampType
 
-from tallyshire.functions.paths import file_name
+from tallyshire.functions.paths import file_name, has_extension
+from tallyshire.operators.merge import stack
 from tallyshire.plans.ingest.csv_tables import load_csv_table
 from tallyshire.plans.ingest.directory import build_directory
-from tallyshire.plans.ingest.shop_lists import read_lists
 from tallyshire.plans.panel.assembly import PANEL_TABLE, assemble_panel, read_inputs
 from tallyshire.plans.panel.features import store_modeling_set
 from tallyshire.runtime import concurrently
-from tallyshire.sources.documents import EXTRACTORS, Extractor
-from tallyshire.sources.geometry import read_shapes
+from tallyshire.sources.documents import EXTRACTORS, Extractor, read_cells
+from tallyshire.sources.json_lines import read_json_lines
 from tallyshire.sources.landing import Landing
 from tallyshire.sources.output import Output
+from tallyshire.sources.tables import SCHEMAS, read_table
 from tallyshire.sources.web_pages import read_pages
 
 CSV_TABLES = (
@@ -24,26 +27,65 @@ CSV_TABLES = (
     "monthly_sales",
     "monthly_tax",
 )
-OUTLINES_FILE = "county_shapes.json"
 
 
 def load_tables(
     landing: Landing, out: Output, pdf_extractor: Extractor = EXTRACTORS["pdf"]
 ) -> None:
     """Decode a landing folder into the input tables, quarantining what is unfit."""
+    lists = landing.files(has_extension(*EXTRACTORS))
+    extractors = {**EXTRACTORS, "pdf": pdf_extractor}
     concurrently(
         out.spark,
-        lambda: out.store("licence_cells", read_lists(landing, out, pdf_extractor)),
-        lambda: out.store("zip_codes", build_directory(read_pages(landing), out)),
+        lambda: out.store("licence_cells", read_cells(lists, out, extractors)),
+        lambda: out.store("licence_files", lists),
+        lambda: _load_directory(landing, out),
         *(partial(load_csv_table, landing, table, out) for table in CSV_TABLES),
-        lambda: _load_outlines(landing, out),
+        lambda: out.store("county_shapes", _landed_records(landing, "county_shapes")),
     )
 
 
-def _load_outlines(landing: Landing, out: Output) -> None:
-    """Outlines seldom change, so the stored ones stay unless new ones have landed."""
-    if not landing.files().where(file_name() == OUTLINES_FILE).isEmpty():
-        out.store("county_shapes", read_shapes(out.spark, landing.folder, OUTLINES_FILE))
+def store_derived_tables(out: Output) -> DataFrame:
+    """Overwrite the panel and the modelling set from the stored tables, and return the panel."""
+    inputs = read_inputs(out.spark, out.folder, report_to=out)
+    panel = out.store(PANEL_TABLE, assemble_panel(inputs))
+    store_modeling_set(panel, out)
+    return panel
+
+
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of every input table: its rows, its values, and their sum or total length."""
+
+    def totals(name: str) -> DataFrame:
+        table = read_table(spark, data_dir, name)
+        columns = ", ".join(
+            f"""named_struct('column_name', '{field.name}', 'row_count', count(*),
+                'filled', count({field.name}),
+                'control_total', coalesce(sum({_size(field)}), 0D))"""
+            for field in table.schema
+        )
+        figures = table.selectExpr(f"array({columns}) AS columns")
+        return figures.selectExpr(f"'{name}' AS table_name", "inline(columns)")
+
+    return stack(map(totals, SCHEMAS))
+
+
+def _size(field: StructField) -> str:
+    if isinstance(field.dataType, NumericType):
+        return f"double({field.name})"
+    if isinstance(field.dataType, TimestampType):
+        return "0"
+    return f"{'array_size' if isinstance(field.dataType, ArrayType) else 'length'}({field.name})"
+
+
+def _landed_records(landing: Landing, table: str) -> DataFrame:
+    """The records of all files named ``<table>.json`` or ``<table>-<anything>.json``."""
+    return read_json_lines(landing, file_name().rlike(rf"\A{table}(-.*)?\.json\z"), table)
+
+
+def _load_directory(landing: Landing, out: Output) -> None:
+    pages = out.store("zip_pages", read_pages(landing).union(_landed_records(landing, "zip_pages")))
+    out.store("zip_codes", build_directory(pages, out))
 
 
 def refresh_all(
@@ -60,6 +102,27 @@ def refresh_all(
     """
     out = Output(spark, output)
     load_tables(Landing(spark, landing_dir), out, pdf_extractor)
-    panel = out.store(PANEL_TABLE, assemble_panel(read_inputs(spark, out.folder, report_to=out)))
-    store_modeling_set(panel, out)
-    return panel
+    return store_derived_tables(out)
+
+
+def refresh_data_folder(
+    spark: SparkSession,
+    landing_dir: str,
+    output: str | None = None,
+    pdf_extractor: Extractor = EXTRACTORS["pdf"],
+) -> DataFrame:
+    """Refresh everything, keep the CSV files as a table too, and return control totals.
+
+    The totals are read from the stored tables, so they can be held against the publishers' own or
+    against those of the last refresh. A CSV file becomes one row of ``csv_files`` and must fit in
+    a task's memory; `refresh_all` has no such limit.
+    """
+    landing, out = Landing(spark, landing_dir), Output(spark, output)
+    texts = landing.files(has_extension("csv")).withColumn("body", F.col("body").cast("string"))
+    concurrently(
+        spark,
+        lambda: load_tables(landing, out, pdf_extractor),
+        lambda: out.store("csv_files", texts),
+    )
+    store_derived_tables(out)
+    return control_totals(spark, out.folder)

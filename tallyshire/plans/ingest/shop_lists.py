@@ -1,29 +1,51 @@
 """The shop lists, read from workbooks and PDFs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshire.functions.paths import file_stem
+from tallyshire.functions.paths import file_stem, has_extension
 from tallyshire.plans.ingest.directory import build_directory
 from tallyshire.plans.licences.registry import build_registry, with_provenance
 from tallyshire.plans.licences.shops import count_shops
 from tallyshire.runtime import across_all_cores, concurrently
-from tallyshire.sources.documents import EXTRACTORS, Extractor, decode_documents, read_cells
+from tallyshire.sources.documents import (
+    EXTRACTORS,
+    Extractor,
+    decode_documents,
+    first_table_only,
+    read_cells,
+)
 from tallyshire.sources.landing import Landing
 from tallyshire.sources.output import Output
 from tallyshire.sources.tables import read_table
 from tallyshire.sources.web_pages import read_pages
 
 
-def read_lists(
-    landing: Landing, out: Output, pdf_extractor: Extractor = EXTRACTORS["pdf"]
+def document_tables_scan(
+    spark: SparkSession,
+    landing_dir: str,
+    output: str | None = None,
+    pdf_extractor: Extractor = EXTRACTORS["pdf"],
+) -> DataFrame:
+    """Every page of every PDF and every sheet of every workbook in a folder, as one cell grid.
+
+    Unreadable files, empty ones included, are quarantined.
+    """
+    files = Landing(spark, landing_dir).files(has_extension(*EXTRACTORS))
+    return read_cells(files, Output(spark, output), {**EXTRACTORS, "pdf": pdf_extractor})
+
+
+def _first_tables(
+    landing: Landing, out: Output, extractors: Mapping[str, Extractor], quarantine: str
 ) -> DataFrame:
-    """All landed workbooks and PDFs as one cell grid; unreadable files are quarantined."""
-    return read_cells(landing.files_with_empty(), out, {**EXTRACTORS, "pdf": pdf_extractor})
+    firsts = {extension: first_table_only(extract) for extension, extract in extractors.items()}
+    return read_cells(landing.files(has_extension(*firsts)), out, firsts, quarantine)
 
 
 def _scan(landing: Landing, out: Output, extension: str, extractor: Extractor) -> DataFrame:
-    cells = read_cells(landing.files_with_empty(), out, {extension: extractor}, extension)
+    cells = _first_tables(landing, out, {extension: extractor}, extension)
     return cells.select("file_path", file_stem().alias("file_stem"), "row_idx", "cells")
 
 
@@ -43,7 +65,7 @@ def pdf_grid_scan(
 ) -> DataFrame:
     """The first table of every PDF in a folder as rows of text cells.
 
-    ``extractor`` turns a file's bytes into numbered rows; files on which it raises are quarantined.
+    ``extractor`` turns a file's bytes into its tables; files on which it raises are quarantined.
     """
     return _scan(Landing(spark, landing_dir), Output(spark, output), "pdf", extractor)
 
@@ -59,16 +81,20 @@ def shops_from_documents(
     Unreadable files are quarantined, and the licences without a county are reported.
     """
     landing, out = Landing(spark, landing_dir), Output(spark, output)
+    extractors = {**EXTRACTORS, "pdf": pdf_extractor}
     registry, directory = concurrently(
         spark,
-        lambda: build_registry(read_lists(landing, out, pdf_extractor)),
+        lambda: build_registry(_first_tables(landing, out, extractors, "documents")),
         lambda: build_directory(read_pages(landing), out),
     )
     return count_shops(registry, directory, out)
 
 
 def licence_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every downloaded list: its source and year, its rows, or why it must be fetched again."""
+    """Every downloaded list: its source and year, its rows, or why it must be fetched again.
+
+    ``grid_rows`` counts the rows of all pages and sheets, titles and headers included.
+    """
     files = read_table(spark, data_dir, "licence_files")
     outcomes = (
         decode_documents(across_all_cores(files))

@@ -7,103 +7,42 @@ and columns are bound by name. All parsing is done by expressions in the JVM.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tallyshire.functions import ColumnOrName, as_column
 from tallyshire.functions.numbers import plain_number
-from tallyshire.functions.paths import file_name
+from tallyshire.functions.paths import file_name, has_extension
 from tallyshire.functions.text import column_name
-from tallyshire.operators.lookup import as_lookup
-from tallyshire.runtime import materialise
+from tallyshire.sources.csv_pieces import FIELD, FIELDS, read_pieces
 from tallyshire.sources.landing import Landing
 
 # Fields that stand for a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null")
-WHOLE_FILE_BYTES = 32 * 2**20
-MAX_RECORD_BYTES = 256 * 2**20
 
-# Possessive throughout, so that matching neither backtracks nor recurses on long fields.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"({FIELDS})(?:\r?\n|\z)"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def read_records(
-    landing: Landing, name: str | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_records(landing: Landing, name: str | None = None) -> DataFrame:
     """The records of all CSV files of a landing folder, or of those with one file name.
 
     Each row has ``file_path``, the file's normalised ``header``, its raw ``fields`` and
-    ``is_header``. Files up to ``whole_file_bytes`` are parsed in one piece without a shuffle.
-    Larger ones are split over tasks, which relies on their quotes being balanced.
+    ``is_header``. One grammar reads files of every size: a large one is first cut between
+    records, and its pieces are parsed side by side without any record being shuffled.
     """
-    wanted = F.col("file_path").endswith(".csv") if name is None else file_name() == name
-    is_large = F.col("size") > whole_file_bytes
-    files = landing.files().where(wanted)
-    records = records_of_files(files.where(~is_large))
-    if files.where(is_large).isEmpty():
-        return records
-    lines = landing.lines(name or "*.csv").where(is_large)
-    return records.union(records_of_lines(lines, landing.path_of("uri")))
-
-
-def records_of_files(files: DataFrame) -> DataFrame:
-    """The records of whole files, given as ``file_path`` and ``body``."""
+    pieces = read_pieces(landing, has_extension("csv") if name is None else file_name() == name)
     text = F.regexp_replace(F.col("body").cast("string"), _BYTE_ORDER_MARK, "")
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+    is_header = F.expr("index = 0 AS is_header")
     return (
-        _with_header(files.select("file_path", records.alias("records")), F.get("records", 0))
-        .select("file_path", "header", F.posexplode_outer("records").alias("index", "record"))
-        .where("record IS NOT NULL")
-        .select("file_path", "header", _fields("record"), F.expr("index = 0 AS is_header"))
-    )
-
-
-def records_of_lines(lines: DataFrame, file_path: Column) -> DataFrame:
-    """The records in the result of `Landing.lines`, each named by its file's ``file_path``."""
-    placed = materialise(_with_spans(lines))
-    spans = placed.where("span IS NOT NULL").groupBy("uri", "span")
-    sizes = spans.agg(F.sum(F.octet_length("line") + 1).alias("size"))
-    if runaway := sizes.where(F.col("size") > MAX_RECORD_BYTES).first():
-        raise ValueError(f"{runaway.uri} has a quote that is never closed")
-
-    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
-    records = (
-        placed.where("span IS NULL")
-        .unionByName(spans.agg(F.min("place").alias("place"), rejoined.alias("line")))
-        .select("uri", "place", F.regexp_replace("line", r"\r\z", "").alias("record"))
-        .where("record != ''")
-    )
-    firsts = records.groupBy("uri").agg(F.min(F.struct("place", "record")).alias("first"))
-    headers = _with_header(firsts.withColumn("file_path", file_path), "first.record")
-    return records.join(as_lookup(headers), "uri").select(
-        "file_path", "header", _fields("record"), F.expr("place = first.place AS is_header")
-    )
-
-
-def _with_spans(lines: DataFrame) -> DataFrame:
-    """Each line's ``place`` in its file and, if its record has several lines, their ``span``.
-
-    A line with an odd number of quotes opens or closes such a record. Counting those lines, first
-    per block and then within each block, numbers the spans without any task seeing a whole file.
-    """
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    lines = lines.withColumn("flips", quotes % 2)
-    earlier_blocks = Window.partitionBy("uri").orderBy("block")
-    blocks = (
-        lines.groupBy("uri", "block")
-        .agg(F.sum("flips").alias("in_block"))
-        .withColumn("before_block", F.sum("in_block").over(earlier_blocks) - F.col("in_block"))
-    )
-    earlier_lines = Window.partitionBy("uri", "block").orderBy("order")
-    before = F.col("before_block") + F.sum("flips").over(earlier_lines) - F.col("flips")
-    span = F.when(before % 2 + F.col("flips") > 0, F.floor(before / 2))
-    return (
-        lines.withColumn("order", F.monotonically_increasing_id())
-        .join(as_lookup(blocks), ["uri", "block"])
-        .select("uri", F.struct("block", "order").alias("place"), "line", span.alias("span"))
+        _with_header(pieces.withColumn("records", records), F.get("records", 0))
+        .selectExpr(
+            "file_path", "header", "repeats_header", "posexplode_outer(records) AS (index, record)"
+        )
+        .where("index >= int(repeats_header)")
+        .select("file_path", "header", _fields("record"), is_header)
     )
 
 
@@ -155,7 +94,7 @@ def _with_header(files: DataFrame, first_record: ColumnOrName) -> DataFrame:
 def _fields(record: ColumnOrName) -> Column:
     """A record's raw fields, which still have their quotes."""
     record = as_column(record)
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",")).alias("fields")
 
 

@@ -2,27 +2,29 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyshire.functions.paths import has_extension
 from tallyshire.runtime import materialise, ship_with_tasks
 from tallyshire.sources.output import Output
-from tallyshire.sources.pdf import first_table_rows
-from tallyshire.sources.xlsx import first_sheet_rows
+from tallyshire.sources.pdf import page_tables
+from tallyshire.sources.xlsx import sheet_tables
 
 ship_with_tasks(__name__)
 
-# Turns a file's bytes into the rows of its first table, each with its index, or raises.
-Extractor = Callable[[bytes], Iterable[tuple[int, Sequence[str | None]]]]
+# Turns a file's bytes into its tables in order, each as rows with their index, or raises.
+Extractor = Callable[[bytes], Iterable[Iterable[tuple[int, Sequence[str | None]]]]]
 
-EXTRACTORS: Mapping[str, Extractor] = {"xlsx": first_sheet_rows, "pdf": first_table_rows}
+EXTRACTORS: Mapping[str, Extractor] = {"xlsx": sheet_tables, "pdf": page_tables}
 
-_DECODED_COLUMNS = "file_path string, row_idx bigint, cells array<string>, reason string"
 _DECODED = pa.schema(
     {
         "file_path": pa.string(),
+        "table_idx": pa.int32(),
         "row_idx": pa.int64(),
         "cells": pa.list_(pa.string()),
         "reason": pa.string(),
@@ -30,17 +32,21 @@ _DECODED = pa.schema(
 )
 
 
+def first_table_only(extract: Extractor) -> Extractor:
+    """An extractor that leaves a file's later tables undecoded."""
+    return lambda body: islice(extract(body), 1)
+
+
 def decode_documents(
     files: DataFrame, extractors: Mapping[str, Extractor] = EXTRACTORS
 ) -> DataFrame:
     """Run each ``body`` through the extractor for its ``file_path``'s extension, if there is one.
 
-    A readable file gives its rows as ``row_idx`` and ``cells``. An unreadable one gives a single
-    row with the ``reason``, and never a part of its table.
+    A readable file gives its rows as ``table_idx``, ``row_idx`` and ``cells``. An unreadable one
+    gives a single row with the ``reason``, and never a part of its tables.
     """
-    extension = F.regexp_extract("file_path", r"\.([^.]*)\z", 1)
-    documents = files.where(extension.isin(*extractors)).select("file_path", "body")
-    return documents.mapInArrow(partial(_decode, dict(extractors)), _DECODED_COLUMNS)
+    documents = files.where(has_extension(*extractors)).select("file_path", "body")
+    return documents.mapInArrow(partial(_decode, dict(extractors)), from_arrow_schema(_DECODED))
 
 
 def read_cells(
@@ -52,9 +58,7 @@ def read_cells(
     """Decode the files once, quarantine the unreadable ones and return the others' cell grid."""
     decoded = materialise(decode_documents(files, extractors))
     out.quarantine(quarantine, decoded.where("reason IS NOT NULL").select("file_path", "reason"))
-    return decoded.where("reason IS NULL").selectExpr(
-        "file_path", "0 AS table_idx", "row_idx", "cells"
-    )
+    return decoded.where("reason IS NULL").drop("reason")
 
 
 def _decode(
@@ -67,7 +71,11 @@ def _decode(
 
 def _decode_file(path: str, body: bytes, extract: Extractor) -> pa.RecordBatch:
     try:
-        rows = [{"file_path": path, "row_idx": at, "cells": cells} for at, cells in extract(body)]
+        rows = [
+            {"file_path": path, "table_idx": table_idx, "row_idx": row_idx, "cells": cells}
+            for table_idx, table in enumerate(extract(body))
+            for row_idx, cells in table
+        ]
         return pa.RecordBatch.from_pylist(rows, _DECODED)
     except (ImportError, MemoryError):
         # The executor is at fault, not the file.

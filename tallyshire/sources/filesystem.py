@@ -1,7 +1,5 @@
 """Small operations on any file system that Spark can reach."""
 
-import json
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _COMPLETION_MARKER = "_SUCCESS"
@@ -35,24 +33,43 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def listed_uris(scan: DataFrame) -> list[str]:
-    """The files that a scan has listed, like ``inputFiles`` but without a JVM call for each."""
-    mapper = _java(scan.sparkSession, "com.fasterxml.jackson.databind.ObjectMapper")()
-    return json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))
-
-
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or host."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().getPath()
-
-
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme and host, which means the same on every machine."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
 
 
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """One file of a table that is a file or a folder, with when it was written; None if empty."""
+    system, location = _locate(spark, path)
+    statuses = system.listStatusIterator(location)
+    while statuses.hasNext():
+        status = statuses.next()
+        child = status.getPath()
+        if not child.getName().startswith(("_", ".")):
+            if status.isFile():
+                return f"{status.getModificationTime()} {child.toString()}"
+            if found := first_data_file(spark, child.toString()):
+                return found
+    return None
+
+
+def is_unchanged(spark: SparkSession, data_file: str) -> bool:
+    """Whether a file as `first_data_file` described it is still there as it was."""
+    path = data_file.partition(" ")[2]
+    return exists(spark, path) and first_data_file(spark, path) == data_file
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a short UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 file."""
     system, location = _locate(spark, path)

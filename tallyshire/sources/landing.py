@@ -1,61 +1,133 @@
-"""A landing folder: downloaded files, at any depth, that nothing has decoded yet."""
+"""A landing folder: downloaded files, at any depth, that nothing has decoded yet.
+
+Spark's file sources list on one machine, pass over empty files and hide names that start with
+``_`` or ``.``. A failed download is empty and an office may name its folder as it likes, so here
+the executors list and read the files themselves.
+"""
+
+import io
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallyshire.runtime import materialise, ship_with_tasks
+from tallyshire.sources.filesystem import exists, qualified_path
+from tallyshire.sources.task_files import locate
+
+ship_with_tasks(__name__)
+
+# Text files are read in blocks of this size, so that no task holds more of one at a time.
+BLOCK_BYTES = 4 * 2**20
+# A task lists so many folders, and hands the rest back to be dealt out again.
+FOLDERS_PER_TASK = 1000
+_BYTES_PER_TASK, _BYTES_TO_OPEN = 64 * 2**20, 2**14
+_LISTED = "file_path string, size bigint"
 
-from tallyshire.sources.filesystem import absolute_path, listed_uris
+# Takes an open file and the other values of its row, and yields result rows without the path.
+Reader = Callable[..., Iterable[tuple]]
 
 
 class Landing:
-    """The files under a folder, named by their path from it.
-
-    The folder is listed once. A filter on ``file_path`` or ``size`` skips files before they are
-    opened. As everywhere in Spark, names that start with ``_`` or ``.`` count as hidden.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder)
-        self._root = absolute_path(spark, self.folder).rstrip("/") + "/"
-        self._scan = spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
-
-    def files(self) -> DataFrame:
-        """``file_path``, ``size`` and binary ``body`` of each file that has any content."""
-        return self._scan.select(
-            self.path_of("_metadata.file_path"),
-            F.col("_metadata.file_size").alias("size"),
-            F.col("content").alias("body"),
-        )
-
-    def files_with_empty(self) -> DataFrame:
-        """Like `files`, with the files of no bytes that failed downloads leave behind."""
-        empty = self._listed().join(self.files(), "file_path", "left_anti")
-        return self.files().union(empty.selectExpr("file_path", "0L", "binary('')"))
-
-    def lines(self, file_names: str) -> DataFrame:
-        """Each ``line``, in order, of the files whose name fits a pattern.
-
-        Unlike `files`, this spreads one large file over many tasks. A line comes with its file's
-        ``uri`` and ``size``, and the offset of the ``block`` that it was read in.
-        """
-        scan = self.spark.read.text(
-            self.folder, lineSep="\n", pathGlobFilter=file_names, recursiveFileLookup=True
-        )
-        return scan.selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_size AS size",
-            "_metadata.file_block_start AS block",
-            "value AS line",
-        )
-
-    def path_of(self, uri: str) -> Column:
-        """The ``file_path`` for a column of file URIs."""
-        encoded = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(self._root) + 1)).alias("file_path")
-
-    def _listed(self) -> DataFrame:
-        # Scans skip empty files; only the listing that Spark already holds knows of them.
-        uris = pa.table({"uri": pa.array(listed_uris(self._scan), pa.string())})
-        return self.spark.createDataFrame(uris).select(self.path_of("uri"))
+    """The files under a folder, named by their path from it, and listed once."""
+
+    def __init__(self, spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES):
+        if not exists(spark, folder):
+            raise FileNotFoundError(folder)
+        self.spark, self.block_bytes = spark, block_bytes
+        self.root = qualified_path(spark, folder)
+        self.listing = self._list()
+        count, total, self.largest = self.listing.selectExpr(
+            "count(*)", "zeroifnull(sum(size))", "zeroifnull(max(size))"
+        ).first()
+        work = total + count * _BYTES_TO_OPEN
+        cores = min(spark.sparkContext.defaultParallelism, work // block_bytes + 1)
+        self._tasks = max(work // _BYTES_PER_TASK, cores)
+
+    def files(self, wanted: Column) -> DataFrame:
+        """``file_path`` and binary ``body`` of the wanted files, empty ones included."""
+        paths = self.listing.where(wanted).select("file_path")
+        return self.read(paths, lambda file: [(file.read(),)], "body binary")
+
+    def blocks(self, wanted: Column) -> DataFrame:
+        """``file_path``, ``start`` and ``end`` of each block of the wanted files."""
+        starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(self.block_bytes))
+        blocks = self.listing.where(wanted).where("size > 0").withColumn("start", F.explode(starts))
+        end = F.least(F.col("start") + self.block_bytes, "size")
+        return blocks.select("file_path", "start", end.alias("end"))
+
+    def lines(self, wanted: Column) -> DataFrame:
+        """``file_path`` and each ``line`` of the wanted files that is not blank."""
+        read = self.read(self.blocks(wanted), lambda *at: [(whole_lines(*at)[1],)], "body binary")
+        line = F.explode(F.split(F.col("body").cast("string"), "\n")).alias("line")
+        return read.select("file_path", line).where(F.col("line").rlike(r"\S"))
+
+    def read(self, requests: DataFrame, reader: Reader, columns: str) -> DataFrame:
+        """Open the ``file_path`` of each request on an executor, and apply a `Reader` to it."""
+        schema = StructType.fromDDL(f"file_path string, {columns}")
+        spread = requests.repartition(self._tasks, *requests.columns)
+        return spread.mapInArrow(partial(_read, self.root, reader, to_arrow_schema(schema)), schema)
+
+    def _list(self) -> DataFrame:
+        folders = self.spark.range(1, numPartitions=1).selectExpr("'' AS file_path")
+        files = folders.limit(0).withColumn("size", F.lit(0).cast("bigint"))
+        while True:
+            found = materialise(folders.mapInArrow(partial(_list_folders, self.root), _LISTED))
+            files = files.union(found.where("size IS NOT NULL"))
+            waiting = found.where("size IS NULL").select("file_path")
+            if not (count := waiting.count()):
+                return files
+            cores = min(count, self.spark.sparkContext.defaultParallelism)
+            folders = waiting.repartition(max(2 * count // FOLDERS_PER_TASK, cores), "file_path")
+
+
+def whole_lines(file: BinaryIO, start: int, end: int) -> tuple[int, bytes]:
+    """The lines that begin in a block, to their ends, and the offset of the first."""
+    file.seek(max(start - 1, 0))
+    if start:
+        file.readline(end - start + 1)
+    first = file.tell()
+    data = file.read(end - first)
+    return first, data if data[-1:] in (b"", b"\n") else data + file.readline()
+
+
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files under some folders, and with a null size the folders left for later."""
+    system, base = locate(root)
+    base = base.rstrip("/") + "/"
+    schema = pa.schema({"file_path": pa.string(), "size": pa.int64()})
+    waiting, files = deque(path for batch in batches for path in batch[0].to_pylist()), []
+    for _ in range(FOLDERS_PER_TASK):
+        if not waiting:
+            break
+        for entry in system.get_file_info(FileSelector(base + waiting.popleft())):
+            if entry.type == FileType.Directory:
+                waiting.append(entry.path.removeprefix(base))
+            elif entry.is_file:
+                files.append({"file_path": entry.path.removeprefix(base), "size": entry.size})
+    yield pa.RecordBatch.from_pylist(files + [{"file_path": path} for path in waiting], schema)
+
+
+def _read(
+    root: str, reader: Reader, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    system, base = locate(root)
+    rows, held = [], 0
+    for batch in batches:
+        for path, *request in zip(*(column.to_pylist() for column in batch.columns)):
+            with io.BufferedReader(system.open_input_file(f"{base}/{path}"), 2**16) as file:
+                for row in reader(file, *request):
+                    rows.append((path, *row))
+                    held += len(path) + sum(len(part) for part in row if isinstance(part, bytes))
+            if held >= BLOCK_BYTES:
+                yield pa.record_batch(list(zip(*rows)), schema=schema)
+                rows, held = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), schema=schema)

@@ -1,4 +1,4 @@
-"""The ruled table on the first page of a simple PDF. Runs on executors, one file at a time.
+"""The ruled table on each page of a simple PDF. Runs on executors, one file at a time.
 
 This covers what the licensing offices publish: uncompressed objects, a rectangle for every cell
 and WinAnsi strings. For any other PDF, give the jobs an extractor built on a full PDF library.
@@ -36,13 +36,17 @@ _ESCAPED = {
 }
 
 
-def first_table_rows(body: bytes) -> Iterator[tuple[int, list[str]]]:
-    """Each row from the top, with its index from 0, as the texts of its cells from the left."""
+def page_tables(body: bytes) -> Iterator[list[tuple[int, list[str]]]]:
+    """Per page: each row from the top, with its index from 0, as its cells' texts from the left."""
     if not body.startswith(b"%PDF-") or not body.rstrip().endswith(b"%%EOF"):
         raise ValueError("not a complete PDF")
+    return (list(_table_rows(content)) for content in _page_contents(body))
+
+
+def _table_rows(content: bytes) -> Iterator[tuple[int, list[str]]]:
     rows, texts, x, y = defaultdict(list), [], 0.0, 0.0
     # Heights are negated, so that ascending order is top to bottom.
-    for step in _DRAWING.finditer(_first_page_content(body)):
+    for step in _DRAWING.finditer(content):
         if step.lastgroup == "box":
             left, low, width, height = map(float, step["box"].split())
             top, bottom = sorted((-low, -round(low + height, 6)))
@@ -66,7 +70,7 @@ def first_table_rows(body: bytes) -> Iterator[tuple[int, list[str]]]:
         yield index, [cell_text(top, *cell) for cell in sorted(rows[top])]
 
 
-def _first_page_content(body: bytes) -> bytes:
+def _page_contents(body: bytes) -> Iterator[bytes]:
     dictionaries, streams, offset = {}, {}, 0
     while found := _OBJECT.search(body, offset):
         number, offset = int(found[1]), found.end()
@@ -76,21 +80,26 @@ def _first_page_content(body: bytes) -> bytes:
             end = offset + int(length[1]) if length else body.index(b"endstream", offset)
             streams[number], offset = body[offset:end], end
 
-    catalog = dictionaries[_link(body[offset:], b"Root")]
-    node = dictionaries.pop(_link(catalog, b"Pages"))
-    while b"/Kids" in node:
-        node = dictionaries.pop(_link(node, b"Kids"))
-    content = _link(node, b"Contents")
-    is_deflated = b"/FlateDecode" in dictionaries[content]
-    return zlib.decompress(streams[content]) if is_deflated else streams[content]
-
-
-def _link(dictionary: bytes, key: bytes) -> int:
-    """The number of the first object that a dictionary's entry points to."""
-    found = re.search(rb"/" + key + rb"[\s\[]+(\d+)\s+\d+\s+R", dictionary)
-    if found is None:
-        raise ValueError(f"no /{key.decode()} entry")
-    return int(found[1])
+    def decoded(stream: int) -> bytes:
+        is_deflated = b"/FlateDecode" in dictionaries[stream]
+        return zlib.decompress(streams[stream]) if is_deflated else streams[stream]
+
+    (catalog,) = _links(body[offset:], b"Root")
+    (top,) = _links(dictionaries[catalog], b"Pages")
+    waiting = [top]
+    while waiting:
+        # Taken out, so that a tree that loops ends in an error.
+        node = dictionaries.pop(waiting.pop())
+        if b"/Kids" in node:
+            waiting += reversed(_links(node, b"Kids"))
+        else:
+            yield b"\n".join(map(decoded, _links(node, b"Contents")))
+
+
+def _links(dictionary: bytes, key: bytes) -> list[int]:
+    """The numbers of the objects that a dictionary's entry points to."""
+    entry = re.search(rb"/" + key + rb"[\s\[]+((?:\d+\s+\d+\s+R\s*)+)", dictionary)
+    return [int(number) for number in re.findall(rb"(\d+)\s+\d+\s+R", entry[1])] if entry else []
 
 
 def _unescape(escape: re.Match) -> bytes:

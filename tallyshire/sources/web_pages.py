@@ -8,13 +8,16 @@ from tallyshire.functions.markup import (
     visible_text,
     without_comments_and_scripts,
 )
+from tallyshire.functions.paths import has_extension
 from tallyshire.sources.landing import Landing
 
 
 def read_pages(landing: Landing) -> DataFrame:
-    """The HTML files of a landing folder as ``html``, with their path as ``page_id``."""
-    pages = landing.files().where(F.col("file_path").rlike(r"\.html?\z"))
-    return pages.selectExpr("file_path AS page_id", "string(body) AS html")
+    """The HTML files of a folder, with their path as ``url`` and its hash as ``page_id``."""
+    pages = landing.files(has_extension("html", "htm"))
+    return pages.selectExpr(
+        "xxhash64(file_path) AS page_id", "file_path AS url", "string(body) AS html"
+    )
 
 
 def first_table_cells(pages: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The cell texts of a workbook's first sheet. Runs on executors, one file at a time."""
+"""The cell texts of a workbook's sheets. Runs on executors, one file at a time."""
 
 import io
 import posixpath
@@ -15,30 +15,35 @@ ship_with_tasks(__name__)
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
-def first_sheet_rows(body: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    """Each row that holds a value: its index from 0, and its cells from column A."""
+def sheet_tables(body: bytes) -> Iterator[list[tuple[int, list[str | None]]]]:
+    """Per sheet: each row that holds a value, as its index from 0 and its cells from column A."""
     with ZipFile(io.BytesIO(body)) as book:
-        sheet, strings = _locate_parts(book)
+        sheets, strings = _locate_parts(book)
         shared = [_rich_text(item) for item in _optional(book, strings, "si")]
-        number = 0
-        for row in _elements(book, sheet, "row"):
-            number = int(row.get("r", number + 1))
-            values, column = {}, -1
-            for cell in row.iterfind("{*}c"):
-                column = _column_index(cell.get("r")) if cell.get("r") else column + 1
-                if (value := _cell_text(cell, shared)) is not None:
-                    values[column] = value
-            if values:
-                yield number - 1, [values.get(index) for index in range(max(values) + 1)]
-
-
-def _locate_parts(book: ZipFile) -> tuple[str, str]:
-    """The archive members of the first sheet, in the workbook's order, and of shared strings."""
+        for sheet in sheets:
+            yield list(_sheet_rows(book, sheet, shared))
+
+
+def _sheet_rows(book: ZipFile, sheet: str, shared: list[str]) -> Iterator[tuple[int, list]]:
+    number = 0
+    for row in _elements(book, sheet, "row"):
+        number = int(row.get("r", number + 1))
+        values, column = {}, -1
+        for cell in row.iterfind("{*}c"):
+            column = _column_index(cell.get("r")) if cell.get("r") else column + 1
+            if (value := _cell_text(cell, shared)) is not None:
+                values[column] = value
+        if values:
+            yield number - 1, [values.get(index) for index in range(max(values) + 1)]
+
+
+def _locate_parts(book: ZipFile) -> tuple[Iterator[str], str]:
+    """The archive members of the sheets, in the workbook's order, and of the shared strings."""
     workbook = _links(book, "").get("officeDocument", "xl/workbook.xml")
-    sheet = next(_elements(book, workbook, "sheet"))
-    (sheet_id,) = (value for name, value in sheet.items() if name.endswith("}id"))
     links = _links(book, workbook)
-    return links[sheet_id], links.get("sharedStrings", "xl/sharedStrings.xml")
+    sheets = _elements(book, workbook, "sheet")
+    ids = [value for sheet in sheets for name, value in sheet.items() if name.endswith("}id")]
+    return (links[sheet_id] for sheet_id in ids), links.get("sharedStrings", "xl/sharedStrings.xml")
 
 
 def _links(book: ZipFile, member: str) -> dict[str, str]:

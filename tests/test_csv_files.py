@@ -2,27 +2,26 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyshire.plans.ingest.catalog import csv_catalog_scan
 from tallyshire.plans.ingest.csv_tables import sales_csv_ingest
-from tallyshire.sources.csv_files import WHOLE_FILE_BYTES, field_texts, read_records
-from tallyshire.sources.landing import Landing
+from tallyshire.sources.csv_files import field_texts, read_records
+from tallyshire.sources.landing import BLOCK_BYTES, Landing
 from tests.support.compare import assert_rows, rows_of
 from tests.support.files import csv_text, land
-from tests.support.spark import settings
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def texts_of(landing, whole_file_bytes=WHOLE_FILE_BYTES):
-    return read_records(landing, None, whole_file_bytes).withColumn("fields", field_texts())
+def texts_of(landing):
+    return read_records(landing).withColumn("fields", field_texts())
 
 
-@pytest.fixture(params=[WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
+@pytest.fixture(params=[BLOCK_BYTES, 100], ids=["whole", "split"])
 def parse(request, spark, tmp_path):
     """Read files as a whole, or in blocks of 100 bytes as if they were huge."""
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        yield lambda files: texts_of(Landing(spark, land(tmp_path, files)), request.param)
+    return lambda files: texts_of(Landing(spark, land(tmp_path, files), request.param))
 
 
 def test_records_come_back_as_the_csv_module_wrote_them(parse):
@@ -49,25 +48,42 @@ def test_byte_order_mark_empty_lines_and_mixed_line_ends_are_ignored(parse):
     assert_rows(data, [(["1", "2"],), ([""],), ([" "],), (["a\rb", ""],)])
 
 
-def test_a_huge_field_and_a_stray_quote_do_not_derail_a_file(spark, tmp_path):
+def test_a_huge_field_and_a_stray_quote_do_not_derail_a_file(parse):
     huge = '"a,\n' * 200_000
-    landing = Landing(spark, land(tmp_path, {"t.csv": 'h\n5" pipe,x\n' + csv_text([[huge]])}))
-    data = texts_of(landing).where("NOT is_header").select("fields")
-    assert_rows(data, [(['5" pipe', "x"],), ([huge],)])
+    records = parse({"t.csv": 'h\n5" pipe,x\n' + csv_text([[huge]])})
+    assert_rows(records.where("NOT is_header").select("fields"), [(['5" pipe', "x"],), ([huge],)])
 
 
-def test_an_unclosed_quote_in_a_split_file_is_an_error(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tallyshire.sources.csv_files.MAX_RECORD_BYTES", 1000)
+def test_a_quote_that_is_never_closed_is_text(parse):
     # A deliberately damaged file, made up for this test.
-    landing = Landing(spark, land(tmp_path, {"t.csv": 'h\n"open\n' + "row\n" * 300}))
-    with pytest.raises(ValueError, match="t.csv has a quote that is never closed"):
-        read_records(landing, whole_file_bytes=0)
+    records = parse({"t.csv": 'h\n"open\n' + "row\n" * 300})
+    data = records.where("NOT is_header").select("fields")
+    assert_rows(data, [(['"open'],), *[(["row"],)] * 300])
+
+
+def test_even_broken_quoting_reads_the_same_in_blocks_of_any_size(spark, tmp_path):
+    # Deliberately damaged files, made up for this test.
+    draw, pieces = random.Random(2), ['"', '"', '""', ",", "\n", "\n", "\r\n", "ñ", BYTE_ORDER_MARK]
+    files = {f"{n}.csv": "".join(draw.choices(pieces, k=n % 60)) for n in range(600)}
+    whole = rows_of(read_records(Landing(spark, land(tmp_path, files))))
+    for block_bytes in (1, 13):
+        assert_rows(read_records(Landing(spark, tmp_path, block_bytes)), whole)
+
+
+def test_every_record_of_a_large_file_with_a_stray_quote_is_accounted_for(spark, tmp_path):
+    # Deliberately damaged records, made up for this test.
+    records = f'5" pipe,2018,1,{"x" * 1000}\n' + '"two\nlines",2018,13,\n'
+    landing = land(tmp_path, {"monthly_sales.csv": "county,year,month,note\n" + records * 35_001})
+    outcomes = sales_csv_ingest(spark, landing).groupBy("county", "status").count()
+    assert_rows(outcomes, [('5" pipe', "ok", 35_001), ("two\nlines", "bad_month", 35_001)])
 
 
-def test_landed_files_keep_their_odd_names_and_empty_ones_are_listed(spark, tmp_path):
+def test_all_landed_files_are_found_whatever_their_name_size_or_depth(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyshire.sources.landing.FOLDERS_PER_TASK", 2)
     files = {"a b/ñ+%41 [x].csv": b"1", "year=2018/z.pdf": b"22", "a b/empty #1.pdf": b""}
+    files |= {"_office/.hidden/c:d/_e.csv": b"3", "1/2/3/4/5/6.txt": b"4"}
     landing = Landing(spark, land(tmp_path / "in box", files))
-    assert_rows(landing.files_with_empty(), [(n, len(body), body) for n, body in files.items()])
+    assert_rows(landing.files(F.lit(True)), files.items())
 
 
 def test_catalog_unites_files_by_name_and_columns_by_header(spark, tmp_path):
@@ -100,7 +116,7 @@ def test_catalog_offers_tables_and_columns_of_any_name(spark, tmp_path):
 
 
 def test_sales_ingest_sorts_records_by_status_and_a_rerun_adds_nothing(spark, tmp_path):
-    path = "office/monthly_sales.csv"
+    path = "_office/monthly_sales.csv"
     # Deliberately damaged records, made up for this test.
     text = """MONTH,Year,County,Note,Med Sales
 01,2018, Orla,x,-10.9
@@ -108,6 +124,7 @@ def test_sales_ingest_sorts_records_by_status_and_a_rerun_adds_nothing(spark, tm
 13,2018,Dory,,1
 13,2018,Dory,,1e3
 1,99999999999,Dory
+1,2018,Dory,,99999999999999999999
 """
     landing = land(tmp_path / "in", {path: text, "office/old_monthly_sales.csv": text})
     for _ in range(2):
@@ -118,9 +135,10 @@ def test_sales_ingest_sorts_records_by_status_and_a_rerun_adds_nothing(spark, tm
                 (None, date(2018, 1, 1), 0, 0, "ok"),
                 ("Dory", None, None, None, "bad_month"),
                 *[("Dory", None, None, None, "bad_number")] * 2,
+                ("Dory", None, None, None, "oversized_amount"),
             ],
         )
     assert spark.read.parquet(f"{tmp_path}/out/ingested_sales.parquet").count() == 2
     quarantined = rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine/ingested_sales"))
-    assert len(quarantined) == 3
+    assert len(quarantined) == 4
     assert (path, ["13", "2018", "Dory", "", "1"], "bad_month") in quarantined

@@ -7,9 +7,14 @@ import pytest
 from pyspark.errors import PythonException
 
 from tallyshire.plans.ingest.directory import html_table_scan, zip_county_lookup
-from tallyshire.plans.ingest.shop_lists import licence_file_inventory, pdf_grid_scan, xlsx_grid_scan
-from tallyshire.sources.pdf import first_table_rows
-from tallyshire.sources.xlsx import first_sheet_rows
+from tallyshire.plans.ingest.shop_lists import (
+    document_tables_scan,
+    licence_file_inventory,
+    pdf_grid_scan,
+    xlsx_grid_scan,
+)
+from tallyshire.sources.pdf import page_tables
+from tallyshire.sources.xlsx import sheet_tables
 from tests.support.compare import assert_rows, run_sql
 from tests.support.files import directory_page, land, pdf, raw_pdf, raw_workbook, workbook
 from tests.support.tables import write_tables
@@ -23,7 +28,7 @@ def test_workbook_cells_of_every_kind():
         <row r="3"><c r="A3" s="1"/></row>
         <row><c><v>80202.0</v></c><c t="inlineStr"><is><r><t>a</t></r><r><t>b</t></r></is></c></row>
         <row r="9"><c r="A9" t="s"><v>1</v></c><c r="AB9" t="str"><f>X</f><v>far</v></c></row>"""
-    assert list(first_sheet_rows(raw_workbook(sheet, strings))) == [
+    assert next(sheet_tables(raw_workbook(sheet, strings))) == [
         (1, [" Leaf & Root ", None, "Cañon\r"]),
         (3, ["80202.0", "ab"]),
         (8, ["", *[None] * 26, "far"]),
@@ -31,16 +36,16 @@ def test_workbook_cells_of_every_kind():
 
 
 @pytest.mark.parametrize("deflate", [False, True])
-def test_pdf_gives_back_the_table_of_its_first_page(deflate):
+def test_pdf_gives_back_the_table_of_each_page(deflate):
     table = [["Title", ""], ["Café (East) \\ €5\nsecond line", "1 2 3 4 re ) Tj 9 0 obj endstream"]]
-    body = pdf(table, [["second page"]], deflate=deflate)
-    assert list(first_table_rows(body)) == list(enumerate(table))
+    body = pdf(table, [], [["third page"]], deflate=deflate)
+    assert list(page_tables(body)) == [list(enumerate(table)), [], [(0, ["third page"])]]
 
 
 def test_pdf_escapes_relative_moves_and_rectangles_drawn_from_the_top():
     content = rb"""0 50.3 40 -20.1 re S 40 30.2 40 20.1 re S
         BT 2 45 Td (Ca\361on\t(x)) Tj 0 -10 Td (below) Tj ET BT 500 45 Td (outside) Tj ET"""
-    assert list(first_table_rows(raw_pdf(content))) == [(0, ["Cañon\t(x)\nbelow", ""])]
+    assert next(page_tables(raw_pdf(content))) == [(0, ["Cañon\t(x)\nbelow", ""])]
 
 
 @pytest.mark.parametrize(
@@ -62,10 +67,21 @@ def test_unreadable_files_are_quarantined_and_the_rest_is_read(
     assert_rows(quarantine.select("file_path"), [(f"x/{stem}.v1.{extension}",) for stem in broken])
 
 
+def test_all_tables_are_numbered_in_their_document_s_order(spark, tmp_path):
+    files = {"a.pdf": pdf([["1"], ["2"]], [], [["3"]]), "b.xlsx": workbook([["x"]]), "c.pdf": b""}
+    assert_rows(
+        document_tables_scan(spark, land(tmp_path / "in", files), tmp_path),
+        [
+            *[("a.pdf", 0, 0, ["1"]), ("a.pdf", 0, 1, ["2"]), ("a.pdf", 2, 0, ["3"])],
+            *[("b.xlsx", 0, 0, ["x"]), ("b.xlsx", 1, 0, ["0"])],
+        ],
+    )
+    assert spark.read.parquet(f"{tmp_path}/quarantine/documents").first().file_path == "c.pdf"
+
+
 def test_the_pdf_extractor_can_be_replaced_and_a_late_failure_leaves_no_rows(spark, tmp_path):
     def by_lines(body):
-        for index, line in enumerate(body.splitlines()):
-            yield index, line.decode("ascii").split("|")
+        yield enumerate(line.decode("ascii").split("|") for line in body.splitlines())
 
     landing = land(tmp_path, {"a.pdf": "x|y\nz", "b.pdf": "fine\nñot"})
     grid = pdf_grid_scan(spark, landing, extractor=by_lines)

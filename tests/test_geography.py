@@ -5,7 +5,7 @@ from tallyshire.ml.forest import ForestSettings
 from tallyshire.plans.geography.access import retail_access_hops, unserved_regions
 from tallyshire.plans.geography.maps import map_layer, map_layers_all_years, opportunity_map_layer
 from tallyshire.plans.geography.outlines import county_adjacency, geometry_scan
-from tallyshire.sources.geometry import read_shapes
+from tallyshire.sources.json_lines import read_shapes
 from tallyshire.sources.output import Output
 from tallyshire.sources.tables import read_table
 from tests.support.compare import assert_rows

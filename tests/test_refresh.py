@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tallyshire.definitions import sql_definition
+from tallyshire.jobs import JOBS
 from tallyshire.plans.geography.maps import map_layer
 from tallyshire.plans.ingest import refresh
-from tallyshire.plans.ingest.refresh import CSV_TABLES, refresh_all
+from tallyshire.plans.ingest.refresh import CSV_TABLES, refresh_all, refresh_data_folder
 from tallyshire.plans.ingest.shop_lists import shops_from_documents
 from tallyshire.sources.tables import SCHEMAS
 from tests.support.compare import assert_matches_sql, assert_rows, read_report
@@ -88,3 +89,36 @@ def test_shops_from_documents_equal_those_from_the_tables(spark, folders, tmp_pa
 
 def test_an_empty_landing_folder_gives_an_empty_panel(spark, tmp_path):
     assert_rows(refresh_all(spark, land(tmp_path, {})), [])
+
+
+def test_the_refreshed_folder_holds_all_pages_and_serves_the_other_jobs(spark, tmp_path):
+    entry, sales = shop("1", dba=""), "county,year,month,med_sales\nOrla,2018,1,10.5\n"
+    three_pages = pdf([["Title"], SHEET_HEADER, entry], [entry] * 2, [entry] * 4)
+    files = {
+        "_a/med_2014.pdf": three_pages,
+        "_a/rec_2018.xlsx": b"",
+        "_a/monthly_sales.csv": sales,
+        "_a/monthly_tax.csv": "county,year,month,med_tax_rev\nOrla,2018,1,1\n",
+        "1.html": directory_page([(1, "Town", "Orla")]),
+        "zip_pages-2.json": json.dumps({"page_id": 7, "url": "u", "html": "<p>No table</p>"}),
+    }
+    landing, data_dir = land(tmp_path / "in", files), tmp_path / "data"
+    for _ in range(2):
+        totals = {r[:2]: r[2:] for r in refresh_data_folder(spark, landing, data_dir).collect()}
+        assert JOBS["stream_sales_tax_join"](spark, data_dir, tmp_path / "stream").count() == 1
+
+    assert {table for table, _ in totals} == set(SCHEMAS)
+    assert totals["monthly_sales", "med_sales"] == (1, 1, 10.5)
+    assert totals["monthly_sales", "published_at"] == (1, 0, 0)
+    assert totals["licence_cells", "table_idx"] == (9, 9, 1 * 2 + 2 * 4)
+    assert totals["licence_cells", "cells"] == (9, 9, 1 + 8 * 6)
+    assert totals["licence_files", "body"] == (2, 2, len(three_pages))
+    assert totals["zip_pages", "url"] == (2, 2, len("1.html" + "u"))
+    assert totals["county_shapes", "lons"] == (0, 0, 0)
+
+    assert_rows(JOBS["shops_by_year"](spark, data_dir), [("Orla", 2014, 1, 0)])
+    assert_rows(JOBS["shops_all_pages"](spark, data_dir), [("Orla", 2014, 7, 0)])
+    assert_rows(JOBS["zip_county_lookup"](spark, data_dir), [(1, "Orla")])
+    assert_rows(JOBS["stream_shop_counts"](spark, data_dir), [])
+    inventory = JOBS["licence_file_inventory"](spark, data_dir).select("year", "grid_rows")
+    assert_rows(inventory, [(2014, 9), (2018, 0)])
