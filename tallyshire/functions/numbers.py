@@ -24,9 +24,17 @@ def finite_or_null(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def is_oversized(value: ColumnOrName) -> Column:
+    """Whether the value is finite, yet beyond what a bigint holds."""
+    value = as_column(value)
+    beyond = (value >= _BIGINT_LIMIT) | (value < -_BIGINT_LIMIT)
+    return F.coalesce(is_finite(value) & beyond, F.lit(False))
+
+
 def whole(value: ColumnOrName) -> Column:
-    """The value truncated toward zero; 0 if it is null, non-finite or too large for a bigint."""
-    return F.when(F.abs(value) < _BIGINT_LIMIT, as_column(value).cast("bigint")).otherwise(0)
+    """The value truncated toward zero; 0 if it is null or non-finite, null if `is_oversized`."""
+    truncated = F.when(is_finite(value), as_column(value).cast("bigint")).otherwise(0)
+    return F.when(~is_oversized(value), truncated)
 
 
 def row_sum(values: Iterable[ColumnOrName]) -> Column:

@@ -1,5 +1,7 @@
 """One-hot encoding of code columns."""
 
+import hashlib
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,13 +25,26 @@ class OneHot:
         """The indicators' names, ``<column>_<code>``."""
         return [f"{self.column}_{code}" for code in self.codes]
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """The code of each indicator column.
+
+        Spark ignores case in column names, so names that differ only in that end in a digest of
+        their code, which is the same whatever other codes occur.
+        """
+        spellings = Counter(name.casefold() for name in self.names)
+        return {
+            name if spellings[name.casefold()] == 1 else f"{name}_{_digest(code)}": code
+            for name, code in zip(self.names, self.codes)
+        }
+
     def flags(self) -> Column:
         """All indicators as one array of zeros and ones."""
         return F.transform(F.lit(list(self.codes)).cast("array<string>"), self._indicator)
 
     def indicators(self) -> list[Column]:
         """Each indicator as a column of its own."""
-        return [self._indicator(code).alias(name) for code, name in zip(self.codes, self.names)]
+        return [self._indicator(code).alias(name) for name, code in self.columns.items()]
 
     def _indicator(self, code: Column | str) -> Column:
         return F.col(self.column).eqNullSafe(code).cast("int")
@@ -43,3 +58,7 @@ def fit_one_hot(frame: DataFrame, columns: Sequence[str]) -> list[OneHot]:
         OneHot(column, tuple(row.code for row in found if row.column == column))
         for column in columns
     ]
+
+
+def _digest(code: str) -> str:
+    return hashlib.sha256(code.encode()).hexdigest()[:10]

@@ -43,13 +43,13 @@ def _quarantine(rejects: DataFrame, name: str, out: Output) -> None:
 def sales_csv_ingest(spark: SparkSession, landing_dir: str, output: str | None = None) -> DataFrame:
     """Load the landed sales files, and return every record with its ``status``.
 
-    Records that are ``ok`` replace the table ``ingested_sales``. Those with a ``bad_number`` or
-    a ``bad_month`` replace the quarantine, with their file and fields.
+    Records that are ``ok`` replace the table ``ingested_sales``. Those with a ``bad_number``, a
+    ``bad_month`` or an ``oversized_amount`` replace the quarantine, with their file and fields.
     """
     out = Output(spark, output)
     records = typed_records(Landing(spark, landing_dir), SALES.table)
     good = clean_feed(passing(records, _numeric()), SALES, "file_path")
-    rejects = failing(records, {**_numeric(), **dated()})
+    rejects = failing(records, _numeric() | dated() | SALES.in_range())
     stored, _ = concurrently(
         spark,
         lambda: out.store("ingested_sales", good),

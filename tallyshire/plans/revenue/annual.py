@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshire.operators.merge import stack
+from tallyshire.operators.skew import join_many_to_many
 from tallyshire.operators.validation import failing, passing
 from tallyshire.plans.revenue.feeds import SALES, TAX, clean_feed, placed_and_dated
 from tallyshire.runtime import concurrently
@@ -23,7 +24,7 @@ def tally_months(sales: DataFrame, tax: DataFrame) -> DataFrame:
     """Per county and month of either feed: each feed's number of rows and its dollar sums."""
     checks, keys = placed_and_dated(), ["county", "year", "month"]
     both = stack(
-        passing(rows, checks).select(*keys, *feed.whole_dollars())
+        passing(rows, checks | feed.in_range()).select(*keys, *feed.whole_dollars())
         for rows, feed in ((sales, SALES), (tax, TAX))
     )
     return both.groupBy(*keys).agg(
@@ -55,10 +56,10 @@ def annual_revenue(sales: DataFrame, tax: DataFrame) -> DataFrame:
 
 
 def quarantine_steps(sales: DataFrame, tax: DataFrame, out: Output) -> list[Callable[[], None]]:
-    """Steps that set aside each feed's rows without a county or a valid month."""
+    """Steps that set aside each feed's rows without a county, a valid month or usable amounts."""
     checks = placed_and_dated()
     return [
-        partial(out.quarantine, feed.table, failing(rows, checks))
+        partial(out.quarantine, feed.table, failing(rows, checks | feed.in_range()))
         for rows, feed in ((sales, SALES), (tax, TAX))
     ]
 
@@ -67,8 +68,8 @@ def annual_sales_tax(spark: SparkSession, data_dir: str, output: str | None = No
     """Medical and retail sales and tax per county and year.
 
     Tax counts only for months with sales, and repeated rows of a month multiply;
-    `sales_tax_reconciliation` shows where either happens. Rows without a county or a valid month
-    are quarantined.
+    `sales_tax_reconciliation` shows where either happens. Rows without a county or a valid month,
+    or with an amount beyond a bigint, are quarantined.
     """
     sales, tax = read_feeds(spark, data_dir)
     concurrently(spark, *quarantine_steps(sales, tax, Output(spark, output)))
@@ -81,7 +82,8 @@ def monthly_sales_with_tax(spark: SparkSession, data_dir: str) -> DataFrame:
     The tax is null where the month has none.
     """
     sales, tax = (rows.where("county IS NOT NULL") for rows in read_feeds(spark, data_dir))
-    return clean_feed(sales, SALES).join(clean_feed(tax, TAX), ["county", "month_start"], "left")
+    sides = clean_feed(sales, SALES), clean_feed(tax, TAX)
+    return join_many_to_many(*sides, ["county", "month_start"], keep_unmatched=True)
 
 
 def sales_tax_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshire.functions.dates import is_valid_month, month_start
-from tallyshire.functions.numbers import whole
+from tallyshire.functions.numbers import is_oversized, whole
 from tallyshire.operators.encoding import fit_one_hot
 from tallyshire.operators.validation import Checks, failing, passing
 from tallyshire.runtime import concurrently
@@ -21,6 +21,11 @@ class Feed:
     table: str
     amounts: tuple[str, str]
 
+    def in_range(self) -> Checks:
+        """What a row needs for its amounts to be counted in whole dollars."""
+        medical, retail = self.amounts
+        return {"oversized_amount": ~(is_oversized(medical) | is_oversized(retail))}
+
     def whole_dollars(self) -> list[Column]:
         """Both amounts without cents. Cents go before any sum, so 10.9 twice makes 20."""
         return [whole(amount).alias(amount) for amount in self.amounts]
@@ -48,8 +53,8 @@ def placed_and_dated() -> Checks:
 
 
 def clean_feed(rows: DataFrame, feed: Feed, *extra: Column | str) -> DataFrame:
-    """The rows with a valid month as county, month_start, whole dollars and ``extra`` columns."""
-    return passing(rows, dated()).select(
+    """The usable rows as county, month_start, whole dollars and ``extra`` columns."""
+    return passing(rows, dated() | feed.in_range()).select(
         "county", month_start().alias("month_start"), *feed.whole_dollars(), *extra
     )
 
@@ -59,13 +64,14 @@ def monthly_sales_clean(spark: SparkSession, data_dir: str, output: str | None =
 
     ``med_flags`` and ``rec_flags`` hold one indicator per blank code. The codes depend on the
     data, so their names are reported as ``sales_indicators``. Repeats and restatements stay, and
-    rows without a valid month are quarantined.
+    rows without a valid month or with an amount beyond a bigint are quarantined.
     """
     sales, out = read_table(spark, data_dir, SALES.table), Output(spark, output)
+    checks = dated() | SALES.in_range()
     (medical, retail), _ = concurrently(
         spark,
-        lambda: fit_one_hot(passing(sales, dated()), BLANK_CODE_COLUMNS),
-        lambda: out.quarantine(SALES.table, failing(sales, dated())),
+        lambda: fit_one_hot(passing(sales, checks), BLANK_CODE_COLUMNS),
+        lambda: out.quarantine(SALES.table, failing(sales, checks)),
     )
     out.report("sales_indicators", med_flags=medical.names, rec_flags=retail.names)
     flags = medical.flags().alias("med_flags"), retail.flags().alias("rec_flags")
@@ -75,15 +81,22 @@ def monthly_sales_clean(spark: SparkSession, data_dir: str, output: str | None =
 def monthly_tax_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tax by month in whole dollars, without the blank codes and the lists of pooled counties.
 
-    Repeats and restatements stay, and rows without a valid month are quarantined.
+    Repeats and restatements stay. Rows without a valid month or with an amount beyond a bigint
+    are quarantined.
     """
     tax = read_table(spark, data_dir, TAX.table)
-    Output(spark, output).quarantine(TAX.table, failing(tax, dated()))
+    Output(spark, output).quarantine(TAX.table, failing(tax, dated() | TAX.in_range()))
     return clean_feed(tax, TAX)
 
 
-def monthly_tax_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tax by month with a 0/1 column per blank code in the data, such as ``med_blank_code_NS``."""
+def monthly_tax_indicators(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Tax by month with a 0/1 column per blank code in the data, such as ``med_blank_code_NS``.
+
+    The report ``tax_indicators`` says which code each column stands for.
+    """
     tax = read_table(spark, data_dir, TAX.table)
-    medical, retail = fit_one_hot(passing(tax, dated()), BLANK_CODE_COLUMNS)
+    medical, retail = fit_one_hot(passing(tax, dated() | TAX.in_range()), BLANK_CODE_COLUMNS)
+    Output(spark, output).report("tax_indicators", **medical.columns, **retail.columns)
     return clean_feed(tax, TAX, *medical.indicators(), *retail.indicators())

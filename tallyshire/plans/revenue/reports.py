@@ -15,7 +15,7 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 def annualise(sales: DataFrame) -> DataFrame:
     """Revenue per county and year, scaled to twelve months, and its growth on the year before."""
-    usable = passing(sales, placed_and_dated())
+    usable = passing(sales, placed_and_dated() | SALES.in_range())
     # At most one row per four-digit year.
     coverage = F.broadcast(usable.groupBy("year").agg(F.max("month").alias("last_month")))
     year_before = Window.partitionBy("county").orderBy("year").rangeBetween(-1, -1)

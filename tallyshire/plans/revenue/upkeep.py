@@ -71,18 +71,27 @@ def yearly_deliveries(feed: DataFrame) -> list[DataFrame]:
     ]
 
 
+def sum_touched_years(sales: DataFrame, tax: DataFrame, touched: DataFrame) -> DataFrame:
+    """The annual sums of the ``touched`` counties and years, from scans of those years alone."""
+    years = touched.select("year").where(F.col("year").between(1, LAST_VALID_YEAR)).distinct()
+    years = [row.year for row in collect_bounded(years, LAST_VALID_YEAR, "years")]
+    wanted = F.col("year").isin(sorted(years))
+    months = tally_months(sales.where(wanted), tax.where(wanted))
+    return sum_years(months.join(touched, touched.columns, "left_semi"))
+
+
 def update_annual_revenue(
     table: KeyedTable, sales: DataFrame, tax: DataFrame, since: datetime
 ) -> DataFrame:
     """Recompute the county-years with rows published from ``since`` on, and store what differs.
 
     A new row also changes how often its month's old rows count, so touched keys are summed anew
-    from the whole feeds rather than added to. Returns the stored keys with their ``change``.
+    from the feeds' touched years rather than added to. Returns each stored key's ``change``.
     """
     keys = table.keys
     arrivals = sales.select(*keys, "published_at").union(tax.select(*keys, "published_at"))
-    touched = arrivals.where(F.col("published_at") >= since).select(*keys).distinct()
-    fresh = sum_years(tally_months(sales, tax).join(touched, keys, "left_semi"))
+    touched = materialise(arrivals.where(F.col("published_at") >= since).select(*keys).distinct())
+    fresh = sum_touched_years(sales, tax, touched)
 
     figures = F.struct(*table.values)
     stored = table.read(matching=touched).select(*keys, figures.alias("stored"))
@@ -100,14 +109,15 @@ def monthly_sales_upsert(
 ) -> DataFrame:
     """Current monthly sales, kept by merging each year's delivery so that restatements win.
 
-    After a stop, run it again on the same output folder. Rows without a county or a valid month
-    are quarantined.
+    After a stop, run it again on the same output folder. Rows without a county or a valid month,
+    or with an amount beyond a bigint, are quarantined.
     """
     sales, out = read_table(spark, data_dir, SALES.table), Output(spark, output)
+    rejects = failing(sales, placed_and_dated() | SALES.in_range())
     deliveries, _ = concurrently(
         spark,
         lambda: yearly_deliveries(sales),
-        lambda: out.quarantine(SALES.table, failing(sales, placed_and_dated())),
+        lambda: out.quarantine(SALES.table, rejects),
     )
     table = current_sales_table(out)
     for delivery in deliveries:

@@ -22,10 +22,14 @@ def check(spark):
 
 
 def test_whole_truncates_toward_zero_and_zeroes_the_unusable(check):
-    unusable = [(value, 0) for value in (None, math.nan, math.inf, -math.inf, 1e300)]
+    unusable = [(value, 0) for value in (None, math.nan, math.inf, -math.inf)]
     check(numbers.whole, "double", [(10.9, 10), (-10.9, -10), (9e15, 9 * 10**15), *unusable])
 
 
+def test_whole_gives_no_figure_for_what_a_bigint_cannot_hold(check):
+    check(numbers.whole, "double", [(2.0**63, None), (-1e300, None), (-(2.0**63), -(2**63))])
+
+
 def test_whole_ratio_is_exact_and_zero_without_a_divisor(check):
     cases = [([100, 3], 33), ([-100, 3], -33), ([-5, 0], 0), ([0, 0], 0), ([None, 3], 0)]
     cases.append(([2**62 + 1, 1], 2**62 + 1))

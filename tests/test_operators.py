@@ -20,6 +20,7 @@ from tallyshire.operators.merge import SALTS, outer_merge, salted, stack_tagged
 from tallyshire.operators.overlap import pairs_sharing_items
 from tallyshire.operators.ranking import with_position, with_rank_from_top
 from tallyshire.operators.series import interpolate, unbroken_runs
+from tallyshire.operators.skew import join_many_to_many
 from tallyshire.operators.validation import failing, passing
 from tests.support.compare import assert_rows, rows_of
 from tests.support.spark import AS_IF_LARGE, plan_of, settings
@@ -217,3 +218,13 @@ def test_an_item_held_by_everyone_does_not_pair_everyone(spark):
     # Pairing through the common item would make ten billion rows.
     members = spark.range(100_000).selectExpr("id AS owner", "explode(array(-1, id div 2)) AS item")
     assert rows_of(pairs_sharing_items(members).groupBy("shared").count()) == [(2, 100_000)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_the_pairs_of_a_hot_key_are_all_made_and_spread_over_the_tasks(spark, monkeypatch, how):
+    monkeypatch.setattr("tallyshire.operators.skew.ROWS_PER_SALT", 2)
+    left = spark.range(80).selectExpr("nullif(if(id < 50, 0, id div 5), 15) AS k", "id AS a")
+    right = spark.range(60).selectExpr("nullif(if(id < 40, 0, id - 47), 1) AS k", "id AS b")
+    pairs = join_many_to_many(left, right, ["k"], keep_unmatched=how == "left")
+    assert_rows(pairs, rows_of(left.join(right, "k", how)))
+    assert max(Counter(rows_of(pairs.select(F.spark_partition_id()))).values()) < 2000 / 4

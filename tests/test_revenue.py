@@ -137,3 +137,23 @@ def test_an_update_writes_only_what_changed_and_can_be_repeated(spark, tmp_path)
     repeated = annual_sales_tax_incremental(spark, data_dir, tmp_path)
     assert_rows(repeated, [(*row[:-1], "unchanged") for row in expected])
     assert spark.read.parquet(f"{tmp_path}/annual_revenue/*").count() == 3 + 2
+
+
+def test_an_oversized_amount_is_quarantined_with_its_code(spark, tmp_path):
+    rows = [sale("Orla", 1, 5.0), ("Orla", 2018, 1, None, 2.0**63, "NS")]
+    data_dir = write_tables(tmp_path / "data", monthly_sales=rows)
+    assert_rows(monthly_sales_clean(spark, data_dir, tmp_path), [("Orla", JANUARY, 5, 0, [], [])])
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/monthly_sales")
+    assert_rows(quarantine.select("rec_sales", "reason"), [(2.0**63, "oversized_amount")])
+    assert_rows(annual_sales_tax(spark, data_dir), [("Orla", 2018, 5, 0, 0, 0)])
+
+
+def test_indicators_of_codes_that_differ_only_in_case_can_be_stored(spark, tmp_path):
+    rows = [(code, 2018, 1, None, None, code) for code in ("NS", "ns", "WH")]
+    data_dir = write_tables(tmp_path / "data", monthly_tax=rows)
+    monthly_tax_indicators(spark, data_dir, tmp_path).write.parquet(f"{tmp_path}/stored")
+    stored = spark.read.parquet(f"{tmp_path}/stored")
+    codes = read_report(tmp_path, "tax_indicators")
+    assert len(codes) == 3 and codes["med_blank_code_WH"] == "WH"
+    for column, code in codes.items():
+        assert rows_of(stored.where(f"{column} = 1"), "county") == [(code,)]
