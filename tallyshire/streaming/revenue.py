@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from tallyshire.functions.dates import month_number, month_start, utc_date
 from tallyshire.functions.numbers import ratio_to_positive, whole
 from tallyshire.operators.merge import stack
+from tallyshire.operators.skew import join_many_to_many
 from tallyshire.operators.validation import first_failure, passing
-from tallyshire.plans.revenue.feeds import SALES, TAX, placed_and_dated
+from tallyshire.plans.revenue.feeds import SALES, TAX, Feed, placed_and_dated
 from tallyshire.sources.batch_log import BatchLog
 from tallyshire.sources.keyed_table import KeyedTable
 from tallyshire.sources.output import Output
+from tallyshire.sources.partitioned_log import PartitionedLog
 from tallyshire.sources.tables import stream_table
-from tallyshire.streaming.runner import catch_up, keep_current
+from tallyshire.streaming.runner import catch_up, current_generation, keep_current
 
 USUAL_LAG_MONTHS = 2
 
@@ -38,7 +40,7 @@ def new_pairs(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
 
     def pair(sales: DataFrame, tax: DataFrame) -> DataFrame:
         sales, tax = sales.select(*keys, "total_sales"), tax.select(*keys, "total_tax")
-        return sales.where("total_sales IS NOT NULL").join(tax.where("total_tax IS NOT NULL"), keys)
+        return join_many_to_many(sales.dropna(), tax.dropna(), keys)
 
     pairs = pair(arrived, earlier.union(arrived)).union(pair(earlier, arrived))
     return pairs.withColumn("tax_rate", ratio_to_positive("total_tax", "total_sales"))
@@ -64,7 +66,7 @@ def count_lateness(sales: DataFrame) -> DataFrame:
 
 def stream_annual_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Annual sales per county, kept current. A row delivered twice counts once."""
-    out = Output(spark, output)
+    out = current_generation(Output(spark, output), "annual_sales", data_dir, SALES.table)
     table = KeyedTable(spark, out.path("annual_sales"), _ANNUAL_SCHEMA, ["county", "year"])
 
     def add_batch(rows: DataFrame, batch: int) -> None:
@@ -72,8 +74,7 @@ def stream_annual_sales(spark: SparkSession, data_dir: str, output: str | None =
         totals = rows.groupBy(*table.keys).agg(F.count("*").alias("reports"), *sums)
         table.add(totals, batch)
 
-    sales = passing(stream_table(spark, data_dir, SALES.table), placed_and_dated())
-    catch_up(first_deliveries(sales), out, "annual_sales", add_batch)
+    catch_up(first_deliveries(_usable(spark, data_dir, SALES)), out, "annual_sales", add_batch)
     return table.read()
 
 
@@ -83,19 +84,20 @@ def stream_sales_tax_join(
     """Each sales figure with each tax figure of its month, and the effective tax rate.
 
     A partner may come any time later, so the state of a stream-stream join would grow for ever
-    and hold a hot month in one partition. The figures are logged to Parquet instead, and each
-    batch is matched against the log by a batch join, in which Spark can split a hot key.
+    and hold a hot month in one partition. The figures are logged to Parquet by month instead, and
+    each batch is matched against its own months of the log, with hot keys salted.
     """
-    out = Output(spark, output)
-    figures = BatchLog(spark, out.path("sales_tax_figures"), _FIGURES_SCHEMA)
+    tables = SALES.table, TAX.table
+    out = current_generation(Output(spark, output), "sales_tax_pairs", data_dir, *tables)
+    figures = PartitionedLog(spark, out.path("sales_tax_figures"), _FIGURES_SCHEMA, "month_start")
     pairs = BatchLog(spark, out.path("sales_tax_pairs"), f"{_FIGURES_SCHEMA}, tax_rate double")
 
     def match_batch(rows: DataFrame, batch: int) -> None:
-        figures.write(rows, batch)
-        pairs.write(new_pairs(figures.read([batch]), figures.read(range(batch))), batch)
+        arrived = figures.write(rows, batch)
+        pairs.write(new_pairs(arrived, figures.before(batch)), batch)
 
     both = stack(
-        passing(stream_table(spark, data_dir, feed.table), placed_and_dated()).select(
+        _usable(spark, data_dir, feed).select(
             "county", month_start().alias("month_start"), feed.total().alias(total)
         )
         for feed, total in ((SALES, "total_sales"), (TAX, "total_tax"))
@@ -108,5 +110,10 @@ def stream_sales_lateness(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """A watch on the sales feed by day: how many figures arrive, and how many late or invalid."""
+    out = current_generation(Output(spark, output), "sales_lateness", data_dir, SALES.table)
     counts = count_lateness(stream_table(spark, data_dir, SALES.table))
-    return keep_current(counts, ["published_on"], Output(spark, output), "sales_lateness")
+    return keep_current(counts, ["published_on"], out, "sales_lateness")
+
+
+def _usable(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return passing(stream_table(spark, data_dir, feed.table), placed_and_dated() | feed.in_range())

@@ -1,11 +1,37 @@
 """Running a stream until it has caught up."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyshire.sources.filesystem import (
+    exists,
+    first_data_file,
+    is_unchanged,
+    read_text,
+    write_text,
+)
 from tallyshire.sources.keyed_table import KeyedTable
 from tallyshire.sources.output import Output
+from tallyshire.sources.tables import table_path
+
+
+def current_generation(out: Output, name: str, data_dir: str, *tables: str) -> Output:
+    """The folder in which the stream ``name`` of some tables keeps its results and progress.
+
+    A stream tells rows apart by their files, so it would count a table that a refresh has written
+    anew a second time. It therefore remembers a file of each table. Once one of those is gone or
+    changed, it starts over in ``rebuilds/<name>/<number>``, which ``streams/<name>.json`` names.
+    """
+    spark, path = out.spark, out.path("streams", f"{name}.json")
+    known = json.loads(read_text(spark, path)) if exists(spark, path) else {}
+    replaced = not all(is_unchanged(spark, file) for file in known.get("files", []))
+    rebuild = known.get("rebuild", 0) + replaced
+    files = (first_data_file(spark, table_path(data_dir, table)) for table in tables)
+    if (state := {"rebuild": rebuild, "files": list(filter(None, files))}) != known:
+        write_text(spark, path, json.dumps(state))
+    return Output(spark, out.path("rebuilds", name, str(rebuild))) if rebuild else out
 
 
 def catch_up(

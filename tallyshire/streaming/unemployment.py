@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyshire.functions.numbers import is_finite
 from tallyshire.sources.output import Output
 from tallyshire.sources.tables import stream_table
-from tallyshire.streaming.runner import keep_current
+from tallyshire.streaming.runner import current_generation, keep_current
 
 SERIES_KEYS = ("area", "periodyear", "periodtype", "period", "adjusted")
 
@@ -33,5 +33,7 @@ def stream_latest_unemployment(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The unemployment rate per area and period, kept current through all its revisions."""
-    figures = latest_figures(stream_table(spark, data_dir, "area_unemployment"))
-    return keep_current(figures, SERIES_KEYS, Output(spark, output), "latest_unemployment")
+    name, table = "latest_unemployment", "area_unemployment"
+    out = current_generation(Output(spark, output), name, data_dir, table)
+    figures = latest_figures(stream_table(spark, data_dir, table))
+    return keep_current(figures, SERIES_KEYS, out, name)

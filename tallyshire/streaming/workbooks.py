@@ -6,14 +6,15 @@ from tallyshire.plans.ingest.directory import build_directory
 from tallyshire.plans.licences.registry import build_registry
 from tallyshire.plans.licences.shops import count_shops
 from tallyshire.runtime import across_all_cores
-from tallyshire.sources.documents import read_cells
+from tallyshire.sources.documents import first_table_only, read_cells
 from tallyshire.sources.keyed_table import KeyedTable
 from tallyshire.sources.output import Output
 from tallyshire.sources.tables import read_table, stream_table
-from tallyshire.sources.xlsx import first_sheet_rows
-from tallyshire.streaming.runner import catch_up
+from tallyshire.sources.xlsx import sheet_tables
+from tallyshire.streaming.runner import catch_up, current_generation
 
 _COUNTS_SCHEMA = "county string, year int, med bigint, rec bigint"
+_FIRST_SHEET = {"xlsx": first_table_only(sheet_tables)}
 
 
 def stream_shop_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -23,13 +24,13 @@ def stream_shop_counts(spark: SparkSession, data_dir: str, output: str | None =
     counts. PDFs are left out, as one may need the header of another that has not landed yet.
     Unreadable files are quarantined by batch.
     """
-    out = Output(spark, output)
+    out = current_generation(Output(spark, output), "shop_counts", data_dir, "licence_files")
     directory = build_directory(read_table(spark, data_dir, "zip_pages"), out)
     table = KeyedTable(spark, out.path("shop_counts"), _COUNTS_SCHEMA, ["county", "year"])
 
     def add_batch(files: DataFrame, batch: int) -> None:
         quarantine = f"workbooks/batch={batch}"
-        cells = read_cells(across_all_cores(files), out, {"xlsx": first_sheet_rows}, quarantine)
+        cells = read_cells(across_all_cores(files), out, _FIRST_SHEET, quarantine)
         table.add(count_shops(build_registry(cells), directory), batch)
 
     catch_up(stream_table(spark, data_dir, "licence_files"), out, "shop_counts", add_batch)

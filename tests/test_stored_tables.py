@@ -5,6 +5,7 @@ import pytest
 from tallyshire.sources import keyed_table
 from tallyshire.sources.keyed_table import KeyedTable
 from tallyshire.sources.output import Output
+from tallyshire.sources.partitioned_log import PartitionedLog
 from tests.support.compare import assert_rows
 
 SCHEMA = "k string, v bigint"
@@ -72,3 +73,13 @@ def test_published_json_keeps_null_fields(spark, rows, tmp_path):
     Output(spark, tmp_path).publish_json("layer", rows(a=None))
     (part,) = (tmp_path / "layer").glob("part-*")
     assert json.loads(part.read_text()) == {"k": "a", "v": None}
+
+
+def test_a_batch_reads_only_its_own_partitions_from_a_few_merged_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyshire.sources.partitioned_log.MERGE_EVERY", 2)
+    log = PartitionedLog(spark, str(tmp_path), "month int, batch int", "month")
+    for batch in (0, 1, 2, 3, 3, 4, 5):
+        log.write(spark.sql(f"SELECT {batch % 2} AS month, {batch} AS batch"), batch)
+    assert_rows(log.write(spark.sql("SELECT 0 AS month, 6 AS batch"), 6), [(0, 6)])
+    assert_rows(log.before(6), [(0, 0), (0, 2), (0, 4)])
+    assert [file.split("/")[-2] for file in log.before(6).inputFiles()] == ["part=0"] * 2
