@@ -11,6 +11,8 @@ from tallyshire.ml.scaling import MinMaxScale
 # A feature's range is counted in under 900 slots: a millionth of it wide at the lower end, and
 # from there on 1.6% wider each.
 _SLOT = "floor(64 * log1p(1e6 * scaled))"
+# Whole numbers below this have a slot each. A feature that mostly holds such is a count.
+COUNT_LIMIT = 1000
 
 
 def split_candidates(
@@ -21,22 +23,26 @@ def split_candidates(
     Quantiles alone, which MLlib would use, put a capital city in one bin with dozens of towns, so
     that no tree can tell them apart. These thresholds are spaced evenly in a blend of rank and
     value, which also reaches into the tail. They come from a histogram of all rows, and so
-    depend on neither a sample nor the order of the rows.
+    depend on neither a sample nor the order of the rows. A count keeps all its slots as bins
+    instead, so that one more of what it counts can change a prediction.
     """
     cells = ", ".join(f"'{name}', double({name}), {scale.expression(name)}" for name in features)
+    is_count = F.expr(f"value = rint(value) AND abs(value) < {COUNT_LIMIT}")
     slots = (
         frame.selectExpr(f"stack({len(features)}, {cells}) AS (feature, value, scaled)")
-        .groupBy("feature", F.expr(_SLOT))
-        .agg(F.min("value"), F.max("value"), F.count("*"))
+        .groupBy("feature", F.expr(_SLOT), F.when(is_count, F.col("value")))
+        .agg(F.min("value"), F.max("value"), F.count("*"), F.count_if(is_count))
         .collect()
     )
-    histograms = (sorted(slot[2:] for slot in slots if slot.feature == name) for name in features)
+    histograms = (sorted(slot[3:] for slot in slots if slot.feature == name) for name in features)
     return [_thresholds(*np.array(histogram).T, bins) for histogram in histograms]
 
 
-def _thresholds(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
+def _thresholds(
+    lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, whole: np.ndarray, bins: int
+) -> np.ndarray:
     cuts = (highs[:-1] + lows[1:]) / 2
-    if len(cuts) < bins:
+    if len(cuts) < bins or whole.sum() > counts.sum() / 2:
         return cuts
     by_rank = counts.cumsum()[:-1] / counts.sum()
     by_value = (cuts - lows[0]) / (highs[-1] - lows[0])

@@ -3,84 +3,152 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshire.ml.binning import split_candidates
 from tallyshire.ml.layout import settle
-from tallyshire.ml.scaling import fit_min_max
+from tallyshire.ml.scaling import MinMaxScale, fit_min_max
 from tallyshire.runtime import concurrently
 
+# The trees are fitted in groves of this size, side by side. MLlib runs a fit in as many tasks as
+# its rows have partitions, and adds up every node's histogram across them.
+TREES_PER_GROVE = 25
+
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Each level of ``depth`` is one pass and up to twice the nodes."""
+    """The size of a forest. Each level of ``depth`` is one pass and up to twice the nodes.
+
+    A feature is cut into ``bins`` bins, unless it is a count, which has a bin per value.
+    """
 
     trees: int = 200
     seed: int = 42
-    depth: int = 8
+    depth: int = 14
     bins: int = 32
 
 
+@dataclass(frozen=True)
+class BinnedRows:
+    """Settled rows with the vector ``features`` of their bins, and how trees are to read it."""
+
+    rows: DataFrame
+    thresholds: dict[str, list[float]]
+    label_range: tuple[float, float]
+    tree_options: dict[str, int]
+
+
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest, with the binning of its features and the range of its training labels."""
+    """A fitted forest, with the thresholds of its bins and the range of its training labels."""
 
-    binning: Bucketizer
-    model: RandomForestRegressionModel
+    thresholds: dict[str, list[float]]
+    groves: list[RandomForestRegressionModel]
     label_range: tuple[float, float]
 
     def predict(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the mean of the trees' predictions as the column ``name``."""
-        scored = self.model.transform(_with_bin_vector(frame, self.binning))
-        # Adding up equal predictions can overshoot them in the last digit.
-        low, high = map(F.lit, self.label_range)
-        within_range = F.least(F.greatest("prediction", low), high)
-        return scored.select(*frame.columns, within_range.alias(name))
+        scored, mean = _with_bin_vector(frame, self.thresholds), F.lit(0.0)
+        for grove, share in zip(self.groves, self._shares()):
+            scored, mean = grove.transform(scored), mean + share * F.col(grove.getPredictionCol())
+        return scored.select(*frame.columns, clipped(mean, self.label_range).alias(name))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error, averaged over the trees."""
-        shares = self.model.featureImportances.toArray()
-        return dict(zip(self.binning.getInputCols(), shares.tolist()))
+        by_grove = [grove.featureImportances.toArray() for grove in self.groves]
+        shares = np.dot(self._shares(), by_grove)
+        return dict(zip(self.thresholds, (shares / (shares.sum() or 1)).tolist()))
 
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        """Write the trees into a new folder, and return the rest as plain data for `load`."""
+        saves = (partial(grove.save, f"{folder}/{at}") for at, grove in enumerate(self.groves))
+        concurrently(spark, *saves)
+        return {**vars(self), "groves": len(self.groves)}
 
-def fit_forest(
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, described: dict) -> "Forest":
+        """The forest that `save` wrote and described."""
+        paths = (f"{folder}/{at}" for at in range(described["groves"]))
+        loads = (partial(RandomForestRegressionModel.load, path) for path in paths)
+        return cls(**{**described, "groves": concurrently(spark, *loads)})
+
+    def _shares(self) -> list[float]:
+        sizes = [grove.getNumTrees for grove in self.groves]
+        return [size / sum(sizes) for size in sizes]
+
+
+def bin_rows(
     frame: DataFrame,
     features: Sequence[str],
     label: str,
-    settings: ForestSettings = ForestSettings(),
-) -> Forest | None:
-    """Fit trees to bootstrap samples, each free to use every feature; None without rows."""
-    scale = fit_min_max(frame, [*features, label])
+    settings: ForestSettings,
+    scale: MinMaxScale | None = None,
+) -> BinnedRows | None:
+    """Prepare rows for MLlib's trees; None without rows. A known ``scale`` saves a pass."""
+    scale = scale or fit_min_max(frame, [*features, label])
     if scale is None:
         return None
-    rows, thresholds = concurrently(
+    rows, cuts, count = concurrently(
         frame.sparkSession,
-        lambda: settle(frame.select(*features, label)),
+        lambda: settle(frame, spread_if_small=False),
         lambda: split_candidates(frame, features, scale, settings.bins),
+        frame.count,
     )
+    thresholds = {name: values.tolist() for name, values in zip(features, cuts)}
+    # MLlib looks for its splits in a sample of maxBins squared rows. That has to be all of them,
+    # or it loses the thresholds that part a few giants from the rest.
+    max_bins = max(math.isqrt(count) + 1, *(len(values) + 1 for values in cuts))
+    options = {"maxDepth": settings.depth, "maxBins": max_bins}
+    return BinnedRows(_with_bin_vector(rows, thresholds), thresholds, scale.bounds[label], options)
+
+
+def fit_forest(
+    frame: DataFrame,
+    features: Sequence[str],
+    label: str,
+    settings: ForestSettings = ForestSettings(),
+    scale: MinMaxScale | None = None,
+) -> Forest | None:
+    """Fit trees to bootstrap samples, each free to use every feature; None without rows."""
+    binned = bin_rows(frame.select(*features, label), features, label, settings, scale)
+    if binned is None:
+        return None
+
+    def fit_grove(first: int) -> RandomForestRegressionModel:
+        return RandomForestRegressor(
+            labelCol=label,
+            predictionCol=f"_grove_{first}",
+            numTrees=min(TREES_PER_GROVE, settings.trees - first),
+            # MLlib adds the number of the partition to its seed, so these must lie far apart.
+            seed=settings.seed + (first << 24),
+            featureSubsetStrategy="all",
+            **binned.tree_options,
+        ).fit(binned.rows)
+
+    fits = (partial(fit_grove, first) for first in range(0, settings.trees, TREES_PER_GROVE))
+    return Forest(binned.thresholds, concurrently(frame.sparkSession, *fits), binned.label_range)
+
+
+def clipped(mean: Column, label_range: tuple[float, float]) -> Column:
+    """A mean of predictions, which rounding can carry just past the labels, within their range."""
+    low, high = map(F.lit, label_range)
+    return F.least(F.greatest(mean, low), high)
+
+
+def _with_bin_vector(frame: DataFrame, thresholds: dict[str, list[float]]) -> DataFrame:
     binning = Bucketizer(
-        inputCols=list(features),
-        outputCols=[f"{name}_bin" for name in features],
+        inputCols=list(thresholds),
+        outputCols=[f"{name}_bin" for name in thresholds],
         # It wants at least one threshold, even for a constant feature.
-        splitsArray=[[-math.inf, *(cuts.tolist() or [0.0]), math.inf] for cuts in thresholds],
-    )
-    regressor = RandomForestRegressor(
-        labelCol=label,
-        numTrees=settings.trees,
-        seed=settings.seed,
-        maxDepth=settings.depth,
-        maxBins=settings.bins,
-        featureSubsetStrategy="all",
+        splitsArray=[[-math.inf, *(cuts or [0.0]), math.inf] for cuts in thresholds.values()],
     )
-    return Forest(binning, regressor.fit(_with_bin_vector(rows, binning)), scale.bounds[label])
-
-
-def _with_bin_vector(frame: DataFrame, binning: Bucketizer) -> DataFrame:
     # A VectorAssembler would mark the bins as categories, and the trees would ignore their order.
     vector = array_to_vector(F.array(*binning.getOutputCols()))
-    return binning.transform(frame).withColumn("features", vector)
+    return binning.transform(frame).select(*frame.columns, vector.alias("features"))

@@ -16,7 +16,7 @@ ROWS_PER_PARTITION = 100_000
 SMALL_PARTITION_ROWS, SMALL_PARTITIONS = 500, 8
 
 
-def settle(frame: DataFrame) -> DataFrame:
+def settle(frame: DataFrame, spread_if_small: bool = True) -> DataFrame:
     """The rows in an even, repeatable layout, each with a pseudo-random ``row_key``.
 
     Copies of a row get different keys, so they spread over partitions like any other rows.
@@ -26,7 +26,7 @@ def settle(frame: DataFrame) -> DataFrame:
     count, most = tallies.agg(F.zeroifnull(F.sum("_copies")), F.max("_copies")).first()
     partitions = max(
         math.ceil(count / ROWS_PER_PARTITION),
-        min(math.ceil(count / SMALL_PARTITION_ROWS), SMALL_PARTITIONS),
+        min(math.ceil(count / SMALL_PARTITION_ROWS), SMALL_PARTITIONS if spread_if_small else 1),
         1,
     )
     chunks = tallies.selectExpr(

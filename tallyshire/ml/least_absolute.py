@@ -6,7 +6,6 @@ least-squares pass and one pass that tries several step lengths. It also yields
 dual problem, and so a lower bound on the error that any fit can have.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 
 from tallyshire.ml.least_squares import LinearModel, fit_least_squares, summarise
 
-log = logging.getLogger(__name__)
-
 MAX_STEPS = 200
 STEP_LENGTHS = (0.001, 0.01, 0.06, 0.125, 0.25, 0.5, 0.75, 1.0, 1.5)
 
@@ -40,7 +37,8 @@ def fit_least_absolute(
 ) -> AbsoluteFit | None:
     """Fit until the error is provably within both gaps together of the least; None without rows.
 
-    ``frame`` is read about a dozen times, so it should be materialised.
+    ``frame`` is read about a dozen times, so it should be materialised. A fit that is still
+    unproven after `MAX_STEPS` is an error.
     """
     summaries = summarise(frame, features, label)
     if not summaries:
@@ -51,7 +49,7 @@ def fit_least_absolute(
 
     for _ in range(MAX_STEPS):
         if error <= bound * (1 + relative_gap) + absolute_gap:
-            break
+            return AbsoluteFit(model, summaries[0].rows, error, bound)
         smoothed = _with_derivatives(frame, label, model, barrier_share * error)
         step = fit_least_squares(smoothed, features, "slope / curvature", weight="curvature")
         length, error, step_bound = _try_lengths(smoothed, step)
@@ -59,9 +57,7 @@ def fit_least_absolute(
         bound = max(bound, step_bound)
         if length >= 0.75:
             barrier_share = max(barrier_share / 4, relative_gap / 4)
-    else:
-        log.warning("stopped at a mean error of %g, of which only %g is proven", error, bound)
-    return AbsoluteFit(model, summaries[0].rows, error, bound)
+    raise ArithmeticError(f"no proven fit: the mean error is {error:g}, the bound {bound:g}")
 
 
 def _with_derivatives(

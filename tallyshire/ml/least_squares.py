@@ -78,14 +78,6 @@ class Summary:
         errors = self.factor @ np.append(model.coefficients, -1)
         return float(np.sqrt(errors @ errors / self.rows))
 
-    def correlation(self, first: int, second: int) -> float | None:
-        """Pearson's r of two columns, counted over features and label; None if one is constant."""
-        columns = self.factor[:, [1 + first, 1 + second]]
-        spreads = np.linalg.norm(columns[1:], axis=0)
-        if (spreads <= RANK_TOLERANCE * np.linalg.norm(columns, axis=0)).any():
-            return None
-        return float(np.clip(np.dot(*(columns[1:] / spreads).T), -1, 1))
-
 
 def summarise(
     frame: DataFrame, features: Sequence[str], label: str, by: str = "0", weight: str = "1"

@@ -1,72 +1,32 @@
 """Out-of-bag predictions of a regression forest.
 
-MLlib does not tell which rows a tree was grown on, and fitting its trees one by one on samples of
-our own takes thousands of passes. So all trees are grown here together, one level per pass (Panda
-et al., "PLANET", 2009): tasks count their rows into histograms, Spark shuffles those by tree, and
-only the chosen splits are fetched. How often a tree draws a row is a hash of the two, so samples
-are never stored and any task can recompute them.
+MLlib's forest does not tell which rows each tree was grown on. So the trees are fitted here one
+by one, by MLlib and with the bins and depth of `fit_forest`, on bootstrap weights of our own. How
+often a tree draws a row is a hash of the two, so samples are never stored.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import accumulate
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyshire.ml.binning import split_candidates
-from tallyshire.ml.forest import ForestSettings
-from tallyshire.ml.layout import settle
-from tallyshire.ml.scaling import fit_min_max
-from tallyshire.runtime import ship_with_tasks
+from tallyshire.ml.forest import BinnedRows, ForestSettings, bin_rows, clipped
+from tallyshire.runtime import concurrently, materialise
 
-ship_with_tasks(__name__)
+TREES_AT_ONCE = 25
 
-Batches = Iterator[pd.DataFrame]
+_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
 
-_LEAF = -1
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(16)])
-_HISTOGRAMS = "tree int, cells array<int>, weights array<double>, totals array<double>"
-_CHOICES = "tree int, feature array<int>, last_bin array<int>, means array<double>"
-_RESULTS = ("int(NULL) AS oob_trees", "double(NULL) AS oob_pred")
 
-
-@dataclass(frozen=True)
-class _Trees:
-    """The splits by tree and node. The root is node 1, and node n has the children 2n and 2n + 1.
-
-    A row goes to the first child if its bin of the node's ``feature`` is at most ``last_bin``.
-    """
-
-    thresholds: dict[str, np.ndarray]
-    bins: int
-    seed: int
-    feature: np.ndarray
-    last_bin: np.ndarray
-
-    def binned(self, rows: pd.DataFrame) -> np.ndarray:
-        columns = [np.searchsorted(cuts, rows[name]) for name, cuts in self.thresholds.items()]
-        return np.column_stack(columns)
-
-    def nodes(self, tree: int, binned: np.ndarray, levels: int) -> np.ndarray:
-        """The node that each row has reached after that many levels."""
-        rows, node = np.arange(len(binned)), np.ones(len(binned), int)
-        for _ in range(levels):
-            feature = self.feature[tree][node]
-            child = 2 * node + (binned[rows, feature] > self.last_bin[tree][node])
-            node = np.where(feature == _LEAF, node, child)
-        return node
-
-
-def bootstrap_draws(row_keys: np.ndarray, seed: int, tree: int) -> np.ndarray:
-    """How often each row is in a tree's sample: Poisson, from the SplitMix64 generator."""
-    bits = row_keys.view(np.uint64) + (seed + tree * 0x9E3779B97F4A7C15) % 2**64
-    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
-    return np.searchsorted(_POISSON_CDF, (bits ^ bits >> 31) / 2.0**64)
+def bootstrap_draws(seed: int, tree: int) -> Column:
+    """How often the row with a ``row_key`` is in a tree's sample: Poisson with a mean of 1."""
+    uniform = f"xxhash64(row_key, {seed:d}, {tree:d}) / pow(2, 64) + 0.5"
+    steps = ", ".join(f"{step!r}D" for step in _POISSON_CDF)
+    return F.expr(f"size(filter(array({steps}), step -> step <= {uniform}))")
 
 
 def predict_out_of_bag(
@@ -76,106 +36,40 @@ def predict_out_of_bag(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Add ``oob_trees``, the count of trees that never drew a row, and their mean ``oob_pred``."""
-    scale = fit_min_max(frame, features)
-    if scale is None:
-        return frame.selectExpr("*", *_RESULTS)
-
-    shape = settings.trees, 2 ** (settings.depth + 1)
-    trees = _Trees(
-        dict(zip(features, split_candidates(frame, features, scale, settings.bins))),
-        settings.bins,
-        settings.seed,
-        feature=np.full(shape, _LEAF, np.int16),
-        last_bin=np.zeros(shape, np.int16),
-    )
-    rows = settle(frame)
-    means = _grow(trees, rows.select("row_key", *features, label), label, settings.depth)
-    schema = rows.selectExpr("*", *_RESULTS).schema
-    return rows.mapInPandas(partial(_vote, trees, means, settings.depth), schema).drop("row_key")
-
-
-def _grow(trees: _Trees, rows: DataFrame, label: str, depth: int) -> np.ndarray:
-    """Fill in the trees' splits, and return every node's mean label."""
-    means = np.full(trees.feature.shape, np.nan)
-    reducers = min(len(trees.feature), rows.rdd.getNumPartitions())
-    for level in range(depth):
-        choices = (
-            rows.mapInPandas(partial(_count_histograms, trees, label, level), _HISTOGRAMS)
-            .repartition(reducers, "tree")
-            .sortWithinPartitions("tree")
-            .mapInPandas(partial(_choose_splits, trees, level), _CHOICES)
-        )
-        nodes = slice(2**level, 2 ** (level + 1))
-        for choice in choices.collect():
-            trees.feature[choice.tree, nodes] = choice.feature
-            trees.last_bin[choice.tree, nodes] = choice.last_bin
-            means[choice.tree, nodes.start : 2 * nodes.stop] = choice.means
-        if (trees.feature[:, nodes] == _LEAF).all():
-            break
-    return means
-
-
-def _count_histograms(trees: _Trees, label: str, level: int, batches: Batches) -> Batches:
-    """Per tree: the draws and label sums of one task's rows by open node, feature and bin."""
-    # The settled layout keeps a partition small enough to hold.
-    if not (batches := list(batches)):
-        return
-    rows = pd.concat(batches)
-    keys, labels = rows["row_key"].to_numpy(), rows[label].to_numpy(float)
-    binned, width = trees.binned(rows), len(trees.thresholds)
-    histograms = []
-    for tree in range(len(trees.feature)):
-        draws = bootstrap_draws(keys, trees.seed, tree)
-        drawn = np.flatnonzero(draws)
-        node = trees.nodes(tree, binned[drawn], level) - 2**level
-        drawn, node = drawn[node >= 0], node[node >= 0, None]
-        cell = ((node * width + np.arange(width)) * trees.bins + binned[drawn]).ravel()
-        weights = np.bincount(cell, np.repeat(draws[drawn], width))
-        totals = np.bincount(cell, np.repeat(draws[drawn] * labels[drawn], width))
-        cells = np.flatnonzero(weights)
-        histograms.append((tree, cells.astype(np.int32), weights[cells], totals[cells]))
-    yield pd.DataFrame(histograms, columns=["tree", "cells", "weights", "totals"])
-
-
-def _choose_splits(trees: _Trees, level: int, batches: Batches) -> Batches:
-    """Add up each tree's histograms as they stream by, and split its open nodes."""
-    shape = 2**level, len(trees.thresholds), trees.bins
-    parts = (part for batch in batches for part in batch.itertuples())
-    choices = []
-    for tree, group in groupby(parts, key=lambda part: part.tree):
-        weights, totals = np.zeros(math.prod(shape)), np.zeros(math.prod(shape))
-        for part in group:
-            weights[part.cells] += part.weights
-            totals[part.cells] += part.totals
-        choices.append((tree, *_best_splits(weights.reshape(shape), totals.reshape(shape))))
-    if choices:
-        yield pd.DataFrame(choices, columns=["tree", "feature", "last_bin", "means"])
-
-
-def _best_splits(weights: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per node the cut that most reduces squared error; the means of the nodes, then children."""
-    nodes, _, bins = weights.shape
-    left_weight, left_total = (a.cumsum(axis=2).reshape(nodes, -1) for a in (weights, totals))
-    weight, total = left_weight[:, -1:], left_total[:, -1:]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        left, right = left_total / left_weight, (total - left_total) / (weight - left_weight)
-        gain = left_weight * (weight - left_weight) * (left - right) ** 2
-        means = (total / weight).ravel()
-    gain[(left_weight == 0) | (left_weight == weight)] = 0
-    best = np.arange(nodes), gain.argmax(axis=1)
-    feature, last_bin = np.divmod(best[1].astype(np.int32), bins)
-    feature[gain[best] == 0] = _LEAF
-    return feature, last_bin, np.append(means, np.column_stack([left[best], right[best]]))
-
-
-def _vote(trees: _Trees, means: np.ndarray, depth: int, batches: Batches) -> Batches:
-    # Of very few rows, a tree may draw none at all.
-    grown = np.flatnonzero(~np.isnan(means[:, 1])).tolist()
-    for rows in batches:
-        keys, binned = rows["row_key"].to_numpy(), trees.binned(rows)
-        votes, total = np.zeros(len(rows), int), np.zeros(len(rows))
-        for tree in grown:
-            unseen = bootstrap_draws(keys, trees.seed, tree) == 0
-            votes += unseen
-            total[unseen] += means[tree][trees.nodes(tree, binned[unseen], depth)]
-        yield rows.assign(oob_trees=votes, oob_pred=total / np.where(votes, votes, np.nan))
+    binned = bin_rows(frame, features, label, settings)
+    if binned is None:
+        return frame.selectExpr("*", "int(NULL) AS oob_trees", "double(NULL) AS oob_pred")
+
+    voted = binned.rows.selectExpr("*", "0 AS oob_trees", "0D AS _total")
+    for first in range(0, settings.trees, TREES_AT_ONCE):
+        numbers = range(settings.trees)[first : first + TREES_AT_ONCE]
+        fits = (partial(_fit_tree, binned, label, settings, number) for number in numbers)
+        trees = dict(zip(numbers, concurrently(frame.sparkSession, *fits)))
+        voted = materialise(_add_votes(voted, trees, settings.seed))
+    mean = clipped(F.col("_total") / F.col("oob_trees"), binned.label_range)
+    prediction = F.when(F.col("oob_trees") > 0, mean).alias("oob_pred")
+    return voted.select(*frame.columns, "oob_trees", prediction)
+
+
+def _fit_tree(
+    binned: BinnedRows, label: str, settings: ForestSettings, number: int
+) -> DecisionTreeRegressionModel | None:
+    """One tree; None if, of very few rows, it happens to draw none."""
+    draws = bootstrap_draws(settings.seed, number).alias("_draws")
+    sample = binned.rows.select("features", label, draws).where("_draws > 0")
+    if sample.isEmpty():
+        return None
+    tree = DecisionTreeRegressor(labelCol=label, weightCol="_draws", **binned.tree_options)
+    return tree.fit(sample)
+
+
+def _add_votes(
+    rows: DataFrame, trees: Mapping[int, DecisionTreeRegressionModel | None], seed: int
+) -> DataFrame:
+    scored, count, total = rows, F.col("oob_trees"), F.col("_total")
+    for number, tree in trees.items():
+        if tree is not None:
+            scored = tree.setPredictionCol(f"_tree_{number}").transform(scored)
+            unseen = (bootstrap_draws(seed, number) == 0).cast("int")
+            count, total = count + unseen, total + unseen * F.col(f"_tree_{number}")
+    return scored.withColumns({"oob_trees": count, "_total": total}).select(*rows.columns)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyshire.ml.least_squares import summarise
 from tallyshire.ml.scaling import fit_min_max
 from tallyshire.plans.panel.assembly import FOCUS_YEAR, KEYS
 from tallyshire.plans.panel.features import (
@@ -83,10 +82,12 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A correlation is null where one of the two is constant.
     """
-    measures = (*FEATURES, LABEL)
-    summary = summarise(read_modeling_rows(spark, data_dir), FEATURES, LABEL).get(0)
-    rows = (
-        (*pair, summary and summary.correlation(*map(measures.index, pair)))
-        for pair in combinations(sorted(measures), 2)
+    # Constancy is told by the range: a variance can come out as rounding noise rather than 0.
+    pairs = ", ".join(
+        f"""named_struct('column_a', '{a}', 'column_b', '{b}', 'correlation',
+            if(min({a}) < max({a}) AND min({b}) < max({b}),
+               try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})), NULL))"""
+        for a, b in combinations(sorted((*FEATURES, LABEL)), 2)
     )
-    return result_table(spark, "column_a string, column_b string, correlation double", rows)
+    rows = with_revenue(read_model_columns(spark, data_dir))
+    return rows.selectExpr(f"array({pairs}) AS pairs").selectExpr("inline(pairs)")

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyshire.ml.forest import ForestSettings
+from tallyshire.ml.forest import ForestSettings, fit_forest
 from tallyshire.ml.scaling import fit_min_max
 from tallyshire.plans.models.dataset import split_by_year
-from tallyshire.plans.models.forest import fit_revenue_forest, with_forest_prediction
+from tallyshire.plans.models.forest import with_forest_prediction
 from tallyshire.plans.models.linear import fit_baseline, rmse_by_split, with_linear_prediction
 from tallyshire.plans.panel.assembly import FOCUS_YEAR, KEYS, stored_panel
 from tallyshire.plans.panel.features import FEATURES, LABEL, add_market_features
@@ -36,11 +36,11 @@ def revenue_model(
         scored = with_linear_prediction(splits.of("train", "test"), model, "linear_pred")
         return model, dict(rmse_by_split(scored, "linear_pred").select("split", "rmse").collect())
 
-    forest, (baseline, errors), scale = concurrently(
+    scale = fit_min_max(splits.of("train"), (*FEATURES, LABEL))
+    forest, (baseline, errors) = concurrently(
         spark,
-        lambda: fit_revenue_forest(splits, settings),
+        lambda: fit_forest(splits.of("train"), FEATURES, LABEL, settings, scale),
         assess_baseline,
-        lambda: fit_min_max(splits.of("train"), (*FEATURES, LABEL)),
     )
     out.report(
         "revenue_model",

@@ -13,9 +13,10 @@ from tallyshire.ml.layout import settle
 from tallyshire.ml.out_of_bag import predict_out_of_bag
 from tallyshire.plans.models import forest
 from tallyshire.plans.models.comparison import model_comparison
+from tallyshire.plans.models.deployment import stored_model_scoring
 from tallyshire.plans.models.training import revenue_model
 from tallyshire.plans.panel.features import FEATURES, LABEL
-from tests.support.compare import read_report, rows_of
+from tests.support.compare import assert_rows, read_report, rows_of
 from tests.support.tables import write_panel
 
 SMALL = ForestSettings(trees=20, depth=4)
@@ -95,7 +96,7 @@ def test_a_constant_label_makes_no_feature_important_and_leaves_r2_undefined(spa
     data_dir = write_panel(tmp_path, rows)
     importances = forest.forest_feature_importances(spark, data_dir, settings=SMALL)
     assert rows_of(importances, "importance") == [(0.0,)] * len(FEATURES)
-    scored = forest.forest_oob_score(spark, data_dir)
+    scored = forest.forest_oob_score(spark, data_dir, settings=SMALL)
     assert set(rows_of(scored, "oob_pred", "oob_r2")) == {(987_654_321, None)}
 
 
@@ -105,7 +106,8 @@ def test_a_single_training_row_is_every_prediction_and_scores_are_stored(spark,
     scores = rows_of(forest.unserved_county_scores(spark, data_dir, tmp_path, settings=SMALL))
     assert scores == [("B", 2018, 0, 70.0)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/unserved_scores.parquet")) == scores
-    assert rows_of(forest.forest_oob_score(spark, data_dir)) == [("A", 2017, 70, 0, None, None)]
+    unseen = forest.forest_oob_score(spark, data_dir, settings=SMALL)
+    assert rows_of(unseen) == [("A", 2017, 70, 0, None, None)]
 
 
 def test_a_split_respects_the_order_of_a_feature(spark):
@@ -122,6 +124,42 @@ def test_a_few_giants_are_told_from_the_largest_of_the_rest(spark):
     assert predicted[991] == pytest.approx(991, rel=0.1)
 
 
+def test_five_giants_among_many_rows_keep_their_threshold_in_and_out_of_bag(spark):
+    rows = spark.range(300_000).selectExpr(
+        "if(id < 5, 1e9, id) AS x", "if(id < 5, 10000000, id % 100) AS y"
+    )
+    settings = ForestSettings(trees=12, depth=2)
+    giant = rows.where("x = 1e9").limit(1)
+    served = fit_forest(rows, ["x"], "y", settings).predict(giant, "p").first().p
+    unseen = predict_out_of_bag(rows, ["x"], "y", settings).where("x = 1e9")
+    assert served == pytest.approx(10_000_000, rel=0.1)
+    assert unseen.agg(F.avg("oob_pred")).first()[0] == pytest.approx(served, rel=0.15)
+
+
+def test_one_more_shop_shows_its_effect_at_every_count(spark, tmp_path):
+    rows = [
+        dict(county=f"C{n}", year=year, global_total_pop=9, rec=n, rec_sales=1 + n * 1000)
+        for n in range(102)
+        for year in range(2006, 2019)
+    ]
+    data_dir = write_panel(tmp_path, rows)
+    gains = forest.next_shop_revenue(spark, data_dir, settings=ForestSettings(trees=10))
+    expected = dict.fromkeys(range(101), 1000)
+    assert dict(rows_of(gains.where("rec <= 100"), "rec", "gain")) == pytest.approx(expected)
+
+
+def test_stored_models_score_another_panel_as_the_fitted_ones_would(spark, stepped_dir, tmp_path):
+    shown = "county", "year", "linear_pred", "forest_pred"
+    scores = stored_model_scoring(spark, stepped_dir, tmp_path, settings=ForestSettings(30))
+    fitted = revenue_model(spark, stepped_dir, settings=ForestSettings(30))
+    assert rows_of(scores, *shown) == rows_of(fitted, *shown)
+    assert set(rows_of(scores, "features_out_of_range")) == {(0,)}
+
+    other = write_panel(tmp_path / "other", [dict(county="New", year=2030, rec=5)])
+    scores = stored_model_scoring(spark, other, model_dir=f"{tmp_path}/revenue_models")
+    assert_rows(scores, [("New", 2030, 0, 5001.0, 3001.0, 2)])
+
+
 def test_results_do_not_depend_on_how_the_rows_are_partitioned(noisy):
     def results(rows):
         fitted = fit_forest(rows, ["a", "b"], "y", SMALL).predict(noisy, "p")
@@ -133,7 +171,8 @@ def test_results_do_not_depend_on_how_the_rows_are_partitioned(noisy):
 def test_out_of_bag_predictions_equal_those_of_trees_grown_one_by_one(noisy, monkeypatch):
     monkeypatch.setattr(layout, "ROWS_PER_PARTITION", 100)
     settings = ForestSettings(trees=6, depth=3)
-    rows = settle(noisy).toPandas()
+    settled = settle(noisy, spread_if_small=False)
+    rows = settled.toPandas()
 
     def predict(sample, unseen, depth):
         cuts = [(name, value) for name in "ab" for value in sorted(set(sample[name]))[:-1]]
@@ -151,7 +190,7 @@ def test_out_of_bag_predictions_equal_those_of_trees_grown_one_by_one(noisy, mon
 
     votes = pd.DataFrame(index=rows.index)
     for tree in range(settings.trees):
-        draws = out_of_bag.bootstrap_draws(rows.row_key.to_numpy(), settings.seed, tree)
+        draws = settled.select(out_of_bag.bootstrap_draws(settings.seed, tree)).toPandas().squeeze()
         votes[tree] = predict(rows.loc[rows.index.repeat(draws)], rows[draws == 0], settings.depth)
     rows = rows.drop(columns="row_key")
     expected = rows.assign(oob_trees=votes.count(axis=1), oob_pred=votes.mean(axis=1))

@@ -149,3 +149,10 @@ def test_later_years_train_unless_told_otherwise(spark, tmp_path, earlier_only,
         splits.of("train", "test", "unserved").select("split", "year", LABEL),
         [*(("train", year, 1) for year in years), ("test", 2018, 1), ("unserved", 2018, 0)],
     )
+
+
+def test_a_least_absolute_fit_that_stays_unproven_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("tallyshire.ml.least_absolute.MAX_STEPS", 1)
+    rows = spark.range(50).selectExpr("id AS x", "pow(id % 7, 6) AS y")
+    with pytest.raises(ArithmeticError, match="no proven fit"):
+        fit_least_absolute(rows, ["x"], "y")
