@@ -1,4 +1,4 @@
-"""Previews, search and paging. Each uses a distributed top-k, never a full sort."""
+"""Previews, search and paging. No task ever sorts more than a bounded share of the rows."""
 
 import re
 from collections.abc import Sequence
@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from tallyshire.functions import ColumnOrName, quoted
+from tallyshire.operators.ranking import with_position
+from tallyshire.runtime import materialise
+
+# Up to this position a page is cut from a top-k, which ends in one task. Later ones are numbered
+# by ranges, which costs a shuffle however deep they lie.
+MAX_TOP_ROWS = 10_000
 
 
 def head_and_tail(frame: DataFrame, rows_per_end: int = 50) -> DataFrame:
@@ -51,9 +57,14 @@ def page_of(
         raise ValueError(f"no column named {sort_by!r}")
     lead = F.col("row").getField(sort_by)
     order = [lead.desc() if descending else lead.asc(), F.asc("row")]
-    top = _numbered_top(frame.select(F.struct("*").alias("row")), order, page * page_size)
+    packed, last = frame.select(F.struct("*").alias("row")), page * page_size
+    if last <= MAX_TOP_ROWS:
+        numbered = _numbered_top(packed, order, last)
+    else:
+        distinct = materialise(packed.withColumn("serial", F.monotonically_increasing_id()))
+        numbered = with_position(distinct, [*order, "serial"])
     hits = frame.agg(F.count("*")).scalar()
-    return top.where(F.col("position") > (page - 1) * page_size).select(
+    return numbered.where(F.col("position").between(last - page_size + 1, last)).select(
         "position", hits.alias("hits"), "row.*"
     )
 

@@ -16,12 +16,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshire.runtime import materialise, materialise_as_table, ship_with_tasks
+from tallyshire.runtime import materialise, materialise_as_table, new_run_folder, ship_with_tasks
+from tallyshire.sources.keyed_table import KeyedTable
 
 ship_with_tasks(__name__)
 
 EDGES_PER_BLOCK = 50_000
 
+_LABELS = "node string, hops int, source string"
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to ``nodes`` a ``component``: one of its nodes, the same for all that are connected.
@@ -61,33 +64,37 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     ``sources`` has the column ``node``; ``edges`` has ``node`` and ``neighbour``, in both
     directions. The edges are cut into blocks of even size by node id. A pass searches the blocks
     that have learnt something new, so the passes number the block changes on a shortest path:
-    few where near nodes have near ids, and never more than its hops.
+    few where near nodes have near ids, and never more than its hops. Only the labels that a pass
+    improves are written.
     """
     edges = materialise(edges)
     blocks = edges.repartitionByRange(edges.count() // EDGES_PER_BLOCK + 1, "node", "neighbour")
     blocks = materialise(blocks.withColumn("block", F.spark_partition_id()))
     members = blocks.select("node", "block").distinct()
 
-    labels = materialise(sources.selectExpr("node", "0 AS hops", "node AS source").distinct())
-    news = labels.join(members, "node")
+    spark = edges.sparkSession
+    labels = KeyedTable(spark, new_run_folder(spark), _LABELS, ["node"])
+    labels.upsert(sources.selectExpr("node", "0 AS hops", "node AS source").distinct())
+    news = labels.read().join(members, "node")
     while not (news := materialise(news)).isEmpty():
         active = blocks.join(news.select("block").distinct(), "block", "left_semi")
         active = active.selectExpr("node AS start", "neighbour", "block AS edge_block")
-        found = (
+        found = materialise(
             news.groupBy("block")
             .cogroup(active.groupBy("edge_block"))
-            .applyInPandas(_search_block, "node string, hops int, source string, finder int")
+            .applyInPandas(_search_block, f"{_LABELS}, finder int")
         )
         # A known label has no finder, and so beats an equal one that is found again.
-        best = materialise_as_table(
-            found.unionByName(labels, allowMissingColumns=True)
+        better = materialise_as_table(
+            found.unionByName(labels.read(matching=found), allowMissingColumns=True)
             .groupBy("node")
             .agg(F.min(F.struct("hops", "source", "finder")).alias("best"))
             .select("node", "best.*")
+            .where("finder IS NOT NULL")
         )
-        labels = best.drop("finder")
-        news = best.join(members, "node").where("finder != block").drop("finder")
-    return labels
+        labels.upsert(better)
+        news = better.join(members, "node").where("finder != block").drop("finder")
+    return labels.read()
 
 
 def _renamed(frame: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """Completing a sparse entity-by-period table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyshire.operators.bounded import collect_bounded
 from tallyshire.runtime import materialise
@@ -26,3 +29,16 @@ def complete_grid(figures: DataFrame, entity: str, period: str) -> DataFrame:
     )
     known = F.col(entity).isNotNull() & F.col(period).isNotNull()
     return figures.unionByName(missing, allowMissingColumns=True).where(known)
+
+
+def complete_periods(
+    figures: DataFrame, keys: DataFrame, entity: str, period: str, periods: Sequence[int]
+) -> DataFrame:
+    """Like `complete_grid`, for ``figures`` that were made of some ``periods`` only.
+
+    The entities and periods that exist are taken from ``keys``, of which no other column is read.
+    """
+    found = keys.where(F.col(period).isin(*periods)).select(period).distinct()
+    calendar = F.lit([row[0] for row in found.collect()]).cast(ArrayType(found.schema[0].dataType))
+    grid = keys.select(entity).dropna().distinct().withColumn(period, F.explode(calendar))
+    return grid.join(figures, [entity, period], "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyshire.functions.paths import file_name, file_stem, folder_of
 from tallyshire.functions.text import line_of
 from tallyshire.operators.lookup import as_lookup
+from tallyshire.runtime import materialise
 from tallyshire.sources.tables import read_table
 
 FIELDS = ("licensee", "dba", "license_num", "address", "city", "zip")
@@ -69,12 +70,14 @@ def describe_lists(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Dat
 
     The layout is null for a file that is no shop list. An absent field's column is -1 or null.
     """
-    headers = cells.where(f"table_idx = 0 AND row_idx = {HEADER_ROW}").selectExpr(
-        "file_path AS header_path", "cells AS header"
-    )
+    is_header = F.expr(f"table_idx = 0 AND row_idx = {HEADER_ROW}")
+    # Collected rather than picked, as picking an array would make Spark sort all cells.
+    header = F.get(F.collect_set(F.when(is_header, F.col("cells"))), 0).alias("header")
+    files = materialise(cells.groupBy("file_path").agg(header))
+    headers = files.withColumnRenamed("file_path", "header_path")
     header_path = F.concat(folder_of(), F.coalesce("layout.headings_in", file_name()))
     return (
-        with_provenance(cells.select("file_path").distinct())
+        with_provenance(files.select("file_path"))
         .withColumn("layout", _first_fitting(layouts))
         .withColumn("header_path", header_path)
         .join(headers, "header_path", "left")

@@ -100,5 +100,5 @@ def supportable_shop_counts(
     spark: SparkSession, data_dir: str, year: int = FOCUS_YEAR
 ) -> DataFrame:
     """How many shops each county's consumers would support, and the gap to its actual count."""
-    sizes = size_markets(read_table(spark, data_dir, "population_by_age"))
+    sizes = size_markets(read_table(spark, data_dir, "population_by_age"), years=[year])
     return size_shop_gaps(sizes, read_shop_counts(spark, data_dir), year)

@@ -14,7 +14,7 @@ from tallyshire.plans.licences.shops import SOURCES, read_shop_counts
 from tallyshire.plans.population.profile import AGE_BINS, HEADCOUNTS, profile_population
 from tallyshire.plans.revenue.annual import annual_revenue, read_feeds
 from tallyshire.plans.revenue.feeds import SALES, TAX
-from tallyshire.runtime import concurrently, materialise
+from tallyshire.runtime import concurrently
 from tallyshire.sources.filesystem import is_complete
 from tallyshire.sources.output import Output
 from tallyshire.sources.tables import read_table, table_path
@@ -54,10 +54,10 @@ def read_inputs(
     years: Sequence[int] | None = None,
     report_to: Output | None = None,
 ) -> PanelInputs:
-    """Compute the five sources side by side, and perhaps report the licences without a county.
+    """Prepare the five sources side by side, and perhaps report the licences without a county.
 
-    No later filter or projection reaches the scans behind these results, so the ``measures`` and
-    ``years`` that are needed are named here.
+    Some of these results are stored, and no later filter or projection reaches the scans behind
+    those, so the ``measures`` and ``years`` that are needed are named here.
     """
 
     def needed(source: DataFrame) -> DataFrame:
@@ -68,11 +68,11 @@ def read_inputs(
     return PanelInputs(
         *concurrently(
             spark,
-            lambda: needed(profile_population(population, by_sex=by_sex)),
+            lambda: needed(profile_population(population, by_sex=by_sex, years=years)),
             lambda: salted(needed(county_income(spark, data_dir))),
-            lambda: materialise(needed(annual_revenue(*read_feeds(spark, data_dir)))),
+            lambda: needed(annual_revenue(*read_feeds(spark, data_dir))),
             lambda: salted(needed(county_unemployment(spark, data_dir))),
-            lambda: materialise(needed(read_shop_counts(spark, data_dir, report_to))),
+            lambda: needed(read_shop_counts(spark, data_dir, report_to)),
         )
     )
 

@@ -5,25 +5,27 @@ from pyspark.sql import functions as F
 
 from tallyshire.functions.numbers import is_finite
 from tallyshire.functions.text import county_name
+from tallyshire.operators.grid import complete_grid
 from tallyshire.operators.lookup import as_lookup
-from tallyshire.operators.merge import stack
-from tallyshire.operators.validation import passing
+from tallyshire.operators.validation import failing, passing
 from tallyshire.plans.economy.income import INCOME_COLUMNS, keep_common_measures
 from tallyshire.plans.economy.labour import LABOUR_COLUMNS, labour_by_county
-from tallyshire.plans.licences.shops import shops_all_pages
+from tallyshire.plans.licences.shops import SOURCES, shops_all_pages
 from tallyshire.plans.panel.assembly import KEYS
 from tallyshire.plans.panel.audits import reconcile_names
 from tallyshire.plans.population.profile import size_markets
 from tallyshire.plans.revenue.annual import read_feeds
 from tallyshire.plans.revenue.feeds import SALES, TAX, Feed, placed_and_dated
 from tallyshire.runtime import concurrently, materialise
+from tallyshire.sources.output import Output
 from tallyshire.sources.tables import read_table
 
 
 def current_annual_sums(rows: DataFrame, feed: Feed) -> DataFrame:
     """A feed's annual sums, counting only the latest publication of each month."""
     latest = F.max(F.struct("published_at", *feed.whole_dollars())).alias("latest")
-    months = passing(rows, placed_and_dated()).groupBy(*KEYS, "month").agg(latest)
+    usable = passing(rows, placed_and_dated() | feed.in_range())
+    months = usable.groupBy(*KEYS, "month").agg(latest)
     return months.groupBy(*KEYS).agg(*(F.sum(f"latest.{x}").alias(x) for x in feed.amounts))
 
 
@@ -45,18 +47,19 @@ def standing_labour(rows: DataFrame) -> DataFrame:
     return chosen.select(*KEYS, *(f"best.{name}" for name in LABOUR_COLUMNS))
 
 
-def reconciled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main measures with one row per county and year of the population feed.
+def reconciled_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The main measures with one row for each county of the population feed in each of its years.
 
     Unlike in `county_year_panel`, misspelt counties count for the name they resemble,
-    restatements replace rather than add, shops come from all pages, and gaps stay null.
+    restatements replace rather than add, shops come from all pages, and gaps stay null, those of
+    the population too. Spellings that resemble no name are quarantined as ``unknown_counties``.
     """
     sizes, shops = concurrently(
         spark,
         lambda: materialise(
             size_markets(read_table(spark, data_dir, "population_by_age"), dense=False)
         ),
-        lambda: shops_all_pages(spark, data_dir),
+        lambda: materialise(shops_all_pages(spark, data_dir)),
     )
     sales, tax = read_feeds(spark, data_dir)
     income = keep_common_measures(read_table(spark, data_dir, "area_income"))
@@ -64,24 +67,27 @@ def reconciled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     labour = read_table(spark, data_dir, "area_unemployment")
     labour = labour_by_county(labour, "adjusted", "published_at")
 
-    spellings = stack(rows.select("county") for rows in (sales, tax, income, labour))
-    corrections = as_lookup(
-        reconcile_names(sizes.select("county"), {"all": spellings})
-        .where("suggestion IS NOT NULL")
-        .selectExpr("spelling AS county", "suggestion")
+    sources = {"sales": sales, "tax": tax, "income": income, "labour": labour, "shops": shops}
+    spellings = {source: rows.select("county") for source, rows in sources.items()}
+    strangers = materialise(reconcile_names(sizes.select("county"), spellings))
+    unknown = failing(strangers, {"unknown_county": F.isnotnull("suggestion")})
+    Output(spark, output).quarantine(
+        "unknown_counties", unknown.select("source", "spelling", "row_count", "reason")
     )
+    suggestions = strangers.selectExpr("spelling AS county", "suggestion")
+    corrections = as_lookup(suggestions.dropna().distinct())
 
     def corrected(rows: DataFrame) -> DataFrame:
         matched = rows.join(corrections, "county", "left")
         return matched.withColumn("county", F.coalesce("suggestion", "county"))
 
-    panel = sizes.select(*KEYS, "global_total_pop", "expected_consumers")
+    panel = complete_grid(sizes.select(*KEYS, "global_total_pop", "expected_consumers"), *KEYS)
     for source in (
         mean_income(corrected(income)),
         current_annual_sums(corrected(sales), SALES),
         current_annual_sums(corrected(tax), TAX),
         standing_labour(corrected(labour)),
-        shops,
+        corrected(shops).groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in SOURCES)),
     ):
         panel = panel.join(source, list(KEYS), "left")
     return panel

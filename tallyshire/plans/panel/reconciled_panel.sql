@@ -8,7 +8,8 @@ WITH sizes AS (
 ), spellings AS (
     SELECT county, trim(replace(lower(county), 'county', ''), ' ') AS a
     FROM (SELECT county FROM dated_sales UNION SELECT county FROM dated_tax
-          UNION SELECT county FROM common_income UNION SELECT county FROM final_county_labour)
+          UNION SELECT county FROM common_income UNION SELECT county FROM final_county_labour
+          UNION SELECT county FROM shops_all_pages)
 ), known AS (
     SELECT DISTINCT county AS name, trim(replace(lower(county), 'county', ''), ' ') AS b FROM sizes
 ), names AS (
@@ -49,10 +50,15 @@ WITH sizes AS (
         PARTITION BY name, periodyear
         ORDER BY adjusted IS DISTINCT FROM 0, published_at DESC,
                  laborforce DESC, emp DESC, unemp DESC, unemprate DESC) = 1
+), shops AS (
+    SELECT name AS county, year, sum(med)::BIGINT AS med, sum(rec)::BIGINT AS rec
+    FROM shops_all_pages JOIN names USING (county)
+    GROUP BY name, year
 )
-FROM sizes
+FROM (FROM (SELECT DISTINCT county FROM sizes), (SELECT DISTINCT year FROM sizes))
+LEFT JOIN sizes USING (county, year)
 LEFT JOIN incomes USING (county, year)
 LEFT JOIN sales USING (county, year)
 LEFT JOIN tax USING (county, year)
 LEFT JOIN labour USING (county, year)
-LEFT JOIN shops_all_pages USING (county, year)
+LEFT JOIN shops USING (county, year)

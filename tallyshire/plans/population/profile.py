@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshire.operators.grid import complete_grid
+from tallyshire.operators.grid import complete_grid, complete_periods
 from tallyshire.sources.tables import read_table
 
 
@@ -39,13 +39,16 @@ def sum_by_age_bin(
     headcounts: Sequence[str] = HEADCOUNTS,
     bins: Sequence[AgeBin] = AGE_BINS,
     dense: bool = True,
+    years: Sequence[int] | None = None,
 ) -> DataFrame:
     """One row per county and year with a ``<headcount>_<bin>`` column for each pair, never null.
 
-    This is the only pass over the feed, which shrinks about a hundredfold before the shuffle.
-    If ``dense``, every county gets every year, with zeros where it has no figures.
+    This is the only pass over the headcounts, which shrink about a hundredfold before the shuffle.
+    If ``dense``, every county gets every year, with zeros where it has no figures. Given
+    ``years``, only their headcounts are read.
     """
-    sums = population.groupBy("county", "year").agg(
+    wanted = population if years is None else population.where(F.col("year").isin(*years))
+    sums = wanted.groupBy("county", "year").agg(
         *(
             F.expr(
                 f"sum({name}) FILTER (WHERE age >= {ages.youngest} AND age <= {ages.oldest})"
@@ -55,17 +58,22 @@ def sum_by_age_bin(
             for ages in bins
         )
     )
-    if dense:
+    if dense and years is None:
         sums = complete_grid(sums, "county", "year")
+    elif dense:
+        sums = complete_periods(sums, population, "county", "year", years)
     return sums.where("county IS NOT NULL AND year IS NOT NULL").fillna(0, sums.columns[2:])
 
 
 def profile_population(
-    population: DataFrame, bins: Sequence[AgeBin] = AGE_BINS, by_sex: bool = True
+    population: DataFrame,
+    bins: Sequence[AgeBin] = AGE_BINS,
+    by_sex: bool = True,
+    years: Sequence[int] | None = None,
 ) -> DataFrame:
     """Usage rate, expected consumers and headcounts per bin, and the population of all bins."""
     headcounts = HEADCOUNTS if by_sex else ("total_population",)
-    return sum_by_age_bin(population, headcounts, bins).selectExpr(
+    return sum_by_age_bin(population, headcounts, bins, years=years).selectExpr(
         "county",
         "year",
         *(f"{ages.usage_rate}D AS consumer_fraction_{ages.suffix}" for ages in bins),
@@ -76,14 +84,17 @@ def profile_population(
 
 
 def size_markets(
-    population: DataFrame, bins: Sequence[AgeBin] = AGE_BINS, dense: bool = True
+    population: DataFrame,
+    bins: Sequence[AgeBin] = AGE_BINS,
+    dense: bool = True,
+    years: Sequence[int] | None = None,
 ) -> DataFrame:
     """Residents and whole expected consumers per county and year.
 
     ``total_expected_consumers`` drops each bin's fraction, as the panel does, whereas
     ``expected_consumers`` drops only the fraction of their exact sum.
     """
-    return sum_by_age_bin(population, ["total_population"], bins, dense).selectExpr(
+    return sum_by_age_bin(population, ["total_population"], bins, dense, years).selectExpr(
         "county",
         "year",
         f"{_residents(bins)} AS global_total_pop",

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tallyshire.operators.graph import connected_components, nearest_sources
+from tallyshire.sources.keyed_table import KeyedTable
 from tests.support.compare import assert_rows, rows_of
 from tests.support.spark import AS_IF_LARGE, settings
 
@@ -69,3 +70,17 @@ def test_nearest_source_is_the_least_of_the_equally_near(spark, graph):
     options = {node: [(reach[s][node], s) for s in sources if node in reach[s]] for node in nodes}
     expected = [(node, *min(found)) for node, found in options.items() if found]
     assert_rows(nearest_sources(*as_frames(spark, sources, edges)), expected)
+
+
+def test_a_pass_writes_only_the_labels_that_it_improves(spark, monkeypatch):
+    monkeypatch.setattr("tallyshire.operators.graph.EDGES_PER_BLOCK", 150)
+    written, upsert = [], KeyedTable.upsert
+
+    def counting(table, rows):
+        written.append(rows.count())
+        upsert(table, rows)
+
+    monkeypatch.setattr(KeyedTable, "upsert", counting)
+    nodes, edges, _ = corridor()
+    assert nearest_sources(*as_frames(spark, nodes[:1], edges)).count() == len(nodes)
+    assert len(written) > 3 and sum(written) == len(nodes)

@@ -62,6 +62,26 @@ def test_the_reconciled_panel_resolves_them_into_one_row(spark, data_dir):
     assert_rows(shown, [(500, 13, None, 1, 3.0)])
 
 
+def test_the_reconciled_panel_keeps_sales_of_a_year_without_population(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        population_by_age=[("Orla", None, 2017, 20, 0, 0, 9), ("Dory", None, 2018, 20, 0, 0, 5)],
+        monthly_sales=[("Orla", 2018, 1, 10.0), ("Nowhere", 2018, 1, 1.0)],
+        licence_cells=sheet("rec_2018.xlsx", [shop("1"), shop("2")]),
+        zip_codes=[(1, "Town", "Orla"), (2, "Town", "ORLA County")],
+    )
+    panel = reconciled_panel(spark, data_dir, tmp_path)
+    assert_rows(
+        panel.select("county", "year", "global_total_pop", "med_sales", "rec"),
+        [
+            *[("Orla", 2017, 9, None, None), ("Orla", 2018, None, 10, 2)],
+            *[("Dory", 2017, None, None, None), ("Dory", 2018, 5, None, None)],
+        ],
+    )
+    unknown = spark.read.parquet(f"{tmp_path}/quarantine/unknown_counties")
+    assert_rows(unknown, [("sales", "Nowhere", 1, "unknown_county")])
+
+
 def test_writing_and_returning_the_panel_are_separate_switches(spark, data_dir, tmp_path):
     returned = county_year_panel(spark, data_dir, tmp_path, write=False)
     assert not list(tmp_path.iterdir())
