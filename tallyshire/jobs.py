@@ -9,7 +9,15 @@ from tallyshire.plans.geography import access, maps, outlines
 from tallyshire.plans.ingest import catalog, csv_tables, directory, refresh, shop_lists
 from tallyshire.plans.licences import history, linkage, ownership, registry, shops, zip_matching
 from tallyshire.plans.markets import sizing
-from tallyshire.plans.models import comparison, dataset, forest, linear, segments, training
+from tallyshire.plans.models import (
+    comparison,
+    dataset,
+    deployment,
+    forest,
+    linear,
+    segments,
+    training,
+)
 from tallyshire.plans.panel import assembly, audits, features, reconciled, views
 from tallyshire.plans.population import audit, profile
 from tallyshire.plans.revenue import annual, feeds, reports, upkeep
@@ -19,10 +27,12 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     job.__name__: job
     for job in (
         refresh.refresh_all,
+        refresh.refresh_data_folder,
         catalog.csv_catalog_scan,
         csv_tables.sales_csv_ingest,
         shop_lists.xlsx_grid_scan,
         shop_lists.pdf_grid_scan,
+        shop_lists.document_tables_scan,
         shop_lists.shops_from_documents,
         shop_lists.licence_file_inventory,
         directory.html_table_scan,
@@ -78,6 +88,7 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
         sizing.market_forecast,
         sizing.supportable_shop_counts,
         training.revenue_model,
+        deployment.stored_model_scoring,
         dataset.minmax_scaled_features,
         dataset.feature_correlations,
         linear.linear_coefficients,

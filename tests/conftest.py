@@ -11,6 +11,12 @@ from tallyshire.session import build_session
 pytest.register_assert_rewrite("tests.support")
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -35,14 +41,14 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder with the realistic tables of a hundred counties."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def sample_panel_dir(spark, tmp_path_factory) -> str:
     """A data folder with the stored panel of a thousand counties, enough to test a model on."""
     folder = str(tmp_path_factory.mktemp("sample_panel"))
-    county_year_panel(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.1")), output=folder)
+    county_year_panel(spark, sample_folder("sf0.1"), output=folder)
     return folder
 
 
