@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The multipliers of the SplitMix64 finaliser, and its odd increment.
 MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
@@ -79,3 +80,20 @@ def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
         column = column.combine_chunks()
     lengths = column.value_lengths().fill_null(0).to_numpy()
     return column.flatten().to_numpy(zero_copy_only=False), bounds_of(lengths)
+
+
+def to_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Ragged data as an Arrow column with the bytes of each row, which Spark moves as one piece."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def from_binaries(
+    column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike
+) -> tuple[np.ndarray, np.ndarray]:
+    """The flat, read-only values and the bounds of a column that `to_binaries` made."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    data = pc.binary_join(to_lists(column.cast(pa.binary()), [0, len(column)]), b"")[0].as_buffer()
+    lengths = pc.binary_length(column).to_numpy() // np.dtype(dtype).itemsize
+    return np.frombuffer(data, dtype), bounds_of(lengths)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyshire.llm.arrays import from_binaries, to_binaries
 from tallyshire.llm.corpus import (
     KEY,
     KEY_SCHEMA,
@@ -27,7 +28,6 @@ from tallyshire.llm.corpus import (
 from tallyshire.llm.latent import (
     SEGMENT_TERMS,
     Passages,
-    decode,
     fit_projection,
     inverse_frequencies,
     unit_rows,
@@ -154,8 +154,8 @@ def _search_part(texts: DataFrame, table: pa.Table, settings: LeakSettings) -> D
 def _code(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         hashes, bounds = terms(chunk["text"])
-        coded = [row.tobytes() for row in np.split(number_terms(hashes, vocabulary), bounds[1:-1])]
-        yield chunk.select(KEY).append_column("text", pa.array(coded, pa.binary()))
+        coded = to_binaries(number_terms(hashes, vocabulary), bounds)
+        yield chunk.select(KEY).append_column("text", coded)
 
 
 @dataclass(frozen=True)
@@ -172,7 +172,7 @@ class _Search:
         """The best match of each item in each coded text."""
         targets = unit_rows(self.wanted.times(self.projection))
         for chunk in chunks(batches):
-            numbers, bounds = decode(chunk["text"])
+            numbers, bounds = from_binaries(chunk["text"], np.int32)
             passages, best = Passages.of(numbers, bounds, len(self.idf) - 1), {}
             for passage, target, cosine in self._candidates(passages, targets):
                 row, item = passages.row[passage], self.wanted.row[target]

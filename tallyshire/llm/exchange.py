@@ -8,43 +8,60 @@ block, and both kinds of group are of bounded size: a block by its bytes, and an
 there are more of them as the corpus grows.
 """
 
-import struct
-from collections.abc import Iterable, Iterator, Sequence
-from typing import Protocol
+import pickle
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshire.llm.arrays import merge_spans, runs, to_lists
+from tallyshire.llm.arrays import from_binaries, merge_spans, runs, to_binaries, to_lists
 from tallyshire.llm.corpus import KEY, KEY_SCHEMA
 from tallyshire.llm.texts import chunks
 
 BLOCK_BYTES = 2**23
+# Each owner has a task to itself, until there are more owners than this.
+MAX_OWNER_TASKS = 200_000
 SPANS_SCHEMA = f"{KEY_SCHEMA}, starts array<bigint>, ends array<bigint>"
 
 Arrays = Sequence[np.ndarray]
 
 # Owners are numbered from 0 upward and blocks from -1 downward.
-_MESSAGES = "recipient bigint, sender bigint, arrays binary"
-_HEADER = "<cq"
-_HEADER_BYTES = struct.calcsize(_HEADER)
+_MESSAGES = "recipient bigint, sender bigint, entries binary"
+
+
+class Parcels(NamedTuple):
+    """Entries end to end, and the bounds of those that go to each recipient."""
+
+    recipients: np.ndarray
+    entries: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def by_owner(cls, sorted_owners: np.ndarray, entries: np.ndarray) -> "Parcels":
+        """One parcel for each owner that some entry has."""
+        starts, _ = runs(sorted_owners)
+        return cls(sorted_owners[starts], entries, np.append(starts, len(entries)))
 
 
 class Inquiry(Protocol):
     """The three steps of an exchange. Each must give the same output for the same input."""
 
+    owners: int
+    question_type: np.dtype
+    reply_type: np.dtype
     schema: str
 
-    def ask(self, block: pa.RecordBatch) -> tuple[Arrays, Iterable[tuple[int, Arrays]]]:
-        """What the block keeps for later, and its question to each owner that it needs."""
+    def ask(self, block: pa.RecordBatch) -> tuple[Arrays, Parcels]:
+        """What the block keeps for later, and its questions."""
 
-    def answer(self, questions: list[Arrays]) -> Iterable[Arrays]:
-        """One owner's answer to each question."""
+    def answer(self, questions: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From one owner's questions and each block's bounds there, its replies and theirs."""
 
-    def settle(self, keys: pa.Table, kept: Arrays, answers: list[Arrays]) -> pa.Table:
-        """A block's result, from its documents' keys and its answers in order of owner."""
+    def settle(self, keys: pa.Table, kept: Arrays, replies: np.ndarray) -> pa.Table:
+        """A block's result, from its documents' keys and its replies in order of owner."""
 
 
 def inquire(texts: DataFrame, inquiry: Inquiry, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -54,46 +71,37 @@ def inquire(texts: DataFrame, inquiry: Inquiry, block_bytes: int = BLOCK_BYTES)
         for block in chunks(batches, min(block_bytes, BLOCK_BYTES)):
             home = -1 - block["serial"][0].as_py()
             kept, questions = inquiry.ask(block)
-            keys = block["doc_id"].fill_null(0), block["doc_id"].is_null(), block["text_hash"]
-            yield _messages(home, [(home, [*map(np.asarray, keys), *kept]), *questions])
+            # Copied, because a slice would take its whole batch along.
+            keys = pa.table(block.select(KEY).take(np.arange(len(block))))
+            state = np.frombuffer(pickle.dumps((keys, kept)), np.uint8)
+            yield _messages(home, Parcels(np.array([home]), state, np.array([0, len(state)])))
+            yield _messages(home, questions)
 
     def answer(messages: pa.Table) -> pa.Table:
-        owner = messages["recipient"][0].as_py()
+        owner, messages = messages["recipient"][0].as_py(), messages.sort_by("sender")
         if owner < 0:
-            return messages
-        senders, questions = _opened(messages)
-        return pa.table(_messages(owner, list(zip(senders, inquiry.answer(questions)))))
+            return messages.drop_columns("task")
+        replies = inquiry.answer(*from_binaries(messages["entries"], inquiry.question_type))
+        return pa.table(_messages(owner, Parcels(messages["sender"].to_numpy(), *replies)))
 
     def settle(messages: pa.Table) -> pa.Table:
-        (ids, missing, hashes, *kept), *answers = _opened(messages)[1]
-        return inquiry.settle(pa.table([pa.array(ids, mask=missing), hashes], KEY), kept, answers)
+        entries = messages.sort_by("sender")["entries"]
+        replies, _ = from_binaries(entries[1:], inquiry.reply_type)
+        return inquiry.settle(*pickle.loads(entries[0].as_py()), replies)
 
     # Sorted, so that a task that is run again forms the same blocks as the one that was lost.
     ordered = texts.sortWithinPartitions(*KEY).withColumn("serial", F.monotonically_increasing_id())
-    questions = ordered.mapInArrow(ask, _MESSAGES)
-    answers = questions.groupBy("recipient").applyInArrow(answer, _MESSAGES)
-    return answers.groupBy("recipient").applyInArrow(settle, inquiry.schema)
+    tasks = min(inquiry.owners, MAX_OWNER_TASKS)
+    task = F.expr(f"int(pmod(if(recipient < 0, xxhash64(recipient), recipient), {tasks}))")
+    questions = ordered.mapInArrow(ask, _MESSAGES).withColumn("task", task)
+    owned = questions.repartitionById(tasks, "task").groupBy("task", "recipient")
+    replies = owned.applyInArrow(answer, _MESSAGES)
+    return replies.groupBy("recipient").applyInArrow(settle, inquiry.schema)
 
 
 def owner_of(hashes: np.ndarray, owners: int) -> np.ndarray:
     """The owner of each hash. It follows the top bits, so sorted hashes have sorted owners."""
-    return (hashes >> 32) * np.uint64(owners) >> 32
-
-
-def by_owner(sorted_owners: np.ndarray, *columns: Sequence) -> Iterator[tuple[int, list]]:
-    """Each owner with its slice of the columns."""
-    for start, length in zip(*runs(sorted_owners)):
-        yield int(sorted_owners[start]), [column[start : start + length] for column in columns]
-
-
-def split_like(values: np.ndarray, questions: list[Arrays]) -> list[np.ndarray]:
-    """Cut one value per entry of all questions back into a part per question."""
-    return np.split(values, np.cumsum([len(question[0]) for question in questions])[:-1])
-
-
-def joined(messages: list[Arrays], field: int, dtype: type) -> np.ndarray:
-    """One array of every message, end to end."""
-    return np.concatenate([np.empty(0, dtype), *(message[field] for message in messages)])
+    return ((hashes >> 32) * np.uint64(owners) >> 32).view(np.int64)
 
 
 def spans_by_document(
@@ -113,33 +121,8 @@ def spans_by_document(
     )
 
 
-def _messages(sender: int, addressed: list[tuple[int, Arrays]]) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "recipient": [recipient for recipient, _ in addressed],
-            "sender": [sender] * len(addressed),
-            "arrays": [_packed(arrays) for _, arrays in addressed],
-        }
-    )
-
-
-def _opened(messages: pa.Table) -> tuple[list[int], list[Arrays]]:
-    senders = messages["sender"].to_numpy()
-    order = np.argsort(senders)
-    return senders[order].tolist(), [_unpacked(messages["arrays"][i].as_py()) for i in order]
-
-
-def _packed(arrays: Arrays) -> bytes:
-    return b"".join(
-        struct.pack(_HEADER, array.dtype.char.encode(), len(array)) + array.tobytes()
-        for array in arrays
-    )
-
-
-def _unpacked(data: bytes) -> Arrays:
-    arrays, done = [], 0
-    while done < len(data):
-        kind, length = struct.unpack_from(_HEADER, data, done)
-        arrays.append(np.frombuffer(data, kind.decode(), length, done + _HEADER_BYTES).copy())
-        done += _HEADER_BYTES + arrays[-1].nbytes
-    return arrays
+def _messages(sender: int, parcels: Parcels) -> pa.RecordBatch:
+    recipients, entries, bounds = parcels
+    columns = recipients, np.full(len(recipients), sender), to_binaries(entries, bounds)
+    messages = pa.record_batch(list(columns), ["recipient", "sender", "entries"])
+    return messages.filter(np.diff(bounds) > 0)

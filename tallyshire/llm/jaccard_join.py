@@ -15,7 +15,7 @@ A large group is cut into blocks, and each pair of blocks is a task's worth of w
 never leave that task: it returns each row's number of links and one row that it is connected to.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -39,7 +39,7 @@ from tallyshire.llm.arrays import (
     to_lists,
 )
 from tallyshire.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, matching, store, text_bytes
-from tallyshire.llm.exchange import BLOCK_BYTES, Arrays, by_owner, inquire, joined, owner_of
+from tallyshire.llm.exchange import BLOCK_BYTES, Arrays, Parcels, inquire, owner_of
 from tallyshire.llm.sparse_product import Incidence, component_roots, overlaps
 from tallyshire.llm.texts import chunks, words
 from tallyshire.operators.graph import connected_components
@@ -48,8 +48,8 @@ from tallyshire.operators.lookup import as_lookup
 # A block holds about this many entries, with each row counting for some more than its own.
 BLOCK_ENTRIES = 2**19
 _ROW_ENTRIES = 512
-# An entry is the top 48 bits of a shingle's hash, above a row of a block or a count.
-_LOW = np.uint64(0xFFFF)
+# An entry is the top 48 bits of a shingle's hash, above a row of a block or a marked count.
+_LOW, _COUNTED = np.uint64(0xFFFF), np.uint64(0x8000)
 _TILE = ("leader", "low", "high")
 
 
@@ -117,37 +117,38 @@ class _ShingleCount:
     n: int
     least: Fraction
     owners: int
+    question_type = np.dtype("<u8")
+    reply_type = np.dtype([("entry", "<u8"), ("total", "<u4")])
     schema = f"""{KEY_SCHEMA}, n_shingles bigint, n_shared bigint,
         node string, shared binary, prefix array<bigint>"""
 
-    def ask(self, block: pa.RecordBatch) -> tuple[Arrays, Iterable[tuple[int, Arrays]]]:
+    def ask(self, block: pa.RecordBatch) -> tuple[Arrays, Parcels]:
         parts = [_shingle_sets(chunk["text"], self.n) for chunk in chunks([block])]
         shingles, sizes = map(np.concatenate, zip(*parts))
         entries = np.sort(shingles & ~_LOW | row_of_each(bounds_of(sizes)).view(np.uint64))
         entries = entries[opens_run(entries)]
         starts, counts = runs(entries >> 16)
         sent, many = entries[starts], counts > 1
-        sent[many] = sent[many] & ~_LOW | counts[many].view(np.uint64)
-        questions = by_owner(owner_of(sent, self.owners), sent, many)
-        return (sizes, entries[many.repeat(counts)]), questions
-
-    def answer(self, questions: list[Arrays]) -> Iterable[Arrays]:
-        sent, many = map(np.concatenate, zip(*questions))
-        counted = np.sort(np.where(many, sent, sent & ~_LOW | 1))
-        starts, _ = runs(counted >> 16)
-        totals = np.add.reduceat(counted & _LOW, starts).clip(max=2**32 - 1).astype(np.uint32)
-        shared = np.append(counted[starts[totals > 1]] >> 16, ~np.uint64(0))
-        totals = totals[totals > 1]
-        for sent, many in questions:
-            place = np.searchsorted(shared, sent >> 16)
-            lone = (shared[place] == sent >> 16) & ~many
-            yield sent[lone], totals[place[lone]], totals[place[many]]
-
-    def settle(self, keys: pa.Table, kept: Arrays, answers: list[Arrays]) -> pa.Table:
-        sizes, at_home = kept
-        entries = np.append(joined(answers, 0, np.uint64), at_home)
-        home_totals = joined(answers, 2, np.uint32).repeat(runs(at_home >> 16)[1])
-        totals = np.append(joined(answers, 1, np.uint32), home_totals)
+        sent[many] = sent[many] & ~_LOW | _COUNTED | (counts[many] - 1).view(np.uint64)
+        kept = sizes, entries[many.repeat(counts)]
+        return kept, Parcels.by_owner(owner_of(sent, self.owners), sent)
+
+    def answer(self, questions: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        entries = np.sort(questions)
+        starts, totals = runs(entries >> 16)
+        further = np.where(entries & _COUNTED, entries & _COUNTED - 1, 0).view(np.int64)
+        totals = (totals + np.add.reduceat(further, starts)).clip(max=2**32 - 1)
+        shared = np.append(entries[starts[totals > 1]] >> 16, ~np.uint64(0))
+        place = np.searchsorted(shared, questions >> 16)
+        is_shared = shared[place] == questions >> 16
+        replies = questions[is_shared], totals[totals > 1][place[is_shared]]
+        return np.rec.fromarrays(replies, self.reply_type), bounds_of(is_shared)[bounds]
+
+    def settle(self, keys: pa.Table, kept: Arrays, replies: np.ndarray) -> pa.Table:
+        (sizes, at_home), counted = kept, replies["entry"] & _COUNTED > 0
+        entries = np.append(replies["entry"][~counted], at_home)
+        home_totals = replies["total"][counted].repeat(runs(at_home >> 16)[1])
+        totals = np.append(replies["total"][~counted], home_totals)
         rows, shingles = (entries & _LOW).view(np.int64), (entries >> 16).view(np.int64)
 
         n_shared = np.bincount(rows, minlength=len(sizes))

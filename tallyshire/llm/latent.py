@@ -12,19 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyshire.llm.arrays import bounds_of, ranges, row_of_each, runs
-from tallyshire.llm.texts import chunks, encoded
+from tallyshire.llm.arrays import bounds_of, from_binaries, ranges, row_of_each, runs
+from tallyshire.llm.texts import chunks
 
 SEGMENT_TERMS = 16
 _SLAB_CELLS = 2**13
 
 
-def decode(coded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The term numbers of coded texts end to end, and the bounds of each text."""
-    texts = encoded(coded)
-    return np.frombuffer(b"".join(texts), np.int32), bounds_of([len(text) // 4 for text in texts])
-
-
 class Passages(NamedTuple):
     """``segments`` of term numbers, and per passage its first segment, text and first term."""
 
@@ -82,7 +76,7 @@ def summed(coded: DataFrame, part: Callable, shape: tuple[int, ...]) -> np.ndarr
     def add_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for chunk in chunks(batches, 2**21):
-            total += part(*decode(chunk["text"]))
+            total += part(*from_binaries(chunk["text"], np.int32))
         if total.any():
             starts = range(0, total.size, _SLAB_CELLS)
             slabs = [total.ravel()[start : start + _SLAB_CELLS].tobytes() for start in starts]

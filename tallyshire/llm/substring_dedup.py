@@ -5,7 +5,7 @@ reveals the windows that may repeat: no other window can. The second sends core
 those, 128 bits together, which verifies them and finds the first document to hold each.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,12 +27,10 @@ from tallyshire.llm.exchange import (
     BLOCK_BYTES,
     SPANS_SCHEMA,
     Arrays,
-    by_owner,
+    Parcels,
     inquire,
-    joined,
     owner_of,
     spans_by_document,
-    split_like,
 )
 from tallyshire.llm.recompression import name_windows
 from tallyshire.llm.texts import Words, chunks, encoded, words
@@ -75,9 +73,11 @@ class _SharedCores:
 
     window: int
     owners: int
+    question_type = np.dtype([("core", "<u4"), ("stretch", "<u4")])
+    reply_type = np.dtype("<u4")
     schema = SPANS_SCHEMA
 
-    def ask(self, block: pa.RecordBatch) -> tuple[Arrays, Iterable[tuple[int, Arrays]]]:
+    def ask(self, block: pa.RecordBatch) -> tuple[Arrays, Parcels]:
         parts = []
         for chunk in chunks([block], _CHUNK_BYTES):
             split = words(chunk["text"])
@@ -87,20 +87,19 @@ class _SharedCores:
             parts.append((cores[opens], opens, np.diff(bounds)))
         cores, opens, counts = map(np.concatenate, zip(*parts))
         distinct, repeated = _find_repeats(cores)
-        owners = owner_of(cores[distinct], self.owners)
-        questions = by_owner(owners, cores[distinct].astype(np.uint32), distinct.astype(np.uint32))
-        return (bounds_of(counts), np.packbits(opens), np.packbits(repeated)), questions
+        questions = np.rec.fromarrays([cores[distinct], distinct], self.question_type)
+        kept = bounds_of(counts), np.packbits(opens), np.packbits(repeated)
+        return kept, Parcels.by_owner(owner_of(cores[distinct], self.owners), questions)
 
-    def answer(self, questions: list[Arrays]) -> Iterable[Arrays]:
-        _, repeated = _find_repeats(joined(questions, 0, np.uint64) << 32)
-        for (_, stretches), shared in zip(questions, split_like(repeated, questions)):
-            yield (stretches[shared],)
+    def answer(self, questions: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, repeated = _find_repeats(questions["core"].astype(np.uint64) << 32)
+        return questions["stretch"][repeated], bounds_of(repeated)[bounds]
 
-    def settle(self, keys: pa.Table, kept: Arrays, answers: list[Arrays]) -> pa.Table:
+    def settle(self, keys: pa.Table, kept: Arrays, replies: np.ndarray) -> pa.Table:
         bounds, opens, repeated = kept
         edges = np.append(np.flatnonzero(np.unpackbits(opens)), bounds[-1])
         repeated = np.unpackbits(repeated)
-        repeated[joined(answers, 0, np.uint32)] = True
+        repeated[replies] = True
         shared = np.flatnonzero(repeated)
         return spans_by_document(keys, bounds, edges[shared], edges[shared + 1])
 
@@ -111,9 +110,11 @@ class _EarlierWindows:
 
     window: int
     owners: int
+    question_type = np.dtype([("whole", "<u8"), ("core", "<u8"), ("id", "<i8")])
+    reply_type = np.dtype(bool)
     schema = SPANS_SCHEMA
 
-    def ask(self, block: pa.RecordBatch) -> tuple[Arrays, Iterable[tuple[int, Arrays]]]:
+    def ask(self, block: pa.RecordBatch) -> tuple[Arrays, Parcels]:
         parts = [self._name_suspects(chunk) for chunk in chunks([block], _CHUNK_BYTES)]
         cores, fringes, word_counts = map(np.concatenate, zip(*parts))
         bounds = bounds_of(word_counts)
@@ -124,17 +125,16 @@ class _EarlierWindows:
         whole = combine(cores, fringes)
         group, distinct, least = _least_ids(whole, cores, ids)
         kept = bounds, starts, lengths, group, np.packbits(ids > least[group])
-        owners = owner_of(whole[distinct], self.owners)
-        return kept, by_owner(owners, whole[distinct], cores[distinct], least)
+        questions = np.rec.fromarrays([whole[distinct], cores[distinct], least], self.question_type)
+        return kept, Parcels.by_owner(owner_of(whole[distinct], self.owners), questions)
 
-    def answer(self, questions: list[Arrays]) -> Iterable[Arrays]:
-        whole, cores, ids = map(np.concatenate, zip(*questions))
-        group, _, least = _least_ids(whole, cores, ids)
-        return zip(split_like(ids > least[group], questions))
+    def answer(self, questions: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        group, _, least = _least_ids(questions["whole"], questions["core"], questions["id"])
+        return questions["id"] > least[group], bounds
 
-    def settle(self, keys: pa.Table, kept: Arrays, answers: list[Arrays]) -> pa.Table:
+    def settle(self, keys: pa.Table, kept: Arrays, replies: np.ndarray) -> pa.Table:
         bounds, starts, lengths, group, seen_here = kept
-        seen = joined(answers, 0, bool)[group] | (np.unpackbits(seen_here, count=len(group)) > 0)
+        seen = replies[group] | (np.unpackbits(seen_here, count=len(group)) > 0)
         removed = ranges(starts, lengths)[seen]
         return spans_by_document(keys, bounds, removed, removed + self.window)
 

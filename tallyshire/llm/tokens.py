@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallyshire.llm.arrays import bounds_of, ranges
+from tallyshire.llm.arrays import bounds_of, ranges, to_binaries
 from tallyshire.llm.corpus import keyed_texts
 from tallyshire.llm.texts import chunks, encoded
 
@@ -73,8 +73,7 @@ class WordwiseEncoder:
         """The ids of all texts end to end, and the bounds of each text's ids."""
         data, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
         cuts = self._cuts(texts, data, text_bounds)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        parts = to_binaries(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
         packed = self._packed_ids(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         which = parts.indices.to_numpy()
@@ -126,14 +125,12 @@ def _cut_pieces(
         piece = ranges(np.zeros_like(counts), counts)
         end = totals[row] - (counts[row] - 1 - piece) * max_tokens
         start = np.maximum(end - max_tokens, 0)
-        buffers = [None, pa.py_buffer(4 * bounds_of(end - start)), pa.py_buffer(ids)]
-        packed = pa.Array.from_buffers(pa.large_binary(), len(row), buffers)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(row),
                 "piece": piece.astype(np.int32),
                 "start": start,
                 "length": end - start,
-                "ids": packed.cast(pa.binary()),
+                "ids": to_binaries(ids, bounds_of(end - start)),
             }
         )
