@@ -11,8 +11,10 @@ steps keep it small:
    follows from their size (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search",
    2007). They are multiplied only in the group of such a shingle's leading row.
 
-A large group is cut into blocks, and each pair of blocks is a task's worth of work. Pairs of rows
-never leave that task: it returns each row's number of links and one row that it is connected to.
+A large group is cut into blocks, and a tile, a pair of blocks, is a bounded piece of work. Pairs of
+rows never leave it: it returns each row's number of links and one row that it is connected to.
+Unless links are to be counted, every block first meets only its group's first one. That connects
+most of a group of near copies in linear time, and only the rest is multiplied with all blocks.
 """
 
 from collections.abc import Iterator
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 from tallyshire.llm.arrays import (
     bounds_of,
     combine,
+    from_binaries,
     from_lists,
     opens_run,
     ranges,
@@ -57,16 +60,18 @@ def jaccard_components(
     docs: DataFrame,
     n: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     block_bytes: int = BLOCK_BYTES,
     block_entries: int = BLOCK_ENTRIES,
 ) -> DataFrame:
     """Link documents whose sets of ``n``-word shingles are at least ``threshold`` similar.
 
     Words are split at ASCII white space, with A-Z in lower case, and a text of fewer than ``n``
-    words is one shingle. Returns per row its key, ``n_shingles``, ``n_links``, ``component_id``
-    (the least id that links lead to, its own included) and ``is_first`` (whether its key is the
-    component's least). A null or wordless text links with nothing, not even with another such.
-    Repeated rows link like any copies, and a null id comes after all others.
+    words is one shingle. Returns per row its key, ``n_shingles``, ``component_id`` (the least id
+    that links lead to, its own included), ``component_size`` and ``is_first`` (whether its key is
+    the component's least). ``count_links`` adds ``n_links``, whose cost grows with the square of a
+    group of distinct near copies. A null or wordless text links with nothing, not even another
+    such. Repeated rows link like any copies, and a null id comes after all others.
     """
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be at least 1, and threshold above 0 and at most 1")
@@ -81,22 +86,22 @@ def jaccard_components(
         .groupBy("node")
         .agg(F.count("*").alias("weight"), F.min(key).alias("first"), *alike)
     )
-    tiles = _tiles(rows, least, block_entries).repartition(*_TILE).sortWithinPartitions(*_TILE)
-    schema = "node string, neighbour string, n_links bigint"
-    links = store(tiles.mapInArrow(partial(_multiply_tiles, least), schema))
-
-    return described.join(as_lookup(_linked_rows(rows, links, least)), "node", "left").select(
+    linked = as_lookup(_linked_rows(rows, least, count_links, block_entries))
+    # Most documents have no node, and a null key would put them all into one partition.
+    described = described.withColumn("node", F.coalesce("node", F.concat_ws(" ", *KEY)))
+    return described.join(linked, "node", "left").select(
         *KEY,
         "n_shingles",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
         (F.coalesce("first", key) == key).alias("is_first"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs``, with all its columns, less all but the first row of each `jaccard_components`."""
-    linked = store(jaccard_components(docs, n, threshold).where("n_links > 0"))
+    linked = store(jaccard_components(docs, n, threshold).where("component_size > 1"))
     firsts = matching(docs, linked.where("is_first"), "left_semi")
     return matching(docs, linked, "left_anti").union(firsts.dropDuplicates(["doc_id", "text"]))
 
@@ -184,31 +189,86 @@ def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], np.diff(bounds_of(distinct)[bounds_of(counts)])
 
 
-def _tiles(rows: DataFrame, least: Fraction, block_entries: int) -> DataFrame:
-    """Each row once for every pair of blocks, in each of its groups, that it takes part in."""
-    postings = rows.select("node", "n_shingles", "n_shared", F.explode("prefix").alias("shingle"))
+def _linked_rows(
+    rows: DataFrame, least: Fraction, count_links: bool, block_entries: int
+) -> DataFrame:
+    """Per row with links: how many each document has, and its component's size and first key."""
+
+    def blocks(counted: Column) -> Column:
+        entries = F.when(counted, F.col("n_shared") + _ROW_ENTRIES).otherwise(0)
+        return F.ceil(F.sum(entries) / block_entries)
+
+    def dealt(number: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.expr(number))
+
+    members = _group_members(rows, least)
+    sizes = store(members.groupBy("leader").agg(blocks(F.lit(True)).alias("blocks")))
+    placed = members.join(as_lookup(sizes), "leader").withColumn("block", dealt("blocks"))
+    seekers = F.col("blocks") if count_links else F.lit(1)
+    links = _links(placed.withColumn("seekers", seekers), rows, least)
+    labelled = _components(rows, links, least)
+
+    if not count_links and not sizes.where("blocks > 1").isEmpty():
+        doubts = store(_with_doubts(placed.where("blocks > 1").drop("blocks"), labelled, least))
+        seekers, others = blocks(F.col("in_doubt")), blocks(~F.col("in_doubt"))
+        sizes = doubts.groupBy("leader").agg(
+            seekers.alias("seekers"), (seekers + others).alias("blocks")
+        )
+        later = F.col("seekers") + dealt("blocks - seekers")
+        placed = doubts.join(as_lookup(sizes.where("seekers > 0")), "leader").withColumn(
+            "block", F.when(F.col("in_doubt"), dealt("seekers")).otherwise(later)
+        )
+        if not (more := _links(placed, rows, least)).isEmpty():
+            labelled = _components(rows, links.union(more), least)
+
+    whole = labelled.groupBy("component").agg(
+        F.min("first").alias("first"), F.sum("weight").alias("component_size")
+    )
+    return labelled.select("node", "n_links", "component").join(as_lookup(whole), "component")
+
+
+def _group_members(rows: DataFrame, least: Fraction) -> DataFrame:
+    """Each row once per ``leader`` of a prefix shingle that it shares, with all its ``leaders``."""
+    sized = "node", "n_shingles", "n_shared"
+    postings = rows.select(*sized, F.explode("prefix").alias("shingle"))
     smallest, largest = F.min("n_shingles"), F.max("n_shingles")
     sizes_agree = _similar(smallest, smallest + largest, least)
     may_link = (F.count("*") > 2) | ((F.count("*") == 2) & sizes_agree)
     leaders = postings.groupBy("shingle").agg(
         F.when(may_link, F.min(F.xxhash64("node"))).alias("leader")
     )
-    members = store(
-        postings.join(as_lookup(leaders.where("leader IS NOT NULL")), "shingle")
-        .groupBy("node", "n_shared")
-        .agg(F.collect_set("leader").alias("leaders"))
-    ).withColumn("leader", F.explode("leaders"))
-    sizes = members.groupBy("leader").agg(
-        F.ceil(F.sum(F.col("n_shared") + _ROW_ENTRIES) / block_entries).alias("blocks")
+    led = postings.join(as_lookup(leaders.where("leader IS NOT NULL")), "shingle")
+    members = store(led.groupBy(*sized).agg(F.collect_set("leader").alias("leaders")))
+    return members.withColumn("leader", F.explode("leaders"))
+
+
+def _with_doubts(members: DataFrame, labelled: DataFrame, least: Fraction) -> DataFrame:
+    """Mark the members outside their group's main component that their size lets link at all."""
+    members = members.join(labelled.select("node", "component"), "node", "left")
+    parts = members.groupBy("leader", "component").agg(
+        F.count("component").alias("count"), F.min("n_shingles").alias("smallest")
+    )
+    groups = parts.groupBy("leader").agg(
+        F.max_by("component", "count").alias("main"), F.min("smallest").alias("smallest")
     )
-    return (
-        members.join(as_lookup(sizes), "leader")
-        .join(rows.select("node", "weight", "n_shingles", "shared"), "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+    apart = F.coalesce(F.col("component") != F.col("main"), F.lit(True))
+    can_link = _similar(F.col("n_shared"), F.col("n_shingles") + F.col("smallest"), least)
+    return members.join(as_lookup(groups), "leader").withColumn("in_doubt", apart & can_link)
+
+
+def _links(placed: DataFrame, rows: DataFrame, least: Fraction) -> DataFrame:
+    """Multiply the first ``seekers`` of each group's ``blocks`` with all of them."""
+    partners = F.expr("explode(sequence(0, if(block < seekers, blocks, seekers) - 1)) AS partner")
+    tiles = (
+        placed.join(rows.select("node", "weight", "shared"), "node")
+        .select("*", partners)
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select(*_TILE, "block", "node", "weight", "n_shingles", "shared", "leaders")
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE)
     )
+    schema = "node string, neighbour string, n_links bigint"
+    return store(tiles.mapInArrow(partial(_multiply_tiles, least), schema))
 
 
 def _multiply_tiles(least: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,10 +285,9 @@ def _multiply_tiles(least: Fraction, batches: Iterator[pa.RecordBatch]) -> Itera
 def _multiply(
     tile: pa.RecordBatch, leader: int, low: int, high: int, least: Fraction
 ) -> pa.RecordBatch:
-    block, sizes, n_shared, weights = (
-        tile[name].to_numpy() for name in ("block", "n_shingles", "n_shared", "weight")
-    )
-    shingles = np.frombuffer(b"".join(tile["shared"].to_pylist()), np.int64), bounds_of(n_shared)
+    block, sizes, weights = (tile[name].to_numpy() for name in ("block", "n_shingles", "weight"))
+    shingles = from_binaries(tile["shared"], np.int64)
+    n_shared = np.diff(shingles[1])
     leaders, bounds = from_lists(tile["leaders"])
     earlier = leaders[leaders < leader], bounds_of(leaders < leader)[bounds]
 
@@ -259,17 +318,16 @@ def _take(matrix: Incidence, rows: np.ndarray) -> Incidence:
     return columns[ranges(bounds[rows], lengths)], bounds_of(lengths)
 
 
-def _linked_rows(rows: DataFrame, links: DataFrame, least: Fraction) -> DataFrame:
-    """Per row with links: how many each of its documents has, and its component's first key."""
+def _components(rows: DataFrame, links: DataFrame, least: Fraction) -> DataFrame:
+    """The rows that have links, if only among their own documents, each with its ``component``."""
     among_themselves = _similar(F.col("n_shared"), 2 * F.col("n_shingles"), least)
     own = F.when(among_themselves, F.col("weight") - 1).alias("n_links")
+    sums = (F.sum(name).alias(name) for name in ("weight", "n_links"))
     counted = (
-        rows.select("node", "first", own)
+        rows.select("node", "first", "weight", own)
         .unionByName(links.drop("neighbour"), allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.min("first").alias("first"), F.sum("n_links").alias("n_links"))
+        .agg(F.min("first").alias("first"), *sums)
         .where("n_links > 0")
     )
-    labelled = store(connected_components(counted, links.drop("n_links")))
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-    return labelled.drop("first").join(as_lookup(firsts), "component").drop("component")
+    return store(connected_components(counted, links.drop("n_links")))

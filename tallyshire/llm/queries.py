@@ -62,10 +62,10 @@ def repeated_words_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its component and links at 85% Jaccard similarity of 4-word shingles."""
+    """Per document: its component at 85% Jaccard similarity of 4-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
     found = jaccard_components(docs, n=4, threshold=0.85)
-    return found.select("doc_id", "n_shingles", "component_id", "n_links")
+    return found.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

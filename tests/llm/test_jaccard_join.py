@@ -5,11 +5,11 @@ import random
 import numpy as np
 import pytest
 
-from tallyshire.llm import sparse_product
+from tallyshire.llm import jaccard_join, sparse_product
 from tallyshire.llm.arrays import bounds_of
 from tallyshire.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tests.llm import brute_force
-from tests.llm.corpora import as_docs, repetitive_corpus
+from tests.llm.corpora import as_docs, edited, prose, repetitive_corpus
 from tests.support.compare import assert_rows
 from tests.support.spark import AS_IF_LARGE, settings
 
@@ -28,7 +28,7 @@ def test_the_product_in_dense_and_sparse_panels_is_the_plain_one(monkeypatch):
 def test_groups_cut_into_many_blocks_give_the_links_of_all_pairs(spark):
     rows = repetitive_corpus(seed=0)
     with settings(spark, AS_IF_LARGE):
-        found = jaccard_components(as_docs(spark, rows), 4, 0.85, 20_000, block_entries=5000)
+        found = jaccard_components(as_docs(spark, rows), 4, 0.85, True, 20_000, block_entries=5000)
         assert_rows(found.select(*RESULT), brute_force.jaccard(rows, 4, "0.85"))
 
 
@@ -36,10 +36,29 @@ def test_groups_cut_into_many_blocks_give_the_links_of_all_pairs(spark):
 def test_short_texts_of_few_words_with_many_pairs_on_the_threshold(spark, n, threshold):
     draw = random.Random(n)
     rows = [(at, " ".join(draw.choices("abcdefghijklmn", k=at % 12))) for at in range(300)]
-    found = jaccard_components(as_docs(spark, rows), n, float(threshold), 2000, 15_000)
+    found = jaccard_components(as_docs(spark, rows), n, float(threshold), True, 2000, 15_000)
     assert_rows(found.select(*RESULT), brute_force.jaccard(rows, n, threshold))
 
 
+def test_components_are_the_same_when_connected_rows_are_not_compared(spark):
+    draw = random.Random(5)
+    rows = [(at, " ".join(draw.sample("abcdefghijklmnop", 8))) for at in range(900)]
+    found = jaccard_components(as_docs(spark, rows), 1, 0.75, block_entries=20_000)
+    expected = [(row[0], row[3]) for row in brute_force.jaccard(rows, 1, "0.75")]
+    assert_rows(found.select("doc_id", "component_id"), expected)
+
+
+def test_a_large_group_of_near_copies_is_joined_in_linear_work(spark, monkeypatch):
+    draw, tiles = random.Random(0), spark.sparkContext.accumulator(0)
+    base, multiply = prose(draw, 400), jaccard_join._multiply
+    monkeypatch.setattr(jaccard_join, "_multiply", lambda *tile: tiles.add(1) or multiply(*tile))
+    docs = as_docs(spark, [(at, " ".join(edited(draw, base, 2))) for at in range(3000)])
+    found = jaccard_components(docs, block_entries=45_000)
+    assert_rows(found.select("component_id", "component_size").distinct(), [(0, 3000)])
+    # The 3,000 rows make 60 blocks, which have 1,830 pairs in every group that holds them all.
+    assert tiles.value < 600
+
+
 def test_one_row_of_each_chain_stays_and_so_do_all_empty_texts(spark):
     chain = [(10 + at, " ".join(map(str, range(at, at + 14)))) for at in range(6)]
     others = [(1, "twice"), (1, "twice"), (None, "Twice"), (2, ""), (3, ""), (4, None), (10, "too")]
