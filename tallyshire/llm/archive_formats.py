@@ -136,7 +136,8 @@ def _as_warc(header: dict[str, str], content: bytes, origin: str) -> Record:
     identifier = uuid.uuid5(uuid.NAMESPACE_URL, f"{origin} {header['url']} {payload_digest}")
     fields = {"WARC-Record-ID": f"<{identifier.urn}>", "WARC-Date": header["date"]}
     if header["url"].startswith("filedesc://"):
-        return Record({"WARC-Type": "warcinfo", **fields, "Content-Type": "text/plain"}, b"", content)
+        fields = {"WARC-Type": "warcinfo", **fields, "Content-Type": "text/plain"}
+        return Record(fields, b"", content)
     fields |= {
         "WARC-Target-URI": header["url"],
         "WARC-Payload-Digest": payload_digest,

@@ -64,7 +64,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int | None
 
 def measure_recall(index: DataFrame, queries: DataFrame, k: int, beam: int = 96) -> float:
     """The share of the true ``k`` nearest that `search_index` finds; 1 if there are none."""
-    found = search_index(index, queries, k, beam).select("query_id", "vec_id", F.lit(1).alias("hit"))
+    found = search_index(index, queries, k, beam).selectExpr("query_id", "vec_id", "1 AS hit")
     true = search_index(index, queries, k, None).join(found, ["query_id", "vec_id"], "left")
     return true.selectExpr("coalesce(try_divide(count(hit), count(*)), 1.0D)").first()[0]
 

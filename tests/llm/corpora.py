@@ -36,7 +36,8 @@ def repetitive_corpus(seed: int) -> list[tuple]:
     texts += [prose(draw, draw.randrange(40)) + passage + prose(draw, 9) for _ in range(45)]
     texts += [edited(draw, base, draw.randrange(5)) for _ in range(40)]
     texts += [long + long[100:190], long[-70:], edited(draw, long, 300)]
-    texts += [["a"] * 300, ["a"] * 14, ["a", "b"] * 200, ["b", "a"] * 150, ["x" * 3000], ["x" * 999]]
+    texts += [["a"] * 300, ["a"] * 14, ["a", "b"] * 200, ["b", "a"] * 150]
+    texts += [["x" * 3000], ["x" * 999]]
     draw.shuffle(texts)
     twice, nameless = " ".join(prose(draw, 90)), " ".join(prose(draw, 90))
     return [

@@ -52,7 +52,7 @@ def test_recall_with_uneven_lengths_a_tight_cluster_and_a_third_of_copies(spark)
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -5.0]), (2, [2.0, -5.0]), (4, [-1.0, 0.0])]
+    usable = [(1, [1.0, 0.0]), (3, [2.0, 5.0]), *[(2, [2.0, -5.0])] * 2, (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     others = [(None, [9.0, 9.0]), (5, [3.0]), (6, [2.0]), *enumerate(unusable, 10)]
     vectors = as_vectors(spark, usable + others)

@@ -41,7 +41,8 @@ def test_encoding_word_by_word_changes_no_id(encoder, texts):
 
 
 def test_the_sequences_hold_exactly_the_pieces_of_every_document(spark):
-    rows, tokenizer = repetitive_corpus(seed=0), Tokenizer.from_str(definition_of(DEFAULT_TOKENIZER))
+    rows = repetitive_corpus(seed=0)
+    tokenizer = Tokenizer.from_str(definition_of(DEFAULT_TOKENIZER))
     expected = []
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]

@@ -34,10 +34,11 @@ def parsed(*parts: bytes) -> list:
 @pytest.mark.parametrize("version", [1, 2])
 def test_both_versions_give_the_same_records_whatever_the_content_looks_like(version):
     decoy = b"\xff\r\n\r\nWARC/1.1\r\n" + b"".join(arc(version))
-    captures = ("http://x.example/a b/é", "19961104142103", HEAD + decoy), ("dns:x", "20000229", b"")
+    captures = [("http://x.example/a b/é", "19961104142103", HEAD + decoy)]
+    captures.append(("dns:x", "20000229", b""))
     info, page, lookup = records = parsed(*arc(version, *captures))
 
-    assert [record.fields["WARC-Type"] for record in records] == ["warcinfo", "response", "resource"]
+    assert [fields["WARC-Type"] for fields, *_ in records] == ["warcinfo", "response", "resource"]
     assert page[1:] == (HEAD, decoy) and info.payload.startswith(b"%d 0" % version)
     assert page.fields["WARC-Target-URI"] == "http://x.example/a%20b/%C3%A9"
     assert page.fields["WARC-Date"] == "1996-11-04T14:21:03Z"
