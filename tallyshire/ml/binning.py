@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +12,9 @@ from tallyshire.ml.scaling import MinMaxScale
 # A feature's range is counted in under 900 slots: a millionth of it wide at the lower end, and
 # from there on 1.6% wider each.
 _SLOT = "floor(64 * log1p(1e6 * scaled))"
-# Whole numbers below this have a slot each. A feature that mostly holds such is a count.
-COUNT_LIMIT = 1000
+# Whole numbers below this have a slot each. A feature that mostly holds such is a count, provided
+# that its values recur: a bin of a single row is missing from a third of the bootstrap samples.
+COUNT_LIMIT, COUNT_ROWS_PER_VALUE = 1000, 4
 
 
 def split_candidates(
@@ -27,22 +29,26 @@ def split_candidates(
     instead, so that one more of what it counts can change a prediction.
     """
     cells = ", ".join(f"'{name}', double({name}), {scale.expression(name)}" for name in features)
-    is_count = F.expr(f"value = rint(value) AND abs(value) < {COUNT_LIMIT}")
+    whole = F.expr(f"if(value = rint(value) AND abs(value) < {COUNT_LIMIT}, value, NULL) AS whole")
     slots = (
         frame.selectExpr(f"stack({len(features)}, {cells}) AS (feature, value, scaled)")
-        .groupBy("feature", F.expr(_SLOT), F.when(is_count, F.col("value")))
-        .agg(F.min("value"), F.max("value"), F.count("*"), F.count_if(is_count))
-        .collect()
+        .groupBy("feature", F.expr(_SLOT).alias("slot"), whole)
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows"))
+        .toArrow()
+        .to_pandas()
+        .sort_values("low")
     )
-    histograms = (sorted(slot[3:] for slot in slots if slot.feature == name) for name in features)
-    return [_thresholds(*np.array(histogram).T, bins) for histogram in histograms]
+    return [_thresholds(slots[slots.feature == name], bins) for name in features]
 
 
-def _thresholds(
-    lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, whole: np.ndarray, bins: int
-) -> np.ndarray:
+def _thresholds(slots: pd.DataFrame, bins: int) -> np.ndarray:
+    whole_rows = slots.rows[slots.whole.notna()].sum()
+    is_count = whole_rows > max(slots.rows.sum() / 2, COUNT_ROWS_PER_VALUE * len(slots))
+    if not is_count:
+        slots = slots.groupby("slot").agg({"low": "min", "high": "max", "rows": "sum"})
+    lows, highs, counts = slots[["low", "high", "rows"]].to_numpy().T
     cuts = (highs[:-1] + lows[1:]) / 2
-    if len(cuts) < bins or whole.sum() > counts.sum() / 2:
+    if is_count or len(cuts) < bins:
         return cuts
     by_rank = counts.cumsum()[:-1] / counts.sum()
     by_value = (cuts - lows[0]) / (highs[-1] - lows[0])
