@@ -11,11 +11,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyshire.llm.arrays import bounds_of, from_binaries, ranges, row_of_each, runs
 from tallyshire.llm.texts import chunks
 
 SEGMENT_TERMS = 16
+# The sums of more tasks than this are added in two steps.
+SUMS_PER_GROUP = 1024
 _SLAB_CELLS = 2**13
 
 
@@ -89,8 +92,12 @@ def summed(coded: DataFrame, part: Callable, shape: tuple[int, ...]) -> np.ndarr
         yield pa.record_batch({"start": batch["start"][:1], "cells": [total.tobytes()]})
 
     schema, result = "start bigint, cells binary", np.zeros(shape)
-    slabs = coded.mapInArrow(add_texts, schema).groupBy("start").applyInArrow(add_slabs, schema)
-    for start, cells in slabs.collect():
+    slabs = coded.mapInArrow(add_texts, schema)
+    if coded.rdd.getNumPartitions() > SUMS_PER_GROUP:
+        group = F.floor(F.spark_partition_id() / SUMS_PER_GROUP)
+        slabs = slabs.withColumn("group", group).groupBy("start", "group")
+        slabs = slabs.applyInArrow(add_slabs, schema)
+    for start, cells in slabs.groupBy("start").applyInArrow(add_slabs, schema).collect():
         result.reshape(-1)[start : start + _SLAB_CELLS] = np.frombuffer(cells)
     return result
 
