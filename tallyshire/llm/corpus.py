@@ -12,6 +12,7 @@ KEY = ("doc_id", "text_hash")
 KEY_SCHEMA = "doc_id bigint, text_hash bigint"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,7 +32,13 @@ def whole_text() -> Column:
 
 
 def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
-    """The key and the text of each row, and any ``more`` columns."""
+    """The key and the text of each row, and any ``more`` columns.
+
+    Unless the session states a size for Arrow batches, it is given a small one. At the default of
+    64 MB, the copies of a batch of texts take several hundred megabytes outside each heap.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),

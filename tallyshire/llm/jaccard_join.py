@@ -61,7 +61,7 @@ def jaccard_components(
     n: int = 5,
     threshold: float = 0.8,
     count_links: bool = False,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = BLOCK_BYTES // 2,
     block_entries: int = BLOCK_ENTRIES,
 ) -> DataFrame:
     """Link documents whose sets of ``n``-word shingles are at least ``threshold`` similar.

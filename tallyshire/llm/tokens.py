@@ -19,10 +19,10 @@ from tallyshire.llm.corpus import keyed_texts
 from tallyshire.llm.texts import chunks, encoded
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# A worker remembers the ids of this many short words, which takes about 100 MB.
-REMEMBERED_WORDS = 690_000
+# A worker remembers the ids of this many short words, which takes about 50 MB.
+REMEMBERED_WORDS = 340_000
 _REMEMBERED_WORD_BYTES = 32
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _LETTER, _OTHER_ASCII, _SPACE, _WIDE = range(4)
