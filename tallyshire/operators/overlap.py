@@ -13,28 +13,48 @@ def pairs_sharing_items(members: DataFrame) -> DataFrame:
     ``members`` has the columns ``owner`` and ``item``; the result has ``owner``, ``partner`` and
     the number of ``shared`` items.
 
-    A self-join on the item would pair everyone who holds a popular one. But owners with two items
-    in common also meet at the rarer of them, so no owner looks for partners through its busiest
-    item (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). That item is only looked up
-    afterwards, for the pairs already found.
+    A self-join on the item would pair everyone who holds a popular one. So an item counts as
+    crowded for an owner if it has more holders than the owner has items, and the cheaper side is
+    expanded (Chiba and Nishizeki, 1985). The larger of two owners finds the other through any one
+    item that is not crowded, or else through two crowded ones that both hold. Crowded items are
+    only counted afterwards, for the pairs already found.
     """
     members = materialise(members.distinct())
     holders = members.groupBy("item").count().where("count > 1")
     shared = materialise(members.join(as_lookup(holders), "item"))
+    sizes = shared.groupBy("owner").agg(F.count("*").alias("size"))
+    sized = shared.join(as_lookup(sizes), "owner")
+    crowded = sized.where("count > size").select("owner", "size", "item")
 
-    busiest = shared.groupBy("owner").agg(F.max(F.struct("count", "item"))["item"].alias("busiest"))
-    partners = shared.selectExpr("item", "owner AS partner")
-    met = (
-        shared.join(as_lookup(busiest), "owner")
-        .where("item != busiest")
-        .join(partners, "item")
-        .where("owner != partner")
-        .groupBy("owner", "partner", "busiest")
-        .agg(F.count("*").alias("rarer"))
-    )
-    holdings = shared.selectExpr("item AS busiest", "owner AS partner", "1 AS holds_busiest")
-    return (
-        met.join(holdings, ["busiest", "partner"], "left")
-        .selectExpr("owner", "partner", "rarer + coalesce(holds_busiest, 0) AS shared")
-        .where("shared >= 2")
+    direct = _meet(sized.where("count <= size"), sized, "item").withColumn("shared", F.lit(1))
+    followers = _followers(crowded)
+    indirect = _meet(followers, followers, "leader").withColumn("shared", F.lit(0))
+    met = materialise(_summed(direct.union(indirect)))
+
+    holdings = shared.selectExpr("item", "owner AS partner")
+    also_held = met.join(crowded, "owner").join(holdings, ["item", "partner"])
+    pairs = _summed(met.union(also_held.selectExpr("owner", "partner", "1"))).where("shared >= 2")
+    both_ways = "inline(array(struct(owner, partner), struct(partner AS owner, owner AS partner)))"
+    return pairs.selectExpr(both_ways, "shared")
+
+
+def _followers(crowded: DataFrame) -> DataFrame:
+    """Each owner once per ``leader``, the least holder of two crowded items that it shares."""
+    others = crowded.selectExpr("owner", "item AS other")
+    couples = crowded.join(others, "owner").where("item < other")
+    leaders = couples.groupBy("item", "other").agg(
+        F.when(F.count("*") > 1, F.min("owner")).alias("leader")
     )
+    led = couples.join(as_lookup(leaders.where("leader IS NOT NULL")), ["item", "other"])
+    return materialise(led.select("leader", "owner", "size").distinct())
+
+
+def _meet(owners: DataFrame, partners: DataFrame, at: str) -> DataFrame:
+    """The pairs that agree in the column ``at``, with the larger of the two as ``owner``."""
+    partners = partners.selectExpr(at, "owner AS partner", "size AS partner_size")
+    larger = "size > partner_size OR size = partner_size AND owner > partner"
+    return owners.join(partners, at).where(larger).select("owner", "partner")
+
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("owner", "partner").agg(F.sum("shared").alias("shared"))
