@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyshire.functions import quoted
 from tallyshire.runtime import materialise
 
-# As many salts as a bigint has bits, so that a set of them is cheap to aggregate.
-SALTS = 64
+# Salts are hashed to shuffle partitions, so it takes several for each to load them evenly.
+SALTS_PER_PARTITION = 8
 
 _SALT = "_salt"
 
@@ -29,9 +29,11 @@ def salted(frame: DataFrame) -> DataFrame:
     """Prepare a frame whose keys may repeat for `outer_merge`.
 
     Rows are salted by the partition they are in, which spreads even exact copies, and are then
-    materialised so that no lost executor can change the salts.
+    materialised so that no lost executor can change the salts. The number of salts follows the
+    session's shuffle partitions, so a hot key can use the whole cluster, and bounds a key's set.
     """
-    return materialise(frame.withColumn(_SALT, F.spark_partition_id() % SALTS))
+    salts = SALTS_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialise(frame.withColumn(_SALT, F.spark_partition_id() % salts))
 
 
 def outer_merge(keys: Sequence[str], frames: Sequence[DataFrame]) -> DataFrame:
@@ -52,17 +54,10 @@ def outer_merge(keys: Sequence[str], frames: Sequence[DataFrame]) -> DataFrame:
         .groupBy(*keys)
         .agg(
             *(F.expr(f"max({name}) AS {name}") for name in values),
-            *(F.expr(f"bit_or(shiftleft(1L, {name})) AS {name}") for name in repeating),
+            *(F.collect_set(name).alias(name) for name in repeating),
         )
     )
     for name, frame in repeating.items():
-        merged = _copy_to_salts(merged, name).join(frame, [*keys, _SALT], "left").drop(name, _SALT)
+        copies = merged.withColumn(_SALT, F.explode_outer(name)).drop(name)
+        merged = copies.join(frame, [*keys, _SALT], "left").drop(_SALT)
     return merged
-
-
-def _copy_to_salts(frame: DataFrame, bits: str) -> DataFrame:
-    """One copy of each row per bit set in the column ``bits``; a single unsalted one for null."""
-    candidates = f"""if(bit_count({bits}) > 1 OR {bits} < 0,
-        sequence(0, {SALTS - 1}), array(bit_count({bits} - 1)))"""
-    copies = frame.selectExpr("*", f"explode({candidates}) AS {_SALT}")
-    return copies.where(f"{bits} IS NULL OR bit_get({bits}, {_SALT}) = 1")

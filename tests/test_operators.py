@@ -16,12 +16,13 @@ from tallyshire.operators.encoding import fit_one_hot
 from tallyshire.operators.grid import complete_grid
 from tallyshire.operators.lookup import as_lookup
 from tallyshire.operators.matching import nearest_within_one_edit
-from tallyshire.operators.merge import SALTS, outer_merge, salted, stack_tagged
+from tallyshire.operators.merge import outer_merge, salted, stack_tagged
 from tallyshire.operators.overlap import pairs_sharing_items
 from tallyshire.operators.ranking import with_position, with_rank_from_top
 from tallyshire.operators.series import interpolate, unbroken_runs
 from tallyshire.operators.skew import join_many_to_many
 from tallyshire.operators.validation import failing, passing
+from tallyshire.runtime import materialise
 from tests.support.compare import assert_rows, rows_of
 from tests.support.spark import AS_IF_LARGE, plan_of, settings
 
@@ -50,13 +51,21 @@ def test_outer_merge_equals_a_chain_of_full_outer_joins(spark, unique, repeating
 
 
 def test_outer_merge_keeps_copies_of_one_row_spread_out(spark):
-    copies = spark.range(7000, numPartitions=SALTS + 6).selectExpr("1 AS k", "'same' AS v")
+    copies = spark.range(7000, numPartitions=70).selectExpr("1 AS k", "'same' AS v")
     merged = outer_merge(["k"], [spark.sql("SELECT 1 AS k, 2 AS u"), salted(copies)])
     per_task = Counter(rows_of(merged.select(F.spark_partition_id())))
     assert per_task.total() == 7000
     assert max(per_task.values()) < 7000 / 3
 
 
+def test_outer_merge_spreads_a_hot_key_further_on_a_larger_cluster(spark):
+    copies = spark.range(1500, numPartitions=150).selectExpr("1 AS k", "'same' AS v")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "211"}):
+        merged = outer_merge(["k"], [spark.sql("SELECT 1 AS k, 2 AS u"), salted(copies)])
+        per_task = Counter(rows_of(merged.select(F.spark_partition_id())))
+    assert per_task.total() == 1500 and len(per_task) > 90
+
+
 def test_stack_tagged_fills_absent_columns(spark):
     frames = {"left": spark.sql("SELECT 1 AS a"), "right": spark.sql("SELECT 2 AS b, 3 AS a")}
     stacked = stack_tagged(frames, "origin")
@@ -220,6 +229,21 @@ def test_an_item_held_by_everyone_does_not_pair_everyone(spark):
     assert rows_of(pairs_sharing_items(members).groupBy("shared").count()) == [(2, 100_000)]
 
 
+def test_owners_of_two_crowded_items_meet_only_if_they_share_both(spark, monkeypatch):
+    stored = []
+
+    def remember(frame):
+        stored.append(materialise(frame))
+        return stored[-1]
+
+    monkeypatch.setattr("tallyshire.operators.overlap.materialise", remember)
+    # Two owners sit in each cell of a grid, and hold its row and its column.
+    lines = "explode(array(id div 2 % 40, 40 + id div 80)) AS item"
+    pairs = pairs_sharing_items(spark.range(3200).selectExpr("id AS owner", lines))
+    assert_rows(pairs, [(owner, owner ^ 1, 2) for owner in range(3200)])
+    assert [frame.count() for frame in stored if "partner" in frame.columns] == [1600]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_the_pairs_of_a_hot_key_are_all_made_and_spread_over_the_tasks(spark, monkeypatch, how):
     monkeypatch.setattr("tallyshire.operators.skew.ROWS_PER_SALT", 2)
