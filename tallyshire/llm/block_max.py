@@ -3,11 +3,12 @@
 After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). The rows
 are cut into blocks, and each term records its largest weight in each block. That bounds the score
 of a whole block, so blocks are scored best bound first until no bound beats the k-th score.
+Only the blocks that hold a term are recorded for it, so the index grows with the postings alone.
 """
 
 import numpy as np
 
-from tallyshire.llm.arrays import bounds_of, ranges, row_of_each
+from tallyshire.llm.arrays import bounds_of, ranges, row_of_each, runs
 
 BLOCK_ROWS = 64
 
@@ -20,16 +21,20 @@ class BlockMaxIndex:
         cells = terms.astype(np.int64) * self.blocks + rows // BLOCK_ROWS
         order = np.argsort(cells, kind="stable")
         self.slots, self.weights = rows[order] % BLOCK_ROWS, weights[order]
-        self.cell_bounds = bounds_of(np.bincount(cells, minlength=size * self.blocks))
-        self.maxima = np.zeros((size, self.blocks))
-        np.maximum.at(self.maxima.reshape(-1), cells, weights)
+        starts, counts = runs(cells[order])
+        self.cells, self.cell_bounds = cells[order[starts]], bounds_of(counts)
+        self.term_bounds = np.searchsorted(self.cells, np.arange(size + 1) * self.blocks)
+        self.maxima = np.maximum.reduceat(self.weights, starts)
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows with the ``k`` best positive scores, and those; ties go to the earlier row."""
+        counts = self.term_bounds[terms + 1] - self.term_bounds[terms]
+        held = ranges(self.term_bounds[terms], counts)
         # Added up in the same order as the scores, so that rounding never takes one past its limit.
-        limits = np.add.accumulate(weights[:, None] * self.maxima[terms])[-1:].ravel()
+        products = weights.repeat(counts) * self.maxima[held]
+        limits = np.bincount(self.cells[held] % self.blocks, products)
         waiting = np.argsort(-limits, kind="stable")[: np.count_nonzero(limits)]
         rows, scores, step = np.empty(0, np.int64), np.empty(0), 8
         while len(waiting):
@@ -47,8 +52,9 @@ class BlockMaxIndex:
 
     def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         cells = (terms[:, None].astype(np.int64) * self.blocks + blocks).ravel()
-        counts = self.cell_bounds[cells + 1] - self.cell_bounds[cells]
-        postings = ranges(self.cell_bounds[cells], counts)
+        starts, ends = self.cell_bounds[np.searchsorted(self.cells, [cells, cells + 1])]
+        counts = ends - starts
+        postings = ranges(starts, counts)
         term, block = np.divmod(np.arange(len(cells)).repeat(counts), len(blocks))
         places = block * BLOCK_ROWS + self.slots[postings]
         products = weights[term] * self.weights[postings]

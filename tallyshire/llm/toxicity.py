@@ -4,6 +4,7 @@ Over all words, two texts are near if they share a language or a topic, and a fe
 among hundreds of other words. So the TF-IDF vectors are taken over the words and stems whose use
 goes with the label. One pass counts those terms in every text, document frequencies come from all
 documents, and each task searches its own copy of the index of a bounded number of examples.
+Near copies with one label count as one example in choosing the terms and in calibrating.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ from tallyshire.llm.corpus import (
     matching,
     store,
 )
+from tallyshire.llm.near_copies import near_copy_groups, sketch_texts
 from tallyshire.llm.texts import chunks, number_terms, terms_with_heads, with_stems
 
 TOXIC_FROM = 0.3
@@ -49,6 +51,8 @@ CALIBRATE_ONE_IN = 5
 # Beside the neighbours, the share of toxic examples votes with this weight.
 PRIOR_WEIGHT = 1.0
 
+_SKETCHES = f"{KEY_SCHEMA}, label int, sketch binary"
+_GROUPS = f"{KEY_SCHEMA}, label int, group bigint, has_copies boolean"
 _COUNTS = f"{KEY_SCHEMA}, terms array<int>, counts array<int>"
 _SCORES = f"""{KEY_SCHEMA}, score double,
     evidence array<struct<doc_id: bigint, label: int, cosine: double>>"""
@@ -56,10 +60,9 @@ _SCORES = f"""{KEY_SCHEMA}, score double,
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The bounds on labelled examples and on terms, which bound the index, and the voters."""
+    """The bound on labelled examples, which bounds the index, and the voters."""
 
     max_examples: int = 40_000
-    max_terms: int = 4096
     neighbours: int = 15
 
 
@@ -76,12 +79,14 @@ def score_toxicity(
     texts = keyed_texts(docs)
     calibrates = (F.xxhash64("doc_id") % CALIBRATE_ONE_IN == 0).alias("calibrates")
     sample = store(labelled_sample(texts, labels, settings.max_examples))
-    choosing = texts.join(F.broadcast(sample.where(~calibrates)), "doc_id").select("text", "label")
-    vocabulary, associations = _telling_terms(choosing.distinct(), settings.max_terms)
+    groups = _group_copies(texts.join(F.broadcast(sample), "doc_id"))
+    choosing = texts.join(F.broadcast(groups.where(~calibrates)), list(KEY))
+    vocabulary, associations = _telling_terms(choosing)
 
     counted = store(texts.mapInArrow(partial(_count_terms, vocabulary), _COUNTS))
-    examples = examples_of(counted, sample).select("*", calibrates).toArrow().sort_by("doc_id")
-    held_apart = examples.filter(pc.field("calibrates"))
+    grouped = examples_of(counted, sample).join(F.broadcast(groups.drop("label")), list(KEY))
+    examples = grouped.select("*", calibrates).toArrow().sort_by("doc_id")
+    held_apart = _one_per_group(examples.filter(pc.field("calibrates")))
     idf = _inverse_frequencies(counted, len(vocabulary))
     idf *= _adds_evidence(examples.filter(~pc.field("calibrates")), associations)
     voters = partial(_Voters, examples, idf, settings.neighbours)
@@ -95,10 +100,32 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC_FROM
     return matching(docs, rejected, "left_anti")
 
 
-def _telling_terms(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that most surely go with label 1, purest first, and the G statistic of each."""
+def _group_copies(labelled: DataFrame) -> DataFrame:
+    """Per key: its label, its ``group`` of near copies with that label, and if it has others."""
+    sketched = labelled.mapInArrow(sketch_texts, _SKETCHES)
+    table = sketched.groupBy(*sketched.columns).count().toArrow()
+    table = table.sort_by([(name, "ascending") for name in KEY])
+    group = near_copy_groups(table["sketch"], table["label"].to_numpy())
+    has_copies = np.bincount(group, table["count"].to_numpy())[group] > 1
+    columns = {name: table[name] for name in (*KEY, "label")}
+    groups = pa.table({**columns, "group": group, "has_copies": has_copies})
+    return labelled.sparkSession.createDataFrame(groups, _GROUPS)
+
+
+def _one_per_group(examples: pa.Table) -> pa.Table:
+    return examples.take(np.unique(examples["group"].to_numpy(), return_index=True)[1])
+
+
+def _telling_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All terms that go with label 1, purest first, and the G statistic of each."""
+
+    def folded(name: str) -> Column:
+        return F.when(F.col("copied") == 0, F.sum(name)).otherwise(F.sign(F.max(name))).alias(name)
+
     tallies = store(
-        examples.mapInArrow(_tally_terms, "term bigint, hits bigint, uses bigint")
+        examples.mapInArrow(_tally_terms, "term bigint, copied bigint, hits bigint, uses bigint")
+        .groupBy("term", "copied")
+        .agg(folded("hits"), folded("uses"))
         .groupBy("term")
         .agg(F.sum("hits").alias("hits"), F.sum("uses").alias("uses"))
         .where(F.col("uses") >= SUPPORT)
@@ -111,28 +138,35 @@ def _telling_terms(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarr
     hits, uses = F.col("hits"), F.col("uses")
     association = surprise(hits, uses * share) + surprise(uses - hits, uses * (1 - share))
     # A term must take the share of toxic uses at least half of the way from the usual to all.
-    strongest = (
+    telling = (
         tallies.where((2 * hits > uses * (1 + share)) & (association >= WEAK_ASSOCIATION))
         .select("term", association.alias("association"), (hits / (uses + 2)).alias("purity"))
-        .orderBy(F.desc("association"), "term")
-        .limit(most)
         .toArrow()
         .sort_by([(name, "descending") for name in ("purity", "association", "term")])
     )
-    return strongest["term"].to_numpy().view(np.uint64), strongest["association"].to_numpy()
+    return telling["term"].to_numpy().view(np.uint64), telling["association"].to_numpy()
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk and term: its uses, a word counting once per example, and the toxic ones."""
+    """Per chunk and term: its uses, a word counting once per example, and the toxic ones.
+
+    ``copied`` names the word and its group where other chunks may hold the same use, else it is 0.
+    """
     for chunk in chunks(batches, 2**21):
         (hashes, bounds), heads = terms_with_heads(chunk["text"])
         rows = row_of_each(bounds)
-        once = np.unique(hashes + rows.view(np.uint64) * GOLDEN, return_index=True)[1]
+        groups = chunk["group"].to_numpy().view(np.uint64)
+        uses, once = np.unique(hashes + groups[rows] * GOLDEN, return_index=True)
+        copied = uses.view(np.int64) * np.asarray(chunk["has_copies"])[rows[once]]
         names, word = with_stems(hashes[once], heads[once])
-        used = {"term": names.view(np.int64), "label": chunk["label"].take(rows[once][word])}
-        tally = pa.table(used).group_by("term", use_threads=False)
+        used = {
+            "term": names.view(np.int64),
+            "copied": copied[word],
+            "label": chunk["label"].take(rows[once][word]),
+        }
+        tally = pa.table(used).group_by(["term", "copied"], use_threads=False)
         tally = tally.aggregate([("label", "sum"), ("label", "count")])
-        yield from tally.rename_columns(["term", "hits", "uses"]).to_batches()
+        yield from tally.rename_columns(["term", "copied", "hits", "uses"]).to_batches()
 
 
 def _count_terms(
@@ -162,14 +196,16 @@ def _inverse_frequencies(counted: DataFrame, size: int) -> np.ndarray:
 def _adds_evidence(examples: pa.Table, associations: np.ndarray) -> np.ndarray:
     """Which terms, taken in order, are more than companions of those kept before them.
 
-    Every word of a toxic text with many near copies goes with the label, and so does a stem that
-    is too short. What tells them is the examples in which they stand without the earlier terms.
+    Every word of a passage that many toxic texts quote goes with the label, and so does a stem that
+    is too short. What tells them is the groups in which they stand without the earlier terms.
     """
     numbers, bounds = from_lists(examples["terms"])
-    ends = np.bincount(numbers, minlength=len(associations)).cumsum()
-    users = np.split(row_of_each(bounds)[np.argsort(numbers)], ends)
-    is_toxic = examples["label"].to_numpy() == 1
-    kept, marks = np.zeros(len(associations), bool), np.zeros(len(examples), np.int64)
+    groups = np.unique(examples["group"].to_numpy(), return_inverse=True)[1]
+    uses = np.unique(numbers.astype(np.int64) << 32 | groups[row_of_each(bounds)])
+    ends = np.bincount(uses >> 32, minlength=len(associations)).cumsum()
+    users = np.split(uses & 0xFFFFFFFF, ends)
+    is_toxic = _one_per_group(examples)["label"].to_numpy() == 1
+    kept, marks = np.zeros(len(associations), bool), np.zeros(len(is_toxic), np.int64)
     for term, (rows, association) in enumerate(zip(users, associations)):
         toxic, misled = marks[rows[is_toxic[rows]]], (marks[rows[~is_toxic[rows]]] == 0).sum()
         if association >= STRONG_ASSOCIATION:
@@ -186,7 +222,8 @@ class _Voters:
     def __init__(self, examples: pa.Table, idf: np.ndarray, neighbours: int) -> None:
         self.idf, self.neighbours = idf, neighbours
         labels = examples["label"].to_numpy()
-        self.prior = labels.sum() / max(len(labels), 1)
+        distinct = _one_per_group(examples.select(["group", "label"]))["label"].to_numpy()
+        self.prior = distinct.sum() / max(len(distinct), 1)
         numbers, weights, bounds = self._vectors(examples)
         filled = np.diff(bounds) > 0
         self.ids, self.labels = examples["doc_id"].to_numpy()[filled], labels[filled]

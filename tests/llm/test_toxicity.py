@@ -8,7 +8,7 @@ import pytest
 from tallyshire.llm.arrays import bounds_of
 from tallyshire.llm.block_max import BlockMaxIndex
 from tallyshire.llm.toxicity import ToxicitySettings, drop_toxic, score_toxicity
-from tests.llm.corpora import as_docs, as_labels, by_id, prose
+from tests.llm.corpora import as_docs, as_labels, by_id, edited, prose
 from tests.support.compare import assert_rows
 
 # Stand-ins for insults, made up for this test.
@@ -73,6 +73,27 @@ def test_unlabelled_texts_get_right_and_calibrated_scores(scored):
     assert ((unseen.score - toxic) ** 2).mean() < 0.01
 
 
+def test_hundreds_of_labelled_near_copies_hide_no_other_toxic_text(spark, corpus, labels):
+    # A long text of distinct words, made up for this test.
+    draw, long = random.Random(2), [f"{number}x" for number in range(5000)]
+    copies = [(n, " ".join([*edited(draw, long, 25), *INSULTS[:2]])) for n in range(1000, 1300)]
+    labels = labels.union(as_labels(spark, [(n, 1) for n, _ in copies]))
+    scores = by_id(score_toxicity(as_docs(spark, corpus + copies), labels), "score")
+    unseen = range(LABELLED, len(corpus))
+    assert [n for n in unseen if scores[n] >= 0.3] == [n for n in unseen if n % 8 == 0]
+
+
+def test_thousands_of_telling_terms_all_count(spark):
+    # Stand-ins for insults, made up for this test. Each is in eight labelled texts.
+    draw, insults = random.Random(3), [f"{number:04x}" for number in range(4500)]
+    toxic = [f"{insult} {draw.getrandbits(60)}" for insult in insults * 8]
+    clean = [" ".join(prose(draw, 600)) for _ in range(1000)]
+    rows = [*enumerate(toxic + clean), *enumerate(insults, start=-len(insults))]
+    labels = as_labels(spark, [(n, int(n < len(toxic))) for n, _ in rows if n >= 0])
+    scores = score_toxicity(as_docs(spark, rows), labels)
+    assert scores.where("doc_id < 0 AND score >= 0.3").count() >= 0.98 * len(insults)
+
+
 def test_the_evidence_names_labelled_examples_nearest_first(scored):
     (evidence,) = scored[scored.doc_id == 800].evidence
     assert len(evidence) == ToxicitySettings().neighbours
