@@ -4,11 +4,15 @@ The corpus is read once and stored as numbers of the benchmark's terms. Its pass
 the items are placed in a latent semantic space, each passage is compared by cosine with the
 items' in blocks, and every candidate is then checked on the terms themselves: by their longest
 common subsequence, and by whether the item's answer stands nearby. No text is shuffled.
+
+The text around a short item dilutes its cosine, and so does a large benchmark. Exact lookups
+therefore add as candidates all stretches that hold enough of an item's weight, or its answer.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,7 @@ from tallyshire.llm.latent import (
     inverse_frequencies,
     unit_rows,
 )
+from tallyshire.llm.term_hits import PhraseIndex, WeightIndex
 from tallyshire.llm.texts import chunks, number_terms, terms
 
 # Where an item states no answer, so many of its closing terms stand for it.
@@ -158,6 +163,17 @@ def _code(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield chunk.select(KEY).append_column("text", coded)
 
 
+def _stretch_width(question: list[int]) -> int:
+    return 3 * len(question) // 2
+
+
+def _nearest_passage(placed: np.ndarray, wanted: np.ndarray, region: slice) -> tuple[float, int]:
+    """The cosine and first term of the passage in a text's region that is nearest a wanted one."""
+    first = min(region.start // SEGMENT_TERMS, len(placed) - 1)
+    cosines = (placed[first : region.stop // SEGMENT_TERMS + 1] @ wanted.T).max(axis=1)
+    return round(float(cosines.max()), 3), (first + int(cosines.argmax())) * SEGMENT_TERMS
+
+
 @dataclass(frozen=True)
 class _Search:
     """The items as (id, terms, answer), their passages, and the space to compare passages in."""
@@ -171,14 +187,26 @@ class _Search:
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The best match of each item in each coded text."""
         targets = unit_rows(self.wanted.times(self.projection))
+        lookups = self._lookups()
         for chunk in chunks(batches):
             numbers, bounds = from_binaries(chunk["text"], np.int32)
             passages, best = Passages.of(numbers, bounds, len(self.idf) - 1), {}
-            for passage, target, cosine in self._candidates(passages, targets):
-                row, item = passages.row[passage], self.wanted.row[target]
-                origin = passages.start[passage] - self.wanted.start[target]
-                if verdict := self._verify(item, numbers[bounds[row] : bounds[row + 1]], origin):
-                    match = *verdict, round(float(cosine), 3), -passages.start[passage]
+            placed = unit_rows(passages.times(self.projection))
+            candidates = {
+                (int(row), int(item), int(origin - origin % SEGMENT_TERMS))
+                for row, item, origin in chain(
+                    self._by_cosine(passages, placed, targets),
+                    self._by_terms(numbers, bounds, *lookups),
+                )
+            }
+            for row, item, origin in candidates:
+                region = self._region(item, origin)
+                nearby = numbers[bounds[row] : bounds[row + 1]][region].tolist()
+                if verdict := self._verify(item, nearby):
+                    own = placed[slice(*np.searchsorted(passages.row, [row, row + 1]))]
+                    wanted = targets[slice(*np.searchsorted(self.wanted.row, [item, item + 1]))]
+                    cosine, position = _nearest_passage(own, wanted, region)
+                    match = *verdict, cosine, -position
                     best[row, item] = max(match, best.get((row, item), match))
             if best:
                 found = [
@@ -189,21 +217,51 @@ class _Search:
                 columns = map(pa.array, zip(*found), _MATCH_TYPES.values())
                 yield pa.record_batch([*keys.columns, *columns], [*KEY, *_MATCH_TYPES])
 
-    def _candidates(self, passages: Passages, targets: np.ndarray) -> Iterator[tuple]:
-        placed = unit_rows(passages.times(self.projection))
+    def _lookups(self) -> tuple[WeightIndex, PhraseIndex]:
+        _, questions, answers = zip(*self.items)
+        rules, widths = self.settings, np.array(list(map(_stretch_width, questions)))
+        # A short answer may stand anywhere, so its item is looked up by the lesser share instead.
+        short = [len(answer) < CLOSING_TERMS for answer in answers]
+        shares = np.where(short, min(rules.min_share, rules.min_share_with_answer), rules.min_share)
+        openings = PhraseIndex([answer[:CLOSING_TERMS] for answer in answers], CLOSING_TERMS)
+        return WeightIndex(questions, self.idf, shares, widths), openings
+
+    def _by_terms(
+        self, numbers: np.ndarray, bounds: np.ndarray, weights: WeightIndex, answers: PhraseIndex
+    ) -> Iterator[tuple]:
+        """Rows, items and origins whose regions cover all that the exact lookups find."""
+        step = 2 * SEGMENT_TERMS
+        for row, item, block in weights.find(numbers, bounds):
+            first = block + len(self.items[item][1]) // 4 + step
+            for origin in range(first, first + weights.widths[item], step):
+                yield row, item, origin
+        for row, item, place in answers.find(numbers, bounds):
+            yield row, item, place - len(self.items[item][1])
+            yield row, item, place
+
+    def _by_cosine(
+        self, passages: Passages, placed: np.ndarray, targets: np.ndarray
+    ) -> Iterator[tuple]:
+        """The row, the item and its origin for each passage that is near one of an item's."""
         step = _COSINES_AT_ONCE // len(targets) + 1
         for top in range(0, len(placed), step):
             cosines = (placed[top : top + step] @ targets.T).ravel()
             near = np.flatnonzero(cosines >= self.settings.min_cosine)
-            yield from zip(top + near // len(targets), near % len(targets), cosines[near])
+            passage, target = top + near // len(targets), near % len(targets)
+            origins = passages.start[passage] - self.wanted.start[target]
+            yield from zip(passages.row[passage], self.wanted.row[target], origins)
 
-    def _verify(self, item: int, text: np.ndarray, origin: int) -> tuple[float, bool] | None:
-        """The share in order and whether the answer is there, if the item is near ``origin``."""
+    def _region(self, item: int, origin: int) -> slice:
+        """The terms of a text to check for an item that would begin at about ``origin``."""
         _, question, answer = self.items[item]
-        rules, distinct = self.settings, set(question)
         slack = 2 * SEGMENT_TERMS + len(question) // 4
-        region = text[max(origin - slack, 0) : origin + len(question) + len(answer) + slack]
-        nearby, full_weight = region.tolist(), self.idf[list(distinct)].sum()
+        return slice(max(origin - slack, 0), origin + len(question) + len(answer) + slack)
+
+    def _verify(self, item: int, nearby: list[int]) -> tuple[float, bool] | None:
+        """The share in order and whether the answer is there, if the item is in these terms."""
+        _, question, answer = self.items[item]
+        rules, distinct = self.settings, set(question)
+        full_weight = self.idf[list(distinct)].sum()
 
         def weight_in(stretch: list[int]) -> float:
             return self.idf[list(distinct.intersection(stretch))].sum() / full_weight
@@ -211,7 +269,7 @@ class _Search:
         if weight_in(nearby) < min(rules.min_share, rules.min_share_with_answer):
             return None
         # Common words match by chance in a wide region, so only its best stretch counts.
-        width = 3 * len(question) // 2
+        width = _stretch_width(question)
         firsts = range(0, len(nearby), len(question) // 8 + 1)
         stretches = [nearby[first : first + width] for first in firsts]
         in_order, weight = max(
