@@ -6,13 +6,13 @@ items' in blocks, and every candidate is then checked on the terms themselves: b
 common subsequence, and by whether the item's answer stands nearby. No text is shuffled.
 
 The text around a short item dilutes its cosine, and so does a large benchmark. Exact lookups
-therefore add as candidates all stretches that hold enough of an item's weight, or its answer.
+therefore add as candidates all stretches that hold enough of an item's weight, its answer, or a
+long run of its terms.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +58,10 @@ class LeakSettings:
     """When a stretch of a document counts as an item, and the sizes of the search.
 
     It must hold ``min_share`` of the item's terms in order and as much of their IDF weight, or
-    ``min_share_with_answer`` and the answer verbatim. Items of fewer than ``min_terms`` terms
-    would match by chance and are ignored. A benchmark larger than ``bytes_per_search`` is
-    searched for in several parts, which bounds what is collected and sent to each task.
+    ``min_share_with_answer`` and the answer verbatim, or ``min_run`` consecutive terms of the item
+    whatever share of it they are. Items of fewer than ``min_terms`` terms would match by chance
+    and are ignored. A benchmark larger than ``bytes_per_search`` is searched for in several parts,
+    which bounds what is collected and sent to each task.
     """
 
     min_cosine: float = 0.5
@@ -70,6 +71,7 @@ class LeakSettings:
     rank: int = 128
     svd_passes: int = 1
     bytes_per_search: int = 2**20
+    min_run: int = 13
 
 
 def find_contamination(
@@ -167,6 +169,11 @@ def _stretch_width(question: list[int]) -> int:
     return 3 * len(question) // 2
 
 
+def _by_segment(candidates: Iterator[tuple]) -> set[tuple[int, int, int]]:
+    """The distinct rows, items and origins, with each origin moved back to a segment's start."""
+    return {(int(row), int(item), int(at - at % SEGMENT_TERMS)) for row, item, at in candidates}
+
+
 def _nearest_passage(placed: np.ndarray, wanted: np.ndarray, region: slice) -> tuple[float, int]:
     """The cosine and first term of the passage in a text's region that is nearest a wanted one."""
     first = min(region.start // SEGMENT_TERMS, len(placed) - 1)
@@ -188,21 +195,18 @@ class _Search:
         """The best match of each item in each coded text."""
         targets = unit_rows(self.wanted.times(self.projection))
         lookups = self._lookups()
+        long_runs = PhraseIndex([question for _, question, _ in self.items], self.settings.min_run)
         for chunk in chunks(batches):
             numbers, bounds = from_binaries(chunk["text"], np.int32)
             passages, best = Passages.of(numbers, bounds, len(self.idf) - 1), {}
             placed = unit_rows(passages.times(self.projection))
-            candidates = {
-                (int(row), int(item), int(origin - origin % SEGMENT_TERMS))
-                for row, item, origin in chain(
-                    self._by_cosine(passages, placed, targets),
-                    self._by_terms(numbers, bounds, *lookups),
-                )
-            }
-            for row, item, origin in candidates:
+            near = _by_segment(self._by_cosine(passages, placed, targets))
+            sharing = _by_segment(self._by_terms(numbers, bounds, *lookups))
+            copied = _by_segment(long_runs.find(numbers, bounds))
+            for row, item, origin in near | sharing | copied:
                 region = self._region(item, origin)
                 nearby = numbers[bounds[row] : bounds[row + 1]][region].tolist()
-                if verdict := self._verify(item, nearby):
+                if verdict := self._verify(item, nearby, (row, item, origin) in copied):
                     own = placed[slice(*np.searchsorted(passages.row, [row, row + 1]))]
                     wanted = targets[slice(*np.searchsorted(self.wanted.row, [item, item + 1]))]
                     cosine, position = _nearest_passage(own, wanted, region)
@@ -257,7 +261,7 @@ class _Search:
         slack = 2 * SEGMENT_TERMS + len(question) // 4
         return slice(max(origin - slack, 0), origin + len(question) + len(answer) + slack)
 
-    def _verify(self, item: int, nearby: list[int]) -> tuple[float, bool] | None:
+    def _verify(self, item: int, nearby: list[int], has_run: bool) -> tuple[float, bool] | None:
         """The share in order and whether the answer is there, if the item is in these terms."""
         _, question, answer = self.items[item]
         rules, distinct = self.settings, set(question)
@@ -266,7 +270,7 @@ class _Search:
         def weight_in(stretch: list[int]) -> float:
             return self.idf[list(distinct.intersection(stretch))].sum() / full_weight
 
-        if weight_in(nearby) < min(rules.min_share, rules.min_share_with_answer):
+        if not has_run and weight_in(nearby) < min(rules.min_share, rules.min_share_with_answer):
             return None
         # Common words match by chance in a wide region, so only its best stretch counts.
         width = _stretch_width(question)
@@ -281,4 +285,4 @@ class _Search:
         starts = (start for start, term in enumerate(nearby) if term == answer[0])
         has_answer = any(nearby[start : start + len(answer)] == answer for start in starts)
         least = rules.min_share_with_answer if has_answer else rules.min_share
-        return (share, has_answer) if min(share, weight) >= least else None
+        return (share, has_answer) if has_run or min(share, weight) >= least else None
