@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns that they were given; the last returns the place of every
-piece of every document. Stages are stored between steps, so a lost executor repeats little.
+All but the last return the columns that they were given; the last returns every piece of every
+document with its token ids, its sequence and its offset there. Stages are stored between steps, so
+a lost executor repeats little.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_FOLDER OUTPUT
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyshire.llm.corpus import read_corpus_table, read_labels, store
 from tallyshire.llm.decontamination import drop_contaminated
 from tallyshire.llm.jaccard_join import drop_near_duplicates
-from tallyshire.llm.queries import packing_plan
+from tallyshire.llm.queries import packed_tokens
 from tallyshire.llm.secret_scan import redact_secrets
 from tallyshire.llm.toxicity import drop_toxic
 from tallyshire.session import build_session
@@ -45,8 +46,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and place their pieces in sequences."""
-    return packing_plan(docs)
+    """Encode the documents and place their pieces, with the token ids, in sequences."""
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -86,9 +86,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Per piece of ``docs``: its extent, the checksum of its ids, its sequence and its offset."""
-    pieces = token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    checksummed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(checksummed, PackingRules(SEQUENCE_TOKENS))
+    return pack_pieces(_checksummed_pieces(docs).drop("ids"), PackingRules(SEQUENCE_TOKENS))
+
+
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The `packing_plan` with each piece's token ``ids``, as `assemble_sequences` takes them."""
+    return pack_pieces(_checksummed_pieces(docs), PackingRules(SEQUENCE_TOKENS))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +120,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_index(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def _checksummed_pieces(docs: DataFrame) -> DataFrame:
+    pieces = token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of == fold).alias("held_out")
 

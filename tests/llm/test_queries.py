@@ -10,8 +10,10 @@ import pytest
 import corpus_pipeline
 from tallyshire.llm import queries
 from tallyshire.llm.corpus import store
+from tallyshire.llm.packing import assemble_sequences
+from tallyshire.llm.tokens import token_pieces
 from tests.llm import brute_force
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import as_docs, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
 
 KINDS = ("assign", "access", "hex")
@@ -129,6 +131,19 @@ def test_every_stage_takes_effect_on_what_the_one_before_it_kept(spark, sample_d
     assert rows_of(stages[-1].where("piece = 0"), "doc_id") == [row[:1] for row in masked]
 
 
+def test_the_last_stage_holds_the_tokens_of_its_sequences(spark, sample_dir, rows):
+    docs = as_docs(spark, rows[:40])
+    placed = store(corpus_pipeline.pack(spark, docs, sample_dir))
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(placed).collect()}
+    found = {
+        (row.doc_id, row.piece): sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]
+        for row in placed.collect()
+    }
+    pieces = token_pieces(docs, queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT).collect()
+    assert found == {(row.doc_id, row.piece): row.ids for row in pieces}
+    assert_rows(placed.drop("ids"), rows_of(queries.packing_plan(docs)))
+
+
 def test_the_pipeline_makes_nothing_of_an_empty_corpus(spark, sample_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         empty = pq.read_table(f"{sample_dir}/{table}.parquet").slice(0, 0)
