@@ -32,7 +32,7 @@ def sha256(data):
 def fixed_secrets(text):
     shapes = [(ASSIGN, 2, 8), ("AKIA[A-Z0-9]+", 0, 16), ("[0-9a-f]+", 0, 32)]
     return sorted(
-        (found.start(group), kind, found.end(group))
+        (found.start(), kind, found.end())
         for kind, (pattern, group, least) in enumerate(shapes)
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -90,6 +90,22 @@ def test_secret_report(spark, sample_dir, rows):
     assert_rows(queries.secret_report(spark, sample_dir).drop("max_log10_guesses"), expected)
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        (f"é token = '{'ab' * 16}'", "assign:2:43,hex:11:43", ""),
+        (f"AKIA{'Q' * 12}TOKEN=12345678", "access:0:21,assign:16:30", ""),
+        ("secret=aaaaaaaa#k7Vq!x2Lm", "assign:0:15", ",password:7:25"),
+        ("token=1234567", "", ""),
+        (None, "", ""),
+    ]
+    docs = as_docs(spark, [(n, text) for n, (text, _, _) in enumerate(cases)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.secret_report(spark, tmp_path).select("doc_id", "base_sha256", "spans")
+    expected = [(n, sha256(base.encode()), base + more) for n, (_, base, more) in enumerate(cases)]
+    assert_rows(report, expected)
+
+
 def test_benchmark_leaks(spark, sample_dir, rows):
     def phrases(text):
         words = re.findall(r"\w+", text.lower())
