@@ -1,25 +1,35 @@
 """A repeatable regression forest on MLlib."""
 
 import math
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshire.ml.binning import split_candidates
 from tallyshire.ml.layout import settle
 from tallyshire.ml.scaling import MinMaxScale, fit_min_max
-from tallyshire.runtime import concurrently
+from tallyshire.ml.trees import predict_tree, read_trees
+from tallyshire.runtime import concurrently, new_run_folder, ship_with_tasks
+from tallyshire.sources.filesystem import copy_folder
+
+ship_with_tasks(__name__)
 
 # The trees are fitted in groves of this size, side by side. MLlib runs a fit in as many tasks as
 # its rows have partitions, and adds up every node's histogram across them.
 TREES_PER_GROVE = 25
+# MLlib holds the trees that it is growing in one JVM. Groves wait their turn if together they
+# could have more leaves than this, and a finished one is saved and let go.
+LEAVES_AT_ONCE = 100 * 2**14
 
 
 @dataclass(frozen=True)
@@ -37,9 +47,10 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BinnedRows:
-    """Settled rows with the vector ``features`` of their bins, and how trees are to read it."""
+    """Settled rows with their ``_bins``, also as the vector ``features``, and how trees read it."""
 
     rows: DataFrame
+    count: int
     thresholds: dict[str, list[float]]
     label_range: tuple[float, float]
     tree_options: dict[str, int]
@@ -47,41 +58,65 @@ class BinnedRows:
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest, with the thresholds of its bins and the range of its training labels."""
+    """A fitted forest, with the thresholds of its bins and the range of its training labels.
+
+    ``groves`` are the folders of its MLlib models, and ``trees`` their nodes as flat arrays.
+    """
 
     thresholds: dict[str, list[float]]
-    groves: list[RandomForestRegressionModel]
+    groves: list[str]
     label_range: tuple[float, float]
+    trees: Broadcast
+    feature_shares: list[float]
 
     def predict(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the mean of the trees' predictions as the column ``name``."""
-        scored, mean = _with_bin_vector(frame, self.thresholds), F.lit(0.0)
-        for grove, share in zip(self.groves, self._shares()):
-            scored, mean = grove.transform(scored), mean + share * F.col(grove.getPredictionCol())
-        return scored.select(*frame.columns, clipped(mean, self.label_range).alias(name))
+        trees = self.trees
+
+        @F.arrow_udf("double")
+        def mean_of_trees(bins: pa.Array) -> pa.Array:
+            mean, size = 0.0, sum(map(len, trees.value))
+            for grove in trees.value:
+                total = sum(predict_tree(tree, bins) for tree in grove)
+                mean += len(grove) / size * (total / len(grove))
+            return pa.array(mean)
+
+        prediction = clipped(mean_of_trees("_bins"), self.label_range)
+        return _with_bins(frame, self.thresholds).select(*frame.columns, prediction.alias(name))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error, averaged over the trees."""
-        by_grove = [grove.featureImportances.toArray() for grove in self.groves]
-        shares = np.dot(self._shares(), by_grove)
-        return dict(zip(self.thresholds, (shares / (shares.sum() or 1)).tolist()))
+        return dict(zip(self.thresholds, self.feature_shares))
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         """Write the trees into a new folder, and return the rest as plain data for `load`."""
-        saves = (partial(grove.save, f"{folder}/{at}") for at, grove in enumerate(self.groves))
-        concurrently(spark, *saves)
-        return {**vars(self), "groves": len(self.groves)}
+        for at, grove in enumerate(self.groves):
+            copy_folder(spark, grove, f"{folder}/{at}")
+        return {
+            "thresholds": self.thresholds,
+            "groves": len(self.groves),
+            "label_range": self.label_range,
+        }
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, described: dict) -> "Forest":
         """The forest that `save` wrote and described."""
-        paths = (f"{folder}/{at}" for at in range(described["groves"]))
-        loads = (partial(RandomForestRegressionModel.load, path) for path in paths)
-        return cls(**{**described, "groves": concurrently(spark, *loads)})
+        groves = [f"{folder}/{at}" for at in range(described["groves"])]
+        return cls.of_groves(spark, **{**described, "groves": groves})
 
-    def _shares(self) -> list[float]:
-        sizes = [grove.getNumTrees for grove in self.groves]
-        return [size / sum(sizes) for size in sizes]
+    @classmethod
+    def of_groves(
+        cls,
+        spark: SparkSession,
+        thresholds: dict[str, list[float]],
+        groves: list[str],
+        label_range: tuple[float, float],
+    ) -> "Forest":
+        """The forest of the MLlib models saved in the folders ``groves``, read one at a time."""
+        trees, gains = zip(*(read_trees(spark, grove, len(thresholds)) for grove in groves))
+        shares = _as_shares(sum(len(of) * _as_shares(sum(map(_as_shares, of))) for of in gains))
+        sent = spark.sparkContext.broadcast(trees)
+        return cls(thresholds, groves, label_range, sent, shares.tolist())
 
 
 def bin_rows(
@@ -106,7 +141,9 @@ def bin_rows(
     # or it loses the thresholds that part a few giants from the rest.
     max_bins = max(math.isqrt(count) + 1, *(len(values) + 1 for values in cuts))
     options = {"maxDepth": settings.depth, "maxBins": max_bins}
-    return BinnedRows(_with_bin_vector(rows, thresholds), thresholds, scale.bounds[label], options)
+    # A VectorAssembler would mark the bins as categories, and the trees would ignore their order.
+    rows = _with_bins(rows, thresholds).withColumn("features", array_to_vector("_bins"))
+    return BinnedRows(rows, count, thresholds, scale.bounds[label], options)
 
 
 def fit_forest(
@@ -120,9 +157,10 @@ def fit_forest(
     binned = bin_rows(frame.select(*features, label), features, label, settings, scale)
     if binned is None:
         return None
+    spark, saving = frame.sparkSession, threading.Lock()
 
-    def fit_grove(first: int) -> RandomForestRegressionModel:
-        return RandomForestRegressor(
+    def fit_grove(first: int) -> str:
+        grove = RandomForestRegressor(
             labelCol=label,
             predictionCol=f"_grove_{first}",
             numTrees=min(TREES_PER_GROVE, settings.trees - first),
@@ -131,9 +169,15 @@ def fit_forest(
             featureSubsetStrategy="all",
             **binned.tree_options,
         ).fit(binned.rows)
+        # Saving takes several times the memory of the grove itself.
+        with saving:
+            grove.save(folder := new_run_folder(spark))
+        return folder
 
     fits = (partial(fit_grove, first) for first in range(0, settings.trees, TREES_PER_GROVE))
-    return Forest(binned.thresholds, concurrently(frame.sparkSession, *fits), binned.label_range)
+    most_leaves = TREES_PER_GROVE * min(binned.count, 2**settings.depth)
+    groves = concurrently(spark, *fits, at_once=max(LEAVES_AT_ONCE // most_leaves, 1))
+    return Forest.of_groves(spark, binned.thresholds, groves, binned.label_range)
 
 
 def clipped(mean: Column, label_range: tuple[float, float]) -> Column:
@@ -142,13 +186,16 @@ def clipped(mean: Column, label_range: tuple[float, float]) -> Column:
     return F.least(F.greatest(mean, low), high)
 
 
-def _with_bin_vector(frame: DataFrame, thresholds: dict[str, list[float]]) -> DataFrame:
+def _as_shares(amounts: np.ndarray) -> np.ndarray:
+    return amounts / (amounts.sum() or 1)
+
+
+def _with_bins(frame: DataFrame, thresholds: dict[str, list[float]]) -> DataFrame:
     binning = Bucketizer(
         inputCols=list(thresholds),
         outputCols=[f"{name}_bin" for name in thresholds],
         # It wants at least one threshold, even for a constant feature.
         splitsArray=[[-math.inf, *(cuts or [0.0]), math.inf] for cuts in thresholds.values()],
     )
-    # A VectorAssembler would mark the bins as categories, and the trees would ignore their order.
-    vector = array_to_vector(F.array(*binning.getOutputCols()))
-    return binning.transform(frame).select(*frame.columns, vector.alias("features"))
+    bins = F.array(*binning.getOutputCols())
+    return binning.transform(frame).select(*frame.columns, bins.alias("_bins"))

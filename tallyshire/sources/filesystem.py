@@ -80,6 +80,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a new path, which may be on another file system."""
+    if exists(spark, target):
+        raise FileExistsError(target)
+    copy = _java(spark, "org.apache.hadoop.fs.FileUtil").copy
+    copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def _locate(spark: SparkSession, path: str):
     location = _java(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,14 +1,16 @@
 """The forest, by held-out accuracy, by brute force and by what must hold of any forest."""
 
+import weakref
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tallyshire.ml import layout, out_of_bag
-from tallyshire.ml.forest import ForestSettings, fit_forest
+from tallyshire.ml.forest import Forest, ForestSettings, bin_rows, fit_forest
 from tallyshire.ml.layout import settle
 from tallyshire.ml.out_of_bag import predict_out_of_bag
 from tallyshire.plans.models import forest
@@ -160,6 +162,37 @@ def test_stored_models_score_another_panel_as_the_fitted_ones_would(spark, stepp
     assert_rows(scores, [("New", 2030, 0, 5001.0, 3001.0, 2)])
 
 
+def test_a_stored_forest_scores_as_mllib_does_without_loading_its_models(
+    spark, noisy, tmp_path, monkeypatch
+):
+    settings = ForestSettings(trees=30)
+    described = fit_forest(noisy, ["a", "b"], "y", settings).save(spark, tmp_path)
+    groves = [RandomForestRegressionModel.load(f"{tmp_path}/{at}") for at in range(2)]
+    scored = groves[1].transform(groves[0].transform(bin_rows(noisy, "ab", "y", settings).rows))
+    expected = scored.selectExpr(*noisy.columns, "25 / 30 * _grove_0 + 5 / 30 * _grove_25")
+    shares = np.average([grove.featureImportances.toArray() for grove in groves], 0, [25, 5])
+
+    monkeypatch.setattr(RandomForestRegressionModel, "load", None)
+    loaded = Forest.load(spark, tmp_path, described)
+    assert rows_of(loaded.predict(noisy, "p")) == rows_of(expected)
+    assert loaded.importances() == pytest.approx(dict(zip("ab", shares)), rel=1e-12)
+
+
+def test_large_groves_wait_their_turn_and_are_let_go_once_fitted(noisy, monkeypatch):
+    held, seen, fit = weakref.WeakSet(), [], RandomForestRegressor.fit
+
+    def watched(regressor, rows):
+        seen.append(len(held))
+        held.add(regressor)
+        held.add(grove := fit(regressor, rows))
+        return grove
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    monkeypatch.setattr("tallyshire.ml.forest.LEAVES_AT_ONCE", 100, raising=False)
+    fit_forest(noisy, ["a", "b"], "y", ForestSettings(trees=75, depth=2))
+    assert seen == [0, 0, 0]
+
+
 def test_results_do_not_depend_on_how_the_rows_are_partitioned(noisy):
     def results(rows):
         fitted = fit_forest(rows, ["a", "b"], "y", SMALL).predict(noisy, "p")
