@@ -167,6 +167,8 @@ def fit_forest(
             # MLlib adds the number of the partition to its seed, so these must lie far apart.
             seed=settings.seed + (first << 24),
             featureSubsetStrategy="all",
+            # Or every pass sends the trees to each task, and walks each row down from their roots.
+            cacheNodeIds=True,
             **binned.tree_options,
         ).fit(binned.rows)
         # Saving takes several times the memory of the grove itself.

@@ -193,6 +193,20 @@ def test_large_groves_wait_their_turn_and_are_let_go_once_fitted(noisy, monkeypa
     assert seen == [0, 0, 0]
 
 
+def test_one_more_shop_sends_no_mllib_trees_to_the_tasks(spark, stepped_dir, monkeypatch):
+    keeps_places, fit = [], RandomForestRegressor.fit
+
+    def watched(regressor, rows):
+        keeps_places.append(regressor.getCacheNodeIds())
+        return fit(regressor, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    monkeypatch.setattr(RandomForestRegressionModel, "transform", None)
+    gains = rows_of(forest.next_shop_revenue(spark, stepped_dir, settings=SMALL), "rec", "gain")
+    assert dict(gains) == pytest.approx({0: 1000, 1: 1000, 2: 1000, 3: 0})
+    assert keeps_places == [True]
+
+
 def test_results_do_not_depend_on_how_the_rows_are_partitioned(noisy):
     def results(rows):
         fitted = fit_forest(rows, ["a", "b"], "y", SMALL).predict(noisy, "p")
