@@ -10,23 +10,31 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import accumulate
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshire.ml.forest import BinnedRows, ForestSettings, bin_rows, clipped
-from tallyshire.runtime import concurrently, materialise
+from tallyshire.ml.forest import ForestSettings, bin_rows, clipped
+from tallyshire.ml.trees import predict_tree, read_trees
+from tallyshire.runtime import concurrently, materialise, new_run_folder, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 TREES_AT_ONCE = 25
+# Every task of a fit sends a histogram for every node, however few rows it has. The trees that
+# grow side by side already fill the cores, so their tasks are large.
+ROWS_PER_TASK = 500_000
 
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
 
 
 def bootstrap_draws(seed: int, tree: int) -> Column:
     """How often the row with a ``row_key`` is in a tree's sample: Poisson with a mean of 1."""
-    uniform = f"xxhash64(row_key, {seed:d}, {tree:d}) / pow(2, 64) + 0.5"
-    steps = ", ".join(f"{step!r}D" for step in _POISSON_CDF)
-    return F.expr(f"size(filter(array({steps}), step -> step <= {uniform}))")
+    uniform = _uniform(seed, f"{tree:d}")
+    steps = (f"WHEN {uniform} < {step!r}D THEN {draws}" for draws, step in enumerate(_POISSON_CDF))
+    return F.expr(f"CASE {' '.join(steps)} ELSE {len(_POISSON_CDF)} END")
 
 
 def predict_out_of_bag(
@@ -40,36 +48,54 @@ def predict_out_of_bag(
     if binned is None:
         return frame.selectExpr("*", "int(NULL) AS oob_trees", "double(NULL) AS oob_pred")
 
-    voted = binned.rows.selectExpr("*", "0 AS oob_trees", "0D AS _total")
-    for first in range(0, settings.trees, TREES_AT_ONCE):
-        numbers = range(settings.trees)[first : first + TREES_AT_ONCE]
-        fits = (partial(_fit_tree, binned, label, settings, number) for number in numbers)
-        trees = dict(zip(numbers, concurrently(frame.sparkSession, *fits)))
-        voted = materialise(_add_votes(voted, trees, settings.seed))
+    # MLlib reads its input three times for each tree, so the bins are worked out beforehand.
+    examples = materialise(
+        binned.rows.select("features", label, "row_key")
+        .repartition(math.ceil(binned.count / ROWS_PER_TASK), "row_key")
+        .sortWithinPartitions("row_key", label)
+    )
+    fit = partial(_fit_tree, examples, label, binned.tree_options, settings.seed)
+    fits = (partial(fit, number) for number in range(settings.trees))
+    fitted = concurrently(frame.sparkSession, *fits, at_once=TREES_AT_ONCE)
+    trees = {number: tree for number, tree in enumerate(fitted) if tree is not None}
+    voted = materialise(_with_votes(binned.rows, trees, settings.seed).drop("features", "_bins"))
     mean = clipped(F.col("_total") / F.col("oob_trees"), binned.label_range)
     prediction = F.when(F.col("oob_trees") > 0, mean).alias("oob_pred")
     return voted.select(*frame.columns, "oob_trees", prediction)
 
 
+def _uniform(seed: int, tree: str) -> str:
+    return f"xxhash64(row_key, {seed:d}, {tree}) / pow(2, 64) + 0.5"
+
+
 def _fit_tree(
-    binned: BinnedRows, label: str, settings: ForestSettings, number: int
-) -> DecisionTreeRegressionModel | None:
-    """One tree; None if, of very few rows, it happens to draw none."""
-    draws = bootstrap_draws(settings.seed, number).alias("_draws")
-    sample = binned.rows.select("features", label, draws).where("_draws > 0")
-    if sample.isEmpty():
+    examples: DataFrame, label: str, options: Mapping[str, int], seed: int, number: int
+) -> np.ndarray | None:
+    """The nodes of one tree; None if, of very few rows, it happens to draw none."""
+    spark, draws = examples.sparkSession, bootstrap_draws(seed, number).alias("_draws")
+    sample = examples.select("features", label, draws).where("_draws > 0")
+    if (first := sample.first()) is None:
         return None
-    tree = DecisionTreeRegressor(labelCol=label, weightCol="_draws", **binned.tree_options)
-    return tree.fit(sample)
+    tree = DecisionTreeRegressor(labelCol=label, weightCol="_draws", **options)
+    tree.fit(sample).save(folder := new_run_folder(spark))
+    (nodes,), _ = read_trees(spark, folder, len(first.features))
+    return nodes
 
 
-def _add_votes(
-    rows: DataFrame, trees: Mapping[int, DecisionTreeRegressionModel | None], seed: int
-) -> DataFrame:
-    scored, count, total = rows, F.col("oob_trees"), F.col("_total")
-    for number, tree in trees.items():
-        if tree is not None:
-            scored = tree.setPredictionCol(f"_tree_{number}").transform(scored)
-            unseen = (bootstrap_draws(seed, number) == 0).cast("int")
-            count, total = count + unseen, total + unseen * F.col(f"_tree_{number}")
-    return scored.withColumns({"oob_trees": count, "_total": total}).select(*rows.columns)
+def _with_votes(rows: DataFrame, trees: Mapping[int, np.ndarray], seed: int) -> DataFrame:
+    """Add the count ``oob_trees`` of the trees that never drew a row, and their ``_total``."""
+    sent = rows.sparkSession.sparkContext.broadcast(list(trees.values()))
+
+    @F.arrow_udf("double")
+    def total_of_votes(bins: pa.Array, unseen: pa.Array) -> pa.Array:
+        total, votes = np.zeros(len(bins)), unseen.flatten().to_numpy(zero_copy_only=False)
+        for at, tree in enumerate(sent.value):
+            voting = votes[at :: len(sent.value)]
+            total[voting] += predict_tree(tree, bins.filter(voting))
+        return pa.array(total)
+
+    numbers, uniform = ", ".join(map(str, trees)), _uniform(seed, "tree")
+    unseen = F.expr(f"transform(array({numbers}), tree -> {uniform} < {_POISSON_CDF[0]!r}D)")
+    count, total = F.size(F.array_remove("_unseen", False)), total_of_votes("_bins", "_unseen")
+    voted = rows.withColumn("_unseen", unseen).withColumns({"oob_trees": count, "_total": total})
+    return voted.drop("_unseen")

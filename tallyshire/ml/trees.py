@@ -18,8 +18,9 @@ _NODE = np.dtype([("feature", "i2"), ("left", "i4"), ("right", "i4"), ("value",
 
 def read_trees(spark: SparkSession, folder: str, width: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Per tree of a saved model: its nodes, and the error each of ``width`` features removes."""
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    nodes = saved.selectExpr(
+    saved = spark.read.parquet(f"{folder}/data")
+    columns = ("treeID", "nodeData.*") if "treeID" in saved.columns else ("0 AS treeID", "*")
+    nodes = saved.selectExpr(*columns).selectExpr(
         "treeID",
         "id",
         "greatest(split.featureIndex, 0) AS feature",

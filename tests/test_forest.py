@@ -6,7 +6,12 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import functions as F
 
 from tallyshire.ml import layout, out_of_bag
@@ -19,6 +24,7 @@ from tallyshire.plans.models.deployment import stored_model_scoring
 from tallyshire.plans.models.training import revenue_model
 from tallyshire.plans.panel.features import FEATURES, LABEL
 from tests.support.compare import assert_rows, read_report, rows_of
+from tests.support.spark import plan_of
 from tests.support.tables import write_panel
 
 SMALL = ForestSettings(trees=20, depth=4)
@@ -246,6 +252,24 @@ def test_out_of_bag_predictions_equal_those_of_trees_grown_one_by_one(noisy, mon
     pd.testing.assert_frame_equal(actual, expected, check_dtype=False, rtol=1e-12)
 
 
+def test_out_of_bag_trees_share_rows_that_were_binned_once_in_large_tasks(noisy, monkeypatch):
+    settings = ForestSettings(trees=3, depth=3)
+    expected = rows_of(predict_out_of_bag(noisy, ["a", "b"], "y", settings))
+    samples, fit = [], DecisionTreeRegressor.fit
+
+    def watched(regressor, sample):
+        samples.append(sample)
+        return fit(regressor, sample)
+
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", watched)
+    monkeypatch.setattr(DecisionTreeRegressionModel, "transform", None)
+    monkeypatch.setattr(layout, "ROWS_PER_PARTITION", 30)
+    monkeypatch.setattr(out_of_bag, "ROWS_PER_TASK", 150, raising=False)
+    assert rows_of(predict_out_of_bag(noisy, ["a", "b"], "y", settings)) == expected
+    assert [sample.rdd.getNumPartitions() for sample in samples] == [2, 2, 2]
+    assert not any(step in plan_of(samples[0]) for step in ("bucketizer", "UDF", "lambda"))
+
+
 def test_no_tree_that_drew_a_row_votes_on_it(spark):
     rows = spark.range(30).selectExpr("id AS x", "if(id = 29, 1000000, 1) AS y")
     outlier = predict_out_of_bag(rows, ["x"], "y", SMALL).where("x = 29")
