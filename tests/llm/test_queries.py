@@ -67,6 +67,24 @@ def test_repeated_bytes_report(spark, sample_dir, rows):
     assert_rows(queries.repeated_bytes_report(spark, sample_dir), expected)
 
 
+def test_a_shared_passage_goes_by_its_bytes_whatever_its_number_of_words(spark, tmp_path):
+    # These passages are made up for the test: 80 words in 399 and in 400 bytes, and one in 400.
+    short = " ".join(f"a{n:03}" for n in range(80))
+    long, wide = short.replace("a", "b") + ".", "é" * 200
+    cases = [
+        (f"<{short}>", 401, 0, 0, f"<{short}>"),
+        (f"[{short}]", 401, 0, 0, f"[{short}]"),
+        (f"<{long}>", 402, 400, 1, "<>"),
+        (f"[{long}]", 402, 400, 1, "[]"),
+        (f"<{wide}>", 402, 400, 1, "<>"),
+        (f"[{wide}]", 402, 400, 1, "[]"),
+    ]
+    docs = as_docs(spark, [(n, text) for n, (text, *_) in enumerate(cases)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(n, *counts, sha256(kept.encode())) for n, (_, *counts, kept) in enumerate(cases)]
+    assert_rows(queries.repeated_bytes_report(spark, tmp_path), expected)
+
+
 def test_repeated_words_report(spark, sample_dir, rows):
     expected = [
         (doc_id, n_words, n_removed, sha256(kept.encode()))
